@@ -1,0 +1,57 @@
+"""Sites as vectors of the square roots of their species' shares (the Hellinger transform).
+
+Species codes are free text, so there is no limit to their number. The most common ones get a column each.
+All others, if there are any, share a few further columns, to which each adds with ``weights`` of its own.
+"""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kelpline.learning.vectors import pack
+from kelpline.operators.joins import lookup
+from kelpline.operators.sites import SITE
+from kelpline.sources.scratch import checkpoint
+
+MAX_COMMON_SPECIES = 1024
+
+# Equal communities must give equal vectors, whatever order their abundances were summed in.
+_PLACES = 12
+
+
+class SpeciesSpace:
+    """The columns for one year's ``composition`` (see ``operators.community``)."""
+
+    def __init__(self, composition: DataFrame, max_common: int = MAX_COMMON_SPECIES):
+        value = F.round(F.sqrt("share"), _PLACES).alias("value")
+        self.entries = checkpoint(composition.select(*SITE, "species", value))
+        weights = self.entries.groupBy("species").agg(F.round(F.sum(F.pow("value", 2)), 6).alias("weight"))
+        leading = weights.orderBy(F.desc("weight"), "species").limit(max_common + 1).collect()
+        names = pa.array([row.species for row in leading[:max_common]], pa.string())
+        numbered = pa.table({"species": names, "column": pa.array(range(len(names)), pa.int32())})
+        self._columns = F.broadcast(composition.sparkSession.createDataFrame(numbered))
+        self.common = len(names)
+        self.has_rare = len(leading) > max_common
+
+    def rare_entries(self) -> DataFrame:
+        """The entries of the species without a column of their own."""
+        return self.entries.join(self._columns, "species", "left_anti")
+
+    def random_weights(self, shared_columns: int) -> DataFrame:
+        """Repeatable random ``weights`` for the rare species, which keep distances on average."""
+        scale = (3 / shared_columns) ** 0.5 / 2**63
+        weights = F.array(*(F.xxhash64("species", F.lit(column)) * scale for column in range(shared_columns)))
+        return self.rare_entries().select("species").distinct().withColumn("weights", weights)
+
+    def site_vectors(self, rare_weights: DataFrame | None) -> DataFrame:
+        """One sparse vector per site."""
+        entries = self.entries.join(self._columns, "species").select(*SITE, "column", "value")
+        if rare_weights is not None:
+            shared = (
+                lookup(self.rare_entries(), rare_weights, ["species"])
+                .select(*SITE, "value", F.posexplode("weights").alias("offset", "weight"))
+                .groupBy(*SITE, (F.col("offset") + self.common).alias("column"))
+                .agg(F.round(F.sum(F.col("value") * F.col("weight")), _PLACES).alias("value"))
+            )
+            entries = entries.unionByName(shared)
+        return pack(entries, SITE)
