@@ -8,17 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from kelpline.operators.expectations import has_failed
-from kelpline.plans import community, kelp, loading, marts, models, quality, runs, sites, species, updates
+from kelpline.plans import community, kelp, loading, marts, models, quality, repairs, runs, sites, species, updates
 from kelpline.session import get_session
 from kelpline.streaming import ingest, monitors, surveys
 from kelpline.streaming.live_table import CATCH_UP, Pace
 
-_MODULES = (runs, marts, models, loading, updates, quality, community, species, kelp, sites, ingest, surveys, monitors)
+_BATCH_MODULES = (runs, marts, models, loading, updates, quality, repairs, community, species, kelp, sites)
+_STREAM_MODULES = (ingest, surveys, monitors)
 
 # Every public function of (spark, data_dir) in those modules is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _BATCH_MODULES + _STREAM_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
@@ -41,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", dest="output_dir", required=True, metavar="DIR", help="output folder")
         if "year" in takes:
             command.add_argument("--year", type=int, default=takes["year"].default, help="survey year to report")
+        if "species" in takes:
+            command.add_argument("--species", default=takes["species"].default, help="canopy kelp to report")
         if "redo_years" in takes:
             command.add_argument("--redo-years", type=int, nargs="+", default=(), help="stored years to replace")
         if "pace" in takes:

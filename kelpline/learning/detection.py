@@ -17,6 +17,7 @@ from kelpline.protocol import ABSENCE_FROM_YEAR
 _GRID_POINTS = 256
 _ZOOMS = 6
 _HALVINGS = 50
+_FITTED = "survey_year bigint, surveys bigint, surveys_with_kelp bigint, occupancy double, detection double"
 
 
 def _fit(occupied: int, hits: int, misses: int, sizes: np.ndarray, empty: np.ndarray) -> tuple[float, float]:
@@ -74,9 +75,11 @@ def occupancy_and_detection(observations: DataFrame, from_year: int = ABSENCE_FR
         .groupBy(*SITE_YEAR, "survey_date")
         .agg(F.count("*").alias("transects"), F.count_if(F.col("holdfasts") > 0).alias("hits"))
         .groupBy("survey_year", "transects")
-        .agg(F.count("*").alias("surveys"), F.count_if(F.col("hits") > 0).alias("occupied"), F.sum("hits").alias("hits"))
-        .groupBy("survey_year")
-        .applyInArrow(
-            _fit_year, "survey_year bigint, surveys bigint, surveys_with_kelp bigint, occupancy double, detection double"
+        .agg(
+            F.count("*").alias("surveys"),
+            F.count_if(F.col("hits") > 0).alias("occupied"),
+            F.sum("hits").alias("hits"),
         )
+        .groupBy("survey_year")
+        .applyInArrow(_fit_year, _FITTED)
     )

@@ -9,7 +9,7 @@ from kelpline.functions.means import mean_position, position_partials
 from kelpline.functions.species import is_holdfast
 from kelpline.functions.text import normal_form, trim_space
 from kelpline.operators.joins import lookup
-from kelpline.operators.sites import SITE, at_sites
+from kelpline.operators.sites import SITE, SITE_YEAR, at_sites, in_site_years
 from kelpline.operators.transects import TRANSECT, on_transects
 
 
@@ -104,3 +104,51 @@ def split_transects(observations: DataFrame) -> DataFrame:
         )
         .where(F.col("fragments") > 1)
     )
+
+
+def doubled_transects(observations: DataFrame, min_entries: int = 3, min_share: float = 0.8) -> DataFrame:
+    """Transects on which more than ``min_share`` of the distinct entries occur an even number of times.
+
+    An entry is a species with its amount, stipes and distance. Two equal kelp plants are common, but on a
+    transect typed once it is chance whether an entry's count is even. The share leaves room for typos in the
+    second copy. ``excess_rows`` and ``excess_stipes`` are what that copy adds.
+    """
+    copies = F.col("count")
+    is_doubled = copies % 2 == 0
+    excess = F.when(is_doubled, F.shiftright(copies, 1))
+    return (
+        on_transects(observations)
+        .groupBy(*TRANSECT, "classcode", "amount", "stipes", "distance")
+        .count()
+        .groupBy(*TRANSECT)
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.count("*").alias("entries"),
+            F.count_if(is_doubled).alias("doubled_entries"),
+            F.sum(excess).alias("excess_rows"),
+            F.coalesce(F.sum(excess * F.col("stipes")), F.lit(0)).alias("excess_stipes"),
+        )
+        .where((F.col("entries") >= min_entries) & (F.col("doubled_entries") / F.col("entries") > min_share))
+    )
+
+
+def unmatched_sites(counts: DataFrame, observations: DataFrame) -> DataFrame:
+    """The site-years of ``counts`` that have no observations under exactly the same name.
+
+    ``likely_site`` is the most used of that year's observed names that differ only in case or white space.
+    """
+    is_observed, observed_rows = F.col("is_observed"), F.col("observed_rows")
+    counted, observed = (
+        in_site_years(rows).select(*SITE_YEAR, F.lit(flag).alias("is_observed"))
+        for rows, flag in ((counts, False), (observations, True))
+    )
+    spellings = Window.partitionBy("state", "survey_year", normal_form(F.col("site_name")))
+    most_used = F.first(F.when(observed_rows > 0, F.col("site_name")))
+    return (
+        counted.unionByName(observed)
+        .groupBy(*SITE_YEAR)
+        .agg(F.count_if(~is_observed).alias("row_count"), F.count_if(is_observed).alias("observed_rows"))
+        .withColumn("likely_site", most_used.over(spellings.orderBy(observed_rows.desc(), "site_name")))
+        .where(observed_rows == 0)
+        .select(*SITE_YEAR, "row_count", "likely_site")
+    )

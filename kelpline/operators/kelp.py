@@ -1,7 +1,8 @@
 """The canopy-kelp models: density per transect, inferred absences and the site-year mart.
 
-All three take the staged history and start from *fragments*: a transect's rows that agree in coordinates and depth. Most transects are
-one fragment, but a drifting GPS reading or a second depth splits them.
+All three start from *fragments*: a transect's rows that agree in coordinates and depth. Most transects are
+one fragment, but a drifting GPS reading or a second depth splits them. Making the fragments is the only step
+that shuffles observations, so a job that needs several of the models can make them once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,11 +28,15 @@ _MEAN_DENSITY = DecimalMean("stipes_per_meter", 4)
 
 
 def _is_plant(species: str) -> Column:
-    """Whether a staged row records one plant of the species."""
     return F.col("is_presence_record") & (F.col("species_common_name") == species)
 
 
-def _fragments(history: DataFrame, species: str) -> DataFrame:
+def plants(history: DataFrame, species: str = GIANT_KELP) -> DataFrame:
+    """The staged rows that each record one plant of the species."""
+    return history.where(_is_plant(species))
+
+
+def transect_fragments(history: DataFrame, species: str = GIANT_KELP) -> DataFrame:
     """Summarise staged rows of any species per fragment, measuring the plants of one.
 
     ``confirms_kelp`` says that the fragment has plants and that its transect is fully identified.
@@ -57,19 +62,19 @@ def _fragments(history: DataFrame, species: str) -> DataFrame:
     )
 
 
-def transect_density(history: DataFrame, species: str = GIANT_KELP) -> DataFrame:
-    """Plants, stipes and stipe densities of the fragments that have plants."""
-    return _fragments(history.where(_is_plant(species)), species).select(*_FRAGMENT, *_DENSITY_MEASURES)
+def transect_density(fragments: DataFrame) -> DataFrame:
+    """Plants, stipes and stipe densities of the fragments that have plants; those of ``plants`` are enough."""
+    return fragments.where(F.col("plant_count") > 0).select(*_FRAGMENT, *_DENSITY_MEASURES)
 
 
-def infer_absences(history: DataFrame, species: str = GIANT_KELP, from_year: int = ABSENCE_FROM_YEAR) -> DataFrame:
+def infer_absences(fragments: DataFrame, from_year: int = ABSENCE_FROM_YEAR) -> DataFrame:
     """A zero record for each fragment from ``from_year`` on whose transect is not known to have kelp.
 
     A transect that lacks its site, date or number cannot be matched to any plant, so it counts as absent.
     """
-    fragments = _fragments(history.where(F.col("survey_year") >= from_year), species)
-    candidates = fragments.where(~F.col("confirms_kelp"))
-    with_kelp = fragments.where("confirms_kelp").select(*_TRANSECT).distinct()
+    recent = fragments.where(F.col("survey_year") >= from_year)
+    candidates = recent.where(~F.col("confirms_kelp"))
+    with_kelp = recent.where("confirms_kelp").select(*_TRANSECT).distinct()
     zero = F.lit(0).cast("long")
     return lookup(candidates, with_kelp, _TRANSECT, "left_anti").select(
         *_FRAGMENT,
@@ -145,16 +150,16 @@ def _mart_records() -> Column:
     )
 
 
-def kelp_mart(history: DataFrame, species: str = GIANT_KELP, from_year: int = ABSENCE_FROM_YEAR) -> DataFrame:
+def kelp_mart(fragments: DataFrame, from_year: int = ABSENCE_FROM_YEAR) -> DataFrame:
     """Kelp per site and year, with the site's mean coordinates over all its rows.
 
     A site-year has a presence row if any transect has kelp and an absence row if any has none, so a patchy
     one has both. Transects are counted by number: a second visit in a year adds plants but no transects.
 
     This equals the roll-ups of ``transect_density`` and ``infer_absences`` joined to the site history, but
-    takes one scan and no join. The only window sees one row per year of a site.
+    takes one pass and no join. The only window sees one row per year of a site.
     """
-    site_years = _site_years(_fragments(history, species), from_year).select(
+    site_years = _site_years(fragments, from_year).select(
         "site_name",
         "survey_year",
         _mart_records().alias("records"),

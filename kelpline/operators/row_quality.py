@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
@@ -100,11 +100,11 @@ def repeated_entries(observations: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_of_histogram(share: float) -> Column:
-    """Aggregate: the interpolated quantile, from distinct ``stipes`` with the running count ``up_to``."""
+def _quantile_of_histogram(share: float, group: WindowSpec) -> Column:
+    """The group's interpolated quantile, from its distinct ``stipes`` with the running count ``up_to``."""
     position = (F.col("holdfasts") - 1) * share
     below, above = (
-        F.min(F.when(F.col("up_to") > index, F.col("stipes").cast("double")))
+        F.min(F.when(F.col("up_to") > index, F.col("stipes").cast("double"))).over(group)
         for index in (F.floor(position), F.ceil(position))
     )
     return below + (position - F.floor(position)) * (above - below)
@@ -114,22 +114,21 @@ def stipe_outliers(observations: DataFrame, spreads: float = 3.0) -> DataFrame:
     """Holdfasts more than ``spreads`` interquartile ranges above the third quartile of their site-year.
 
     The quartiles are exact. They come from a histogram, so the window sees distinct stipe counts, not plants.
+    Plants are then matched by site-year and stipe count, which spreads the busiest site over many tasks.
     """
     plants = in_site_years(observations).where(is_holdfast() & all_present("stipes"))
     group = Window.partitionBy(*SITE_YEAR).orderBy("stipes")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first, third = _quantile_of_histogram(0.25), _quantile_of_histogram(0.75)
-    fences = (
+    first, third = (_quantile_of_histogram(share, whole_group) for share in (0.25, 0.75))
+    outlying_counts = (
         plants.groupBy(*SITE_YEAR, "stipes")
         .count()
         .withColumns({"up_to": F.sum("count").over(group), "holdfasts": F.sum("count").over(whole_group)})
-        .groupBy(*SITE_YEAR, "holdfasts")
-        .agg((third + spreads * (third - first)).alias("upper_fence"), F.max("stipes").alias("most_stipes"))
-        .where(F.col("most_stipes") > F.col("upper_fence"))
+        .withColumn("upper_fence", third + spreads * (third - first))
+        .where(F.col("stipes") > F.col("upper_fence"))
     )
     return (
-        lookup(plants, fences, SITE_YEAR)
-        .where(F.col("stipes") > F.col("upper_fence"))
+        lookup(plants, outlying_counts, (*SITE_YEAR, "stipes"))
         .withColumnRenamed("transect", "transect_number")
         .select(*SITE_YEAR, "survey_date", "transect_number", "stipes", "upper_fence", "holdfasts")
     )

@@ -1,6 +1,6 @@
 """Sites: where they are and when they were surveyed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
@@ -26,8 +26,11 @@ def site_positions(rows: DataFrame) -> DataFrame:
     return sites.select("site_name", "state", *mean_position())
 
 
-def site_history(history: DataFrame) -> DataFrame:
-    """Each staged site's mean coordinates to six decimals, and the span and number of its survey years."""
+def site_history(history: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Each staged site's mean coordinates to six decimals, and the span and number of its survey years.
+
+    A row stands for ``weight`` observations, so the history may be given in summarised form.
+    """
     years = {
         "first_survey_year": F.min("survey_year"),
         "last_survey_year": F.max("survey_year"),
@@ -35,7 +38,7 @@ def site_history(history: DataFrame) -> DataFrame:
     }
     return (
         history.groupBy("site_name")
-        .agg(*position_partials(), *(measure.alias(name) for name, measure in years.items()))
+        .agg(*position_partials(weight), *(measure.alias(name) for name, measure in years.items()))
         .select("site_name", *mean_position(places=6), *years)
     )
 

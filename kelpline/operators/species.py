@@ -1,4 +1,4 @@
-"""Where and how densely each species occurs, measured against all transects or sites that were surveyed."""
+"""Where and how densely each species occurs, measured against all transects that were surveyed."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,14 +7,11 @@ from kelpline.functions.logic import all_present
 from kelpline.functions.species import extrapolate, recode_species
 from kelpline.functions.text import trim_space
 from kelpline.operators.joins import lookup
-from kelpline.operators.sites import SITE_YEAR, in_site_years
+from kelpline.operators.sites import SITE_YEAR
 from kelpline.operators.transects import TRANSECT, on_transects
 from kelpline.protocol import UNIDENTIFIED_KELP
 from kelpline.sources.scratch import checkpoint
 
-# A species list up to this length is built into the plan; a longer one is joined.
-MAX_INLINE_CODES = 1000
-
 # The pairs of a longer species list are made by several tasks, each taking this many first species.
 FIRST_SPECIES_PER_TASK = 64
 
@@ -119,69 +116,6 @@ def depth_profile(observations: DataFrame, band_ft: int = 10) -> DataFrame:
     )
 
 
-def _with_listed_species(rows: DataFrame, species_list: DataFrame) -> DataFrame:
-    """Add ``species``: the row's trimmed code if it is listed, else null."""
-    listed = species_list.select(F.col("classcode").alias("code"), F.col("classcode").alias("species"))
-    return lookup(rows.withColumn("code", trim_space(F.col("classcode"))), listed, ["code"], "left")
-
-
-def _per_listed_code(rows: DataFrame, species_list: DataFrame) -> DataFrame:
-    """Repeat each row for every ``classcode`` that divers looked for in its survey year."""
-    is_due = F.col("first_year") <= F.col("survey_year")
-    listed = species_list.limit(MAX_INLINE_CODES + 1).collect()
-    if len(listed) > MAX_INLINE_CODES:
-        return rows.join(species_list, is_due)
-    codes = F.lit([row.classcode for row in listed]).cast("array<string>").alias("classcode")
-    years = F.lit([row.first_year for row in listed]).cast("array<bigint>").alias("first_year")
-    return rows.select("*", F.inline(F.arrays_zip(codes, years))).where(is_due)
-
-
-def zero_filled_counts(observations: DataFrame, species_list: DataFrame) -> DataFrame:
-    """The summed amount of every listed code on every transect; ``is_filled`` marks the zeros made here.
-
-    A transect's counts are packed into a map no longer than the list, and the zeros are only added after
-    the last shuffle.
-    """
-    code, counts = F.col("classcode"), F.col("counts")
-    entry = F.when(all_present("species"), F.struct("species", "amount"))
-    transects = (
-        _with_listed_species(on_transects(observations), species_list)
-        .groupBy(*TRANSECT, "species")
-        .agg(F.sum("amount").alias("amount"))
-        .groupBy(*TRANSECT)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
-    )
-    is_filled = ~F.map_contains_key(counts, code)
-    return _per_listed_code(transects, species_list).select(
-        *TRANSECT, code, F.when(is_filled, 0).otherwise(counts[code]).alias("amount"), is_filled.alias("is_filled")
-    )
-
-
-def species_occupancy(observations: DataFrame, species_list: DataFrame) -> DataFrame:
-    """The share of each state's and year's surveyed sites at which each listed code was found."""
-    found = F.when(F.col("amount") > 0, F.col("species")).alias("species")
-    entry = F.when(all_present("species"), F.struct("species", "sites"))
-    years = (
-        _with_listed_species(in_site_years(observations), species_list)
-        .select(*SITE_YEAR, found)
-        .distinct()
-        .withColumn("is_first", _is_first_of(*SITE_YEAR))
-        .groupBy("state", "survey_year", "species")
-        .agg(F.count("*").alias("sites"), F.count_if("is_first").alias("firsts"))
-        .groupBy("state", "survey_year")
-        .agg(F.sum("firsts").alias("sites_surveyed"), F.map_from_entries(F.collect_list(entry)).alias("found"))
-    )
-    present = F.coalesce(F.col("found")[F.col("classcode")], F.lit(0))
-    return _per_listed_code(years, species_list).select(
-        "state",
-        "survey_year",
-        "classcode",
-        "sites_surveyed",
-        present.alias("sites_present"),
-        (present / F.col("sites_surveyed")).alias("occupancy"),
-    )
-
-
 def _pair_counts(observations: DataFrame) -> DataFrame:
     """Transects per state and (species_a, species_b), with a <= b.
 

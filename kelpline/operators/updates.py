@@ -36,27 +36,46 @@ def newest_batches(updates: DataFrame) -> DataFrame:
     return lookup(updates, newest, (*SURVEY, "batch_id"), "left_semi")
 
 
-def replace_surveys(observations: DataFrame, current: DataFrame) -> DataFrame:
-    """Put the ``current`` update rows in place of the observations of the same surveys.
+def surveys_of(rows: DataFrame) -> DataFrame:
+    """The distinct surveys of raw or update rows."""
+    return rows.select(*SURVEY).distinct()
+
+
+def sites_of(rows: DataFrame) -> DataFrame:
+    """The distinct state and site of raw or update rows."""
+    return rows.select("state", "site").distinct()
+
+
+def only_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """The raw or update rows that belong to one of the ``sites_of`` other rows."""
+    return lookup(rows, sites, ["state", "site"], "left_semi")
+
+
+def replace_surveys(observations: DataFrame, surveys: DataFrame, current: DataFrame) -> DataFrame:
+    """Put the ``current`` update rows in place of the observations of their ``surveys``.
 
     ``batch_id`` is null on the original rows that stay.
     """
-    kept = lookup(observations, current.select(*SURVEY).distinct(), SURVEY, "left_anti")
+    kept = lookup(observations, surveys, SURVEY, "left_anti")
     return current.select("state", "batch_id", *OBSERVATION_COLUMNS).unionByName(kept, allowMissingColumns=True)
 
 
-def change_log(observations: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row per delivered version of a survey, with its size beside that of the version it replaced.
+def version_sizes(rows: DataFrame) -> DataFrame:
+    """The rows and stipes of each survey and batch_id."""
+    return rows.groupBy(*SURVEY, "batch_id").agg(
+        F.count("*").alias("rows_after"), F.coalesce(F.sum("stipes"), F.lit(0)).alias("stipes_after")
+    )
+
 
-    The original rows take part as a version without a batch_id, which sorts first.
+def change_log(observations: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each of the ``delivered`` version sizes beside that of the version it replaced.
+
+    The original rows take part as a version without a batch_id, which sorts first. Spark picks them out
+    before it sums them if the delivered surveys are few enough to broadcast, and afterwards if not.
     """
     by_batch = Window.partitionBy(*SURVEY).orderBy(F.col("batch_id").asc_nulls_first())
-    originals = lookup(observations, accepted.select(*SURVEY).distinct(), SURVEY, "left_semi")
-    versions = (
-        accepted.unionByName(originals, allowMissingColumns=True)
-        .groupBy(*SURVEY, "batch_id")
-        .agg(F.count("*").alias("rows_after"), F.coalesce(F.sum("stipes"), F.lit(0)).alias("stipes_after"))
-    )
+    originals = version_sizes(observations.withColumn("batch_id", F.lit(None).cast("long")))
+    versions = delivered.unionByName(originals.join(surveys_of(delivered), list(SURVEY), "left_semi"))
     rows_before = F.lag("rows_after", default=0).over(by_batch)
     return versions.select(
         "state",

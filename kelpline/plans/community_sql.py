@@ -1,4 +1,4 @@
-"""The community analyses that have one exact answer, in DuckDB SQL."""
+"""The community analyses that have one exact answer, and the inputs of the others, in DuckDB SQL."""
 
 from kelpline.plans import shared_sql as shared
 from kelpline.plans.shared_sql import abundances, communities
@@ -17,6 +17,13 @@ COMPOSITION_SQL = f"""
 SELECT state, site AS site_name, species, p AS share FROM ({abundances(f"{_IDENTIFIED} AND survey_year = 2025")})
 """
 
+TRANSECT_ABUNDANCE_SQL = f"""
+SELECT state, site AS site_name, survey_date, transect, {shared.species()} AS species,
+       sum(if(classcode IN {shared.CANOPY}, stipes, amount) / nullif(distance, 0) * 30)
+           FILTER (classcode IS DISTINCT FROM 'No Blade Kelp') AS abundance
+{shared.SNAPSHOT} AND {shared.HAS_TRANSECT} GROUP BY ALL
+"""
+
 TOP_SITES_BY_HILL_SQL = f"""
 SELECT region, row_number() OVER (PARTITION BY region ORDER BY round(exp(h), 4) DESC, site) AS site_rank,
        site AS site_name, h AS shannon_index, round(exp(h), 4) AS hill_1d

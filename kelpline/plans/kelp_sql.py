@@ -1,4 +1,4 @@
-"""The Giant Kelp analyses that have one exact answer, in DuckDB SQL."""
+"""The Giant Kelp analyses that have one exact answer, and the inputs of the others, in DuckDB SQL."""
 
 from kelpline.plans import shared_sql as shared
 from kelpline.plans.shared_sql import HAS_TRANSECT, IS_KELP, TRANSECT
@@ -10,6 +10,11 @@ SELECT site AS site_name, survey_year, avg(density) AS density
 FROM ({KELP_TRANSECTS_SQL}) WHERE density IS NOT NULL GROUP BY ALL
 """
 
+HOLDFAST_STIPES_SQL = f"""
+SELECT state, site AS site_name, survey_year, survey_date, transect AS transect_number, stipes
+FROM ({shared.WEST_COAST}) WHERE {IS_KELP} AND survey_year IS NOT NULL AND stipes IS NOT NULL
+"""
+
 _YEARLY_HOLDFASTS = f"""
 SELECT site AS site_name, survey_year, count(*) FILTER ({IS_KELP}) AS n
 FROM algae_ca WHERE {shared.HAS_SITE_YEAR} GROUP BY ALL
@@ -17,7 +22,8 @@ FROM algae_ca WHERE {shared.HAS_SITE_YEAR} GROUP BY ALL
 
 KELP_SITE_YEAR_OCCUPANCY_SQL = f"""
 SELECT site AS site_name, survey_year, count(*) AS transects, count(*) FILTER (holdfasts > 0) AS transects_with_kelp,
-       CASE WHEN max(holdfasts) = 0 THEN 'absent' WHEN min(holdfasts) > 0 THEN 'present' ELSE 'patchy' END AS kelp_status,
+       CASE WHEN max(holdfasts) = 0 THEN 'absent' WHEN min(holdfasts) > 0 THEN 'present'
+            ELSE 'patchy' END AS kelp_status,
        avg(if(holdfasts = 0, 0, density)) AS mean_stipes_per_meter
 FROM ({KELP_TRANSECTS_SQL}) WHERE survey_year >= 2018 GROUP BY ALL
 """

@@ -1,12 +1,13 @@
 """From uploaded CSV files to raw tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators.csv_lines import parse_lines, upload_lines
-from kelpline.sources.raw import UPLOADS, WEST_COAST
+from kelpline.sources.raw import UPLOADS, WEST_COAST, RawTable, claim_state_tables
 from kelpline.sources.schemas import OBSERVATION_COLUMNS
 from kelpline.sources.warehouse import Warehouse
 
@@ -31,6 +32,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     Rows, rejected lines and receipts are published together. So a file is either loaded and has a receipt,
     or neither, and no rerun can load it twice.
     """
+    claim_state_tables(warehouse, "loaded")
     if RECEIPTS in warehouse:
         uploads = uploads.join(warehouse.read(RECEIPTS), "upload_id", "left_anti")
     destination = F.coalesce(
@@ -53,8 +55,22 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     warehouse.publish()
 
 
+def loaded_observations(
+    warehouse: Warehouse, regions: Mapping[str, RawTable], skipped_loads: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The loaded rows of these regions, leaving out as many of each table's first loads as are ``skipped_loads``."""
+
+    def rows_of(name: str) -> DataFrame:
+        return warehouse.read(name, list(warehouse.parts(name))[skipped_loads[name] if skipped_loads else 0 :])
+
+    return reduce(DataFrame.unionByName, (rows_of(table.name) for table in regions.values()))
+
+
 def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the uploaded CSV files into one typed raw table per state, quarantining lines that do not fit."""
+    """Load the uploaded CSV files into one typed raw table per state, quarantining lines that do not fit.
+
+    The output folder can be given to other jobs as their data folder.
+    """
     warehouse = Warehouse(spark, output_dir)
     load_uploads(warehouse, UPLOADS.read(spark, data_dir))
     return warehouse.read_all(*RAW_TABLES)

@@ -1,6 +1,8 @@
 """The marts: the stored tables that dashboards read. Each job returns its table as read back."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 from kelpline.functions.logic import all_present
 from kelpline.operators import kelp, staging
 from kelpline.operators.diversity import biodiversity, fauna_diversity
+from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE, at_sites, site_positions
 from kelpline.plans.models import INVALID_DATES, warn_of_invalid_dates
-from kelpline.protocol import REPORT_YEAR
+from kelpline.protocol import CALIFORNIA, GIANT_KELP, REPORT_YEAR
 from kelpline.sources.raw import ALGAE_CA, BAJA, INVERTEBRATES, WEST_COAST, RawTable, read_observations
 from kelpline.sources.warehouse import Warehouse, publish_table, publish_tables
 
@@ -19,6 +22,38 @@ KELP_MART = "giant_kelp_mart"
 ALL_YEARS_MART = "biodiversity_all_years"
 
 
+def build_biodiversity_mart(observations: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The rows of the biodiversity mart for these observations."""
+    return biodiversity(staging.stage_snapshot(observations, year))
+
+
+def build_kelp_mart(raw: DataFrame, species: str = GIANT_KELP) -> DataFrame:
+    """The rows of the kelp mart for the raw rows of one region."""
+    return kelp.kelp_mart(kelp.transect_fragments(staging.stage_history(raw), species))
+
+
+@dataclass(frozen=True)
+class SiteMart:
+    """A mart whose rows for a site depend on that site's observations alone, so it can be redone site by site."""
+
+    name: str
+    regions: Mapping[str, RawTable]
+    build: Callable[[DataFrame], DataFrame]
+
+    def patch(self, stored: DataFrame, sites: DataFrame, observations: DataFrame) -> DataFrame:
+        """The stored mart with the rows of ``sites`` replaced by those built from all their ``observations``."""
+        keys = [key for key in SITE if key in stored.columns]
+        return lookup(stored, sites.toDF(*SITE), keys, "left_anti").unionByName(self.build(observations))
+
+
+GIANT_KELP_BY_SITE = SiteMart(KELP_MART, {CALIFORNIA: ALGAE_CA}, build_kelp_mart)
+
+
+def biodiversity_by_site(year: int) -> SiteMart:
+    """The biodiversity mart of a year as a ``SiteMart``."""
+    return SiteMart(BIODIVERSITY_MART, WEST_COAST, partial(build_biodiversity_mart, year=year))
+
+
 def biodiversity_mart(
     spark: SparkSession,
     data_dir: str,
@@ -27,7 +62,7 @@ def biodiversity_mart(
     regions: Mapping[str, RawTable] = WEST_COAST,
 ) -> DataFrame:
     """Store every site surveyed in the year with its position, diversity indices and region."""
-    mart = biodiversity(staging.stage_snapshot(read_observations(spark, data_dir, regions), year))
+    mart = build_biodiversity_mart(read_observations(spark, data_dir, regions), year)
     return publish_table(BIODIVERSITY_MART, mart, output_dir).orderBy(*SITE)
 
 
@@ -41,12 +76,23 @@ def new_region_mart(
 def giant_kelp_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store California's Giant Kelp density per site and year, with explicit rows for absences."""
     raw = ALGAE_CA.read(spark, data_dir)
-    tables = {KELP_MART: kelp.kelp_mart(staging.stage_history(raw)), INVALID_DATES: staging.invalid_dates(raw)}
+    tables = {KELP_MART: build_kelp_mart(raw), INVALID_DATES: staging.invalid_dates(raw)}
     warehouse = publish_tables(spark, output_dir, tables)
     warn_of_invalid_dates(warehouse)
     return warehouse.read(KELP_MART)
 
 
+def west_coast_kelp_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, species: str = GIANT_KELP
+) -> DataFrame:
+    """Store the kelp mart of all three states in one table, for Giant Kelp or another canopy kelp."""
+    marts = (
+        build_kelp_mart(table.read(spark, data_dir), species).select(F.lit(state).alias("state"), "*")
+        for state, table in WEST_COAST.items()
+    )
+    return publish_table("west_coast_kelp_mart", reduce(DataFrame.unionByName, marts), output_dir)
+
+
 def invertebrate_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:

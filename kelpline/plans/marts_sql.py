@@ -45,6 +45,9 @@ BIODIVERSITY_MART_SQL = biodiversity(shared.SNAPSHOT)
 BIODIVERSITY_ALL_YEARS_SQL = biodiversity(f"FROM ({shared.WEST_COAST}) WHERE {shared.HAS_SITE_YEAR}")
 NEW_REGION_MART_SQL = biodiversity(f"FROM ({shared.WEST_COAST} UNION ALL {models.BAJA}) WHERE survey_year = 2025")
 GIANT_KELP_MART_SQL = kelp_mart(shared.CALIFORNIA)
+WEST_COAST_KELP_MART_SQL = " UNION ALL ".join(
+    f"SELECT '{state}' AS state, * FROM ({kelp_mart(f'FROM algae_{state.lower()}')})" for state in ("CA", "OR", "WA")
+)
 
 INVERTEBRATE_MART_SQL = f"""
 WITH counts AS (SELECT *, site AS site_name FROM invert_counts WHERE survey_year = 2025),

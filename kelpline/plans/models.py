@@ -68,9 +68,9 @@ def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kelp_transect_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count Giant Kelp plants and stipes on each California transect, and give stipes per metre and per 30 m."""
-    return kelp.transect_density(_history(spark, data_dir))
+    return kelp.transect_density(kelp.transect_fragments(kelp.plants(_history(spark, data_dir))))
 
 
 def kelp_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make zero records for California transects without Giant Kelp, so they differ from unsurveyed ones."""
-    return kelp.infer_absences(_history(spark, data_dir))
+    return kelp.infer_absences(kelp.transect_fragments(_history(spark, data_dir)))

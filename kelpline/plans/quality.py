@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kelpline.learning.anomalies import score_surveys
 from kelpline.operators import consistency, row_quality
-from kelpline.sources.raw import ALGAE_CA, SPECIES_LIST, WEST_COAST, read_california, read_observations
-from kelpline.sources.warehouse import publish_tables
+from kelpline.sources.raw import ALGAE_CA, INVERTEBRATES, SPECIES_LIST, WEST_COAST, read_california, read_observations
+from kelpline.sources.warehouse import Warehouse
 
 
 def quarantine_failing_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -14,13 +14,18 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str, output_dir: str
 
     Rows that only lack a distance are accepted, and returned with severity 'warn'.
     """
-    raw = ALGAE_CA.read(spark, data_dir)
-    findings = {"failed_columns": row_quality.failed_columns(), "severity": row_quality.severity()}
-    is_error = findings["severity"].eqNullSafe("error")
-    tables = {"accepted_rows": raw.where(~is_error), "quarantined_rows": raw.where(is_error).withColumns(findings)}
-    warehouse = publish_tables(spark, output_dir, tables)
-    warned = warehouse.read("accepted_rows").where(F.col("distance").isNull()).withColumns(findings)
-    return warehouse.read("quarantined_rows").unionByName(warned)
+    warehouse, raw, severity = Warehouse(spark, output_dir), ALGAE_CA.read(spark, data_dir), row_quality.severity()
+    findings = {"failed_columns": row_quality.failed_columns(), "severity": severity}
+    warehouse.replace(
+        {
+            "accepted_rows": raw.where(~severity.eqNullSafe("error")),
+            "failing_rows": raw.where(severity.isNotNull()).withColumns(findings),
+        }
+    )
+    failing = warehouse.read("failing_rows")
+    warehouse.store("quarantined_rows", failing.where(F.col("severity") == "error"))
+    warehouse.publish()
+    return failing
 
 
 def protocol_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +43,11 @@ def repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_quality.repeated_entries(read_observations(spark, data_dir))
 
 
+def doubled_transects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find transects that were typed in twice as a whole, which doubles their kelp density unnoticed."""
+    return consistency.doubled_transects(read_observations(spark, data_dir))
+
+
 def stipe_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag Giant Kelp plants with far more stipes than others of their site and year, as likely typos."""
     return row_quality.stipe_outliers(read_observations(spark, data_dir))
@@ -68,6 +78,11 @@ def split_transects(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.split_transects(read_california(spark, data_dir)).drop("state")
 
 
+def unmatched_invertebrate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the site-years whose invertebrate counts the marts leave out, and the algae site probably meant."""
+    return consistency.unmatched_sites(INVERTEBRATES.read(spark, data_dir), read_observations(spark, data_dir))
+
+
 def suspect_survey_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each survey against what is usual for its place, depth and season, to pick sheets to re-check."""
     return score_surveys(read_observations(spark, data_dir))

@@ -97,10 +97,15 @@ WITH typed AS (
 FROM typed LEFT JOIN near USING (classcode)
 """
 
+
+def _normal_form(name: str) -> str:
+    return f"lower(regexp_replace({shared.trimmed(name)}, '{shared.SPACE}+', ' ', 'g'))"
+
+
 SITE_NAME_VARIANTS_SQL = f"""
 SELECT state, site AS site_name, first_value(site) OVER (w ORDER BY row_count DESC, site) AS canonical_name, row_count
 FROM (SELECT state, site, count(*) AS row_count FROM ({WEST_COAST}) WHERE site IS NOT NULL GROUP BY ALL)
-WINDOW w AS (PARTITION BY state, lower(regexp_replace({shared.trimmed("site")}, '{shared.SPACE}+', ' ', 'g')))
+WINDOW w AS (PARTITION BY state, {_normal_form("site")})
 QUALIFY count(*) OVER w > 1
 """
 
@@ -122,3 +127,22 @@ FROM (
     FROM algae_ca WHERE {HAS_TRANSECT} AND {IS_KELP} GROUP BY ALL
 ) GROUP BY ALL HAVING count(*) > 1
 """
+
+DOUBLED_TRANSECTS_SQL = f"""
+SELECT state, site AS site_name, survey_year, survey_date, transect AS transect_number, sum(n)::BIGINT AS row_count,
+       count(*) AS entries, count(*) FILTER (n % 2 = 0) AS doubled_entries,
+       (sum(n // 2) FILTER (n % 2 = 0))::BIGINT AS excess_rows,
+       coalesce(sum(n // 2 * stipes) FILTER (n % 2 = 0), 0)::BIGINT AS excess_stipes
+FROM (SELECT * EXCLUDE (latitude, longitude, depth_ft), count(*) AS n FROM ({WEST_COAST}) GROUP BY ALL)
+WHERE {HAS_TRANSECT} GROUP BY ALL HAVING entries >= 3 AND 5 * doubled_entries > 4 * entries
+"""
+
+UNMATCHED_INVERTEBRATE_SITES_SQL = f"""
+WITH algae AS (SELECT state, site, survey_year, count(*) AS n FROM ({WEST_COAST}) GROUP BY ALL)
+SELECT state, site AS site_name, survey_year, row_count, (
+    SELECT first(a.site ORDER BY n DESC, a.site) FROM algae a
+    WHERE a.state = i.state AND a.survey_year = i.survey_year AND {_normal_form("a.site")} = {_normal_form("i.site")}
+) AS likely_site
+FROM (SELECT state, site, survey_year, count(*) AS row_count FROM invert_counts GROUP BY ALL) i
+ANTI JOIN algae USING (state, site, survey_year) WHERE {HAS_SITE_YEAR}
+"""

@@ -15,6 +15,7 @@ from kelpline.plans.marts import BIODIVERSITY_MART, KELP_MART
 from kelpline.plans.models import INVALID_DATES, stage_west_coast, warn_of_invalid_dates
 from kelpline.protocol import CALIFORNIA, REPORT_YEAR
 from kelpline.sources.raw import ALGAE_CA, UPLOADS, WEST_COAST, combine_regions
+from kelpline.sources.scratch import checkpoint
 from kelpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,15 +24,26 @@ MARTS = (BIODIVERSITY_MART, KELP_MART)
 TEST_REPORT = "data_test_report"
 
 
-def kelp_models(california: DataFrame) -> dict[str, DataFrame]:
-    """The five Giant Kelp models by name, each after those it reads."""
+def kelp_models(california: DataFrame, all_needed: bool = False) -> dict[str, DataFrame]:
+    """The five Giant Kelp models by name, each after those it reads.
+
+    By default each is a lazy plan that reads only what it needs. With ``all_needed`` the observations are
+    shuffled once, right away, and the models start from that summary.
+    """
     history = staging.stage_history(california)
+    fragments = kelp.transect_fragments(history)
+    if all_needed:
+        fragments = plant_fragments = checkpoint(fragments)
+        site_history = sites.site_history(fragments, weight=F.col("row_count"))
+    else:
+        plant_fragments = kelp.transect_fragments(kelp.plants(history))
+        site_history = sites.site_history(history)
     return {
         "stage_history": history,
-        "site_history": sites.site_history(history),
-        "kelp_transect_density": kelp.transect_density(history),
-        "kelp_absences": kelp.infer_absences(history),
-        KELP_MART: kelp.kelp_mart(history),
+        "site_history": site_history,
+        "kelp_transect_density": kelp.transect_density(plant_fragments),
+        "kelp_absences": kelp.infer_absences(fragments),
+        KELP_MART: kelp.kelp_mart(fragments),
     }
 
 
@@ -48,9 +60,11 @@ def biodiversity_models(observations: DataFrame, year: int = REPORT_YEAR) -> dic
     }
 
 
-def build_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
+def build_models(
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], year: int, all_needed: bool = False
+) -> dict[str, DataFrame]:
     """Write both marts from the raw tables by state, unpublished. Returns all models, the marts as stored."""
-    models = kelp_models(raw[CALIFORNIA]) | biodiversity_models(combine_regions(raw), year)
+    models = kelp_models(raw[CALIFORNIA], all_needed) | biodiversity_models(combine_regions(raw), year)
     warehouse.replace({name: models[name] for name in MARTS} | {INVALID_DATES: staging.invalid_dates(raw[CALIFORNIA])})
     warn_of_invalid_dates(warehouse)
     return models | {name: warehouse.read(name) for name in MARTS}
@@ -100,7 +114,7 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None =
     Failures of error severity are logged and make the command line exit with status 1; warnings do not.
     """
     warehouse = Warehouse(spark, output_dir)
-    report = _store_test_report(warehouse, kelp_models(ALGAE_CA.read(spark, data_dir)))
+    report = _store_test_report(warehouse, kelp_models(ALGAE_CA.read(spark, data_dir), all_needed=True))
     warehouse.publish()
     return report
 
@@ -121,7 +135,7 @@ def rebuild_from_uploads(
     warehouse = Warehouse(spark, output_dir)
     load_uploads(warehouse, UPLOADS.read(spark, data_dir))
     raw = {state: warehouse.read(table.name).drop("state") for state, table in WEST_COAST.items()}
-    models = build_models(warehouse, raw, year)
+    models = build_models(warehouse, raw, year, all_needed=True)
     _store_test_report(warehouse, models)
     warehouse.publish()
     return models[BIODIVERSITY_MART].orderBy(*sites.SITE)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelpline.operators import species
+from kelpline.operators import checklist, species
 from kelpline.sources.raw import SPECIES_LIST, read_observations
 from kelpline.sources.warehouse import publish_table
 
@@ -14,13 +14,18 @@ def all_species_density(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def zero_filled_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a count, zero included, of every listed species on every transect, so all years read alike."""
-    counts = species.zero_filled_counts(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
+    counts = checklist.zero_filled_counts(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
     return publish_table("zero_filled_counts", counts, output_dir)
 
 
 def species_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the share of surveyed sites at which each listed species was found, per state and year."""
-    return species.species_occupancy(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
+    return checklist.species_occupancy(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
+
+
+def species_gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sites each species has spread to or vanished from, which follows invasive weeds year by year."""
+    return checklist.gains_and_losses(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
 
 
 def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

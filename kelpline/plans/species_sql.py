@@ -12,7 +12,9 @@ WITH {_SHEETS}, {_TRANSECTS}
 SELECT state, site AS site_name, survey_year, code AS species, sum(total)::BIGINT AS individuals,
        count(*) AS transects_present, n AS transects_surveyed, avg(total / searched) AS per_meter_present,
        sum(total / searched / n) AS per_meter_overall
-FROM (SELECT {TRANSECT}, code, sum(amount) AS total, max(distance) AS searched FROM sheets WHERE {_COUNTED} GROUP BY ALL)
+FROM (
+    SELECT {TRANSECT}, code, sum(amount) AS total, max(distance) AS searched FROM sheets WHERE {_COUNTED} GROUP BY ALL
+)
 JOIN (SELECT state, site, survey_year, count(*) AS n FROM transects GROUP BY ALL) USING (state, site, survey_year)
 GROUP BY ALL
 """
@@ -22,7 +24,8 @@ WITH {_SHEETS}, {_TRANSECTS}
 SELECT state, site AS site_name, survey_year, survey_date, transect AS transect_number, code AS classcode,
        if(n IS NULL, 0, total)::BIGINT AS amount, n IS NULL AS is_filled
 FROM (SELECT {TRANSECT}, classcode AS code FROM transects JOIN indicator_species ON first_year <= survey_year)
-LEFT JOIN (SELECT {TRANSECT}, code, sum(amount) AS total, count(*) AS n FROM sheets GROUP BY ALL) USING ({TRANSECT}, code)
+LEFT JOIN (SELECT {TRANSECT}, code, sum(amount) AS total, count(*) AS n FROM sheets GROUP BY ALL)
+USING ({TRANSECT}, code)
 """
 
 SPECIES_OCCUPANCY_SQL = f"""
@@ -37,6 +40,21 @@ SELECT state, survey_year, classcode, sites_surveyed, coalesce(n, 0) AS sites_pr
 FROM years JOIN indicator_species ON first_year <= survey_year LEFT JOIN found USING (state, survey_year, classcode)
 """
 
+SPECIES_GAINS_AND_LOSSES_SQL = f"""
+WITH sheets AS (SELECT *, {CODE} AS code FROM ({WEST_COAST}) WHERE {shared.HAS_SITE_YEAR}), finds AS (
+    SELECT state, site, survey_year, s.classcode, first_year,
+           bool_or((code = s.classcode AND amount > 0) IS TRUE) AS has
+    FROM sheets, indicator_species s GROUP BY ALL
+), revisits AS (
+    SELECT *, lag(has) OVER w AS had FROM finds WINDOW w AS (PARTITION BY state, site, classcode ORDER BY survey_year)
+    QUALIFY first_year <= lag(survey_year) OVER w
+)
+SELECT state, survey_year, classcode, count(*) AS sites_revisited, count(*) FILTER (has > had) AS sites_gained,
+       count(*) FILTER (has AND had) AS sites_kept, count(*) FILTER (has < had) AS sites_lost,
+       avg(has::INT) FILTER (NOT had) AS gain_rate, avg(1 - has::INT) FILTER (had) AS loss_rate
+FROM revisits GROUP BY ALL
+"""
+
 SPECIES_COOCCURRENCE_SQL = f"""
 WITH {_SHEETS}, {_TRANSECTS}, present AS (
     SELECT *, count(*) OVER (PARTITION BY state, species) AS holders

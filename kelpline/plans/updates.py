@@ -2,94 +2,89 @@
 
 Each job keeps the update rows in force in its output folder. So it can be given all deliveries every time,
 or only new ones, in any order, and ends with the same tables.
+
+The lists of replaced surveys and touched sites are stored as well. Spark then knows their true size: it
+broadcasts a short list, so a small delivery does not shuffle the state tables, and shuffles for a long one.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.operators import staging
-from kelpline.operators.diversity import biodiversity
-from kelpline.operators.joins import lookup
-from kelpline.operators.kelp import kelp_mart
-from kelpline.operators.sites import SITE
-from kelpline.operators.updates import accepted_updates, change_log, newest_batches, rejected_updates, replace_surveys
-from kelpline.plans.marts import BIODIVERSITY_MART, KELP_MART
-from kelpline.protocol import CALIFORNIA, REPORT_YEAR
-from kelpline.sources.raw import UPDATES, WEST_COAST, read_california, read_observations
-from kelpline.sources.warehouse import Warehouse, publish_table
+from kelpline.operators import updates
+from kelpline.plans.marts import BIODIVERSITY_MART, GIANT_KELP_BY_SITE, SiteMart, biodiversity_by_site
+from kelpline.protocol import REPORT_YEAR
+from kelpline.sources.raw import UPDATES, WEST_COAST, claim_state_tables, read_observations, replace_state_tables
+from kelpline.sources.warehouse import Warehouse
+
+MERGED_UPDATES = "merged_updates"
+REJECTED_UPDATES = "rejected_updates"
 
 
 def _updates_in_force(warehouse: Warehouse, table: str, delivered: DataFrame, states: Collection[str]) -> DataFrame:
     """Each survey's newest rows among the delivered ones and those that earlier runs stored in ``table``."""
     if table in warehouse:
         delivered = delivered.unionByName(warehouse.read(table))
-    return newest_batches(accepted_updates(delivered, states))
+    return updates.newest_batches(updates.accepted_updates(delivered, states))
 
 
 def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the state tables with re-sent surveys replaced and new ones added; the inputs stay as they are."""
+    """Store the state tables with re-sent surveys replaced and new ones added; the inputs stay as they are.
+
+    The output folder can be given to other jobs as their data folder.
+    """
     warehouse, delivered = Warehouse(spark, output_dir), UPDATES.read(spark, data_dir)
-    rejected = rejected_updates(delivered, WEST_COAST)
-    if "rejected_updates" in warehouse:
-        rejected = rejected.unionByName(warehouse.read("rejected_updates")).distinct()
-    in_force = _updates_in_force(warehouse, "merged_updates", delivered, WEST_COAST)
-    warehouse.replace({"merged_updates": in_force, "rejected_updates": rejected})
-
-    merged = replace_surveys(read_observations(spark, data_dir), warehouse.read("merged_updates"))
-    tables = {f"merged_{table.name}": merged.where(F.col("state") == state) for state, table in WEST_COAST.items()}
-    warehouse.replace(tables)
+    claim_state_tables(warehouse, "merged")
+    rejected = updates.rejected_updates(delivered, WEST_COAST)
+    if REJECTED_UPDATES in warehouse:
+        rejected = rejected.unionByName(warehouse.read(REJECTED_UPDATES)).distinct()
+    in_force = _updates_in_force(warehouse, MERGED_UPDATES, delivered, WEST_COAST)
+    warehouse.replace({MERGED_UPDATES: in_force, REJECTED_UPDATES: rejected})
+
+    in_force = warehouse.read(MERGED_UPDATES)
+    surveys = warehouse.store("merged_surveys", updates.surveys_of(in_force))
+    merged = updates.replace_surveys(read_observations(spark, data_dir), surveys, in_force)
+    stored = replace_state_tables(warehouse, merged)
     warehouse.publish()
-    return warehouse.read_all(*tables)
+    return stored
 
 
-def refresh_mart(
-    warehouse: Warehouse,
-    name: str,
-    build: Callable[[DataFrame], DataFrame],
-    observations: DataFrame,
-    delivered: DataFrame,
-    states: Collection[str],
-) -> DataFrame:
+def refresh_mart(warehouse: Warehouse, mart: SiteMart, observations: DataFrame, delivered: DataFrame) -> DataFrame:
     """Recompute the rows of a stored mart for the sites whose surveys have changed since its last refresh.
 
-    ``build`` makes the mart from observations, and must treat every site on its own. A mart that is not
-    stored yet is first built from the observations alone and published.
+    A mart that is not stored yet is first built from the observations alone and published.
     """
-    applied = f"{name}_updates"
+    applied = f"{mart.name}_updates"
     # If another job has rebuilt the mart since the last refresh, none of the stored updates are in it.
-    is_as_left = name in warehouse and warehouse.notes.get(applied) == warehouse.location(name)
+    is_as_left = mart.name in warehouse and warehouse.notes.get(applied) == warehouse.location(mart.name)
     already_in = warehouse.read(applied) if is_as_left else None
-    tables = {applied: _updates_in_force(warehouse, applied, delivered, states)}
-    if name in warehouse:
+    tables = {applied: _updates_in_force(warehouse, applied, delivered, mart.regions)}
+    if mart.name in warehouse:
         warehouse.replace(tables)
     else:
-        warehouse.replace(tables | {name: build(observations)})
+        warehouse.replace(tables | {mart.name: mart.build(observations)})
         warehouse.publish()
 
     in_force = warehouse.read(applied)
     changed = in_force if already_in is None else in_force.join(already_in, "row_id", "left_anti")
-    touched = changed.select("state", "site").distinct()
-    recomputed = build(lookup(replace_surveys(observations, in_force), touched, ["state", "site"], "left_semi"))
-    stored = warehouse.read(name)
-    untouched = lookup(stored, touched.toDF(*SITE), [key for key in SITE if key in stored.columns], "left_anti")
-    warehouse.replace({name: untouched.unionByName(recomputed)})
-    warehouse.notes[applied] = warehouse.location(name)
+    touched = warehouse.store(f"{mart.name}_touched_sites", updates.sites_of(changed))
+    current = updates.only_sites(in_force, touched)
+    merged = updates.replace_surveys(updates.only_sites(observations, touched), updates.surveys_of(current), current)
+    refreshed = warehouse.store(mart.name, mart.patch(warehouse.read(mart.name), touched, merged))
+    warehouse.notes[applied] = warehouse.location(mart.name)
     warehouse.publish()
-    return warehouse.read(name)
+    return refreshed
+
+
+def _refresh(warehouse: Warehouse, mart: SiteMart, data_dir: str) -> DataFrame:
+    observations = read_observations(warehouse.spark, data_dir, mart.regions)
+    return refresh_mart(warehouse, mart, observations, UPDATES.read(warehouse.spark, data_dir))
 
 
 def refresh_kelp_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored Giant Kelp mart up to date, redoing only the sites with new or corrected surveys."""
-    return refresh_mart(
-        Warehouse(spark, output_dir),
-        KELP_MART,
-        lambda rows: kelp_mart(staging.stage_history(rows)),
-        read_california(spark, data_dir),
-        UPDATES.read(spark, data_dir),
-        [CALIFORNIA],
-    )
+    return _refresh(Warehouse(spark, output_dir), GIANT_KELP_BY_SITE, data_dir)
 
 
 def refresh_biodiversity_mart(
@@ -99,17 +94,14 @@ def refresh_biodiversity_mart(
     warehouse = Warehouse(spark, output_dir)
     if BIODIVERSITY_MART in warehouse and not warehouse.read(BIODIVERSITY_MART).where(F.col("year") != year).isEmpty():
         raise ValueError(f"the stored mart is not that of {year}; build that year's mart first")
-    return refresh_mart(
-        warehouse,
-        BIODIVERSITY_MART,
-        lambda rows: biodiversity(staging.stage_snapshot(rows, year)),
-        read_observations(spark, data_dir),
-        UPDATES.read(spark, data_dir),
-        WEST_COAST,
-    )
+    return _refresh(warehouse, biodiversity_by_site(year), data_dir)
 
 
 def update_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the audit history of delivered surveys: what each batch added or replaced, and which is current."""
-    accepted = accepted_updates(UPDATES.read(spark, data_dir), WEST_COAST)
-    return publish_table("update_change_log", change_log(read_observations(spark, data_dir), accepted), output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    accepted = updates.accepted_updates(UPDATES.read(spark, data_dir), WEST_COAST)
+    delivered = warehouse.store("delivered_versions", updates.version_sizes(accepted))
+    log = warehouse.store("update_change_log", updates.change_log(read_observations(spark, data_dir), delivered))
+    warehouse.publish()
+    return log

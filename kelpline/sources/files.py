@@ -9,9 +9,9 @@ class Folder:
     """A folder on a Hadoop file system; paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._system = self._hadoop.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, relative: str):
         return self._hadoop.Path(f"{self.root}/{relative}")

@@ -1,4 +1,7 @@
-"""Readers of the raw tables. A table is ``<data_dir>/<name>.parquet``, one file or a folder of files."""
+"""The raw tables. A table is ``<data_dir>/<name>.parquet``, one file or a folder of files.
+
+The output folder of a job that loads, merges or repairs the state tables can serve as a data folder too.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,6 +14,7 @@ from pyspark.sql.types import StringType, StructType
 from kelpline.functions.text import parse_number
 from kelpline.protocol import CALIFORNIA
 from kelpline.sources import schemas
+from kelpline.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,9 @@ class RawTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the whole table."""
+        published = Warehouse(spark, data_dir)
+        if self.name in published:
+            return published.read(self.name).select(*self.schema.names)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -72,6 +79,20 @@ def read_california(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_observations(spark, data_dir, {CALIFORNIA: ALGAE_CA})
 
 
+def claim_state_tables(warehouse: Warehouse, kind: str) -> None:
+    """Reserve an output folder's state tables for one kind of job, so that no other replaces them unawares."""
+    held = warehouse.notes.setdefault("state_tables", kind)
+    if held != kind:
+        raise ValueError(f"{warehouse.root} holds {held} state tables; write the {kind} ones to another folder")
+
+
+def replace_state_tables(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
+    """Write observations as one table per state, and return them as read back."""
+    tables = {table.name: observations.where(F.col("state") == state) for state, table in WEST_COAST.items()}
+    warehouse.replace(tables)
+    return warehouse.read_all(*tables)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType = schemas.OBSERVATIONS) -> DataFrame:
     """Read well-formed CSV exports as a raw table, with NA as null; a malformed line fails the job.
 

@@ -84,6 +84,11 @@ class Warehouse:
         for finished in writes:
             finished.result()
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one whole table and return it as read back."""
+        self.replace({name: rows})
+        return self.read(name)
+
     def replace_parts(self, name: str, rows: DataFrame, part: Column, emptied: Iterable = ()) -> None:
         """Replace the parts that the rows fall in, by the integer ``part``, and keep all others.
 

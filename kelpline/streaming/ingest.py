@@ -1,12 +1,62 @@
-"""Loading CSV uploads as they land."""
+"""Loading CSV uploads as they land, and keeping the marts in step with them."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelpline.plans.loading import RECEIPTS, load_uploads
-from kelpline.sources.raw import UPLOADS
+from kelpline.operators.sites import SITE
+from kelpline.operators.updates import only_sites, sites_of
+from kelpline.plans.loading import RECEIPTS, load_uploads, loaded_observations
+from kelpline.plans.marts import BIODIVERSITY_MART, GIANT_KELP_BY_SITE, biodiversity_by_site
+from kelpline.protocol import REPORT_YEAR
+from kelpline.sources.raw import UPLOADS, WEST_COAST
 from kelpline.sources.warehouse import Warehouse, no_rows
 from kelpline.streaming.live_table import CATCH_UP, Pace, run_stream
 
+_COVERED = "marts_from_loads"
+
+
+def _watch(warehouse: Warehouse, data_dir: str, pace: Pace, after_load: Callable[[], None] = lambda: None) -> None:
+    """Load the files of the landing zone as they arrive. Even if none does, the tables exist afterwards."""
+
+    def load(uploads: DataFrame, _: int) -> None:
+        load_uploads(warehouse, uploads)
+        after_load()
+
+    run_stream(UPLOADS.read_stream(warehouse.spark, data_dir, pace.files_per_batch), load, warehouse, "uploads", pace)
+    if RECEIPTS not in warehouse:
+        load(no_rows(warehouse.spark, UPLOADS.schema), 0)
+
+
+def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
+    """Recompute both marts for the sites in the loads that they do not cover yet.
+
+    Marts that are missing, are of another year or were last written by another job are built anew.
+    """
+    marts = biodiversity_by_site(year), GIANT_KELP_BY_SITE
+
+    def coverage() -> dict:
+        return {
+            "marts": [year, *(warehouse.parts(mart.name) for mart in marts)],
+            "loads": {table.name: len(warehouse.parts(table.name)) for table in WEST_COAST.values()},
+        }
+
+    last = warehouse.notes.get(_COVERED, {})
+    if last == coverage():
+        return
+    rows = {}
+    for mart in marts:
+        observations = loaded_observations(warehouse, mart.regions)
+        if last.get("marts") == coverage()["marts"]:
+            added = loaded_observations(warehouse, mart.regions, skipped_loads=last["loads"])
+            touched = warehouse.store(f"{mart.name}_touched_sites", sites_of(added))
+            rows[mart.name] = mart.patch(warehouse.read(mart.name), touched, only_sites(observations, touched))
+        else:
+            rows[mart.name] = mart.build(observations)
+    warehouse.replace(rows)
+    warehouse.notes[_COVERED] = coverage()
+    warehouse.publish()
+
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -17,8 +67,19 @@ def stream_csv_ingest(
     replayed after a stop, or was loaded by the batch job into the same output folder.
     """
     warehouse = Warehouse(spark, output_dir)
-    uploads = UPLOADS.read_stream(spark, data_dir, pace.files_per_batch)
-    run_stream(uploads, lambda batch, _: load_uploads(warehouse, batch), warehouse, "csv_ingest", pace)
-    if RECEIPTS not in warehouse:
-        load_uploads(warehouse, no_rows(spark, UPLOADS.schema))
+    _watch(warehouse, data_dir, pace)
     return warehouse.read(RECEIPTS)
+
+
+def stream_upload_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load arriving CSV files and update both marts for the sites in them, so that nobody has to start a run.
+
+    Returns the biodiversity mart.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if RECEIPTS in warehouse:
+        _catch_up_marts(warehouse, year)
+    _watch(warehouse, data_dir, pace, after_load=lambda: _catch_up_marts(warehouse, year))
+    return warehouse.read(BIODIVERSITY_MART).orderBy(*SITE)

@@ -53,7 +53,8 @@ def site_checks(known_sites: DataFrame) -> LiveTable:
     offset = great_circle_m(*map(F.col, ("latitude", "longitude", "known_latitude", "known_longitude")))
 
     def tally(rows: DataFrame) -> DataFrame:
-        positions = at_sites(rows).groupBy(*_DELIVERED_SITE, "latitude", "longitude").agg(F.count("*").alias("row_count"))
+        by_position = at_sites(rows).groupBy(*_DELIVERED_SITE, "latitude", "longitude")
+        positions = by_position.agg(F.count("*").alias("row_count"))
         checked = lookup(positions, known.withColumn("is_known_site", F.lit(True)), SITE, "left").withColumns(
             {"is_known_site": flag(F.col("is_known_site")), "max_offset_m": whole_metres(offset)}
         )

@@ -2,6 +2,7 @@
 
 from kelpline.plans import shared_sql as shared
 from kelpline.plans.loading_sql import LINES
+from kelpline.plans.runs_sql import REBUILD_FROM_UPLOADS_SQL
 from kelpline.plans.shared_sql import DELIVERED, IS_KELP, NEWEST_UPDATES
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -9,6 +10,8 @@ SELECT upload_id, state, count(line) - count(reason) AS accepted_lines, count(re
 FROM (SELECT DISTINCT upload_id, state FROM algae_uploads) LEFT JOIN ({LINES}) USING (upload_id, state) GROUP BY ALL
 """
 
+STREAM_UPLOAD_MARTS_SQL = REBUILD_FROM_UPLOADS_SQL
+
 STREAM_BIODIVERSITY_SQL = f"""
 SELECT state, site AS site_name, survey_year, h AS shannon_index, richness AS species_richness
 FROM ({shared.communities(NEWEST_UPDATES)}) WHERE survey_year IS NOT NULL
