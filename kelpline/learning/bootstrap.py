@@ -71,7 +71,8 @@ def _chunk_amounts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             cells, done = batch["cells"][row].values, 0
             species = np.unique(cells.field("species").to_numpy())
             for pooled in _resampled(cells, chunk["seed"], np.array(chunk["sizes"]), chunk["place"]):
-                resample, column = np.nonzero(pooled)
+                # The first species is kept even at zero, so that a resample that drew nothing is not lost.
+                resample, column = np.nonzero((pooled != 0) | (species == species[0]))
                 site = batch.select([*SITE, "transects"]).take(np.full(len(resample), row))
                 amounts = {"resample": resample + done, "species": species[column], "amount": pooled[resample, column]}
                 yield pa.record_batch(dict(zip(site.schema.names, site.columns)) | amounts)
@@ -88,10 +89,7 @@ def _split_site_intervals(chunks: DataFrame) -> DataFrame:
         F.collect_list("transects").over(site).alias("sizes"),
         F.sum("transects").over(site).alias("transects"),
     )
-    # A resample that drew nothing leaves no row here. Its index is 0, so it is put back in front.
-    indices = F.sort_array(F.collect_list("index"))
-    indices = F.concat(F.array_repeat(F.lit(0.0), RESAMPLES - F.size(indices)), indices)
-    low, high = (indices[round(level * (RESAMPLES - 1))] for level in LEVELS)
+    low, high = (F.percentile("index", level) for level in LEVELS)
     return (
         chunks.drop("transects")
         .join(layout, [*SITE, "chunk"])

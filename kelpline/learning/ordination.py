@@ -20,7 +20,7 @@ from kelpline.sources.scratch import checkpoint
 AXES = 2
 
 # Following a few more components than are reported speeds up the steps. Each takes three shared columns:
-# its error, its present loadings and its last change.
+# its present loadings, their error and their last change.
 _TRACKED = AXES + 2
 _SHARED = 3 * _TRACKED
 _TOLERANCE = 1e-7
@@ -40,30 +40,37 @@ class _Components:
         return dot(self.coefficients[axis]) - float(self.coefficients[axis] @ self.mean)
 
 
-def _as_vectors(rare: DataFrame) -> DataFrame:
-    return rare.withColumns({"columns": F.sequence(F.lit(0), F.lit(_SHARED - 1)), "values": F.col("weights")})
-
-
-def _orthonormal(overlap: np.ndarray) -> np.ndarray:
-    """Combinations of the shared columns that are orthonormal over species; redundant ones become zero."""
-    lengths = np.sqrt(np.diag(overlap))
-    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > _TOLERANCE / 100)
-    sizes, directions = np.linalg.eigh(overlap * np.outer(scale, scale))
-    return scale[:, None] * directions / np.sqrt(np.where(sizes > 1e-8, sizes, np.inf))
-
-
-def _solve(vectors: DataFrame, common: int, overlap: np.ndarray) -> _Components:
-    """The best components that the vectors' columns can express."""
-    width = common + len(overlap)
-    gram = gram_matrix(vectors, width)
+def _solve(vectors: DataFrame, width: int) -> _Components:
+    """The best components that the vectors' columns can express; those without variance are zero."""
+    gram = gram_matrix(vectors, max(width, _TRACKED))
     sites = max(gram[-1, -1], 1)
     mean = gram[-1, :-1] / sites
-    basis = np.eye(width, max(width, _TRACKED))
-    basis[common:, common:width] = _orthonormal(overlap)
-    scatter = basis.T @ (gram[:-1, :-1] - sites * np.outer(mean, mean)) @ basis
+    scatter = gram[:-1, :-1] - sites * np.outer(mean, mean)
     sizes, directions = (part[..., ::-1][..., :_TRACKED] for part in np.linalg.eigh(scatter))
     has_variance = sizes > _NO_VARIANCE * sites
-    return _Components((basis @ directions * has_variance).T, np.where(has_variance, sizes, 1.0), mean)
+    return _Components((directions * has_variance).T, np.where(has_variance, sizes, 1.0), mean)
+
+
+def _mix(factors: np.ndarray) -> Column:
+    """A linear combination of a rare species' ``weights``."""
+    return F.expr(" + ".join(f"{factor!r}D * weights[{place}]" for place, factor in enumerate(factors.tolist())))
+
+
+def _overlap(rare: DataFrame) -> np.ndarray:
+    """The inner products of the shared columns over all rare species."""
+    columns = F.sequence(F.lit(0), F.lit(_SHARED - 1))
+    return gram_matrix(rare.select(columns.alias("columns"), F.col("weights").alias("values")), _SHARED)[:-1, :-1]
+
+
+def _orthonormal(rare: DataFrame, overlap: np.ndarray) -> DataFrame:
+    """Make the shared columns orthonormal, from left to right; one that adds nothing new becomes zero."""
+    basis = np.zeros((_SHARED, _SHARED))
+    for place, column in enumerate(np.eye(_SHARED)):
+        column -= basis.T @ basis @ overlap @ column
+        squared_length = column @ overlap @ column
+        if squared_length > max(1e-6 * overlap[place, place], (_TOLERANCE / 100) ** 2):
+            basis[place] = column / np.sqrt(squared_length)
+    return rare.withColumn("weights", F.array(*map(_mix, basis)))
 
 
 def _next_weights(space: SpeciesSpace, vectors: DataFrame, rare: DataFrame, found: _Components) -> DataFrame:
@@ -74,25 +81,26 @@ def _next_weights(space: SpeciesSpace, vectors: DataFrame, rare: DataFrame, foun
     )
     images = lookup(space.rare_entries(), scores, SITE).groupBy("species").agg(F.array(*implied).alias("implied"))
     shared = found.coefficients[:, space.common :]
-    loadings = [dot(row) for row in shared]
+    loadings = [_mix(row) for row in shared]
     errors = [F.col("implied")[axis] - loading for axis, loading in enumerate(loadings)]
-    changes = [dot(row) for row in shared * np.repeat([1, 0, 1], _TRACKED)]
-    weights = F.array(*errors, *loadings, *changes).alias("weights")
-    return _as_vectors(rare).join(images, "species").select("species", weights)
+    changes = [_mix(row) for row in shared * np.repeat([0, 1, 1], _TRACKED)]
+    return rare.join(images, "species").select("species", F.array(*loadings, *errors, *changes).alias("weights"))
 
 
 def _with_rare_species(space: SpeciesSpace) -> tuple[DataFrame, _Components, np.ndarray]:
     """The final vectors and components, and each axis's least and greatest loading among rare species."""
     rare = checkpoint(space.random_weights(_SHARED))
+    overlap = _overlap(rare)
     for _ in range(_MAX_STEPS):
+        rare = _orthonormal(rare, overlap)
         vectors = checkpoint(space.site_vectors(rare))
-        overlap = gram_matrix(_as_vectors(rare), _SHARED)[:-1, :-1]
-        found = _solve(vectors, space.common, overlap)
-        if np.diag(overlap)[:AXES].max() < _TOLERANCE**2:
-            loadings = (dot(row) for row in found.coefficients[:AXES, space.common :])
-            extremes = _as_vectors(rare).agg(*(F.array(F.min(value), F.max(value)) for value in loadings))
-            return vectors, found, np.array(extremes.first())
+        found = _solve(vectors, space.common + _SHARED)
         rare = checkpoint(_next_weights(space, vectors, rare, found))
+        overlap = _overlap(rare)
+        if np.diag(overlap)[_TRACKED:][:AXES].max() < _TOLERANCE**2:
+            loadings = (F.col("weights")[axis] for axis in range(AXES))
+            extremes = rare.agg(*(F.array(F.min(loading), F.max(loading)) for loading in loadings))
+            return vectors, found, np.array(extremes.first())
     raise ArithmeticError(f"the principal components did not settle in {_MAX_STEPS} steps")
 
 
@@ -103,7 +111,7 @@ def principal_axes(composition: DataFrame, max_common: int = MAX_COMMON_SPECIES)
         vectors, found, rare_loadings = _with_rare_species(space)
     else:
         vectors, rare_loadings = space.site_vectors(None), np.zeros((AXES, 1))
-        found = _solve(vectors, space.common, np.zeros((0, 0)))
+        found = _solve(vectors, space.common)
     loadings = np.hstack([found.coefficients[:AXES, : space.common], rare_loadings])
     signs = np.where(loadings.max(axis=1) >= -loadings.min(axis=1), 1.0, -1.0).tolist()
     return vectors.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelpline.functions.logic import flag
+from kelpline.functions.logic import all_present, flag
 from kelpline.functions.species import extrapolate, is_canopy, recode_species
 from kelpline.functions.text import parse_day, trim_space
 from kelpline.protocol import FULL_TRANSECT_M, REPORT_YEAR, UNIDENTIFIED_KELP
@@ -26,7 +26,7 @@ def stage_history(raw: DataFrame) -> DataFrame:
         "amount",
         F.col("stipes").alias("stipe_count"),
         F.col("distance").alias("distance_surveyed_m"),
-        flag(F.col("amount") == 1).alias("is_presence_record"),
+        (all_present("amount") & (F.col("amount") == 1)).alias("is_presence_record"),
         flag(F.col("distance") < FULL_TRANSECT_M).alias("is_subsampled"),
     )
 
