@@ -2,17 +2,53 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kelpline.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy_tables import messy_tables
+from tests.support import shared_data, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = get_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = get_session("local[4]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture(scope="session")
+def generated() -> str:
+    """A data folder of realistic size and dirt."""
+    return shared_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    """A small data folder in which every kind of fault is common."""
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["generated", "messy"])
+def data_dir(request) -> str:
+    """Each of the data folders that have rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tables(tmp_path_factory):
+    """A function that makes a new data folder from rows by table name."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """An unused output folder."""
+    return str(tmp_path / "output")

@@ -2,7 +2,9 @@
 
 import importlib
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -11,12 +13,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kelpline.sources import raw
+from kelpline.sources.warehouse import Warehouse
 
 RAW_TABLES = {table.name: table for table in vars(raw).values() if isinstance(table, raw.RawTable)}
+CSV_HEADER = "Site,Latitude,Longitude,Year,Date,Depth_ft,Transect,Classcode,Amount,Stipes,Distance"
 
 
 def shared_data(scale: str) -> str:
@@ -46,6 +51,29 @@ def weed_row(**changes) -> dict:
     return sheet_row(**{"classcode": "Wire Weed", "amount": 4, "stipes": None} | changes)
 
 
+def update_row(row_id: int, batch_id: int, row: Mapping, state: str = "CA") -> dict:
+    """An observation as a later delivery brings it."""
+    return {"row_id": row_id, "batch_id": batch_id, "received_at": datetime(2026, 3, 1), "state": state} | row
+
+
+def csv_line(row: Mapping) -> str:
+    """An observation as a sound line of an export, with all text quoted."""
+
+    def field(value) -> str:
+        if isinstance(value, str):
+            return '"' + value.replace('"', '""') + '"'
+        return "NA" if value is None else str(value)
+
+    return ",".join(map(field, row.values()))
+
+
+def upload(upload_id: int, *lines: str | Mapping, state: str = "CA") -> dict:
+    """An uploaded file of these lines or observations."""
+    content = "\n".join([CSV_HEADER, *(line if isinstance(line, str) else csv_line(line) for line in lines)])
+    announced = {"upload_id": upload_id, "uploaded_at": datetime(2026, 3, 1), "state": state}
+    return announced | {"file_name": f"sheet-{upload_id}.csv", "content": content}
+
+
 def write_file(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows as one Parquet file in the schema of a raw table."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -100,6 +128,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not len(wrong), f"{len(wrong)} rows differ in {name}:\n{shown[0]}\n{shown[1]}"
 
 
+def assert_agrees_with_sql(job: Callable, result: DataFrame, data_dir: str) -> None:
+    """Assert that a result is what the job's SQL gives on a data folder."""
+    assert_same_rows(result, run_sql(sql_of(job), data_dir))
+
+
 def by_key(result: DataFrame, *key: str) -> dict:
     """The result's rows by a key, which must be unique."""
     rows = result.collect()
@@ -112,3 +145,33 @@ def frame(result: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
     """The result in pandas, indexed and sorted by a key."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return table.to_pandas().set_index(list(key)).sort_index()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at_publication(number: int, just_after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to be stopped just before, or just after, it publishes for the nth time."""
+    publish, calls = Warehouse.publish, []
+
+    def publish_or_stop(warehouse: Warehouse) -> None:
+        calls.append(warehouse)
+        if len(calls) < number or just_after:
+            publish(warehouse)
+        if len(calls) >= number:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Warehouse, "publish", publish_or_stop)
+        yield
