@@ -10,6 +10,10 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from kelpline.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 
+LINES_PER_BLOCK = 2000
+
+_UPLOAD = ("upload_id", "state", "file_name")
+
 # Possessive quantifiers keep matching linear in time and off the stack, however long a remark is.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBERS = {LongType(): r"-?[0-9]{1,18}+", DoubleType(): r"-?[0-9]{1,18}+(?:\.[0-9]++)?+"}
@@ -44,6 +48,21 @@ def _typed_fields(line: Column) -> Column:
     return F.from_csv(F.concat(F.lit(","), line), schema.simpleString(), _CSV_OPTIONS)
 
 
+def _distinct_blocks(uploads: DataFrame) -> DataFrame:
+    """Cut uploads into blocks of ``lines``, each block once.
+
+    The one shuffle both drops repeated announcements and shares out the parsing of a long file.
+    """
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
+    return (
+        uploads.select(*_UPLOAD, lines.alias("lines"))
+        .withColumn("first_line", F.explode(starts))
+        .withColumn("lines", F.slice("lines", F.col("first_line"), LINES_PER_BLOCK))
+        .dropDuplicates(["upload_id", "first_line"])
+    )
+
+
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """Split each distinct upload into numbered lines, with the ``reason`` why a line is rejected, if it is.
 
@@ -52,15 +71,9 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     """
     is_data = F.col("line_number") > 1
     return (
-        uploads.dropDuplicates(["upload_id"])
-        .select("upload_id", "state", "file_name", F.posexplode(F.split("content", r"\r?\n")))
-        .select(
-            "upload_id",
-            "state",
-            "file_name",
-            (F.col("pos").cast("long") + 1).alias("line_number"),
-            F.col("col").alias("line"),
-        )
+        _distinct_blocks(uploads)
+        .select(*_UPLOAD, "first_line", F.posexplode("lines").alias("offset", "line"))
+        .select(*_UPLOAD, (F.col("first_line") + F.col("offset")).cast("long").alias("line_number"), "line")
         .where(~is_data | (F.col("line") != ""))
         .withColumn("reason", F.when(is_data, rejection_reason(F.col("line"))))
     )

@@ -89,41 +89,46 @@ def infer_absences(fragments: DataFrame, from_year: int = ABSENCE_FROM_YEAR) ->
     )
 
 
-def _site_years(fragments: DataFrame, from_year: int) -> DataFrame:
-    """Roll fragments up to site-years, keeping the measures of presence and absence side by side.
-
-    The steps are transect, transect number and site-year. The middle one turns the three distinct counts
-    of transect numbers into plain counts.
-    """
-    has_plants = F.col("plant_count") > 0
-    transects = fragments.groupBy(*_TRANSECT).agg(
+def _whole_transects(fragments: DataFrame, from_year: int) -> DataFrame:
+    """Put each transect's fragments together, and decide whether it counts as an absence."""
+    return fragments.groupBy(*_TRANSECT).agg(
         *position_partials(weight=F.col("row_count")),
         *_MEAN_DENSITY.partials(),
         F.sum("plant_count").alias("plant_count"),
         F.sum("total_stipes").alias("total_stipes"),
         F.sum("stipes_per_30m_extrapolated").alias("extrapolated"),
-        F.count_if(has_plants).alias("kelp_fragments"),
+        F.count_if(F.col("plant_count") > 0).alias("kelp_fragments"),
         F.bool_or("is_subsampled").alias("is_subsampled"),
         ((F.col("survey_year") >= from_year) & ~F.bool_or("confirms_kelp")).alias("is_absent"),
     )
-    day = F.col("survey_date")
-    present_on, absent_on = F.when(has_plants, day), F.when(F.col("is_absent"), day)
-    dates = {"first_present": present_on, "last_present": present_on}
-    dates |= {"first_absent": absent_on, "last_absent": absent_on}
-    carried = [
+
+
+def _site_years(transects: DataFrame) -> DataFrame:
+    """Roll transects up to site-years, keeping the measures of presence and absence side by side.
+
+    Three distinct counts of transect numbers would make Spark copy every row four times. Instead the numbers
+    are noted in bit masks, one for each block of 64 numbers, and the bits are counted.
+    """
+    kinds = {"present": F.col("plant_count") > 0, "absent": F.col("is_absent"), "subsampled": F.col("is_subsampled")}
+    dated = ("present", "absent")
+    bit, day = F.expr("coalesce(shiftleft(1L, int(pmod(transect_number, 64))), 0L)"), F.col("survey_date")
+    totals = [
         *position_merged(),
         *_MEAN_DENSITY.merged(),
         *(F.sum(name).alias(name) for name in ("plant_count", "total_stipes", "extrapolated", "kelp_fragments")),
-        *(F.min(name).alias(name) for name in ("first_present", "first_absent")),
-        *(F.max(name).alias(name) for name in ("last_present", "last_absent", "is_subsampled", "is_absent")),
+        *(F.bool_or(name).alias(name) for name in ("is_subsampled", "is_absent")),
     ]
-    numbers = transects.withColumns(dates).groupBy("site_name", "survey_year", "transect_number").agg(*carried)
-    is_numbered = F.col("transect_number").isNotNull()
-    return numbers.groupBy("site_name", "survey_year").agg(
-        *carried,
-        F.count_if(is_numbered & has_plants).alias("numbers_present"),
-        F.count_if(is_numbered & F.col("is_subsampled")).alias("numbers_subsampled"),
-        F.count_if(is_numbered & F.col("is_absent")).alias("numbers_absent"),
+    blocks = transects.groupBy("site_name", "survey_year", F.shiftright("transect_number", 6)).agg(
+        *totals,
+        *(F.bit_or(F.when(applies, bit).otherwise(0)).alias(f"mask_{kind}") for kind, applies in kinds.items()),
+        *(F.min(F.when(kinds[kind], day)).alias(f"first_{kind}") for kind in dated),
+        *(F.max(F.when(kinds[kind], day)).alias(f"last_{kind}") for kind in dated),
+    )
+    return blocks.groupBy("site_name", "survey_year").agg(
+        *totals,
+        *(F.sum(F.bit_count(f"mask_{kind}")).alias(f"numbers_{kind}") for kind in kinds),
+        *(F.min(f"first_{kind}").alias(f"first_{kind}") for kind in dated),
+        *(F.max(f"last_{kind}").alias(f"last_{kind}") for kind in dated),
     )
 
 
@@ -159,7 +164,7 @@ def kelp_mart(fragments: DataFrame, from_year: int = ABSENCE_FROM_YEAR) -> DataF
     This equals the roll-ups of ``transect_density`` and ``infer_absences`` joined to the site history, but
     takes one pass and no join. The only window sees one row per year of a site.
     """
-    site_years = _site_years(fragments, from_year).select(
+    site_years = _site_years(_whole_transects(fragments, from_year)).select(
         "site_name",
         "survey_year",
         _mart_records().alias("records"),

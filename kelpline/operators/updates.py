@@ -10,6 +10,9 @@ from kelpline.sources.schemas import OBSERVATION_COLUMNS
 
 SURVEY = ("state", "site", "survey_date")
 
+# Up to this many site names are given to the scan as a filter.
+MAX_FILTER_SITES = 200
+
 
 def rejection_reason(states: Collection[str]) -> Column:
     """Why an update row belongs to no survey of these states; null if it does."""
@@ -47,7 +50,14 @@ def sites_of(rows: DataFrame) -> DataFrame:
 
 
 def only_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """The raw or update rows that belong to one of the ``sites_of`` other rows."""
+    """The raw or update rows that belong to one of the ``sites_of`` other rows.
+
+    For a few sites, Parquet's statistics and dictionaries let the scan skip the row groups without them.
+    """
+    names = [row.site for row in sites.limit(MAX_FILTER_SITES + 1).collect()]
+    if len(names) <= MAX_FILTER_SITES:
+        is_named = F.col("site").isin([name for name in names if name is not None])
+        rows = rows.where(is_named | F.col("site").isNull() if None in names else is_named)
     return lookup(rows, sites, ["state", "site"], "left_semi")
 
 

@@ -69,7 +69,7 @@ def refresh_mart(warehouse: Warehouse, mart: SiteMart, observations: DataFrame,
     in_force = warehouse.read(applied)
     changed = in_force if already_in is None else in_force.join(already_in, "row_id", "left_anti")
     touched = warehouse.store(f"{mart.name}_touched_sites", updates.sites_of(changed))
-    current = updates.only_sites(in_force, touched)
+    current = in_force if already_in is None else updates.only_sites(in_force, touched)
     merged = updates.replace_surveys(updates.only_sites(observations, touched), updates.surveys_of(current), current)
     refreshed = warehouse.store(mart.name, mart.patch(warehouse.read(mart.name), touched, merged))
     warehouse.notes[applied] = warehouse.location(mart.name)

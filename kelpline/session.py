@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Small tables are read by all cores, and a job of many plans keeps their compiled code.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,18 +10,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, relative: str):
-        return self._hadoop.Path(f"{self.root}/{relative}")
+        return self._new_path(f"{self.root}/{relative}")
+
+    def has(self, relative: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._path(relative))
 
     def names(self, relative: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
-        path = self._path(relative)
-        if not self._system.exists(path):
+        if not self.has(relative):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(relative)))
 
     def read_text(self, relative: str) -> str:
         """The content of a small file."""

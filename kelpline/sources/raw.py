@@ -1,6 +1,7 @@
 """The raw tables. A table is ``<data_dir>/<name>.parquet``, one file or a folder of files.
 
-The output folder of a job that loads, merges or repairs the state tables can serve as a data folder too.
+A sound CSV export ``<name>.csv`` may stand in for it. The output folder of a job that loads, merges or repairs
+the state tables can serve as a data folder too.
 """
 
 from collections.abc import Mapping
@@ -14,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 from kelpline.functions.text import parse_number
 from kelpline.protocol import CALIFORNIA
 from kelpline.sources import schemas
+from kelpline.sources.files import Folder
 from kelpline.sources.warehouse import Warehouse
 
 
@@ -26,9 +28,12 @@ class RawTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the whole table."""
-        published = Warehouse(spark, data_dir)
-        if self.name in published:
-            return published.read(self.name).select(*self.schema.names)
+        folder = Folder(spark, data_dir)
+        if not folder.has(f"{self.name}.parquet"):
+            if folder.has(f"{self.name}.csv"):
+                return read_csv_export(spark, f"{data_dir}/{self.name}.csv", self.schema)
+            if self.name in (published := Warehouse(spark, data_dir)):
+                return published.read(self.name).select(*self.schema.names)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:

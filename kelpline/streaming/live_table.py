@@ -81,8 +81,8 @@ class LiveTable:
     """A result over the update stream.
 
     ``tally`` reduces new rows, ``combine`` reduces a union of tallies, and ``report`` turns tallies into
-    result rows. Tallies that combine or share a result row must agree in the ``bucket_by`` columns, which
-    the result has too.
+    result rows. ``bucket_by`` holds SQL expressions over columns that tallies and result both have. Tallies
+    that combine or share a result row must agree in them, and rows that arrive together should.
     """
 
     name: str
@@ -119,7 +119,7 @@ class LiveTable:
         arrived = checkpoint(self.tally(rows))
         if number <= progress["last_batch"]:
             return
-        bucket = F.pmod(F.xxhash64(*self.bucket_by), progress["buckets"])
+        bucket = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), progress["buckets"])
         touched = [row[0] for row in arrived.select(bucket).distinct().collect()]
         combined = self.combine(warehouse.read(self._tallies, touched).unionByName(arrived))
         warehouse.replace_parts(self._tallies, combined, bucket, emptied=touched)

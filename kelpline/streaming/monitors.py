@@ -36,7 +36,9 @@ def _report_quality(tallies: DataFrame) -> DataFrame:
     return days.select(*_DAY, "row_count", "batches", "error_rows", "warn_rows", status.alias("status"))
 
 
-DAILY_QUALITY = LiveTable("daily_quality", _DAY, _tally_quality, _combine_quality, _report_quality)
+DAILY_QUALITY = LiveTable(
+    "daily_quality", bucket_by=_DAY, tally=_tally_quality, combine=_combine_quality, report=_report_quality
+)
 
 
 def _combine_site_checks(tallies: DataFrame) -> DataFrame:
@@ -60,7 +62,13 @@ def site_checks(known_sites: DataFrame) -> LiveTable:
         )
         return _combine_site_checks(checked)
 
-    return LiveTable("site_checks", ("batch_id",), tally, _combine_site_checks, report=lambda tallies: tallies)
+    return LiveTable(
+        "site_checks",
+        bucket_by=("batch_id DIV 256",),
+        tally=tally,
+        combine=_combine_site_checks,
+        report=lambda tallies: tallies,
+    )
 
 
 def stream_quality_monitor(

@@ -94,7 +94,7 @@ BIODIVERSITY = LiveTable(
 )
 TRANSECT_DENSITY = LiveTable(
     "live_transect_density",
-    bucket_by=_SURVEY,
+    bucket_by=("survey_date",),
     tally=_tally_kelp,
     combine=_newest_versions(
         ["transect_number"], {"plant_count": "sum", "total_stipes": "sum", "distance_surveyed_m": "max"}
@@ -103,7 +103,7 @@ TRANSECT_DENSITY = LiveTable(
 )
 ABSENCES = LiveTable(
     "live_absences",
-    bucket_by=_SURVEY,
+    bucket_by=("survey_date",),
     tally=_tally_sightings,
     combine=_newest_versions(["survey_year", "transect_number"], {"plant_count": "sum", "row_count": "sum"}),
     report=_report_absences,

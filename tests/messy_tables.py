@@ -21,11 +21,12 @@ SPECIES_LIST = {
 # The last two names sort differently by code point than by UTF-16 unit.
 _SITES = ["Cove", "COVE", "cove\u00a0", "Long  Reef", "Long Reef", 'Bahía "Sur", Norte', "BAHÍA", "Bahía", "Ledge"]
 _SITES += ["Point", "Shoal", "back\\slash", "", "NA ", "remark " * 90, "Ａ Rock", "\U0001f30a Rock"]
-_POSITIONS = [(37.83, -122.5), (34.45, -120.5), (34.451, -120.501), (34.453, -120.502), (33.25, -118.45), (41.0, -124.25)]
+_POSITIONS = [(37.83, -122.5), (34.45, -120.5), (34.451, -120.501), (34.453, -120.502), (33.25, -118.45)]
+_POSITIONS += [(41.0, -124.25)]
 _YEARS = [2005, 2011, 2017, 2018, 2019, 2021, 2023, 2024, 2025, 2025, 2025, 2026]
-_CODES = [" Giant Kelp", "Giant Kelp\t", "\u00a0Giant Kelp\u2003", "giant kelp", "Gaint Kelp", "Giant  Kelp", "", " "]
-_CODES += ["\u200bGiant Kelp", "No Blade Kelp ", "Southern Sea Palm", "Southern Sea Palm (30)", "Wire Wéed", "ab " * 700]
-_CODES += ["\x85Southern Sea Palm (>30)", "Feather Boa Kelp\u3000"]
+_CODES = [" Giant Kelp", "Giant Kelp\t", "\u00a0Giant Kelp\u2003", "giant kelp", "Gaint Kelp", "Giant  Kelp"]
+_CODES += ["\u200bGiant Kelp", "No Blade Kelp ", "Southern Sea Palm", "Southern Sea Palm (30)", "Wire Wéed"]
+_CODES += ["\x85Southern Sea Palm (>30)", "Feather Boa Kelp\u3000", "", " ", "ab " * 700]
 _DATES = ["2025-6-4", "6/4/2025", "2025-06-32", "2025", "2025-02-29", " 2025-06-04", "2025-06-04T10", "", "2024-06-04"]
 _ODD_VALUES = {
     "site": [],
@@ -34,7 +35,7 @@ _ODD_VALUES = {
     "survey_year": [20250, -1, 2025],
     "survey_date": _DATES,
     "depth_ft": [-4.0, 0.0, 29.5, 300.0],
-    "transect": [0, 7],
+    "transect": [0, 7, 63, 65, -1],
     "classcode": _CODES,
     "amount": [-1, 0, 2],
     "stipes": [-2, 0, 3, 900],
@@ -49,7 +50,8 @@ def _survey(random: Random, site: str, year: int, day: str) -> list[dict]:
     rows = []
     for transect in random.sample(range(1, 7), random.randint(1, 5)):
         place = {"site": site, "latitude": None if site == "Shoal" else latitude, "longitude": longitude}
-        place |= {"survey_year": year, "survey_date": f"{year}-{day}", "depth_ft": 10.0 * transect, "transect": transect}
+        place |= {"survey_year": year, "survey_date": f"{year}-{day}"}
+        place |= {"depth_ft": 10.0 * transect, "transect": transect}
         codes = random.sample(list(SPECIES_LIST), random.randint(1, 4)) + ["Giant Kelp"] * random.choice([0, 0, 2, 7])
         for code in ["No Blade Kelp"] if site == "Ledge" else codes:
             is_plant = code in ("Giant Kelp", "Feather Boa Kelp")

@@ -56,6 +56,14 @@ def test_a_patchy_year_has_an_absence_row_as_well_and_an_early_empty_one_has_non
     assert {year for _, year, _ in mart} == {2025}
 
 
+def test_only_distinct_transect_numbers_are_counted_whatever_their_size(spark, tables):
+    rows = [sheet_row(transect=number) for number in (1, 1, 65, -63, 63, 2**40 + 1, None)]
+    data_dir = tables(algae_ca=[*rows, weed_row(site="Unnumbered", transect=None)])
+    records = by_key(marts.giant_kelp_mart(spark, data_dir), "site_name", "is_absence_record")
+    counts = {key: row.transects_surveyed for key, row in records.items()}
+    assert counts == {("Cove", False): 5, ("Cove", True): 0, ("Unnumbered", True): 0}
+
+
 def test_coordinates_are_averaged_over_all_years(spark, sheets, mart):
     assert mart["Cove", 2025, False].latitude == 36.001
     assert tuple(by_key(models.site_history(spark, sheets), "site_name")["Cove"])[1:] == (36.001, -122.0, 2017, 2025, 2)

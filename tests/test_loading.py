@@ -2,10 +2,20 @@
 
 import pytest
 
+from kelpline.operators import csv_lines
 from kelpline.plans import loading, marts, updates
-from kelpline.sources.raw import read_csv_export
+from kelpline.sources.raw import ALGAE_CA
 from kelpline.sources.warehouse import Warehouse
-from tests.support import CSV_HEADER, by_key, csv_line, sheet_row, stopped_at_publication, upload, weed_row
+from tests.support import (
+    CSV_HEADER,
+    assert_agrees_with_sql,
+    by_key,
+    csv_line,
+    sheet_row,
+    stopped_at_publication,
+    upload,
+    weed_row,
+)
 
 
 def line(site: str = "Cove", latitude: str = "36.0", amount: str = "1") -> str:
@@ -54,9 +64,15 @@ def test_lines_are_rejected_for_the_first_reason_that_applies(spark, tables):
     assert {number: (row.reason, row.line) for number, row in rejected.items()} == expected
 
 
+@pytest.mark.parametrize("job", [loading.load_raw_csv, loading.rejected_csv_lines])
+def test_files_cut_into_blocks_keep_their_lines_and_line_numbers(spark, messy, monkeypatch, job):
+    monkeypatch.setattr(csv_lines, "LINES_PER_BLOCK", 3)
+    assert_agrees_with_sql(job, job(spark, messy), messy)
+
+
 def test_every_line_goes_to_its_states_table_or_to_the_quarantine(spark, tables, output):
-    files = [upload(1, line(), line(), "remark"), upload(2, line(), state="WA"), upload(3, line(), state="AK"), upload(4)]
-    loading.load_raw_csv(spark, tables(algae_uploads=files + files[:1]), output)
+    files = [upload(1, line(), line(), "remark"), upload(2, line(), state="WA"), upload(3, line(), state="AK")]
+    loading.load_raw_csv(spark, tables(algae_uploads=[*files, upload(4), files[0]]), output)
 
     stored = Warehouse(spark, output)
     sizes = {name: stored.read(name).count() for name in (*loading.RAW_TABLES, loading.REJECTED_LINES)}
@@ -84,7 +100,9 @@ def test_loaded_tables_serve_as_a_data_folder_and_no_other_job_replaces_them(spa
         updates.merge_survey_updates(spark, data_dir, output)
 
 
-def test_a_sound_export_can_be_read_directly(spark, tmp_path):
+def test_a_sound_export_can_stand_in_for_a_raw_table(spark, tmp_path):
     rows = [sheet_row(site='Cove, "North"'), weed_row(latitude=None)]
-    (tmp_path / "export.csv").write_text("\n".join([CSV_HEADER, *map(csv_line, rows)]))
-    assert [row.asDict() for row in read_csv_export(spark, str(tmp_path)).collect()] == rows
+    (tmp_path / "algae_ca.csv").write_text("\n".join([CSV_HEADER, *map(csv_line, rows)]))
+    assert [row.asDict() for row in ALGAE_CA.read(spark, str(tmp_path)).collect()] == rows
+    mart = by_key(marts.giant_kelp_mart(spark, str(tmp_path)), "site_name")
+    assert {site: row.total_stipes_site for site, row in mart.items()} == {'Cove, "North"': 5, "Cove": 0}

@@ -53,7 +53,8 @@ def test_a_rebuild_stopped_after_the_load_ends_with_both_marts_and_the_test_repo
 
 
 def test_every_kind_of_expectation_counts_its_failures(spark):
-    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 3), (None, 3), ("b", None)], "name string, n int")
+    values = [("a", 1), ("a", 1), ("a", 2), (None, 3), (None, 3), ("b", None)]
+    rows = spark.createDataFrame(values, "name string, n int")
     tests = [
         *not_null("name"),
         *not_null("n", severity=WARN),

@@ -9,7 +9,7 @@ from kelpline.operators import updates
 from kelpline.operators.joins import lookup
 from kelpline.plans import community, marts, models
 from kelpline.sources.raw import ALGAE_CA, UPDATES, read_observations
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_HANDLING = NO_BROADCASTS | {
@@ -58,6 +58,17 @@ def test_both_sides_of_the_absence_join_share_one_scan(spark, generated, plan):
     assert text.count("FileScan") == 1
 
 
+def test_a_few_touched_sites_become_a_filter_of_the_scan_and_many_are_joined(spark, messy, plan, monkeypatch):
+    observations = read_observations(spark, messy)
+    touched = spark.createDataFrame([("CA", "Cove"), ("OR", None)], "state string, site string")
+    expected = observations.where("state = 'CA' AND site = 'Cove' OR state = 'OR' AND site IS NULL")
+    for limit, is_pushed in ((2, True), (1, False)):
+        monkeypatch.setattr(updates, "MAX_FILTER_SITES", limit)
+        chosen = updates.only_sites(observations, touched)
+        assert ("EqualTo(site,Cove)" in plan(chosen)) == is_pushed
+        assert_same_rows(chosen, expected)
+
+
 def test_tasks_pass_on_only_their_own_top_sites(spark, generated, plan):
     assert "10, Partial" in plan(community.top_sites_by_hill(spark, generated))
 

@@ -1,6 +1,9 @@
-"""Every job whose result SQL can state gives exactly the rows of that SQL."""
+"""Every job whose result SQL can state gives exactly the rows of that SQL, on realistic, messy and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from kelpline.cli import JOBS
 from tests.support import assert_agrees_with_sql, sql_of
@@ -9,11 +12,23 @@ STATED = [name for name, job in JOBS.items() if sql_of(job)]
 ESTIMATED = [name for name in JOBS if name not in STATED]
 
 
-@pytest.mark.parametrize("folder", ["generated", "messy", "empty"])
+@pytest.fixture(scope="module")
+def sessions(spark, generated, messy, empty) -> dict[str, SparkSession]:
+    """A session with a database of its own for each data folder, so that the folders can be tested side by side."""
+    by_folder = {data_dir: spark.newSession() for data_dir in (generated, messy, empty)}
+    for number, session in enumerate(by_folder.values()):
+        session.sql(f"CREATE DATABASE folder_{number}")
+        session.catalog.setCurrentDatabase(f"folder_{number}")
+    return by_folder
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_agrees_with_sql(JOBS[name], JOBS[name](spark, data_dir), data_dir)
+def test_job_agrees_with_its_sql(sessions, name):
+    def compare(data_dir: str) -> None:
+        assert_agrees_with_sql(JOBS[name], JOBS[name](sessions[data_dir], data_dir), data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, sessions))
 
 
 @pytest.mark.parametrize("name", ESTIMATED)

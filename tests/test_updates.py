@@ -75,7 +75,8 @@ def test_only_sites_with_new_deliveries_are_recomputed(spark, tables, output):
     # A species slipped into every site's raw rows shows up only where the mart is recomputed.
     marked = [weed_row(site=site, classcode="Marker", survey_date="2025-01-01") for site in ("Cove", "Reef", "New")]
     later = [*DELIVERED, update_row(8, 40, sheet_row(site="New", survey_date="2025-08-01"))]
-    refreshed = updates.refresh_biodiversity_mart(spark, tables(algae_ca=ORIGINALS + marked, algae_updates=later), output)
+    data_dir = tables(algae_ca=ORIGINALS + marked, algae_updates=later)
+    refreshed = updates.refresh_biodiversity_mart(spark, data_dir, output)
     richness = {site: row.species_richness for site, row in by_key(refreshed, "site_name").items()}
     assert richness == {"Cove": 2, "Reef": 1, "New": 2}
 
