@@ -29,6 +29,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 _TEST_JOBS = (runs.run_data_tests, runs.check_biodiversity_mart)
 
+# The option for each parameter that a job may have. Its default is the parameter's.
+_OPTIONS = {
+    "output_dir": ("--output", {"required": True, "metavar": "DIR", "help": "folder for the stored tables"}),
+    "year": ("--year", {"type": int, "help": "survey year to report"}),
+    "species": ("--species", {"help": "canopy kelp to report"}),
+    "redo_years": ("--redo-years", {"type": int, "nargs": "+", "metavar": "YEAR", "help": "stored years to replace"}),
+    "years_per_step": ("--years-per-step", {"type": int, "metavar": "N", "help": "years to publish at a time"}),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("kelpline", description="Kelp-forest transect analytics on Apache Spark.")
@@ -38,14 +47,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data", required=True, metavar="DIR", help="folder of the raw tables")
         command.add_argument("--save", metavar="DIR", help="new folder for the result as Parquet; else it is shown")
-        if "output_dir" in takes:
-            command.add_argument("--output", dest="output_dir", required=True, metavar="DIR", help="output folder")
-        if "year" in takes:
-            command.add_argument("--year", type=int, default=takes["year"].default, help="survey year to report")
-        if "species" in takes:
-            command.add_argument("--species", default=takes["species"].default, help="canopy kelp to report")
-        if "redo_years" in takes:
-            command.add_argument("--redo-years", type=int, nargs="+", default=(), help="stored years to replace")
+        for parameter, (option, details) in _OPTIONS.items():
+            if parameter in takes:
+                command.add_argument(option, dest=parameter, default=takes[parameter].default, **details)
         if "pace" in takes:
             command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="N")
             command.add_argument("--poll", metavar="INTERVAL", help="keep running, looking e.g. every '1 minute'")

@@ -1,7 +1,7 @@
 """Bootstrap intervals of the Shannon index, resampling a site's transects.
 
 A site's rows are first summed to *cells*, one per transect and species. An ordinary site is then resampled
-in one NumPy call. A site with too many cells is cut into chunks of whole transects. All its chunks derive,
+in one NumPy call. A site with too many rows is cut into chunks of whole transects. All its chunks derive,
 from the same seed, how many of a resample's draws fall to each of them, and then draw their own; so the
 result is an exact bootstrap although no task sees the whole site.
 """
@@ -24,7 +24,7 @@ from kelpline.sources.scratch import checkpoint
 
 RESAMPLES = 1000
 LEVELS = (0.025, 0.975)
-CELLS_PER_CHUNK = 20_000
+ROWS_PER_CHUNK = 30_000
 
 _NUMBERS_IN_MEMORY = 2_000_000
 _INTERVALS = "state string, site_name string, transects bigint, shannon_low double, shannon_high double"
@@ -103,15 +103,14 @@ def _split_site_intervals(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(observations: DataFrame, cells_per_chunk: int) -> DataFrame:
-    cells = (
-        stage_counts(observations, "survey_date", "transect")
-        .groupBy(*SITE, F.xxhash64("species").alias("species"), F.xxhash64("survey_date", "transect").alias("transect"))
-        .agg(F.coalesce(F.sum(abundance_term()), F.lit(0.0)).alias("amount"))
-    )
+def _chunks(observations: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """One row per site and ``chunk`` with its cells, sorted by species. An undivided site's chunk is null."""
+    staged = stage_counts(observations, "survey_date", "transect")
+    cell = F.xxhash64("species").alias("species"), F.xxhash64("survey_date", "transect").alias("transect")
+    cells = staged.groupBy(*SITE, *cell).agg(F.coalesce(F.sum(abundance_term()), F.lit(0.0)).alias("amount"))
     # Every chunk handles the sizes of all its site's chunks, so their number stays below their length.
-    pieces = F.ceil(F.least(F.count("*") / cells_per_chunk, F.sqrt(F.count("*"))))
-    large_sites = cells.groupBy(*SITE).agg(pieces.alias("pieces")).where(F.col("pieces") > 1)
+    pieces = F.ceil(F.least(F.count("*") / rows_per_chunk, F.sqrt(F.count("*"))))
+    large_sites = staged.groupBy(*SITE).agg(pieces.alias("pieces")).where(F.col("pieces") > 1)
     # The work is far greater than the bytes suggest, so the partitions are not left to be coalesced.
     tasks = int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
@@ -128,11 +127,11 @@ def _chunks(observations: DataFrame, cells_per_chunk: int) -> DataFrame:
 
 
 def shannon_intervals(
-    observations: DataFrame, year: int = REPORT_YEAR, cells_per_chunk: int = CELLS_PER_CHUNK
+    observations: DataFrame, year: int = REPORT_YEAR, rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:
     """Each site's number of transects and the 95% interval of its Shannon index. The site name is the seed."""
     is_used = (F.col("survey_year") == year) & all_present("site", "survey_date", "transect")
-    chunks = checkpoint(_chunks(observations.where(is_used), cells_per_chunk))
+    chunks = checkpoint(_chunks(observations.where(is_used), rows_per_chunk))
     intervals = chunks.where(F.col("chunk").isNull()).mapInArrow(_whole_site_intervals, _INTERVALS)
     split = chunks.where(F.col("chunk").isNotNull())
     if not split.isEmpty():

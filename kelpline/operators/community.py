@@ -51,7 +51,7 @@ def species_shares(staged: DataFrame) -> DataFrame:
     """Each abundance with its share of the site's total and its rank; ties to six decimals share a rank."""
     amount, community = F.col("normalized_amount"), Window.partitionBy(*COMMUNITY)
     total = F.sum(amount).over(community)
-    return normalized_abundance(_placed(staged)).select(
+    return normalized_abundance(species_tallies(_placed(staged))).select(
         *SITE,
         "year",
         "species",
@@ -144,7 +144,7 @@ def turnover(staged: DataFrame) -> DataFrame:
     site_by_year = Window.partitionBy(*SITE).orderBy(year)
     species_by_year = Window.partitionBy(*SITE, "species").orderBy(year)
     abundances = (
-        normalized_abundance(_identified(staged))
+        normalized_abundance(species_tallies(_identified(staged)))
         .withColumn("visit", F.dense_rank().over(site_by_year))
         .withColumn("share", amount / F.sum(amount).over(community))
     )

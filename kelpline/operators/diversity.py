@@ -1,7 +1,8 @@
 """From staged counts to abundances and diversity indices.
 
 Everything here is a chain of partial aggregations: a site's rows shrink to one per species before they are
-shuffled, so the busiest site costs no more after the scan than any other.
+shuffled, so the busiest site costs no more after the scan than any other. The models start from these
+*tallies*, so a job that needs several of them can make the tallies once.
 """
 
 from collections.abc import Sequence
@@ -47,10 +48,9 @@ def species_tallies(staged: DataFrame) -> DataFrame:
     )
 
 
-def normalized_abundance(staged: DataFrame) -> DataFrame:
+def normalized_abundance(tallies: DataFrame) -> DataFrame:
     """The positive effort-corrected abundance of each species per site and year."""
-    tallies = species_tallies(staged).select(*COMMUNITY, "species", "normalized_amount")
-    return tallies.where(F.col("normalized_amount").isNotNull())
+    return tallies.where(F.col("normalized_amount").isNotNull()).select(*COMMUNITY, "species", "normalized_amount")
 
 
 def diversity_measures(species: str = "species", amount: str = "normalized_amount") -> list[Column]:
@@ -91,13 +91,13 @@ def _derived_indices() -> dict[str, Column]:
     }
 
 
-def biodiversity(staged: DataFrame) -> DataFrame:
-    """The biodiversity mart of the staged years.
+def biodiversity(tallies: DataFrame) -> DataFrame:
+    """The biodiversity mart of the tallied years.
 
     Rows without a site name come from many places, so their row is kept but shows no diversity.
     """
     at_a_site = F.when(F.col("site_name").isNotNull(), F.col("normalized_amount"))
-    sites = communities(species_tallies(staged).withColumn("normalized_amount", at_a_site))
+    sites = communities(tallies.withColumn("normalized_amount", at_a_site))
     region = ca_region(F.col("state"), F.col("latitude"))
     return sites.drop("abundances").withColumns({**_derived_indices(), "ca_region": region})
 

@@ -1,6 +1,6 @@
 """From uploaded CSV files to raw tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +56,13 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
 
 
 def loaded_observations(
-    warehouse: Warehouse, regions: Mapping[str, RawTable], skipped_loads: Mapping[str, int] | None = None
+    warehouse: Warehouse, regions: Mapping[str, RawTable], skipped_parts: Collection[str] = ()
 ) -> DataFrame:
-    """The loaded rows of these regions, leaving out as many of each table's first loads as are ``skipped_loads``."""
+    """The loaded rows of these regions, except those in the folders named in ``skipped_parts``."""
 
     def rows_of(name: str) -> DataFrame:
-        return warehouse.read(name, list(warehouse.parts(name))[skipped_loads[name] if skipped_loads else 0 :])
+        parts = warehouse.parts(name)
+        return warehouse.read(name, [part for part, folder in parts.items() if folder not in skipped_parts])
 
     return reduce(DataFrame.unionByName, (rows_of(table.name) for table in regions.values()))
 

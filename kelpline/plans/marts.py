@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
 from kelpline.operators import kelp, staging
-from kelpline.operators.diversity import biodiversity, fauna_diversity
+from kelpline.operators.diversity import biodiversity, fauna_diversity, species_tallies
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE, at_sites, site_positions
 from kelpline.plans.models import INVALID_DATES, warn_of_invalid_dates
@@ -24,7 +24,7 @@ ALL_YEARS_MART = "biodiversity_all_years"
 
 def build_biodiversity_mart(observations: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The rows of the biodiversity mart for these observations."""
-    return biodiversity(staging.stage_snapshot(observations, year))
+    return biodiversity(species_tallies(staging.stage_snapshot(observations, year)))
 
 
 def build_kelp_mart(raw: DataFrame, species: str = GIANT_KELP) -> DataFrame:
@@ -120,7 +120,7 @@ def biodiversity_all_years(
     survey_year = F.col("survey_year")
 
     def build(years: Sequence[int]) -> None:
-        mart = biodiversity(staging.stage_counts(observations.where(survey_year.isin(*years))))
+        mart = biodiversity(species_tallies(staging.stage_counts(observations.where(survey_year.isin(*years)))))
         warehouse.replace_parts(ALL_YEARS_MART, mart, F.col("year"), emptied=years)
         warehouse.publish()
 

@@ -48,7 +48,7 @@ def stage_new_region(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 
 def normalized_abundance(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Give each species one comparable abundance per site: stipes for canopy kelps, plants for the rest."""
-    return diversity.normalized_abundance(stage_west_coast(spark, data_dir, year))
+    return diversity.normalized_abundance(diversity.species_tallies(stage_west_coast(spark, data_dir, year)))
 
 
 def shannon_diversity(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -11,10 +11,10 @@ from kelpline.operators import diversity, kelp, sites, staging
 from kelpline.operators.expectations import check, has_failed
 from kelpline.plans.data_tests import BIODIVERSITY_TESTS, KELP_TESTS
 from kelpline.plans.loading import load_uploads
-from kelpline.plans.marts import BIODIVERSITY_MART, KELP_MART
-from kelpline.plans.models import INVALID_DATES, stage_west_coast, warn_of_invalid_dates
+from kelpline.plans.marts import BIODIVERSITY_MART, KELP_MART, build_biodiversity_mart
+from kelpline.plans.models import INVALID_DATES, warn_of_invalid_dates
 from kelpline.protocol import CALIFORNIA, REPORT_YEAR
-from kelpline.sources.raw import ALGAE_CA, UPLOADS, WEST_COAST, combine_regions
+from kelpline.sources.raw import ALGAE_CA, UPLOADS, WEST_COAST, combine_regions, read_observations
 from kelpline.sources.scratch import checkpoint
 from kelpline.sources.warehouse import Warehouse
 
@@ -24,47 +24,36 @@ MARTS = (BIODIVERSITY_MART, KELP_MART)
 TEST_REPORT = "data_test_report"
 
 
-def kelp_models(california: DataFrame, all_needed: bool = False) -> dict[str, DataFrame]:
-    """The five Giant Kelp models by name, each after those it reads.
-
-    By default each is a lazy plan that reads only what it needs. With ``all_needed`` the observations are
-    shuffled once, right away, and the models start from that summary.
-    """
+def kelp_models(california: DataFrame) -> dict[str, DataFrame]:
+    """The five Giant Kelp models by name. The observations are shuffled once, right away, for all of them."""
     history = staging.stage_history(california)
-    fragments = kelp.transect_fragments(history)
-    if all_needed:
-        fragments = plant_fragments = checkpoint(fragments)
-        site_history = sites.site_history(fragments, weight=F.col("row_count"))
-    else:
-        plant_fragments = kelp.transect_fragments(kelp.plants(history))
-        site_history = sites.site_history(history)
+    fragments = checkpoint(kelp.transect_fragments(history))
     return {
         "stage_history": history,
-        "site_history": site_history,
-        "kelp_transect_density": kelp.transect_density(plant_fragments),
+        "site_history": sites.site_history(fragments, weight=F.col("row_count")),
+        "kelp_transect_density": kelp.transect_density(fragments),
         "kelp_absences": kelp.infer_absences(fragments),
         KELP_MART: kelp.kelp_mart(fragments),
     }
 
 
 def biodiversity_models(observations: DataFrame, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
-    """The five biodiversity models by name, each after those it reads."""
+    """The five biodiversity models by name. The observations are shuffled once, right away, for all of them."""
     snapshot = staging.stage_snapshot(observations, year)
-    abundance = diversity.normalized_abundance(snapshot)
+    tallies = checkpoint(diversity.species_tallies(snapshot))
+    abundance = diversity.normalized_abundance(tallies)
     return {
         "stage_west_coast": snapshot,
         "normalized_abundance": abundance,
         "shannon_diversity": diversity.diversity(abundance),
-        "west_coast_sites": sites.site_positions(snapshot),
-        BIODIVERSITY_MART: diversity.biodiversity(snapshot),
+        "west_coast_sites": diversity.communities(tallies).select("site_name", "state", "latitude", "longitude"),
+        BIODIVERSITY_MART: diversity.biodiversity(tallies),
     }
 
 
-def build_models(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], year: int, all_needed: bool = False
-) -> dict[str, DataFrame]:
+def build_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
     """Write both marts from the raw tables by state, unpublished. Returns all models, the marts as stored."""
-    models = kelp_models(raw[CALIFORNIA], all_needed) | biodiversity_models(combine_regions(raw), year)
+    models = kelp_models(raw[CALIFORNIA]) | biodiversity_models(combine_regions(raw), year)
     warehouse.replace({name: models[name] for name in MARTS} | {INVALID_DATES: staging.invalid_dates(raw[CALIFORNIA])})
     warn_of_invalid_dates(warehouse)
     return models | {name: warehouse.read(name) for name in MARTS}
@@ -99,11 +88,10 @@ def run_all_models(
     """
     warehouse = Warehouse(spark, output_dir)
     models = build_models(warehouse, {state: table.read(spark, data_dir) for state, table in WEST_COAST.items()}, year)
+    warehouse.register(*MARTS)
     warehouse.publish()
     for name, rows in models.items():
-        if name in MARTS:
-            warehouse.register(name)
-        else:
+        if name not in MARTS:
             rows.createOrReplaceTempView(name)
     return reduce(DataFrame.unionByName, (_summary(spark, name) for name in models))
 
@@ -114,14 +102,14 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None =
     Failures of error severity are logged and make the command line exit with status 1; warnings do not.
     """
     warehouse = Warehouse(spark, output_dir)
-    report = _store_test_report(warehouse, kelp_models(ALGAE_CA.read(spark, data_dir), all_needed=True))
+    report = _store_test_report(warehouse, kelp_models(ALGAE_CA.read(spark, data_dir)))
     warehouse.publish()
     return report
 
 
 def check_biodiversity_mart(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Test the biodiversity mart: its key, its coordinates and the ranges its indices can take."""
-    mart = diversity.biodiversity(stage_west_coast(spark, data_dir, year))
+    mart = build_biodiversity_mart(read_observations(spark, data_dir), year)
     return check(mart, BIODIVERSITY_TESTS).drop("column_name")
 
 
@@ -135,7 +123,7 @@ def rebuild_from_uploads(
     warehouse = Warehouse(spark, output_dir)
     load_uploads(warehouse, UPLOADS.read(spark, data_dir))
     raw = {state: warehouse.read(table.name).drop("state") for state, table in WEST_COAST.items()}
-    models = build_models(warehouse, raw, year, all_needed=True)
+    models = build_models(warehouse, raw, year)
     _store_test_report(warehouse, models)
     warehouse.publish()
     return models[BIODIVERSITY_MART].orderBy(*sites.SITE)

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system; paths are relative to it."""
+    """A folder on a Hadoop file system. ``root`` is its full address, and all other paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = str(root).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._new_path(str(root))
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._system.makeQualified(path).toString().rstrip("/")
 
     def _path(self, relative: str):
         return self._new_path(f"{self.root}/{relative}")

@@ -28,16 +28,21 @@ class RawTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the whole table."""
+        return self._open(spark, data_dir).select(*self.schema.names)
+
+    def _open(self, spark: SparkSession, data_dir: str) -> DataFrame:
         folder = Folder(spark, data_dir)
         if not folder.has(f"{self.name}.parquet"):
             if folder.has(f"{self.name}.csv"):
                 return read_csv_export(spark, f"{data_dir}/{self.name}.csv", self.schema)
             if self.name in (published := Warehouse(spark, data_dir)):
-                return published.read(self.name).select(*self.schema.names)
+                return published.read(self.name)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table's files as they appear."""
+        if not Folder(spark, data_dir).has(f"{self.name}.parquet"):
+            raise FileNotFoundError(f"{data_dir} has no {self.name}.parquet to follow")
         # As a glob, the path may name a single file; otherwise the file source insists on a folder.
         path = f"{data_dir}/{{{self.name}.parquet}}"
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

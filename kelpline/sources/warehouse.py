@@ -46,6 +46,7 @@ class Warehouse:
         latest = json.loads(self._folder.read_text(f"{_EDITIONS}/{editions[-1]}")) if editions else {}
         self._edition: int = latest.get("edition", 0)
         self._tables: dict[str, dict] = latest.get("tables", {})
+        self._registered: list[str] = latest.get("registered", [])
         self.notes: dict = latest.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
@@ -116,21 +117,18 @@ class Warehouse:
             self._add_part(name, StructType([rows.schema[column] for column in names]), written.get(name))
         return {name: self.read(name, [written.get(name)]) for name in columns}
 
+    def register(self, *names: str) -> None:
+        """Have this and every later publication point catalog tables at these whole tables, for SQL and BI tools."""
+        self._registered = sorted({*self._registered, *names})
+
     def publish(self) -> None:
         """Make everything written so far visible to other readers, all at once."""
-        edition = {"edition": self._edition + 1, "tables": self._tables, "notes": self.notes}
-        self._folder.create_text(f"{_EDITIONS}/{self._edition + 1:010d}.json", json.dumps(edition))
-        self._edition += 1
-
-    def register(self, name: str) -> None:
-        """Point the catalog table of this name at a table written by ``replace``, for SQL and BI tools."""
-        location = self.location(name)
-        if self.spark.catalog.tableExists(name):
-            literal = location.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{literal}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, location, "parquet", self.read(name).schema)
+        number = self._edition + 1
+        edition = {"edition": number, "tables": self._tables, "registered": self._registered, "notes": self.notes}
+        self._folder.create_text(f"{_EDITIONS}/{number:010d}.json", json.dumps(edition))
+        self._edition = number
+        for name in self._registered:
+            self._update_catalog(name)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped jobs. They may be deleted once no job is using them."""
@@ -143,6 +141,14 @@ class Warehouse:
         )
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
+    def _update_catalog(self, name: str) -> None:
+        location = self.location(name)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, location, "parquet", self.read(name).schema)
+
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)

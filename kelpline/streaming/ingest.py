@@ -38,7 +38,7 @@ def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
     def coverage() -> dict:
         return {
             "marts": [year, *(warehouse.parts(mart.name) for mart in marts)],
-            "loads": {table.name: len(warehouse.parts(table.name)) for table in WEST_COAST.values()},
+            "loads": [folder for table in WEST_COAST.values() for folder in warehouse.parts(table.name).values()],
         }
 
     last = warehouse.notes.get(_COVERED, {})
@@ -48,7 +48,7 @@ def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
     for mart in marts:
         observations = loaded_observations(warehouse, mart.regions)
         if last.get("marts") == coverage()["marts"]:
-            added = loaded_observations(warehouse, mart.regions, skipped_loads=last["loads"])
+            added = loaded_observations(warehouse, mart.regions, skipped_parts=set(last["loads"]))
             touched = warehouse.store(f"{mart.name}_touched_sites", sites_of(added))
             rows[mart.name] = mart.patch(warehouse.read(mart.name), touched, only_sites(observations, touched))
         else:

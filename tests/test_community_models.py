@@ -159,7 +159,7 @@ def test_intervals_match_the_resampling_distribution(spark, data_dir):
 
 
 def test_sites_resampled_in_chunks_get_the_same_intervals(spark, data_dir):
-    assert_sound_intervals(bootstrap.shannon_intervals(read_observations(spark, data_dir), cells_per_chunk=8), data_dir)
+    assert_sound_intervals(bootstrap.shannon_intervals(read_observations(spark, data_dir), rows_per_chunk=8), data_dir)
 
 
 @pytest.mark.parametrize("job", [community.community_types, community.shannon_bootstrap])

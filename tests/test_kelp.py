@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from kelpline.cli import JOBS
 from kelpline.plans import kelp, marts, models
 from kelpline.plans.runs import kelp_models
 from kelpline.sources.raw import ALGAE_CA
@@ -83,11 +84,9 @@ def test_the_mart_can_follow_another_canopy_kelp(spark, tables):
     assert (rows[False].state, rows[False].total_stipes_site, rows[True].transects_surveyed) == ("WA", 9, 1)
 
 
-def test_models_from_shared_fragments_equal_the_lazy_ones(spark, messy):
-    raw = ALGAE_CA.read(spark, messy)
-    lazy = kelp_models(raw)
-    for name, shared in kelp_models(raw, all_needed=True).items():
-        assert_same_rows(shared, lazy[name])
+def test_models_from_shared_fragments_equal_those_built_alone(spark, messy):
+    for name, shared in kelp_models(ALGAE_CA.read(spark, messy)).items():
+        assert_same_rows(shared, JOBS[name](spark, messy))
 
 
 @pytest.fixture

@@ -38,6 +38,17 @@ def test_the_second_of_two_concurrent_jobs_cannot_publish(spark, output):
     assert ids(spark, output, "numbers") == [0]
 
 
+def test_a_catalog_table_follows_later_publications_by_other_jobs(spark, tmp_path):
+    output = str(tmp_path / "diver's tables")
+    warehouse = Warehouse(spark, output)
+    warehouse.store("catalogued", spark.range(1))
+    warehouse.register("catalogued")
+    warehouse.publish()
+    assert spark.table("catalogued").count() == 1
+    publish_table("catalogued", spark.range(5), output)
+    assert spark.table("catalogued").count() == 5
+
+
 def test_parts_are_replaced_emptied_or_kept(spark, output):
     warehouse, tens = Warehouse(spark, output), F.floor(F.col("id") / 10)
     warehouse.replace_parts("numbers", spark.range(0, 30, 5), tens)

@@ -6,7 +6,7 @@ import pytest
 
 from kelpline.plans import loading, marts, marts_sql
 from kelpline.plans.loading_sql import LOAD_RAW_CSV_SQL
-from kelpline.sources.warehouse import Warehouse
+from kelpline.sources.warehouse import Warehouse, publish_table
 from kelpline.streaming import ingest, monitors, surveys
 from kelpline.streaming.live_table import Pace
 from tests.messy_tables import messy_tables
@@ -86,6 +86,11 @@ def test_an_absence_follows_the_newest_batch_whenever_its_rows_arrive(spark, zon
     assert absent_batches_after(update_row(5, 40, weed_row(transect=None))) == []
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_an_empty_one(spark, zone):
+    with pytest.raises(FileNotFoundError, match="algae_updates"):
+        surveys.stream_absences(spark, zone.path)
+
+
 def test_a_small_batch_rewrites_only_the_part_it_touches(spark, zone, output):
     def parts_after(*rows: dict) -> set[str]:
         zone.deliver("algae_updates", *rows)
@@ -125,6 +130,15 @@ def test_both_marts_follow_the_uploads_even_if_stopped_between_load_and_refresh(
     assert_same_rows(Warehouse(spark, output).read(marts.KELP_MART), run_sql(kelp_mart, zone.path))
 
 
+def test_compacting_a_raw_table_hides_no_upload_from_the_marts(spark, zone, output):
+    zone.deliver("algae_uploads", upload(1, sheet_row()))
+    ingest.stream_upload_marts(spark, zone.path, output)
+    zone.deliver("algae_uploads", upload(2, weed_row(site="Reef")))
+    loading.load_raw_csv(spark, zone.path, output)
+    publish_table("algae_ca", Warehouse(spark, output).read("algae_ca"), output)
+    assert list(by_key(ingest.stream_upload_marts(spark, zone.path, output), "site_name")) == ["Cove", "Reef"]
+
+
 def test_an_upload_redoes_only_its_own_sites_and_another_year_redoes_all(spark, zone, output):
     zone.deliver("algae_uploads", upload(1, sheet_row(), sheet_row(site="Old", survey_year=2020)))
     ingest.stream_upload_marts(spark, zone.path, output)
