@@ -1,5 +1,7 @@
 """Whole runs, the declared data tests and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from kelpline import cli
@@ -98,8 +100,8 @@ def test_the_command_line_runs_a_stream_and_shows_its_table(spark, tables, outpu
     assert "0.1667" in capsys.readouterr().out
 
 
-def test_the_help_describes_every_job(capsys):
+def test_the_help_and_the_readme_name_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    shown = capsys.readouterr().out
-    assert all(name in shown for name in cli.JOBS)
+    shown, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if name not in shown or f"`{name}`" not in readme] == []
