@@ -13,7 +13,7 @@ class DecimalMean:
     Means of short decimals often fall exactly on a rounding tie or a region limit, where the order of a
     floating-point sum would decide the result. Here each value is split into whole units of its last
     decimal place, which doubles add exactly, and a remainder that is zero unless it has more places.
-    That is as repeatable as a DECIMAL sum, but much cheaper, and it cannot overflow.
+    That is much cheaper than a DECIMAL sum, and beyond 2**53 units it becomes an ordinary sum, not an error.
     """
 
     column: str

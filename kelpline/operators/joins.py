@@ -1,11 +1,21 @@
 """A join that stays parallel when one key holds a large share of the rows."""
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution is on and learns the true size of an oversized partition."""
+    setting = spark.conf.get
+    if "false" in (setting("spark.sql.adaptive.enabled"), setting("spark.sql.adaptive.skewJoin.enabled")):
+        return False
+    has_exact_sizes = int(setting("spark.sql.shuffle.partitions")) <= 2000
+    return has_exact_sizes or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` of few rows per key. Null matches null.
 
@@ -15,6 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Joining on a hash of the keys as well gives the join shuffles of its own, so the split always applies.
     The key columns must have the same types on both sides.
     """
+    if not _splits_hot_keys(rows.sparkSession):
+        warnings.warn("this session cannot split hot join keys; see kelpline.session.SETTINGS", stacklevel=1)
     matched = [f"_matched_{key}" for key in keys]
     condition = [F.xxhash64(*keys) == F.xxhash64(*matched)]
     condition += [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(keys, matched)]

@@ -165,5 +165,6 @@ def test_sites_resampled_in_chunks_get_the_same_intervals(spark, data_dir):
 @pytest.mark.parametrize("job", [community.community_types, community.shannon_bootstrap])
 def test_a_rerun_with_other_partitions_gives_equal_rows(spark, generated, job):
     first = job(spark, generated).toArrow()
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
+    seven_tasks = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, seven_tasks):
         assert_same_rows(job(spark, generated), first)

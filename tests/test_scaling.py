@@ -83,16 +83,23 @@ def test_joins_work_by_key_when_nothing_may_be_broadcast(spark, messy, plan, nam
     assert not any(word in text for word in ("Cartesian", "NestedLoop", "Broadcast"))
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_even_between_two_aggregations(spark, plan):
+@pytest.mark.filterwarnings("error:this session")
+@pytest.mark.parametrize("partitions", ["32", "2500"])
+def test_a_key_with_a_third_of_the_rows_is_split_even_between_two_aggregations(spark, plan, partitions):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     rows = spark.range(0, 90_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
-    with settings(spark, EAGER_SKEW_HANDLING):
+    with settings(spark, EAGER_SKEW_HANDLING | {"spark.sql.shuffle.partitions": partitions}):
         largest = rows.groupBy("key").agg(F.max("value").alias("largest"))
         below = lookup(rows, largest, ["key"]).groupBy("key").agg(F.count_if(F.col("value") < F.col("largest")))
         assert dict(below.collect())[0] > 30_000
     assert "skew=true" in plan(below)
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned_of(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(UserWarning, match="hot join keys"):
+        lookup(spark.range(1), spark.range(1), ["id"])
+
+
 def test_a_survey_with_a_third_of_the_rows_is_split_in_the_merge(spark, generated, plan):
     is_hot = F.col("transect") <= 2
     hot = {name: F.when(is_hot, "hot").otherwise(F.col(name)) for name in ("site", "survey_date")}

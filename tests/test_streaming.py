@@ -1,5 +1,7 @@
 """The streams give the batch answer however their input is cut, ordered, repeated or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -41,8 +43,11 @@ class LandingZone:
         self._files = 0
 
     def deliver(self, table: str, *rows: dict) -> None:
+        """Add a file, which a running stream must not see before it is whole."""
         self._files += 1
-        write_file(Path(self.path, f"{table}.parquet", f"{self._files}.parquet"), table, rows)
+        hidden = Path(self.path, f"{table}.parquet", ".incoming")
+        write_file(hidden, table, rows)
+        hidden.rename(hidden.with_name(f"{self._files}.parquet"))
 
 
 @pytest.fixture
@@ -86,6 +91,25 @@ def test_an_absence_follows_the_newest_batch_whenever_its_rows_arrive(spark, zon
     assert absent_batches_after(update_row(5, 40, weed_row(transect=None))) == []
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, zone, output):
+    def wait_for_plants(count: int) -> None:
+        name, deadline = surveys.TRANSECT_DENSITY.name, time.monotonic() + 120
+        while name not in (stored := Warehouse(spark, output)) or stored.read(name).first().plant_count != count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.3)
+
+    zone.deliver("algae_updates", update_row(1, 1, sheet_row()))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(surveys.stream_transect_density, spark, zone.path, output, Pace(poll_interval="1 second"))
+        try:
+            wait_for_plants(1)
+            zone.deliver("algae_updates", update_row(2, 1, sheet_row()))
+            wait_for_plants(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_mistyped_data_folder_is_not_taken_for_an_empty_one(spark, zone):
     with pytest.raises(FileNotFoundError, match="algae_updates"):
         surveys.stream_absences(spark, zone.path)
