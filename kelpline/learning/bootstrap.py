@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.functions.indices import INDEX_PLACES, entropy
@@ -80,19 +80,16 @@ def _chunk_amounts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _split_site_intervals(chunks: DataFrame) -> DataFrame:
-    by_chunk = Window.partitionBy(*SITE).orderBy("chunk")
-    site = by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = chunks.select(
-        *SITE,
-        "chunk",
-        (F.row_number().over(by_chunk) - 1).alias("place"),
-        F.collect_list("transects").over(site).alias("sizes"),
-        F.sum("transects").over(site).alias("transects"),
+    """Resample each chunk on its own, and pool the chunks' amounts per resample by aggregation."""
+    sites = chunks.groupBy(*SITE).agg(
+        F.sum("transects").alias("transects"),
+        F.sort_array(F.collect_list(F.struct("chunk", "transects"))).alias("layout"),
     )
+    sizes, place = F.col("layout.transects"), F.array_position("layout.chunk", F.col("chunk")) - 1
     low, high = (F.percentile("index", level) for level in LEVELS)
     return (
-        chunks.drop("transects")
-        .join(layout, [*SITE, "chunk"])
+        lookup(chunks.drop("transects"), sites, SITE)
+        .select(*SITE, "transects", "cells", "seed", sizes.alias("sizes"), place.alias("place"))
         .mapInArrow(_chunk_amounts, _AMOUNTS)
         .groupBy(*SITE, "transects", "resample", "species")
         .agg(F.sum("amount").alias("amount"))

@@ -205,3 +205,20 @@ def urchins_and_diversity(staged: DataFrame, invertebrates: DataFrame) -> DataFr
     )
     algae = communities(species_tallies(staged)).select(*SITE, _survey_year(), "shannon_index")
     return algae.join(urchins, list(SITE_YEAR))
+
+
+def type_profiles(shares: DataFrame, types: DataFrame) -> DataFrame:
+    """Each species' mean share and frequency among the sites of each ``community_type``.
+
+    ``indicator_value`` (Dufrêne and Legendre 1997) is 1 for a species found at all sites of the type and no others.
+    """
+    mean_share, frequency = F.col("mean_share"), F.col("frequency")
+    return (
+        shares.join(types, list(SITE))
+        .groupBy("community_type", "type_size", "species")
+        .agg(
+            (F.sum("share") / F.col("type_size")).alias("mean_share"),
+            (F.count("*") / F.col("type_size")).alias("frequency"),
+        )
+        .withColumn("indicator_value", frequency * mean_share / F.sum(mean_share).over(Window.partitionBy("species")))
+    )

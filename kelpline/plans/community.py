@@ -8,6 +8,7 @@ from kelpline.operators.staging import stage_counts
 from kelpline.plans.models import stage_west_coast
 from kelpline.protocol import REPORT_YEAR
 from kelpline.sources.raw import INVERTEBRATES, read_observations
+from kelpline.sources.scratch import checkpoint
 
 
 def _all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,12 @@ def community_types(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
     return clustering.community_types(_composition(spark, data_dir, year))
 
 
+def community_type_profiles(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Describe each community type by the species that make it up and mark it out, so that it can be named."""
+    shares = checkpoint(_composition(spark, data_dir, year))
+    return community.type_profiles(shares, clustering.community_types(shares))
+
+
 def similar_sites(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Find for each site about the five sites with the most similar community, anywhere on the coast."""
     return similarity.similar_sites(_composition(spark, data_dir, year))

@@ -100,6 +100,15 @@ def test_equal_communities_share_a_type(spark, tables):
     assert set(typed.community_type) == {1, 2}
 
 
+def test_profiles_describe_the_types_that_the_sites_are_given(spark, messy):
+    shares, types = share_matrix(messy), frame(community.community_types(spark, messy), *SITE).community_type
+    means, frequencies = shares.groupby(types).mean(), (shares > 0).groupby(types).mean()
+    measures = {"mean_share": means, "frequency": frequencies, "indicator_value": frequencies * means / means.sum()}
+    expected = pd.DataFrame({name: table.stack() for name, table in measures.items()}).query("frequency > 0")
+    profiles = frame(community.community_type_profiles(spark, messy), "community_type", "species")
+    pd.testing.assert_frame_equal(profiles[list(measures)], expected)
+
+
 def assert_good_matches(result, data_dir: str) -> None:
     shares, found = share_matrix(data_dir), frame(result, *SITE, "match_rank")
     matrix, matches = shares.to_numpy(), min(5, len(shares) - 1)
