@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present, flag
+from kelpline.functions.masks import mask_bit, mask_block
 from kelpline.functions.means import DecimalMean, mean_position, position_merged, position_partials
 from kelpline.functions.species import extrapolate
 from kelpline.operators.joins import lookup
@@ -107,18 +108,18 @@ def _site_years(transects: DataFrame) -> DataFrame:
     """Roll transects up to site-years, keeping the measures of presence and absence side by side.
 
     Three distinct counts of transect numbers would make Spark copy every row four times. Instead the numbers
-    are noted in bit masks, one for each block of 64 numbers, and the bits are counted.
+    are noted in masks, and the bits are counted.
     """
     kinds = {"present": F.col("plant_count") > 0, "absent": F.col("is_absent"), "subsampled": F.col("is_subsampled")}
     dated = ("present", "absent")
-    bit, day = F.expr("coalesce(shiftleft(1L, int(pmod(transect_number, 64))), 0L)"), F.col("survey_date")
+    bit, day = mask_bit(F.col("transect_number")), F.col("survey_date")
     totals = [
         *position_merged(),
         *_MEAN_DENSITY.merged(),
         *(F.sum(name).alias(name) for name in ("plant_count", "total_stipes", "extrapolated", "kelp_fragments")),
         *(F.bool_or(name).alias(name) for name in ("is_subsampled", "is_absent")),
     ]
-    blocks = transects.groupBy("site_name", "survey_year", F.shiftright("transect_number", 6)).agg(
+    blocks = transects.groupBy("site_name", "survey_year", mask_block(F.col("transect_number"))).agg(
         *totals,
         *(F.bit_or(F.when(applies, bit).otherwise(0)).alias(f"mask_{kind}") for kind, applies in kinds.items()),
         *(F.min(F.when(kinds[kind], day)).alias(f"first_{kind}") for kind in dated),

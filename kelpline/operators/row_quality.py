@@ -1,6 +1,8 @@
 """Checks of single observations: missing values, broken protocol rules, repeats and outliers."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def _protocol_rules() -> Mapping[str, Column]:
 def protocol_violations(observations: DataFrame, states: Sequence[str]) -> DataFrame:
     """The rows and distinct sites that break each protocol rule, per state, zeros included."""
     rules = _protocol_rules()
-    broken = F.array(*(F.when(rule, name) for name, rule in rules.items()))
+    broken = F.when(reduce(or_, rules.values()), F.array(*(F.when(rule, name) for name, rule in rules.items())))
     by_site = (
         observations.withColumns({"species": trim_space(F.col("classcode")), "day": parse_day(F.col("survey_date"))})
         .select("state", "site", F.explode(broken).alias("rule_name"))

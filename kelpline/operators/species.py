@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
+from kelpline.functions.masks import mask_bit, mask_block
 from kelpline.functions.species import extrapolate, recode_species
 from kelpline.functions.text import trim_space
 from kelpline.operators.joins import lookup
@@ -26,54 +27,64 @@ def _present_species(code: Column) -> Column:
     return F.when((F.col("amount") > 0) & (code != UNIDENTIFIED_KELP), recode_species(code))
 
 
-def _is_first_of(*unit: str) -> Column:
-    """True on one of a unit's per-species rows, so that units are counted without a second scan."""
-    return F.row_number().over(Window.partitionBy(*unit).orderBy("species")) == 1
-
-
-def _site_year_species(cells: DataFrame, *measures: Column) -> DataFrame:
-    """Roll rows per transect and species up to site-years, counting the transects with and without it."""
-    return (
-        cells.withColumn("is_first", _is_first_of(*TRANSECT))
-        .groupBy(*SITE_YEAR, "species")
-        .agg(F.count("*").alias("transects_present"), F.count_if("is_first").alias("firsts"), *measures)
-        .withColumn("transects_surveyed", F.sum("firsts").over(Window.partitionBy(*SITE_YEAR)))
-    )
+def _is_first_of_transect() -> Column:
+    """True on one of a transect's per-species rows, so that transects are counted without a second scan."""
+    return F.row_number().over(Window.partitionBy(*TRANSECT).orderBy("species")) == 1
 
 
 def species_density(observations: DataFrame) -> DataFrame:
     """Individuals per metre of each species by site and year: where it was found, and over all transects."""
-    cells = (
+    surveyed = F.sum("firsts").over(Window.partitionBy(*SITE_YEAR))
+    return (
         on_transects(observations)
         .groupBy(*TRANSECT, _counted_species().alias("species"))
         .agg(F.sum("amount").alias("amount"), F.max("distance").alias("distance"))
-    )
-    measures = F.sum("amount").alias("individuals"), F.sum(F.try_divide("amount", "distance")).alias("densities")
-    return (
-        _site_year_species(cells, *measures)
-        .where(all_present("species"))
+        .withColumn("is_first", _is_first_of_transect())
+        .groupBy(*SITE_YEAR, "species")
+        .agg(
+            F.sum("amount").alias("individuals"),
+            F.count("*").alias("transects_present"),
+            F.count_if("is_first").alias("firsts"),
+            F.sum(F.try_divide("amount", "distance")).alias("densities"),
+        )
         .select(
             *SITE_YEAR,
             "species",
             "individuals",
             "transects_present",
-            "transects_surveyed",
+            surveyed.alias("transects_surveyed"),
             (F.col("densities") / F.col("transects_present")).alias("per_meter_present"),
-            (F.col("densities") / F.col("transects_surveyed")).alias("per_meter_overall"),
+            (F.col("densities") / surveyed).alias("per_meter_overall"),
         )
+        .where(all_present("species"))
+    )
+
+
+def _incidence(observations: DataFrame) -> DataFrame:
+    """Per site-year and species: the transects that hold it (``present``) and all transects (``surveyed``)."""
+    number, survey_block = F.col("transect_number"), (*SITE_YEAR, "survey_date", "block")
+    earlier_species = Window.partitionBy(*survey_block).orderBy("species").rowsBetween(Window.unboundedPreceding, -1)
+    already_seen = F.coalesce(F.bit_or("mask").over(earlier_species), F.lit(0))
+    return (
+        on_transects(observations)
+        .withColumns({"block": mask_block(number), "species": _present_species(F.col("classcode"))})
+        .groupBy(*survey_block, "species")
+        .agg(F.bit_or(mask_bit(number)).alias("mask"))
+        .withColumn("first_seen", F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not(already_seen))))
+        .groupBy(*SITE_YEAR, "species")
+        .agg(F.sum(F.bit_count("mask")).alias("present"), F.sum("first_seen").alias("first_seen"))
+        .withColumn("surveyed", F.sum("first_seen").over(Window.partitionBy(*SITE_YEAR)))
     )
 
 
 def rarefied_richness(observations: DataFrame, draws: int = 3) -> DataFrame:
     """The exact expected number of species on ``draws`` of a site-year's transects; null if it has fewer."""
-    cells = on_transects(observations).select(*TRANSECT, _present_species(F.col("classcode")).alias("species"))
-    surveyed = F.col("transects_surveyed")
-    missed = F.lit(1.0)
+    surveyed, missed = F.col("surveyed"), F.lit(1.0)
     for drawn in range(draws):
-        missed *= F.try_divide(surveyed - F.col("transects_present") - drawn, surveyed - drawn)
+        missed *= F.try_divide(surveyed - F.col("present") - drawn, surveyed - drawn)
     expected = F.sum(F.when(all_present("species"), 1 - missed).otherwise(0.0))
     return (
-        _site_year_species(cells.distinct())
+        _incidence(observations)
         .groupBy(*SITE_YEAR)
         .agg(
             F.max(surveyed).alias("transects"),
@@ -95,7 +106,7 @@ def depth_profile(observations: DataFrame, band_ft: int = 10) -> DataFrame:
             F.max("depth_ft").alias("depth_ft"),
             F.sum(extrapolate(F.col("amount"), F.col("distance"))).alias("per_30m"),
         )
-        .withColumn("is_first", _is_first_of(*TRANSECT))
+        .withColumn("is_first", _is_first_of_transect())
         .withColumn("depth_band_ft", F.floor(depth / band_ft) * band_ft)
         .where(all_present("depth_band_ft"))
         .groupBy(*band, "species")
@@ -126,8 +137,10 @@ def _pair_counts(observations: DataFrame) -> DataFrame:
     assemblages = (
         on_transects(observations)
         .withColumn("code", trim_space(F.col("classcode")))
+        .select(*TRANSECT, _present_species(F.col("code")).alias("species"))
+        .distinct()
         .groupBy(*TRANSECT)
-        .agg(F.sort_array(F.collect_set(_present_species(F.col("code")))).alias("members"))
+        .agg(F.sort_array(F.collect_list("species")).alias("members"))
         .select("state", members, F.explode(starts).alias("start"))
         .groupBy("state", members, start)
         .count()
