@@ -4,7 +4,7 @@ Two sites' similarity is the sum over species of the smaller of their shares. Si
 weighted MinHash digits (Ioffe 2010), which similar sites tend to share, and each is scored against the sites
 around it in that order. The work per ordering is linear, and range partitioning spreads equal communities
 over tasks like any others. A few audited sites are also searched exactly, and orderings are added until
-their matches are good enough.
+their matches are good enough. So the data, not a fixed limit, decides how many partners a site is scored with.
 """
 
 import logging
@@ -29,7 +29,6 @@ TARGET_QUALITY = 0.97
 
 _AUDITED_SITES = 200
 _FIRST_ORDERINGS = 4
-_MAX_ORDERINGS = 1024
 _DIGITS = 32
 _MIN_ROWS_PER_TASK = 5000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -147,8 +146,6 @@ def _search(profiles: DataFrame, sites: int, reach: int, matches: int) -> DataFr
         log.info("%d orderings: %.1f%% of the audited matches are good", orderings.stop, 100 * quality)
         if rows == sites * matches and quality >= TARGET_QUALITY:
             return found
-        if orderings.stop >= _MAX_ORDERINGS:
-            raise ArithmeticError(f"only {quality:.0%} of the audited matches are good; search with more reach")
         orderings = range(orderings.stop, 2 * orderings.stop)
 
 

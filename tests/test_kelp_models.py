@@ -111,6 +111,38 @@ def test_imputed_stipes_are_as_good_as_each_sites_median(spark, plenty):
     assert (estimated - held_out.stipes).abs().mean() < 1.01 * (baseline - held_out.stipes).abs().mean()
 
 
+@pytest.fixture
+def steady_sites(tables) -> str:
+    """Sites whose plants always have 0 (no kelp), 3 or 30 stipes, with one typing error and some incomplete rows."""
+    rows = [
+        (sheet_row(stipes=stipes, survey_year=year) if stipes else weed_row(survey_year=year))
+        | {"site": str(stipes), "transect": transect}
+        for stipes in (0, 3, 30)
+        for year in range(2018, 2026)
+        for transect in (1, 2, 6) * 10
+    ]
+    rows.append(sheet_row(site="3", survey_year=2021, stipes=3000))
+    rows += [sheet_row(site="30", stipes=None) | {name: None} for name in ("stipes", "site", "transect", "latitude")]
+    return tables(algae_ca=[*rows, sheet_row(site="New", stipes=None)])
+
+
+def test_presence_follows_a_steady_record_and_is_uncertain_at_a_new_site(spark, steady_sites):
+    predicted = frame(kelp.kelp_presence_model(spark, steady_sites), "site_name").kelp_probability
+    assert predicted["0"].max() < 0.05 < predicted["New"] < 0.95 < predicted[["3", "30"]].min()
+
+
+def test_the_forecast_of_a_steady_site_ignores_a_typing_error(spark, steady_sites):
+    forecasts = by_key(kelp.kelp_forecast(spark, steady_sites), "site_name")
+    assert {site: row.forecast_density for site, row in forecasts.items()} == pytest.approx({"3": 1.0, "30": 10.0})
+
+
+def test_missing_stipes_are_filled_with_the_sites_usual_size(spark, steady_sites):
+    transects = by_key(kelp.impute_missing_stipes(spark, steady_sites), "site_name", "survey_year", "transect_number")
+    assert transects["3", 2021, 6].stipes_per_holdfast == pytest.approx(3, rel=0.25)
+    assert transects["30", 2025, 1].completed_stipes == pytest.approx(12 * 30, rel=0.01)
+    assert 3 < transects["New", 2025, 1].stipes_per_holdfast < 30
+
+
 @pytest.mark.parametrize(
     "model, is_held_out, altered, outcomes",
     [
