@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
+from kelpline.functions.masks import mask_bit, mask_block
 from kelpline.functions.species import extrapolate, is_canopy, is_holdfast
 from kelpline.functions.text import parse_day, trim_space
 from kelpline.learning.regression import deepness, fit_linear, northness
@@ -34,17 +35,19 @@ _LEAST_SPREAD = 0.1
 
 
 def _survey_measures(observations: DataFrame) -> DataFrame:
+    """One row per survey with its ``MEASURES``, and the year, latitude and depth that they may depend on."""
     amount, distance, kelp = F.col("amount"), F.col("distance"), F.col("is_holdfast")
     understory, per_30m = F.col("is_understory"), F.when(distance > 0, extrapolate(amount, distance))
-    transects = F.greatest(F.count("transect"), F.lit(1))
+    transects = F.sum(F.bit_count("mask"))
     return (
         at_sites(observations)
         .where(all_present("survey_date"))
         .withColumns(
             {"is_holdfast": is_holdfast(), "is_understory": (amount > 0) & ~is_canopy(trim_space(F.col("classcode")))}
         )
-        .groupBy(*_SURVEY, "transect")
+        .groupBy(*_SURVEY, mask_block(F.col("transect")))
         .agg(
+            F.bit_or(mask_bit(F.col("transect"))).alias("mask"),
             F.count("*").alias("row_count"),
             F.sum(F.when(kelp, F.col("stipes").cast("double"))).alias("stipes"),
             F.count(F.when(kelp, F.col("stipes"))).alias("sized_plants"),
@@ -55,11 +58,11 @@ def _survey_measures(observations: DataFrame) -> DataFrame:
         )
         .groupBy(*_SURVEY)
         .agg(
-            F.count("transect").alias("transects"),
+            transects.alias("transects"),
             F.sum("row_count").alias("row_count"),
             F.try_divide(F.sum("stipes"), F.sum("sized_plants")).alias("stipes_per_holdfast"),
             *(
-                (F.coalesce(F.sum(name), F.lit(0.0)) / transects).alias(f"{name}_per_transect")
+                (F.coalesce(F.sum(name), F.lit(0.0)) / F.greatest(transects, F.lit(1))).alias(f"{name}_per_transect")
                 for name in ("holdfasts", "understory", "understory_rows")
             ),
             F.max("distance").alias("longest_distance_m"),
@@ -70,39 +73,45 @@ def _survey_measures(observations: DataFrame) -> DataFrame:
     )
 
 
-def score_surveys(observations: DataFrame) -> DataFrame:
-    """One row per state, site and date with its ``score``, and the measure that is most out of line.
-
-    Each of ``MEASURES`` is modelled on a log scale: coast-wide by latitude, depth, season and recording era,
-    and then by how the site's other surveys depart from that. The score is the largest miss in standard
-    deviations; ``observed`` and ``expected`` show it in the measure's own unit.
-    """
+def _features() -> dict[str, Column]:
     season = F.dayofyear(parse_day(F.col("survey_date"))) * (2 * math.pi / 365.25)
-    features = {
+    return {
         "north": northness(F.col("latitude")),
         "deep": deepness(F.col("depth_ft")),
         "spring": F.coalesce(F.sin(season), F.lit(0.0)),
         "winter": F.coalesce(F.cos(season), F.lit(0.0)),
         "early": F.when(F.col("survey_year") < ABSENCE_FROM_YEAR, 1.0).otherwise(0.0),
     }
-    levels = {f"log_{name}": F.log1p(F.abs(name)) * F.signum(name) for name in MEASURES}
-    surveys = checkpoint(_survey_measures(observations).withColumns(features | levels))
 
-    coast_wide = fit_linear(surveys, list(features), list(levels))
-    departures = {f"off_{name}": F.col(f"log_{name}") - model for name, model in zip(MEASURES, coast_wide)}
-    surveys = surveys.withColumns(departures)
+
+def _with_misses(surveys: DataFrame) -> DataFrame:
+    """Add ``miss_<measure>``: how far a survey is off the coast-wide model, less how far its site's others are."""
     sites = surveys.groupBy(*SITE).agg(
-        *(F.sum(name).alias(f"{name}_sum") for name in departures),
-        *(F.count(name).alias(f"{name}_count") for name in departures),
+        *(F.sum(f"off_{name}").alias(f"site_off_{name}") for name in MEASURES),
+        *(F.count(f"off_{name}").alias(f"site_surveys_{name}") for name in MEASURES),
     )
-    misses = {
-        f"miss_{measure}": F.col(name)
-        - F.try_divide(F.col(f"{name}_sum") - F.col(name), F.col(f"{name}_count") - 1 + _PRIOR_SURVEYS)
-        for measure, name in zip(MEASURES, departures)
-    }
-    surveys = lookup(surveys, sites, SITE).withColumns(misses)
 
-    spreads = surveys.agg(*(F.round(F.sqrt(F.avg(F.pow(name, 2))), 6) for name in misses)).first()
+    def miss(name: str) -> Column:
+        own, other_surveys = F.col(f"off_{name}"), F.col(f"site_surveys_{name}") - 1
+        return own - F.try_divide(F.col(f"site_off_{name}") - own, other_surveys + _PRIOR_SURVEYS)
+
+    return lookup(surveys, sites, SITE).withColumns({f"miss_{name}": miss(name) for name in MEASURES})
+
+
+def score_surveys(observations: DataFrame) -> DataFrame:
+    """One row per state, site and date with its ``score``, and the measure that is most out of line.
+
+    Each of ``MEASURES`` is modelled on a log scale: coast-wide by latitude, depth, season and recording era,
+    and then by how the site's other surveys depart from that. The score is the largest miss in standard
+    deviations; ``observed`` and ``expected`` show it in the measure's own unit.
+    """
+    features, levels = _features(), {f"log_{name}": F.log1p(F.abs(name)) * F.signum(name) for name in MEASURES}
+    measured = checkpoint(_survey_measures(observations).withColumns(features | levels))
+    coast_wide = fit_linear(measured, list(features), list(levels))
+    departures = {f"off_{name}": F.col(f"log_{name}") - model for name, model in zip(MEASURES, coast_wide)}
+    surveys = _with_misses(measured.withColumns(departures))
+
+    spreads = surveys.agg(*(F.round(F.sqrt(F.avg(F.pow(f"miss_{name}", 2))), 6) for name in MEASURES)).first()
     findings = (
         F.struct(
             F.round(F.abs(f"miss_{name}") / max(spread or 0.0, _LEAST_SPREAD), 3).alias("score"),

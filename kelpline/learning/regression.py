@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 _PLACES = 7
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], targets: Sequence[str], weight: str = "1") -> list[Column]:
-    """For each target column the prediction that minimises the weighted squared error where it is not null.
+def fit_linear(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> list[Column]:
+    """For each target column the prediction that minimises the squared error where it is not null.
 
     The features must not be null. Unlike MLlib's estimator this fits several targets in one pass, and it
     accepts no rows at all and redundant features, for which it takes the smallest coefficients that fit.
@@ -21,7 +21,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], targets: Sequence[str],
 
     def moments(target: str) -> Column:
         products = [f"{terms[i]} * {terms[j]}" for i, j in zip(*upper)] + [f"{term} * {target}" for term in terms]
-        sums = (f"coalesce(sum(if({target} IS NULL, 0D, {weight}) * {product}), 0D)" for product in products)
+        sums = (f"coalesce(sum({product}) FILTER (WHERE {target} IS NOT NULL), 0D)" for product in products)
         return F.expr(f"array({', '.join(sums)})")
 
     def prediction(sums: Sequence[float]) -> Column:

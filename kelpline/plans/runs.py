@@ -61,8 +61,7 @@ def build_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], year: int)
 
 def _store_test_report(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
     reports = (check(models[name], tests).select(F.lit(name).alias("model"), "*") for name, tests in KELP_TESTS.items())
-    warehouse.replace({TEST_REPORT: reduce(DataFrame.unionByName, reports)})
-    report = warehouse.read(TEST_REPORT)
+    report = warehouse.store(TEST_REPORT, reduce(DataFrame.unionByName, reports))
     warehouse.notes["tests_failed"] = has_failed(report)
     if warehouse.notes["tests_failed"]:
         log.error("the data tests have failed; see %s", warehouse.location(TEST_REPORT))

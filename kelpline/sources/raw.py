@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from kelpline.functions.text import parse_number
@@ -48,13 +49,40 @@ class RawTable:
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+class LandingZone(RawTable):
+    """The uploads: either a table with one row per file, or the files themselves as ``<name>/<STATE>/*.csv``.
+
+    A file's upload_id is a hash of its state, name and content, so it counts once however often it is read.
+    """
+
+    def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+        if not Folder(spark, data_dir).has(self.name):
+            return super().read_stream(spark, data_dir, files_per_batch)
+        return self._files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), data_dir)
+
+    def _open(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if not Folder(spark, data_dir).has(self.name):
+            return super()._open(spark, data_dir)
+        return self._files(spark.read, data_dir)
+
+    def _files(self, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
+        csv_files = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV}"}
+        files = reader.load(f"{data_dir}/{self.name}", "binaryFile", schemas.BINARY_FILES, **csv_files).select(
+            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+            F.split_part("path", F.lit("/"), F.lit(-2)).alias("state"),
+            F.split_part("path", F.lit("/"), F.lit(-1)).alias("file_name"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        )
+        return files.select(F.xxhash64("state", "file_name", "content").alias("upload_id"), "*")
+
+
 ALGAE_CA = RawTable("algae_ca", schemas.OBSERVATIONS)
 ALGAE_OR = RawTable("algae_or", schemas.OBSERVATIONS)
 ALGAE_WA = RawTable("algae_wa", schemas.OBSERVATIONS)
 ALGAE_BAJA = RawTable("algae_baja", schemas.TEXT_OBSERVATIONS)
 INVERTEBRATES = RawTable("invert_counts", schemas.INVERTEBRATES)
 UPDATES = RawTable("algae_updates", schemas.UPDATES)
-UPLOADS = RawTable("algae_uploads", schemas.UPLOADS)
+UPLOADS = LandingZone("algae_uploads", schemas.UPLOADS)
 SPECIES_LIST = RawTable("indicator_species", schemas.SPECIES_LIST)
 
 # Sources by state code. A new region is one more entry in such a mapping.

@@ -46,3 +46,6 @@ UPLOADS = _schema(
     content=StringType(),
 )
 SPECIES_LIST = _schema(classcode=StringType(), first_year=LongType())
+
+# What Spark's binaryFile source yields. A stream has to declare it.
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"

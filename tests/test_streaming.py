@@ -141,6 +141,21 @@ def test_each_upload_is_loaded_once_across_stops_and_repeated_announcements(spar
     assert_agrees_with_sql(loading.rejected_csv_lines, stored.read(loading.REJECTED_LINES).drop("state"), zone.path)
 
 
+def test_plain_csv_files_in_state_folders_are_loaded_once_by_batch_job_and_stream(spark, zone, output):
+    def drop(relative: str, *lines) -> None:
+        path = Path(zone.path, "algae_uploads", relative)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(upload(0, *lines)["content"], encoding="utf-8")
+
+    drop("CA/June dive.csv", sheet_row(site="Bahía"), "remark")
+    drop("CA/notes.txt", sheet_row())
+    assert [row.site for row in loading.load_raw_csv(spark, zone.path, output).collect()] == ["Bahía"]
+    assert loading.rejected_csv_lines(spark, zone.path).first().file_name == "June dive.csv"
+    drop("WA/June dive.csv", sheet_row(), weed_row())
+    receipts = by_key(ingest.stream_csv_ingest(spark, zone.path, output), "state")
+    assert {state: row[2:] for state, row in receipts.items()} == {"CA": (1, 1), "WA": (2, 0)}
+
+
 def test_both_marts_follow_the_uploads_even_if_stopped_between_load_and_refresh(spark, zone, output):
     job, files = ingest.stream_upload_marts, messy_tables()["algae_uploads"]
     zone.deliver("algae_uploads", *files[:45])
