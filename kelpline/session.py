@@ -13,11 +13,15 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark otherwise reports average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Small tables are read by all cores, and a job of many plans keeps their compiled code.
+    # Small tables are read by all cores.
     "spark.sql.files.openCostInBytes": "1m",
+    # Plans that recur, as in a stream or an iteration, reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every expression costs more than planning the query.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing every expression's call site and every adaptive plan in full costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
