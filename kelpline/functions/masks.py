@@ -1,8 +1,8 @@
-"""Sets of transect numbers as bit masks.
+"""Sets of whole numbers as bit masks.
 
 Group by ``mask_block`` and aggregate ``mask_bit`` with ``bit_or``: the result has one bit per distinct number.
 Unlike a distinct count this needs no row per number, and unlike ``collect_set`` it has a fixed size. All usual
-numbers fall in one block, and any other bigint simply falls in another.
+transect numbers fall in one block, and any other bigint simply falls in another.
 """
 
 from pyspark.sql import Column

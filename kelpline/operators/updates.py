@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpline.operators.joins import lookup
+from kelpline.operators.joins import lookup, with_keys, without_keys
 from kelpline.sources.schemas import OBSERVATION_COLUMNS
 
 SURVEY = ("state", "site", "survey_date")
@@ -58,7 +58,7 @@ def only_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
     if len(names) <= MAX_FILTER_SITES:
         is_named = F.col("site").isin([name for name in names if name is not None])
         rows = rows.where(is_named | F.col("site").isNull() if None in names else is_named)
-    return lookup(rows, sites, ["state", "site"], "left_semi")
+    return with_keys(rows, sites)
 
 
 def replace_surveys(observations: DataFrame, surveys: DataFrame, current: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def replace_surveys(observations: DataFrame, surveys: DataFrame, current: DataFr
 
     ``batch_id`` is null on the original rows that stay.
     """
-    kept = lookup(observations, surveys, SURVEY, "left_anti")
+    kept = without_keys(observations, surveys)
     return current.select("state", "batch_id", *OBSERVATION_COLUMNS).unionByName(kept, allowMissingColumns=True)
 
 

@@ -3,8 +3,8 @@
 Each job keeps the update rows in force in its output folder. So it can be given all deliveries every time,
 or only new ones, in any order, and ends with the same tables.
 
-The lists of replaced surveys and touched sites are stored as well. Spark then knows their true size: it
-broadcasts a short list, so a small delivery does not shuffle the state tables, and shuffles for a long one.
+The lists of replaced surveys and touched sites are stored as well. Spark then knows their true size, and
+broadcasts a short one. A long one is joined by a shuffle, but only to the rows that pass a screen.
 """
 
 from collections.abc import Collection
@@ -68,9 +68,14 @@ def refresh_mart(warehouse: Warehouse, mart: SiteMart, observations: DataFrame,
 
     in_force = warehouse.read(applied)
     changed = in_force if already_in is None else in_force.join(already_in, "row_id", "left_anti")
-    touched = warehouse.store(f"{mart.name}_touched_sites", updates.sites_of(changed))
+    lists = {
+        f"{mart.name}_touched_sites": updates.sites_of(changed),
+        f"{mart.name}_replaced_surveys": updates.surveys_of(in_force),
+    }
+    warehouse.replace(lists)
+    touched, replaced = map(warehouse.read, lists)
     current = in_force if already_in is None else updates.only_sites(in_force, touched)
-    merged = updates.replace_surveys(updates.only_sites(observations, touched), updates.surveys_of(current), current)
+    merged = updates.replace_surveys(updates.only_sites(observations, touched), replaced, current)
     refreshed = warehouse.store(mart.name, mart.patch(warehouse.read(mart.name), touched, merged))
     warehouse.notes[applied] = warehouse.location(mart.name)
     warehouse.publish()

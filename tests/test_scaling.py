@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.cli import JOBS
-from kelpline.operators import updates
+from kelpline.operators import joins, updates
 from kelpline.operators.joins import lookup
 from kelpline.plans import community, marts, models
 from kelpline.sources.raw import ALGAE_CA, UPDATES, read_observations
@@ -69,6 +69,16 @@ def test_a_few_touched_sites_become_a_filter_of_the_scan_and_many_are_joined(spa
         assert_same_rows(chosen, expected)
 
 
+@pytest.mark.parametrize("bits", [128, joins.SCREEN_BITS])
+def test_the_screen_changes_no_result_however_many_strangers_it_lets_by(spark, messy, monkeypatch, bits):
+    observations, surveys = read_observations(spark, messy), updates.surveys_of(UPDATES.read(spark, messy))
+    unscreened = {select: select(observations, surveys) for select in (joins.with_keys, joins.without_keys)}
+    monkeypatch.setattr(joins, "SCREEN_BEYOND_KEYS", 0)
+    monkeypatch.setattr(joins, "SCREEN_BITS", bits)
+    for select, expected in unscreened.items():
+        assert_same_rows(select(observations, surveys), expected)
+
+
 def test_tasks_pass_on_only_their_own_top_sites(spark, generated, plan):
     assert "10, Partial" in plan(community.top_sites_by_hill(spark, generated))
 
