@@ -74,12 +74,13 @@ def refresh_mart(warehouse: Warehouse, mart: SiteMart, observations: DataFrame,
     }
     warehouse.replace(lists)
     touched, replaced = map(warehouse.read, lists)
-    current = in_force if already_in is None else updates.only_sites(in_force, touched)
-    merged = updates.replace_surveys(updates.only_sites(observations, touched), replaced, current)
-    refreshed = warehouse.store(mart.name, mart.patch(warehouse.read(mart.name), touched, merged))
+    if not touched.isEmpty():
+        current = in_force if already_in is None else updates.only_sites(in_force, touched)
+        merged = updates.replace_surveys(updates.only_sites(observations, touched), replaced, current)
+        warehouse.replace({mart.name: mart.patch(warehouse.read(mart.name), touched, merged)})
     warehouse.notes[applied] = warehouse.location(mart.name)
     warehouse.publish()
-    return refreshed
+    return warehouse.read(mart.name)
 
 
 def _refresh(warehouse: Warehouse, mart: SiteMart, data_dir: str) -> DataFrame:

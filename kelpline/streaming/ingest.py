@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kelpline.operators.sites import SITE
 from kelpline.operators.updates import only_sites, sites_of
 from kelpline.plans.loading import RECEIPTS, load_uploads, loaded_observations
-from kelpline.plans.marts import BIODIVERSITY_MART, GIANT_KELP_BY_SITE, biodiversity_by_site
+from kelpline.plans.marts import BIODIVERSITY_MART, GIANT_KELP_BY_SITE, SiteMart, biodiversity_by_site
 from kelpline.protocol import REPORT_YEAR
 from kelpline.sources.raw import UPLOADS, WEST_COAST
 from kelpline.sources.warehouse import Warehouse, no_rows
@@ -28,8 +28,17 @@ def _watch(warehouse: Warehouse, data_dir: str, pace: Pace, after_load: Callable
         load(no_rows(warehouse.spark, UPLOADS.schema), 0)
 
 
+def _patch_mart(warehouse: Warehouse, mart: SiteMart, covered: set[str]) -> None:
+    """Recompute a mart's rows for the sites that occur in loads other than the ``covered`` ones."""
+    added = loaded_observations(warehouse, mart.regions, skipped_parts=covered)
+    touched = warehouse.store(f"{mart.name}_touched_sites", sites_of(added))
+    if not touched.isEmpty():
+        observations = only_sites(loaded_observations(warehouse, mart.regions), touched)
+        warehouse.replace({mart.name: mart.patch(warehouse.read(mart.name), touched, observations)})
+
+
 def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
-    """Recompute both marts for the sites in the loads that they do not cover yet.
+    """Bring both marts up to date with the loads, and note which loads they then cover.
 
     Marts that are missing, are of another year or were last written by another job are built anew.
     """
@@ -44,16 +53,11 @@ def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
     last = warehouse.notes.get(_COVERED, {})
     if last == coverage():
         return
-    rows = {}
-    for mart in marts:
-        observations = loaded_observations(warehouse, mart.regions)
-        if last.get("marts") == coverage()["marts"]:
-            added = loaded_observations(warehouse, mart.regions, skipped_parts=set(last["loads"]))
-            touched = warehouse.store(f"{mart.name}_touched_sites", sites_of(added))
-            rows[mart.name] = mart.patch(warehouse.read(mart.name), touched, only_sites(observations, touched))
-        else:
-            rows[mart.name] = mart.build(observations)
-    warehouse.replace(rows)
+    if last.get("marts") == coverage()["marts"]:
+        for mart in marts:
+            _patch_mart(warehouse, mart, covered=set(last["loads"]))
+    else:
+        warehouse.replace({mart.name: mart.build(loaded_observations(warehouse, mart.regions)) for mart in marts})
     warehouse.notes[_COVERED] = coverage()
     warehouse.publish()
 

@@ -81,6 +81,12 @@ def test_only_sites_with_new_deliveries_are_recomputed(spark, tables, output):
     assert richness == {"Cove": 2, "Reef": 1, "New": 2}
 
 
+def test_a_refresh_without_news_leaves_the_marts_files_alone(spark, tables, output):
+    data_dir = tables(algae_ca=ORIGINALS, algae_updates=DELIVERED)
+    first, second = (updates.refresh_biodiversity_mart(spark, data_dir, output) for _ in range(2))
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+
+
 def test_a_corrected_year_takes_a_site_out_of_the_mart(spark, tables):
     corrected = update_row(1, 1, sheet_row(survey_year=2024, survey_date="2025-06-04"))
     data_dir = tables(algae_ca=[sheet_row(), sheet_row(site="Reef")], algae_updates=[corrected])
