@@ -106,7 +106,8 @@ def refresh_biodiversity_mart(
 def update_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the audit history of delivered surveys: what each batch added or replaced, and which is current."""
     warehouse = Warehouse(spark, output_dir)
-    accepted = updates.accepted_updates(UPDATES.read(spark, data_dir), WEST_COAST)
+    needed = UPDATES.read(spark, data_dir).select("row_id", "batch_id", *updates.SURVEY, "stipes")
+    accepted = updates.accepted_updates(needed, WEST_COAST)
     delivered = warehouse.store("delivered_versions", updates.version_sizes(accepted))
     log = warehouse.store("update_change_log", updates.change_log(read_observations(spark, data_dir), delivered))
     warehouse.publish()

@@ -9,11 +9,12 @@ The tables are published together with the number of the micro-batch. If the str
 batch is done again from the old tables; if it stops after, the replayed batch is recognised and skipped.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.sources.files import Folder
@@ -76,20 +77,29 @@ def run_stream(
         query.stop()
 
 
+def _unchanged(tallies: DataFrame) -> DataFrame:
+    return tallies
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A result over the update stream.
 
-    ``tally`` reduces new rows, ``combine`` reduces a union of tallies, and ``report`` turns tallies into
-    result rows. ``bucket_by`` holds SQL expressions over columns that tallies and result both have. Tallies
-    that combine or share a result row must agree in them, and rows that arrive together should.
+    ``tally`` turns each update row into a tally of its own and keeps its row_id. It runs before the first
+    shuffle, so only what it selects is read and moved. ``merges`` gives the aggregate that combines each of a
+    tally's measures; its other columns are its key. ``retain`` drops the tallies that no longer matter, and
+    ``report`` turns the others into result rows.
+
+    ``bucket_by`` holds SQL expressions over columns that tallies and result both have. Tallies that affect
+    each other or share a result row must agree in them, and rows that arrive together should.
     """
 
     name: str
     bucket_by: tuple[str, ...]
     tally: Step
-    combine: Step
+    merges: Mapping[str, Callable[[str], Column]]
     report: Step
+    retain: Step = _unchanged
 
     @property
     def _tallies(self) -> str:
@@ -98,31 +108,35 @@ class LiveTable:
     def follow(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace) -> DataFrame:
         """Bring the table up to date with the delivered update rows and return it."""
         warehouse = Warehouse(spark, output_dir)
+        updates = UPDATES.read_stream(spark, data_dir, pace.files_per_batch)
+        tallies = self.tally(updates).dropDuplicates(["row_id"]).drop("row_id")
         if self.name not in warehouse.notes:
-            self._set_up(warehouse)
-        elif not Folder(spark, warehouse.root).names(f"streams/{self.name}"):
+            self._set_up(warehouse, self._merged(no_rows(spark, tallies.schema)))
+        elif not Folder(spark, warehouse.root).has(f"streams/{self.name}"):
             raise FileNotFoundError(f"{self.name} has lost its checkpoint; start again in a new output folder")
-        updates = UPDATES.read_stream(spark, data_dir, pace.files_per_batch).dropDuplicates(["row_id"])
-        run_stream(updates, lambda rows, number: self._absorb(warehouse, rows, number), warehouse, self.name, pace)
+        run_stream(tallies, partial(self._absorb, warehouse), warehouse, self.name, pace)
         return warehouse.read(self.name)
 
-    def _set_up(self, warehouse: Warehouse) -> None:
+    def _merged(self, tallies: DataFrame) -> DataFrame:
+        key = [name for name in tallies.columns if name not in self.merges]
+        return tallies.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
+
+    def _set_up(self, warehouse: Warehouse, no_tallies: DataFrame) -> None:
         """Declare the empty tables, with one bucket per core of the cluster that first runs the stream."""
-        tallies = self.tally(no_rows(warehouse.spark, UPDATES.schema))
-        warehouse.declare(self._tallies, tallies.schema)
-        warehouse.declare(self.name, self.report(tallies).schema)
+        warehouse.declare(self._tallies, no_tallies.schema)
+        warehouse.declare(self.name, self.report(no_tallies).schema)
         warehouse.notes[self.name] = {"buckets": warehouse.spark.sparkContext.defaultParallelism, "last_batch": -1}
 
-    def _absorb(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
+    def _absorb(self, warehouse: Warehouse, tallies: DataFrame, number: int) -> None:
         progress = warehouse.notes[self.name]
         # Computed even for a replayed batch, because that is what commits its row ids to the state store.
-        arrived = checkpoint(self.tally(rows))
+        arrived = checkpoint(self._merged(tallies))
         if number <= progress["last_batch"]:
             return
         bucket = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), progress["buckets"])
         touched = [row[0] for row in arrived.select(bucket).distinct().collect()]
-        combined = self.combine(warehouse.read(self._tallies, touched).unionByName(arrived))
-        warehouse.replace_parts(self._tallies, combined, bucket, emptied=touched)
+        current = self._merged(self.retain(warehouse.read(self._tallies, touched).unionByName(arrived)))
+        warehouse.replace_parts(self._tallies, current, bucket, emptied=touched)
         warehouse.replace_parts(self.name, self.report(warehouse.read(self._tallies, touched)), bucket, emptied=touched)
         progress["last_batch"] = number
         warehouse.publish()

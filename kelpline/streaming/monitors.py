@@ -18,18 +18,17 @@ _DELIVERED_SITE = ("batch_id", *SITE)
 
 
 def _tally_quality(rows: DataFrame) -> DataFrame:
-    judged = rows.withColumns({"received_day": F.to_date("received_at"), "severity": severity()})
-    return judged.groupBy(*_DAY, "batch_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("severity") == "error").alias("error_rows"),
-        F.count_if(F.col("severity") == "warn").alias("warn_rows"),
+    return rows.withColumn("severity", severity()).select(
+        "row_id",
+        F.to_date("received_at").alias("received_day"),
+        "state",
+        "batch_id",
+        F.lit(1).alias("row_count"),
+        flag(F.col("severity") == "error").cast("int").alias("error_rows"),
+        flag(F.col("severity") == "warn").cast("int").alias("warn_rows"),
     )
 
 
-def _combine_quality(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_DAY, "batch_id").agg(*(F.sum(name).alias(name) for name in _DAY_COUNTS))
-
-
 def _report_quality(tallies: DataFrame) -> DataFrame:
     days = tallies.groupBy(*_DAY).agg(F.count("*").alias("batches"), *(F.sum(name).alias(name) for name in _DAY_COUNTS))
     status = F.when(F.col("error_rows") > 0, "fail").when(F.col("warn_rows") > 0, "warn").otherwise("pass")
@@ -37,37 +36,40 @@ def _report_quality(tallies: DataFrame) -> DataFrame:
 
 
 DAILY_QUALITY = LiveTable(
-    "daily_quality", bucket_by=_DAY, tally=_tally_quality, combine=_combine_quality, report=_report_quality
+    "daily_quality",
+    bucket_by=_DAY,
+    tally=_tally_quality,
+    merges=dict.fromkeys(_DAY_COUNTS, F.sum),
+    report=_report_quality,
 )
 
 
-def _combine_site_checks(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_DELIVERED_SITE).agg(
-        F.sum("row_count").alias("row_count"),
-        F.bool_or("is_known_site").alias("is_known_site"),
-        F.max("max_offset_m").alias("max_offset_m"),
-    )
+def _tally_positions(rows: DataFrame) -> DataFrame:
+    return at_sites(rows).select("row_id", *_DELIVERED_SITE, "latitude", "longitude", F.lit(1).alias("row_count"))
 
 
-def site_checks(known_sites: DataFrame) -> LiveTable:
-    """The live table that holds delivered sites against these known sites and their positions."""
+def _report_site_checks(tallies: DataFrame, known_sites: DataFrame) -> DataFrame:
     known = known_sites.withColumnsRenamed({"latitude": "known_latitude", "longitude": "known_longitude"})
     offset = great_circle_m(*map(F.col, ("latitude", "longitude", "known_latitude", "known_longitude")))
-
-    def tally(rows: DataFrame) -> DataFrame:
-        by_position = at_sites(rows).groupBy(*_DELIVERED_SITE, "latitude", "longitude")
-        positions = by_position.agg(F.count("*").alias("row_count"))
-        checked = lookup(positions, known.withColumn("is_known_site", F.lit(True)), SITE, "left").withColumns(
-            {"is_known_site": flag(F.col("is_known_site")), "max_offset_m": whole_metres(offset)}
+    return (
+        lookup(tallies, known.withColumn("is_known", F.lit(True)), SITE, "left")
+        .groupBy(*_DELIVERED_SITE)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            flag(F.bool_or("is_known")).alias("is_known_site"),
+            whole_metres(F.max(offset)).alias("max_offset_m"),
         )
-        return _combine_site_checks(checked)
+    )
+
 
+def site_checks(known_sites: DataFrame) -> LiveTable:
+    """The live table that holds delivered sites against these known sites and their positions."""
     return LiveTable(
         "site_checks",
         bucket_by=("batch_id DIV 256",),
-        tally=tally,
-        combine=_combine_site_checks,
-        report=lambda tallies: tallies,
+        tally=_tally_positions,
+        merges={"row_count": F.sum},
+        report=lambda tallies: _report_site_checks(tallies, known_sites),
     )
 
 

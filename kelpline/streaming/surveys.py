@@ -1,48 +1,39 @@
 """Diversity, kelp density and absences of the delivered surveys, each in its newest version."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelpline.functions.logic import all_present
+from kelpline.functions.logic import all_present, flag
 from kelpline.functions.species import is_holdfast
-from kelpline.operators.diversity import abundance_sums, abundance_term, diversity, positive_abundance
-from kelpline.operators.sites import SITE, SITE_YEAR, at_sites
+from kelpline.operators.diversity import abundance_term, diversity, positive_abundance
+from kelpline.operators.sites import SITE, SITE_YEAR
 from kelpline.operators.staging import stage_counts
 from kelpline.operators.transects import TRANSECT
 from kelpline.protocol import ABSENCE_FROM_YEAR
-from kelpline.streaming.live_table import CATCH_UP, LiveTable, Pace, Step
+from kelpline.streaming.live_table import CATCH_UP, LiveTable, Pace
 
 _SURVEY = (*SITE, "survey_date")
-_VERSION = (*_SURVEY, "batch_id")
+_DELIVERED_ROW = ("row_id", *_SURVEY, "batch_id")
 
 
-def _newest_versions(grain: Sequence[str], merges: Mapping[str, str]) -> Step:
-    """Combine tallies per survey version and ``grain``, and forget the versions that have been replaced.
+def _newest_versions(tallies: DataFrame) -> DataFrame:
+    """Forget the versions of a survey that have been replaced.
 
     Every row leaves a tally, even one the result ignores. So a survey's newest batch_id is always on record,
     and rows of an older batch are turned away however late they come.
     """
+    newest = tallies.withColumn("newest", F.max("batch_id").over(Window.partitionBy(*_SURVEY)))
+    return newest.where(F.col("batch_id") == F.col("newest")).drop("newest")
 
-    def combine(tallies: DataFrame) -> DataFrame:
-        merged = tallies.groupBy(*_VERSION, *grain).agg(
-            *(F.call_function(merge, F.col(name)).alias(name) for name, merge in merges.items())
-        )
-        newest = merged.withColumn("newest", F.max("batch_id").over(Window.partitionBy(*_SURVEY)))
-        return newest.where(F.col("batch_id") == F.col("newest")).drop("newest")
-
-    return combine
 
-
-def _transect_tallies(rows: DataFrame, grain: Sequence[str], *measures: Column) -> DataFrame:
-    surveyed = at_sites(rows).where(all_present("survey_date")).withColumnRenamed("transect", "transect_number")
-    return surveyed.groupBy(*_VERSION, *grain).agg(F.count_if(is_holdfast()).alias("plant_count"), *measures)
+def _in_surveys(rows: DataFrame) -> DataFrame:
+    return rows.where(all_present("site", "survey_date"))
 
 
 def _tally_species(rows: DataFrame) -> DataFrame:
-    staged = stage_counts(rows.where(all_present("site", "survey_date")), "survey_year", "survey_date", "batch_id")
-    return staged.groupBy(*_VERSION, "survey_year", "species").agg(*abundance_sums(abundance_term()))
+    staged, term = stage_counts(_in_surveys(rows), "row_id", "batch_id", "survey_year", "survey_date"), abundance_term()
+    amounts = term.alias("net_amount"), F.abs(term).alias("gross_amount")
+    return staged.select(*_DELIVERED_ROW, "survey_year", "species", *amounts)
 
 
 def _report_diversity(tallies: DataFrame) -> DataFrame:
@@ -55,12 +46,19 @@ def _report_diversity(tallies: DataFrame) -> DataFrame:
     return diversity(abundance, SITE_YEAR)
 
 
+def _with_plant_count(rows: DataFrame) -> DataFrame:
+    renamed = _in_surveys(rows).withColumnsRenamed({"site": "site_name", "transect": "transect_number"})
+    return renamed.withColumn("plant_count", flag(is_holdfast()).cast("long"))
+
+
 def _tally_kelp(rows: DataFrame) -> DataFrame:
-    return _transect_tallies(
-        rows,
-        ["transect_number"],
-        F.sum(F.when(is_holdfast(), F.col("stipes"))).alias("total_stipes"),
-        F.max(F.when(is_holdfast(), F.col("distance"))).alias("distance_surveyed_m"),
+    is_plant = F.col("plant_count") > 0
+    return _with_plant_count(rows).select(
+        *_DELIVERED_ROW,
+        "transect_number",
+        "plant_count",
+        F.when(is_plant, F.col("stipes")).alias("total_stipes"),
+        F.when(is_plant, F.col("distance")).alias("distance_surveyed_m"),
     )
 
 
@@ -77,7 +75,9 @@ def _report_density(tallies: DataFrame) -> DataFrame:
 
 
 def _tally_sightings(rows: DataFrame) -> DataFrame:
-    return _transect_tallies(rows, ["survey_year", "transect_number"], F.count("*").alias("row_count"))
+    return _with_plant_count(rows).select(
+        *_DELIVERED_ROW, "survey_year", "transect_number", "plant_count", F.lit(1).alias("row_count")
+    )
 
 
 def _report_absences(tallies: DataFrame) -> DataFrame:
@@ -89,23 +89,24 @@ BIODIVERSITY = LiveTable(
     "live_biodiversity",
     bucket_by=SITE,
     tally=_tally_species,
-    combine=_newest_versions(["survey_year", "species"], {"net_amount": "sum", "gross_amount": "sum"}),
+    merges={"net_amount": F.sum, "gross_amount": F.sum},
+    retain=_newest_versions,
     report=_report_diversity,
 )
 TRANSECT_DENSITY = LiveTable(
     "live_transect_density",
     bucket_by=("survey_date",),
     tally=_tally_kelp,
-    combine=_newest_versions(
-        ["transect_number"], {"plant_count": "sum", "total_stipes": "sum", "distance_surveyed_m": "max"}
-    ),
+    merges={"plant_count": F.sum, "total_stipes": F.sum, "distance_surveyed_m": F.max},
+    retain=_newest_versions,
     report=_report_density,
 )
 ABSENCES = LiveTable(
     "live_absences",
     bucket_by=("survey_date",),
     tally=_tally_sightings,
-    combine=_newest_versions(["survey_year", "transect_number"], {"plant_count": "sum", "row_count": "sum"}),
+    merges={"plant_count": F.sum, "row_count": F.sum},
+    retain=_newest_versions,
     report=_report_absences,
 )
 
