@@ -149,6 +149,8 @@ class Warehouse:
             self.spark.catalog.createTable(name, location, "parquet", self.read(name).schema)
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        if name not in self:
+            raise LookupError(f"{self.root} has no table {name!r}, only {sorted(self._tables)}")
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 

@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from kelpline.cli import JOBS
 from kelpline.operators import joins, updates
 from kelpline.operators.joins import lookup
 from kelpline.plans import community, marts, models
-from kelpline.sources.raw import ALGAE_CA, UPDATES, read_observations
+from kelpline.sources.raw import ALGAE_CA, UPDATES, read_california, read_observations
 from tests.support import assert_same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -38,6 +40,14 @@ def test_the_biodiversity_mart_scans_each_state_once_for_one_year(spark, generat
     assert not any(word in text for word in ("Join", "Window", "Python", "survey_date", "depth_ft"))
 
 
+def test_a_raw_table_partitioned_by_year_reads_the_same_and_is_pruned(spark, messy, tmp_path, plan):
+    raw = ALGAE_CA.read(spark, messy)
+    raw.write.partitionBy("survey_year").parquet(str(tmp_path / "algae_ca.parquet"))
+    assert_same_rows(ALGAE_CA.read(spark, str(tmp_path)), raw)
+    text = plan(marts.build_biodiversity_mart(read_california(spark, str(tmp_path))))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2025", text)
+
+
 def test_the_kelp_mart_takes_one_scan_and_no_join(spark, generated, plan):
     text = plan(marts.build_kelp_mart(ALGAE_CA.read(spark, generated)))
     assert text.count("FileScan") == 1

@@ -21,6 +21,11 @@ def test_a_table_is_fully_replaced_while_earlier_readers_keep_their_rows(spark,
     assert earlier.count() == 3
 
 
+def test_asking_for_an_unknown_table_names_the_known_ones(spark, output):
+    with pytest.raises(LookupError, match="no table 'letters'.*numbers"):
+        publish_tables(spark, output, {"numbers": spark.range(1)}).read("letters")
+
+
 def test_a_failed_write_changes_no_table(spark, output):
     publish_tables(spark, output, {"first": spark.range(1), "second": spark.range(1)})
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())

@@ -1,5 +1,6 @@
 """The streams give the batch answer however their input is cut, ordered, repeated or interrupted."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -110,6 +111,15 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, zone, output
                 query.stop()
 
 
+def test_tables_copied_without_their_checkpoint_are_not_added_to_again(spark, zone, output, tmp_path):
+    zone.deliver("algae_updates", update_row(1, 1, weed_row()))
+    surveys.stream_absences(spark, zone.path, output)
+    copy = str(shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("streams")))
+    assert Warehouse(spark, copy).read(surveys.ABSENCES.name).count() == 1
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        surveys.stream_absences(spark, zone.path, copy)
+
+
 def test_a_mistyped_data_folder_is_not_taken_for_an_empty_one(spark, zone):
     with pytest.raises(FileNotFoundError, match="algae_updates"):
         surveys.stream_absences(spark, zone.path)
