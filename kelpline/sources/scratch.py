@@ -3,10 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Row groups stay small even where single rows are large, so that reading them back takes little memory.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 2}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +37,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows as a table in a new folder, by default under the shared one, and read them from there.
+
+    Unlike a checkpoint, the table is compressed and read by column. Its shuffle files are freed at once.
+    """
+    spark = rows.sparkSession
+    folder, before = folder or new_scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.options(**_TABLE_OPTIONS).parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables last until the block ends, in a folder made for them."""
+    folder = new_scratch_folder(spark)
+    try:
+        yield lambda rows: materialize(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
