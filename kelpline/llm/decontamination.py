@@ -30,8 +30,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The greatest chance of missing an item that a document contains just to the threshold.
 MISS_RATE = 1e-12
 
-# Up to this many of the items' hashes, of eight bytes each, are broadcast. Beyond it, the join is a shuffle.
-MAX_BROADCAST_HASHES = 4_000_000
+# Lists of hashes or row keys, of 16 bytes at most, are broadcast up to this length. Beyond it, the join is a shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def band_layout(partition: int, threshold: float) -> dict[str, int]:
@@ -83,10 +83,16 @@ def _item_bands(items: DataFrame, shingle_words: int, threshold: float) -> DataF
 def _among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     """The rows whose ``hash`` is one of the items'. Those above the largest are dropped before the join."""
     count, ceiling = hashes.agg(F.count("*"), F.max("hash")).first()
-    wanted = F.broadcast(hashes) if count <= MAX_BROADCAST_HASHES else hashes.distinct()
+    wanted = F.broadcast(hashes) if count <= MAX_BROADCAST_ROWS else hashes.distinct()
     return rows.where(F.col("hash") <= F.lit(ceiling)).join(wanted, "hash", "left_semi")
 
 
+def _named_rows(pairs: DataFrame) -> DataFrame:
+    """The row keys in a stored table. Contamination is rare, so joining them seldom has to move the texts."""
+    keys = pairs.select(*ROW_KEY)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys.distinct()
+
+
 def _candidates(docs: DataFrame, bands: DataFrame, shingle_words: int, store: Callable) -> DataFrame:
     """The pairs of a document and an ``item`` that has a whole band in the document's sketch."""
     hashes = docs.select(*ROW_KEY, F.explode(_shingle_hashes("text", shingle_words)).alias("hash"))
@@ -100,7 +106,7 @@ def _shared_shingles(docs: DataFrame, items: DataFrame, candidates: DataFrame, s
     """For each candidate pair, how many distinct shingles the item has and how many of them the document holds."""
     listed = items.select("item", _shingle_set("text", shingle_words).alias("all"))
     listed = listed.select("item", F.size("all").alias("n_shingles"), F.explode("all").alias("shingle"))
-    suspects = lookup(docs, candidates.select(*ROW_KEY), ROW_KEY, "left_semi")
+    suspects = lookup(docs, _named_rows(candidates), ROW_KEY, "left_semi")
     held = suspects.select(*ROW_KEY, F.explode(_shingle_set("text", shingle_words)).alias("shingle"))
     hashed = F.xxhash64("shingle").alias("hash")
     held = _among(held.select("*", hashed), listed.select(hashed)).drop("hash").distinct()
@@ -150,5 +156,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
-    found = _matches(docs, benchmark, shingle_words, threshold).select(*ROW_KEY)
+    found = _named_rows(_matches(docs, benchmark, shingle_words, threshold))
     return lookup(keyed_rows(docs), found, ROW_KEY, "left_anti").select("row.*")

@@ -36,9 +36,9 @@ def test_each_size_partition_has_bands_that_do_not_miss(threshold):
         assert bands > most - math.ceil(threshold * most) or (1 - threshold**length) ** bands <= MISS_RATE
 
 
-@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_HASHES, 0])
+@pytest.mark.parametrize("broadcast_limit", [decontamination.MAX_BROADCAST_ROWS, 0])
 def test_items_of_all_sizes_are_found_as_by_comparing_all_pairs(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", broadcast_limit)
     draw = random.Random(0)
     items = [(size, prose(size, size)) for size in (5, 6, 9, 14, 19, 20, 35, 36, 70, 300, 1_500)]
     rows = []
