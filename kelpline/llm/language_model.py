@@ -34,6 +34,9 @@ MAX_SHARDS = 1 << 17
 # are, which bounds the one table that every task receives.
 _PARTS_PER_SHARD = 8
 
+# A task answers for about this many tokens at most.
+_LANE_TOKENS = 2_000_000
+
 # How many n-grams are looked up at a time; their arrays then stay in the processor's cache.
 _WALK_SIZE = 1 << 15
 
@@ -102,7 +105,7 @@ def _distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.
 
 def _chunk_grams(tokens: np.ndarray, layout: Layout) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct (shard, word, word, ...) that start at the tokens, and which of them starts at each."""
-    grams = [tokens, np.append(tokens[1:], NO_WORD)]
+    grams = [tokens, np.where(tokens == NO_WORD, NO_WORD, np.append(tokens[1:], NO_WORD))]
     while len(grams) < layout.order:
         following = np.append(grams[-1][1:], NO_WORD)
         grams.append(np.where((grams[-1] == END) | (grams[-1] == NO_WORD), NO_WORD, following))
@@ -132,14 +135,21 @@ def _packets(chunks: DataFrame, layout: Layout, counted: bool) -> DataFrame:
     return chunks.select("chunk", "tokens").mapInArrow(send, f"chunk binary, shard long, size long, {fields}")
 
 
+def _added_up(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    *grams, counts = map(np.concatenate, zip(*parts))
+    grams, places = _distinct_rows(grams)
+    return [*grams, np.bincount(places, counts).astype(np.int64)]
+
+
 def _summed(packets: Iterator[pa.RecordBatch], names: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Add up a shard's packets batch by batch, so that memory follows its distinct n-grams only."""
-    held = [np.empty(0, np.int64)] * (len(names) + 1)
+    """Add up a shard's packets whenever they have doubled, so that memory follows its distinct n-grams only."""
+    parts = []
     for batch in packets:
-        *grams, counts = (np.append(old, unpack(batch[name])) for old, name in zip(held, [*names, "counts"]))
-        grams, places = _distinct_rows(grams)
-        held = [*grams, np.bincount(places, counts).astype(np.int64)]
-    return [words[held[-1] > 0] for words in held[:-1]], held[-1][held[-1] > 0]
+        if sum(len(part[0]) for part in parts) > 2 * len(parts[0][0] if parts else ()):
+            parts = [_added_up(parts)]
+        parts.append([unpack(batch[name]) for name in (*names, "counts")])
+    *grams, counts = _added_up(parts)
+    return [words[counts > 0] for words in grams], counts[counts > 0]
 
 
 def _build_shards(chunks: DataFrame, layout: Layout, folder: str) -> DataFrame:
@@ -193,7 +203,10 @@ def train_language_model(
 
 
 def _answers(chunks: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each packet, the bytes that the shard's trie holds along its n-grams."""
+    """For each packet, the bytes that the shard's trie holds along its n-grams.
+
+    The corpus may be far larger than the model, so each shard is served in as many lanes as its packets need.
+    """
     folder, layout = model.folder, model.layout
 
     def answer(packets: pa.Table, shard: pa.Table) -> pa.Table:
@@ -204,7 +217,11 @@ def _answers(chunks: DataFrame, model: LanguageModel) -> DataFrame:
         values = binary_array(offsets_of(packets["size"].to_numpy()) * 2 * layout.order, np.concatenate(found))
         return pa.table({"owner": packets["chunk"], "shard": packets["shard"], "values": values})
 
-    paired = _packets(chunks, layout, counted=False).groupBy("shard").cogroup(model.shards.groupBy("shard"))
+    tokens = chunks.select(F.explode("docs.n_tokens").alias("n_tokens")).agg(F.sum("n_tokens")).first()[0] or 1
+    lanes = math.ceil(tokens / (layout.shards * _LANE_TOKENS))
+    packets = _packets(chunks, layout, counted=False).withColumn("lane", F.pmod(F.hash("chunk"), F.lit(lanes)))
+    served = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    paired = packets.groupBy("shard", "lane").cogroup(served.groupBy("shard", "lane"))
     return paired.applyInArrow(answer, "owner binary, shard long, values binary")
 
 

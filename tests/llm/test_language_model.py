@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kelpline.llm import language_model
 from kelpline.llm.elias_fano import EliasFano
 from kelpline.llm.language_model import LanguageModel, score_chunks, score_documents, train_language_model
 from kelpline.llm.ngram_trie import CODEBOOK, quantise
@@ -106,6 +107,14 @@ def test_a_very_frequent_word_is_spread_over_the_shards(spark, output):
     assert max(sizes) < 1.3 * min(sizes)
 
 
+def test_a_corpus_larger_than_the_model_is_served_in_lanes(spark, output, monkeypatch):
+    monkeypatch.setattr(language_model, "_LANE_TOKENS", 100)
+    text, rows = prose(0, 200, 9), [(seed, prose(seed, 100, 12)) for seed in range(30)]
+    model, _ = train_language_model(documents(spark, [(0, text)]), output)
+    scores = dict(score_documents(documents(spark, rows), model).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: PlainModel([text], 3).score(other) for doc_id, other in rows})
+
+
 def test_empty_tables(spark, output):
     model, chunks = train_language_model(documents(spark, []), output)
     assert score_chunks(model, chunks).collect() == []
