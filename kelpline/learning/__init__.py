@@ -1,7 +1,7 @@
 """Statistical models fitted to the surveys: DataFrames in, DataFrames out.
 
 Spark reduces the data to sufficient statistics or hands it to NumPy batch by batch. Only results of a fixed
-maximum size, such as coefficients and cluster centres, are ever collected.
+maximum size, such as coefficients and small square matrices, are ever collected.
 """
 
 import sys

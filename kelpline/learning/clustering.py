@@ -1,108 +1,107 @@
-"""Community types by k-means.
+"""Community types by k-means on tables, for any number of sites and species.
 
-MLlib's k-means makes one start per fit, and its start depends on how the data is partitioned. Here several
-starts are seeded from a small sample chosen by hash, and then improved side by side on all sites, so one
-pass over the data serves them all and a rerun gives the same types.
+MLlib's k-means needs a column per species, and its start depends on how the data is partitioned. Here the
+centres are a table with one row per species. Several starts are seeded from all sites by k-means++, with hashes
+for dice, and improved side by side. So one pass over the data serves them all, and a rerun gives the same types.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelpline.learning.species_space import MAX_COMMON_SPECIES, SpeciesSpace
-from kelpline.learning.vectors import dot, sum_over_tasks, to_dense
+from kelpline.learning.vectors import aggregates, array_literal, multiply, vector_of
+from kelpline.operators.community import hellinger
 from kelpline.operators.sites import SITE
-from kelpline.sources.scratch import checkpoint
-
-_SHARED_COLUMNS = 64
-_SEED_VECTORS = 1000
-_SEEDINGS = 24
-_SEEDING_STEPS = 20
-_STARTS = 4
-_MIN_GAIN = 1e-3
-
-
-def _nearest(matrix: np.ndarray, centres: np.ndarray, used: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-    """For each row a one-hot choice of the nearest centre, and its squared distance from it."""
-    offsets = (centres**2).sum(axis=1) - 2 * matrix @ centres[:, used].T
-    return np.eye(len(centres))[offsets.argmin(axis=1)], offsets.min(axis=1) + (matrix**2).sum(axis=1)
-
-
-def _seeding(sample: np.ndarray, weights: np.ndarray, types: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start on the weighted sample of distinct vectors."""
-    random = np.random.default_rng(seed)
-    chosen, distance = [], np.full(len(sample), 4.0)
-    for _ in range(min(types, len(sample))):
-        odds = weights * distance
-        chosen.append(random.choice(len(sample), p=odds / odds.sum()))
-        distance = np.minimum(distance, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
-    best = weights @ distance, sample[chosen]
-    centres = sample[chosen]
-    for _ in range(_SEEDING_STEPS):
-        members, distance = _nearest(sample, centres, slice(None))
-        sizes = weights @ members
-        if not sizes.all():
+from kelpline.sources.scratch import checkpoint, materialize
+
+_STARTS = 8
+_MIN_GAIN = 2e-3
+
+# Sums are rounded, so that the order in which they were added up decides nothing.
+_PLACES = 10
+
+# The squared distance from a centre that does not exist; true ones are at most 2.
+_FAR = 4.0
+
+
+class _Centres(NamedTuple):
+    """For every start and type: its sites' summed vectors by species, the square of that sum, and their number."""
+
+    sums: DataFrame
+    squares: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, entries: DataFrame, members: DataFrame, types: int) -> "_Centres":
+        """Sum up the sites by the ``vector`` of ``members``, which has a 1 for each centre that a site belongs to."""
+        width = _STARTS * types
+        sums = materialize(multiply(entries, members, SITE, ["species"], width))
+        cells = sums.select(F.isnull("species").alias("is_size"), F.posexplode("vector").alias("place", "total"))
+        totals = np.zeros((2, width))
+        for is_size, place, total in cells.groupBy("is_size", "place").agg(F.sum(F.pow("total", 2))).collect():
+            totals[int(is_size), place] = total**0.5 if is_size else total
+        return cls(sums, *totals.reshape(2, _STARTS, types))
+
+    def costs(self) -> np.ndarray:
+        """Each start's mean squared distance of the sites from their centres."""
+        return (1 - (self.squares / np.maximum(self.sizes, 1)).sum(axis=1) / self.sizes[0].sum()).round(_PLACES)
+
+    def nearest(self, entries: DataFrame) -> DataFrame:
+        """For each site and start the squared ``distance`` from the nearest centre, and its ``type`` from 1."""
+        types, sizes = self.sizes.shape[1], np.maximum(self.sizes, 1)
+        constants = {
+            "offsets": array_literal(np.where(self.sizes > 0, 1 + self.squares / sizes**2, _FAR).flat),
+            "factors": array_literal((2 / sizes).flat),
+        }
+        distances = vector_of(f"rint((offsets[i] - factors[i] * vector[i]) * 1e{_PLACES})", sizes.size)
+        of_start = f"slice(distances, i * {types} + 1, {types})"
+        products = multiply(entries.where("species IS NOT NULL"), self.sums, ["species"], SITE, sizes.size)
+        return products.withColumns(constants).withColumn("distances", distances).select(
+            *SITE,
+            vector_of(f"array_min({of_start}) / 1e{_PLACES}", _STARTS).alias("distance"),
+            vector_of(f"array_position({of_start}, array_min({of_start}))", _STARTS).alias("type"),
+        )
+
+
+def _seeded(entries: DataFrame, types: int) -> _Centres:
+    """Pick each start's centres one by one, a site's chance being its squared distance from those picked before."""
+    sites, seeds = entries.where("species IS NULL").select(*SITE), np.zeros((_STARTS, types), np.int64)
+    distances, site = sites.withColumn("distance", F.array_repeat(F.lit(_FAR), _STARTS)), F.xxhash64(*SITE)
+    for number in range(types):
+        odds = distances.select(site.alias("site"), F.posexplode("distance").alias("start", "odds")).where("odds > 0")
+        draw = -F.log((F.pmod(F.xxhash64("site", "start", F.lit(number)), 2**52) + 1) / 2**52)
+        for start, winner in odds.groupBy("start").agg(F.min_by("site", draw / F.col("odds"))).collect():
+            seeds[start, number] = winner
+        listed = F.expr(f"array({', '.join(f'{seed}L' for seed in seeds.flat)})")
+        chosen = F.transform(listed, lambda seed: (seed == site).cast("double"))
+        centres = _Centres.of(entries, sites.where(F.array_contains(listed, site)).withColumn("vector", chosen), types)
+        distances = centres.nearest(entries)
+    return centres
+
+
+def _improved(entries: DataFrame, centres: _Centres) -> tuple[_Centres, int]:
+    """Run Lloyd's steps until the best start stops gaining, and name that start. One that loses a type drops out."""
+    types, seeded = centres.sizes.shape[1], centres.sizes > 0
+    member = vector_of(f"double(type[int(i DIV {types})] = i % {types} + 1)", seeded.size)
+    best, best_cost = (centres, 0), np.inf
+    while seeded.any():
+        moved = _Centres.of(entries, centres.nearest(entries).withColumn("vector", member), types)
+        costs = np.where(((moved.sizes > 0) == seeded).all(axis=1), np.abs(moved.costs()), np.inf)
+        if not costs.min() < best_cost * (1 - _MIN_GAIN):
             break
-        best = weights @ distance, centres
-        centres = (members.T * weights) @ sample / sizes[:, None]
+        best, best_cost, centres = (centres, int(costs.argmin())), costs.min(), moved
     return best
 
 
-def _starting_centres(vectors: DataFrame, width: int, types: int) -> np.ndarray:
-    """The best few seedings, as an array of start, type and column.
-
-    The sample is a priority sample of distinct vectors: one shared by many sites is in it once, with weight.
-    """
-    priority = F.col("count") / ((F.pmod(F.xxhash64("columns", "values"), 2**52) + 1) / 2**52)
-    distinct = vectors.groupBy("columns", "values").count().withColumn("priority", priority)
-    drawn = distinct.orderBy(F.desc("priority")).limit(_SEED_VECTORS + 1).toArrow().combine_chunks().to_batches()[0]
-    threshold = drawn["priority"][-1].as_py() if len(drawn) > _SEED_VECTORS else 0.0
-    drawn = drawn.slice(0, _SEED_VECTORS)
-    used, sample = to_dense(drawn)
-    weights = np.maximum(drawn["count"].to_numpy(), threshold)
-    seedings = sorted((_seeding(sample, weights, types, seed) for seed in range(_SEEDINGS)), key=lambda s: s[0])
-    starts = np.zeros((_STARTS, min(types, len(sample)), width))
-    starts[:, :, used] = [centres for _, centres in seedings[:_STARTS]]
-    return starts
-
-
-def _lloyd_pass(vectors: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Assign all sites under every start: the types' vector sums, their sizes, and each start's cost."""
-
-    def add_block(total: np.ndarray, used: np.ndarray, matrix: np.ndarray) -> None:
-        for sums, centres in zip(total, starts):
-            members, distance = _nearest(matrix, centres, used)
-            sums[:, used] += members.T @ matrix
-            sums[:, -2] += members.sum(axis=0)
-            sums[:, -1] += distance @ members
-
-    totals = sum_over_tasks(vectors, (*starts.shape[:2], starts.shape[2] + 2), add_block)
-    return totals[:, :, :-2], totals[:, :, -2], totals[:, :, -1].sum(axis=1) / totals[0, :, -2].sum()
-
-
-def _best_centres(vectors: DataFrame, starts: np.ndarray) -> np.ndarray:
-    """Improve all starts until the best one stops gaining. A start that loses a type drops out."""
-    best, best_cost = starts[0], np.inf
-    while True:
-        sums, sizes, costs = _lloyd_pass(vectors, starts)
-        costs = np.where(sizes.all(axis=1), np.abs(costs).round(12), np.inf)
-        if not costs.min() < best_cost * (1 - _MIN_GAIN):
-            return best
-        best, best_cost = starts[costs.argmin()], costs.min()
-        starts = (sums / np.maximum(sizes, 1)[:, :, None]).round(10)
-
-
-def community_types(composition: DataFrame, types: int = 5, max_common: int = MAX_COMMON_SPECIES) -> DataFrame:
+def community_types(composition: DataFrame, types: int = 5) -> DataFrame:
     """Each site's ``community_type``, numbered from 1, and the number of sites of that type."""
-    space = SpeciesSpace(composition, max_common)
-    vectors = checkpoint(space.site_vectors(space.random_weights(_SHARED_COLUMNS) if space.has_rare else None))
-    if space.common:
-        centres = _best_centres(vectors, _starting_centres(vectors, space.common + _SHARED_COLUMNS, types))
-    else:
-        centres = np.zeros((1, 1))
-    offsets = F.array(*(float(centre @ centre) - 2 * dot(centre) for centre in centres))
-    typed = vectors.select(*SITE, offsets.alias("offsets")).select(
-        *SITE, F.array_position("offsets", F.array_min("offsets")).alias("community_type")
-    )
+    vectors = hellinger(composition)
+    # One more entry per site, without a species and of value 1, makes the sums count the sites as well.
+    ones = vectors.select(*SITE, F.lit(1.0).alias("value")).distinct()
+    entries = materialize(vectors.unionByName(ones, allowMissingColumns=True))
+    centres, start = _improved(entries, _seeded(entries, types))
+    typed = checkpoint(centres.nearest(entries).select(*SITE, F.col("type")[start].alias("community_type")))
     sizes = typed.groupBy("community_type").agg(F.count("*").alias("type_size"))
     return typed.join(F.broadcast(sizes), "community_type").select(*SITE, "community_type", "type_size")

@@ -1,119 +1,89 @@
-"""Principal components of species composition.
+"""Principal components of species composition, by a block iteration on tables (LOBPCG; Knyazev 2001).
 
-Tasks sum the covariance of the site vectors, and its small eigenproblem is solved once. That is the whole
-job unless there are more species than columns. Then the rare species' shared columns are turned, step by
-step, towards the true components (LOBPCG; Knyazev 2001), so no species is left out of the result.
+Species codes are free text, so neither their number nor their covariance has a bound. The iteration keeps one
+row per species: its loadings on a few components, their last change and their error, each beside its product
+with the scatter matrix. A step multiplies only the errors, and then picks the best mix of all three.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelpline.learning.species_space import MAX_COMMON_SPECIES, SpeciesSpace
-from kelpline.learning.vectors import dot, gram_matrix
-from kelpline.operators.joins import lookup
+from kelpline.learning.vectors import dot, gram_matrix, mixed, multiply, orthonormal, random_vector
+from kelpline.operators.community import hellinger
 from kelpline.operators.sites import SITE
-from kelpline.sources.scratch import checkpoint
+from kelpline.sources.scratch import materialize
 
 AXES = 2
 
-# Following a few more components than are reported speeds up the steps. Each takes three shared columns:
-# its present loadings, their error and their last change.
-_TRACKED = AXES + 2
-_SHARED = 3 * _TRACKED
-_TOLERANCE = 1e-7
-_MAX_STEPS = 200
-_NO_VARIANCE = 1e-13
+# The greatest angle between a reported axis and the true one. A score is then off by at most 1.5 times as much.
+TOLERANCE = 5e-6
 
+# Following many more components than are reported makes for few steps.
+_TRACKED = 24
+_NO_VARIANCE = 1e-13
 
-@dataclass(frozen=True)
-class _Components:
-    """The leading components as coefficients of the vectors' columns, one row per component."""
-
-    coefficients: np.ndarray
-    sums_of_squares: np.ndarray
-    mean: np.ndarray
-
-    def score(self, axis: int) -> Column:
-        return dot(self.coefficients[axis]) - float(self.coefficients[axis] @ self.mean)
-
-
-def _solve(vectors: DataFrame, width: int) -> _Components:
-    """The best components that the vectors' columns can express; those without variance are zero."""
-    gram = gram_matrix(vectors, max(width, _TRACKED))
-    sites = max(gram[-1, -1], 1)
-    mean = gram[-1, :-1] / sites
-    scatter = gram[:-1, :-1] - sites * np.outer(mean, mean)
-    sizes, directions = (part[..., ::-1][..., :_TRACKED] for part in np.linalg.eigh(scatter))
-    has_variance = sizes > _NO_VARIANCE * sites
-    return _Components((directions * has_variance).T, np.where(has_variance, sizes, 1.0), mean)
-
-
-def _mix(factors: np.ndarray) -> Column:
-    """A linear combination of a rare species' ``weights``."""
-    return F.expr(" + ".join(f"{factor!r}D * weights[{place}]" for place, factor in enumerate(factors.tolist())))
-
-
-def _overlap(rare: DataFrame) -> np.ndarray:
-    """The inner products of the shared columns over all rare species."""
-    columns = F.sequence(F.lit(0), F.lit(_SHARED - 1))
-    return gram_matrix(rare.select(columns.alias("columns"), F.col("weights").alias("values")), _SHARED)[:-1, :-1]
-
-
-def _orthonormal(rare: DataFrame, overlap: np.ndarray) -> DataFrame:
-    """Make the shared columns orthonormal, from left to right; one that adds nothing new becomes zero."""
-    basis = np.zeros((_SHARED, _SHARED))
-    for place, column in enumerate(np.eye(_SHARED)):
-        column -= basis.T @ basis @ overlap @ column
-        squared_length = column @ overlap @ column
-        if squared_length > max(1e-6 * overlap[place, place], (_TOLERANCE / 100) ** 2):
-            basis[place] = column / np.sqrt(squared_length)
-    return rare.withColumn("weights", F.array(*map(_mix, basis)))
-
-
-def _next_weights(space: SpeciesSpace, vectors: DataFrame, rare: DataFrame, found: _Components) -> DataFrame:
-    """New shared columns for the rare species, from one multiplication by the full covariance."""
-    scores = vectors.select(*SITE, F.array(*map(found.score, range(_TRACKED))).alias("scores"))
-    implied = (
-        F.sum(F.col("value") * F.col("scores")[axis]) / float(size) for axis, size in enumerate(found.sums_of_squares)
-    )
-    images = lookup(space.rare_entries(), scores, SITE).groupBy("species").agg(F.array(*implied).alias("implied"))
-    shared = found.coefficients[:, space.common :]
-    loadings = [_mix(row) for row in shared]
-    errors = [F.col("implied")[axis] - loading for axis, loading in enumerate(loadings)]
-    changes = [_mix(row) for row in shared * np.repeat([0, 1, 1], _TRACKED)]
-    return rare.join(images, "species").select("species", F.array(*loadings, *errors, *changes).alias("weights"))
-
-
-def _with_rare_species(space: SpeciesSpace) -> tuple[DataFrame, _Components, np.ndarray]:
-    """The final vectors and components, and each axis's least and greatest loading among rare species."""
-    rare = checkpoint(space.random_weights(_SHARED))
-    overlap = _overlap(rare)
-    for _ in range(_MAX_STEPS):
-        rare = _orthonormal(rare, overlap)
-        vectors = checkpoint(space.site_vectors(rare))
-        found = _solve(vectors, space.common + _SHARED)
-        rare = checkpoint(_next_weights(space, vectors, rare, found))
-        overlap = _overlap(rare)
-        if np.diag(overlap)[_TRACKED:][:AXES].max() < _TOLERANCE**2:
-            loadings = (F.col("weights")[axis] for axis in range(AXES))
-            extremes = rare.agg(*(F.array(F.min(loading), F.max(loading)) for loading in loadings))
-            return vectors, found, np.array(extremes.first())
-    raise ArithmeticError(f"the principal components did not settle in {_MAX_STEPS} steps")
-
-
-def principal_axes(composition: DataFrame, max_common: int = MAX_COMMON_SPECIES) -> DataFrame:
+# A species' vector holds loadings, changes and errors, then the products of those three, and last its mean.
+_BASIS = 3 * _TRACKED
+_WIDTH = 2 * _BASIS + 1
+
+
+def _multiplied(entries: DataFrame, species: DataFrame) -> DataFrame:
+    """Fill in the product of the errors with the uncentred scatter matrix."""
+    errors = species.select("species", F.slice("vector", 2 * _TRACKED + 1, _TRACKED).alias("vector"))
+    scores = multiply(entries, errors, ["species"], SITE, _TRACKED)
+    products = multiply(entries, scores, SITE, ["species"], _TRACKED).withColumnRenamed("vector", "product")
+    whole = F.concat(F.slice("vector", 1, _WIDTH - _TRACKED - 1), "product", F.slice("vector", _WIDTH, 1))
+    return materialize(species.join(products, "species").select("species", whole.alias("vector")))
+
+
+def _best_mix(gram: np.ndarray, sites: int) -> tuple[np.ndarray, np.ndarray]:
+    """The factors that turn a species' vector into the next one, and the components' sums of squares."""
+    own, uncentred, mean = np.split(np.eye(_WIDTH), [_BASIS, 2 * _BASIS], axis=1)
+    products = uncentred - sites * mean @ (mean.T @ gram @ own)
+    basis = orthonormal(own.T @ gram @ own, least_square=1e-22)
+    sizes, directions = np.linalg.eigh(basis.T @ own.T @ gram @ products @ basis)
+    leading = np.flatnonzero(sizes > _NO_VARIANCE * sites)[::-1][:_TRACKED]
+    loadings, squares = np.zeros((_BASIS, _TRACKED)), np.zeros(_TRACKED)
+    loadings[:, : len(leading)], squares[: len(leading)] = basis @ directions[:, leading], sizes[leading]
+    changes = loadings * (np.arange(_BASIS) >= _TRACKED)[:, None]
+    errors = (products @ loadings - own @ loadings * squares) / sites
+    kept = np.hstack([loadings, changes])
+    return np.hstack([own @ kept, errors, uncentred @ kept, np.zeros_like(errors), mean]), squares
+
+
+def _has_settled(errors: np.ndarray, gram: np.ndarray, variances: np.ndarray) -> bool:
+    """Whether each axis's error is small beside the gap to the nearest other variance, or as small as it gets."""
+    lengths = np.sqrt(np.abs(np.diag(errors.T @ gram @ errors)))[:AXES]
+    below = -np.diff(variances[: AXES + 1])
+    gaps = np.minimum(below, np.append(np.inf, below[:-1]))
+    resolution = 1e-7 * (np.sqrt(np.diag(gram)) @ np.abs(errors))[:AXES]
+    return bool(np.all(lengths <= np.maximum(TOLERANCE * gaps, np.maximum(resolution, 1e-10))))
+
+
+def _loadings(entries: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each species' loadings on the axes, and the mean site's scores. The start leans towards common species."""
+    sites = max(1, round(entries.agg(F.sum(F.pow("value", 2))).first()[0] or 0))
+    mean = F.sum("value") / sites
+    start = F.transform(random_vector("species", _TRACKED), lambda draw: draw * F.col("mean"))
+    vector = F.concat(F.array_repeat(F.lit(0.0), 2 * _TRACKED), start, F.array_repeat(F.lit(0.0), _BASIS))
+    species = entries.groupBy("species").agg(mean.alias("mean"))
+    species = species.select("species", F.array_append(vector, F.col("mean")).alias("vector"))
+    while True:
+        species = _multiplied(entries, species)
+        gram = gram_matrix(species, _WIDTH)
+        factors, squares = _best_mix(gram, sites)
+        if _has_settled(factors[:, 2 * _TRACKED : _BASIS], gram, squares / sites):
+            axes = factors[:, :AXES]
+            return species.withColumn("vector", F.array(*map(dot, axes.T))), (gram[-1] @ axes).tolist()
+        species = species.withColumn("vector", mixed("vector", factors))
+
+
+def principal_axes(composition: DataFrame) -> DataFrame:
     """Each site's scores on the first two components, signed so that the largest loading is positive."""
-    space = SpeciesSpace(composition, max_common)
-    if space.has_rare:
-        vectors, found, rare_loadings = _with_rare_species(space)
-    else:
-        vectors, rare_loadings = space.site_vectors(None), np.zeros((AXES, 1))
-        found = _solve(vectors, space.common)
-    loadings = np.hstack([found.coefficients[:AXES, : space.common], rare_loadings])
-    signs = np.where(loadings.max(axis=1) >= -loadings.min(axis=1), 1.0, -1.0).tolist()
-    return vectors.select(
-        *SITE, *(F.round(found.score(axis) * sign, 9).alias(f"axis_{axis + 1}") for axis, sign in enumerate(signs))
-    )
+    entries = materialize(hellinger(composition))
+    (loadings, centre), vector = _loadings(entries), F.col("vector")
+    is_flipped = loadings.agg(*(F.max(vector[axis]) < -F.min(vector[axis]) for axis in range(AXES))).first()
+    scores = multiply(entries, loadings, ["species"], SITE, AXES)
+    signed = ((vector[axis] - centre[axis]) * (-1 if is_flipped[axis] else 1) for axis in range(AXES))
+    return scores.select(*SITE, *(F.round(score, 9).alias(f"axis_{axis}") for axis, score in enumerate(signed, 1)))

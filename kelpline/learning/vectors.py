@@ -1,4 +1,8 @@
-"""Sparse vectors of bounded width, held in the array columns ``columns`` and ``values``."""
+"""Linear algebra on tables, with no limit on the number of rows or columns of a matrix.
+
+A sparse matrix is a table of *entries*: a row key, a column key and a ``value``. A *block* is a table with one
+row per key and a short ``vector``. Products are joins and sums, and only small square matrices are collected.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -7,75 +11,80 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCK_ROWS = 1024
+from kelpline.operators.joins import lookup
+
+
+def vector_of(element: str, width: int) -> Column:
+    """An array whose element ``i`` is given in SQL."""
+    return F.expr(f"transform(sequence(0, {width - 1}), i -> {element})")
 
 
-def pack(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One vector per key, from rows with distinct ``column`` numbers and their ``value``."""
-    packed = entries.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("column", "value"))).alias("entries"))
-    return packed.select(*keys, F.col("entries.column").alias("columns"), F.col("entries.value").alias("values"))
+def aggregates(template: str, width: int) -> Column:
+    """An array whose element ``{i}`` is a SQL aggregate. It takes one call to the JVM, not several per element."""
+    return F.expr(f"array({', '.join(template.format(i=place) for place in range(width))})")
 
 
 def array_literal(numbers: Iterable[float]) -> Column:
-    """A constant array of doubles, built in one call to the JVM rather than one per element."""
-    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})").cast("array<double>")
+    """A constant array of doubles."""
+    return F.split(F.lit(",".join(repr(float(number)) for number in numbers)), ",").cast("array<double>")
 
 
 def dot(weights: Iterable[float]) -> Column:
-    """The product of the row's vector with a constant dense one."""
-    dense = array_literal(weights)
-    terms = F.zip_with("columns", "values", lambda column, value: dense[column] * value)
+    """The product of a row's vector with a constant one."""
+    terms = F.zip_with("vector", array_literal(weights), lambda value, weight: value * weight)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
-def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row number, column and value of every entry in a batch of vectors."""
-    columns = batch["columns"]
-    rows = np.repeat(np.arange(len(batch)), columns.value_lengths().to_numpy())
-    return rows, columns.flatten().to_numpy(), batch["values"].flatten().to_numpy()
+def random_vector(key: str, width: int) -> Column:
+    """Numbers between -1 and 1 that depend on the key alone."""
+    return vector_of(f"xxhash64({key}, i) / pow(2, 63)", width)
 
 
-def to_dense(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The columns in use in a batch of vectors, and the matrix of its rows over just those."""
-    rows, columns, values = unpack(batch)
-    used, places = np.unique(columns, return_inverse=True)
-    matrix = np.zeros((len(batch), len(used)))
-    matrix[rows, places] = values
-    return used, matrix
+def multiply(entries: DataFrame, block: DataFrame, over: Sequence[str], by: Sequence[str], width: int) -> DataFrame:
+    """The product of a matrix and a block keyed by ``over``, as a block keyed by ``by``; missing rows are zero."""
+    terms = lookup(entries, block.select(*over, "vector"), over, "left")
+    return terms.groupBy(*by).agg(aggregates("coalesce(sum(value * vector[{i}]), 0D)", width).alias("vector"))
 
 
-def dense_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``to_dense`` over slices that are small enough for any width."""
-    for batch in batches:
-        for start in range(0, len(batch), _BLOCK_ROWS):
-            yield to_dense(batch.slice(start, _BLOCK_ROWS))
+def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, width)
 
 
-def sum_over_tasks(vectors: DataFrame, shape: tuple[int, ...], add_block) -> np.ndarray:
-    """Let ``add_block(total, used, matrix)`` add every dense block to an array, and sum the tasks' arrays.
+def mixed(vector: Column | str, factors: np.ndarray) -> Column:
+    """The product of a row's vector with a small dense matrix."""
 
-    The arrays are summed by a shuffle, so just one is collected however many tasks there are.
-    """
+    @F.arrow_udf("array<double>")
+    def mix(vectors: pa.Array) -> pa.Array:
+        offsets = pa.array(np.arange(len(vectors) + 1) * factors.shape[1], pa.int32())
+        return pa.ListArray.from_arrays(offsets, (_as_matrix(vectors, len(factors)) @ factors).ravel())
 
-    def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for used, matrix in dense_blocks(batches):
-            add_block(total, used, matrix)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
+    return mix(vector)
 
-    cells = vectors.select("columns", "values").mapInArrow(task_total, "cell bigint, total double")
-    summed = cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    result = np.zeros(shape)
-    result.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
-    return result
 
+def gram_matrix(block: DataFrame, width: int) -> np.ndarray:
+    """The inner products of a block's columns. The tasks' sums are added by a shuffle, so just one is collected."""
 
-def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
-    """X'X for the vectors with a 1 appended, so the last row holds their column sums and their number."""
+    def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            matrix = _as_matrix(batch["vector"], width)
+            total += matrix.T @ matrix
+        yield pa.record_batch({"cell": np.flatnonzero(total), "total": total[total != 0]})
+
+    cells = block.select("vector").mapInArrow(task_sum, "cell bigint, total double")
+    summed = cells.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    gram = np.zeros((width, width))
+    gram.flat[summed["cell"].to_numpy()] = summed["total"].to_numpy()
+    return gram
 
-    def add_block(total: np.ndarray, used: np.ndarray, matrix: np.ndarray) -> None:
-        used, matrix = np.append(used, width), np.column_stack([matrix, np.ones(len(matrix))])
-        total[np.ix_(used, used)] += matrix.T @ matrix
 
-    return sum_over_tasks(vectors, (width + 1, width + 1), add_block)
+def orthonormal(gram: np.ndarray, least_square: float) -> np.ndarray:
+    """Factors that mix columns with these inner products into orthonormal ones.
+
+    Columns whose square is below ``least_square`` are rounding noise. They and redundant ones are left out.
+    """
+    squares = np.diag(gram)
+    scale = np.where(squares > least_square, squares, np.inf) ** -0.5
+    sizes, directions = np.linalg.eigh(gram * np.outer(scale, scale))
+    is_new = sizes > 1e-8
+    return scale[:, None] * directions[:, is_new] / np.sqrt(sizes[is_new])

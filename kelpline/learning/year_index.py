@@ -1,60 +1,91 @@
 """A yearly density index from the model ln(density) = site effect + year effect.
 
 Subtracting each site's mean removes the site effects exactly, however many sites there are. What remains is
-one linear equation per year, whose coefficients the tasks sum.
+one linear equation per year. Years are typed by hand, so their number has no bound either: the equations are
+solved on tables, by block conjugate gradients (O'Leary 1980).
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpline.learning.vectors import array_literal, gram_matrix, pack
+from kelpline.learning.vectors import gram_matrix, mixed, multiply, orthonormal, random_vector
+from kelpline.operators.components import connected_components
 from kelpline.operators.sites import SITE
 from kelpline.operators.transects import yearly_kelp_density
-from kelpline.sources.scratch import checkpoint
+from kelpline.sources.scratch import materialize
 
-MAX_YEARS = 2048
+# Random right-hand sides are solved along with the real one. Every step then settles this many dimensions.
+_SIDES = 32
 
+# The iteration ends once the error is this small beside the right-hand side.
+_TOLERANCE = 1e-11
 
-def _linked_to_last(shares_sites: np.ndarray) -> np.ndarray:
-    """Which years a chain of shared sites connects with the last one."""
-    linked = shares_sites[-1]
-    while (wider := shares_sites[linked].any(axis=0)).sum() > linked.sum():
-        linked = wider
-    return linked
+_YEAR = ["survey_year"]
 
+# A year's vector holds its effect, the residuals and the search directions, and during a step their products.
+_EFFECT, _RESIDUALS, _DIRECTIONS, _PRODUCTS = np.split(np.eye(3 * _SIDES + 1), np.arange(3) * _SIDES + 1, axis=1)
 
-def _indices(overlap: np.ndarray, deviations: np.ndarray) -> np.ndarray:
-    """exp(year effect) with the last year's effect fixed at zero, and -1 for years not linked to it."""
-    linked = _linked_to_last(overlap > 0)
-    free = np.flatnonzero(linked[:-1])
-    equations = np.diag(overlap.sum(axis=1)) - overlap
-    effects = np.zeros(len(overlap))
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], deviations[free])
-    return np.where(linked, np.exp(effects), -1)
+
+def _linked_years(site_years: DataFrame, latest: int | None) -> DataFrame:
+    """The years that a chain of shared sites connects with the latest one."""
+    links = site_years.selectExpr("survey_year AS a", "last_year AS b").where("a < b").distinct()
+    components = connected_components(links).toDF("survey_year", "component")
+    own = components.where(F.col("survey_year") == F.lit(latest)).first()
+    return components.where(F.col("component") == F.lit(own and own.component))
+
+
+def _step(gram: np.ndarray) -> np.ndarray:
+    """The factors that take a year's vector one step of conjugate gradients further."""
+    images = _DIRECTIONS - _PRODUCTS
+    basis = orthonormal(_DIRECTIONS.T @ gram @ images, least_square=1e-30)
+    directions, images = _DIRECTIONS @ basis, images @ basis
+    lengths = directions.T @ gram @ _RESIDUALS
+    residuals = _RESIDUALS - images @ lengths
+    turned = residuals - directions @ (images.T @ gram @ residuals)
+    return np.hstack([_EFFECT + directions @ lengths[:, :1], residuals, turned])
+
+
+def _effects(site_years: DataFrame, years: DataFrame) -> DataFrame:
+    """The least-squares ``effect`` of the given years, with that of all others held at zero.
+
+    Scaled by the root of each year's sites, the equations read (I - M'M) x = d, where M has an entry per site-year.
+    """
+    scale, vector = F.pow("sites", -0.5), F.col("vector")
+    sides = F.array_prepend(random_vector("survey_year", _SIDES - 1), F.col("deviation") * scale)
+    years = materialize(years.select(*_YEAR, "sites", F.concat(F.array(F.lit(0.0)), sides, sides).alias("vector")))
+
+    def error() -> float:
+        return years.agg(F.sqrt(F.sum(F.pow(vector[1], 2)))).first()[0] or 0.0
+
+    limit = max(_TOLERANCE * (remaining := error()), 1e-13)
+    while remaining > limit:
+        directions = F.transform(F.slice(vector, _SIDES + 2, _SIDES), lambda value: value * scale)
+        by_site = multiply(site_years, years.withColumn("vector", directions), _YEAR, SITE, _SIDES)
+        products = multiply(site_years, by_site, SITE, _YEAR, _SIDES).withColumnRenamed("vector", "product")
+        whole = F.concat(vector, F.transform("product", lambda value: value * scale))
+        years = materialize(years.join(products, _YEAR).select(*_YEAR, "sites", whole.alias("vector")))
+        years = years.withColumn("vector", mixed(vector, _step(gram_matrix(years, len(_EFFECT)))))
+        remaining = error()
+    return years.select(*_YEAR, (vector[0] * scale).alias("effect"))
 
 
 def density_index(observations: DataFrame) -> DataFrame:
     """Per year the sites with a positive density, and the density relative to the latest year's."""
-    site, level = Window.partitionBy(*SITE), F.log("density")
-    site_years = checkpoint(
+    site, level, year = Window.partitionBy(*SITE), F.log("density"), F.col("survey_year")
+    site_years = materialize(
         yearly_kelp_density(observations)
         .where(F.col("density") > 0)
         .select(
             *SITE,
-            "survey_year",
+            year,
+            F.max(year).over(site).alias("last_year"),
             (level - F.avg(level).over(site)).alias("deviation"),
             F.pow(F.count("*").over(site), -0.5).alias("value"),
         )
     )
-    by_year = site_years.groupBy("survey_year").agg(F.count("*").alias("sites"), F.sum("deviation").alias("deviation"))
-    years = sorted(by_year.limit(MAX_YEARS + 1).collect())
-    if len(years) > MAX_YEARS:
-        raise ValueError(f"survey_year has over {MAX_YEARS} distinct values, so it does not hold calendar years")
-
-    calendar = F.lit([year.survey_year for year in years]).cast("array<bigint>")
-    column = (F.array_position(calendar, F.col("survey_year")) - 1).cast("int")
-    overlap = gram_matrix(pack(site_years.withColumn("column", column), SITE), len(years))[:-1, :-1]
-    indices = _indices(overlap, np.array([year.deviation for year in years])) if years else []
-    index = array_literal(indices)[column]
-    return by_year.select("survey_year", "sites", F.when(index >= 0, index).alias("density_index"))
+    latest = site_years.agg(F.max(year)).first()[0]
+    years = site_years.groupBy(year).agg(F.count("*").alias("sites"), F.sum("deviation").alias("deviation"))
+    free = years.where(year != F.lit(latest)).join(_linked_years(site_years, latest), _YEAR, "left_semi")
+    index = F.when(year == F.lit(latest), 1.0).otherwise(F.exp("effect"))
+    return years.join(_effects(site_years, free), _YEAR, "left").select(year, "sites", index.alias("density_index"))

@@ -67,6 +67,14 @@ def composition(staged: DataFrame) -> DataFrame:
     return species_shares(_identified(staged)).select(*SITE, "year", "species", "share")
 
 
+def hellinger(composition: DataFrame) -> DataFrame:
+    """Each site as a vector of length 1: the root of each species' share as its ``value``.
+
+    Rounding gives equal communities equal vectors, whatever order their abundances were summed in.
+    """
+    return composition.select(*SITE, "species", F.round(F.sqrt("share"), 12).alias("value"))
+
+
 def top_sites(snapshot: DataFrame, per_region: int = 10) -> DataFrame:
     """The most diverse sites of each region by Hill number. Every task passes on only its own best."""
     by_diversity = Window.partitionBy("region").orderBy(F.desc("hill_1d"), "site_name")

@@ -37,6 +37,18 @@ def test_the_year_index_follows_chains_of_sites_and_is_null_beyond_them(spark, t
     assert {year: row.density_index for year, row in index.items()} == pytest.approx(expected)
 
 
+def test_the_year_index_takes_thousands_of_mistyped_years(spark, tables):
+    random = np.random.default_rng(0)
+    levels, visits = random.integers(1, 9, 2_100).tolist(), random.integers(0, 2_100, (300, 60)).tolist()
+    rows = [
+        sheet_row(site=str(site), survey_year=year + 1, stipes=(1 + site % 7) * levels[year])
+        for site, years in enumerate(visits)
+        for year in set(years) | set(range(7 * site, 7 * site + 7))
+    ]
+    index = frame(kelp.kelp_year_index(spark, tables(algae_ca=rows)), "survey_year")
+    np.testing.assert_allclose(index.density_index, np.divide(levels, levels[-1]), rtol=1e-8)
+
+
 def log_likelihood(surveys: pd.DataFrame, occupancy, detection):
     total = 0
     for (transects, hits), count in surveys.value_counts(["transects", "hits"]).items():
