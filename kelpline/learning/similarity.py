@@ -1,22 +1,26 @@
 """Approximate search for the most similar communities, with its quality measured on every run.
 
-Two sites' similarity is the sum over species of the smaller of their shares. Sites are sorted by a string of
-weighted MinHash digits (Ioffe 2010), which similar sites tend to share, and each is scored against the sites
-around it in that order. The work per ordering is linear, and range partitioning spreads equal communities
-over tasks like any others. A few audited sites are also searched exactly, and orderings are added until
-their matches are good enough. So the data, not a fixed limit, decides how many partners a site is scored with.
+Two sites' similarity is the sum over species of the smaller of their shares. Every site is signed once, from all
+its shares, with weighted MinHash digits (Ioffe 2010), which similar sites tend to have in common. An ordering sorts
+the sites by some of those digits, and each site is scored against those around it. The work per ordering is
+linear, and range partitioning spreads equal communities over tasks like any others.
+
+A site is not scored again once its matches have settled. A few audited sites are also searched exactly, and
+orderings are added until their matches are good enough. So the data, not a fixed limit, decides how many partners
+a site is scored with.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpline.learning.vectors import pack, unpack
+from kelpline.functions.logic import flag
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE
 from kelpline.sources.scratch import checkpoint
@@ -28,78 +32,106 @@ TOLERANCE = 0.01
 TARGET_QUALITY = 0.97
 
 _AUDITED_SITES = 200
-_FIRST_ORDERINGS = 4
-_DIGITS = 32
+_ORDERINGS_AT_ONCE = 4
+_DIGITS = 128
+_DIGITS_PER_ORDERING = 32
 _MIN_ROWS_PER_TASK = 5000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-# Smaller shares do not guide the search, which bounds a profile's length. They count in the final scores.
-_TRACE_SHARE = 1e-4
-
 _OTHER = ("other_state", "other_site")
 _PAIRS = "state string, site_name string, other_state string, other_site string, similarity double"
 
 
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, species hash and share of every entry in a batch of profiles."""
+    profiles = batch["profile"]
+    species, shares = (field.to_numpy() for field in profiles.flatten().flatten())
+    return np.repeat(np.arange(len(batch)), profiles.value_lengths().to_numpy()), species, shares
+
+
 def _holders(batch: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each species in a batch of profiles, the rows that hold it and their shares."""
-    rows, species, shares = unpack(batch)
+    rows, species, shares = _entries(batch)
     order = np.argsort(species, kind="stable")
     names, starts = np.unique(species[order], return_index=True)
     groups = np.split(order, starts[1:])
     return {name: (rows[group], shares[group].astype(np.float32)) for name, group in zip(names.tolist(), groups)}
 
 
-def _signatures(batch: pa.RecordBatch, ordering: int) -> pa.Array:
-    """Each profile's MinHash digits for one ordering, a byte per digit."""
-    rows, species, shares = unpack(batch)
-    names, places = np.unique(species, return_inverse=True)
-    draws = np.stack([np.random.default_rng([ordering, name % 2**64]).random((6, _DIGITS)) for name in names.tolist()])
-    step, scale = (-np.log(draws[:, first] * draws[:, first + 1]) for first in (0, 2))
-    step, phase, label = step[places], draws[places, 4], (draws[places, 5] * 256).astype(np.int64)
-    level = np.floor(np.log(shares)[:, None] / step + phase)
-    rank = np.log(scale)[places] - step * (level - phase + 1)
-    ranked_digits = ((rank * 2**32).astype(np.int64) << 8) | ((label + level.astype(np.int64)) & 255)
-    winners = np.minimum.reduceat(ranked_digits, np.searchsorted(rows, np.arange(len(batch))))
-    return pa.array([digits.tobytes() for digits in (winners & 255).astype(np.uint8)], pa.binary())
+def _draws(names: np.ndarray, digit: int) -> np.ndarray:
+    """Six numbers between 0 and 1 per species, which depend only on it and the digit (SplitMix64)."""
+    bits = names.view(np.uint64) + np.arange(6 * digit, 6 * digit + 6, dtype=np.uint64)[:, None] * 0x9E3779B97F4A7C15
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> shift) * factor
+    return ((bits >> 12) + 0.5) / 2**52
+
+
+def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each profile's MinHash ``digits``, a byte per digit."""
+    for batch in filter(len, batches):
+        rows, species, shares = _entries(batch)
+        names, places = np.unique(species, return_inverse=True)
+        logs, starts, digits = np.log(shares), np.searchsorted(rows, np.arange(len(batch))), []
+        for digit in range(_DIGITS):
+            draws = _draws(names, digit)
+            step, scale = (-np.log(draws[first] * draws[first + 1]) for first in (0, 2))
+            step, phase, label = step[places], draws[4, places], (draws[5] * 256).astype(np.int64)[places]
+            level = np.floor(logs / step + phase)
+            rank = np.log(scale)[places] - step * (level - phase + 1)
+            ranked_digits = ((rank * 2**32).astype(np.int64) << 8) | ((label + level.astype(np.int64)) & 255)
+            digits.append(np.minimum.reduceat(ranked_digits, starts).astype(np.uint8))
+        yield batch.append_column("digits", pa.array(map(bytes, np.column_stack(digits)), pa.binary()))
+
+
+def _sort_key(ordering: int) -> Column:
+    """The ordering's number and a site's ``signature`` in it. Orderings made together use different digits."""
+    deal, hand = divmod(ordering, _DIGITS // _DIGITS_PER_ORDERING)
+    places = np.random.default_rng(deal).permutation(_DIGITS).reshape(-1, _DIGITS_PER_ORDERING)[hand]
+    digits = ", ".join(f"substring(digits, {place + 1}, 1)" for place in places)
+    return F.expr(f"struct({ordering} AS ordering, concat({digits}) AS signature)")
 
 
 def _best_around(batch: pa.RecordBatch, reach: int, matches: int) -> pa.RecordBatch:
-    """Score each profile against the ``reach`` profiles on either side of it, and keep its best matches."""
+    """Score each unsettled profile against the ``reach`` profiles on either side of it, and keep its best matches."""
+    is_open = batch["is_open"].to_numpy(zero_copy_only=False)
+    searching, places = np.flatnonzero(is_open), np.cumsum(is_open) - 1
     padded = np.full(len(batch) + 2 * reach, -np.inf, np.float32)
     around = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1)
     padded[reach:-reach] = 0
-    scores = around.copy()
+    scores = around[searching]
     scores[:, reach] = -np.inf
     for rows, shares in _holders(batch).values():
-        padded[rows + reach] = shares
-        scores[rows] += np.minimum(around[rows], shares[:, None])
+        padded[rows + reach], asked = shares, is_open[rows]
+        scores[places[rows[asked]]] += np.minimum(around[rows[asked]], shares[asked, None])
         padded[rows + reach] = 0
     slots = np.argpartition(scores, -matches, axis=1)[:, -matches:]
     best = np.take_along_axis(scores, slots, axis=1)
     rows, picks = np.nonzero(best >= 0)
-    sites = batch.select(SITE)
-    columns = [*sites.take(rows).columns, *sites.take(rows + slots[rows, picks] - reach).columns]
+    sites, own = batch.select(SITE), searching[rows]
+    columns = [*sites.take(own).columns, *sites.take(own + slots[rows, picks] - reach).columns]
     return pa.record_batch([*columns, best[rows, picks].astype(float)], names=[*SITE, *_OTHER, "similarity"])
 
 
-def _candidates(profiles: DataFrame, sites: int, orderings: range, reach: int, matches: int) -> DataFrame:
-    """Each site's best matches in each of the orderings."""
+def _by_ordering(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, starts, lengths = np.unique(batch["ordering"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for ordering in orderings:
-                numbered = batch.append_column("ordering", pa.array(np.full(len(batch), ordering, np.int64)))
-                yield numbered.append_column("signature", _signatures(batch, ordering))
+
+def _candidates(profiles: DataFrame, sites: int, orderings: range, reach: int, matches: int) -> DataFrame:
+    """Each open site's best matches in each of the orderings."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts, lengths = np.unique(batch["ordering"].to_numpy(), return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                yield _best_around(batch.slice(start, length), reach, matches)
+        for _, parts in groupby(_by_ordering(batches), lambda part: part["ordering"][0].as_py()):
+            carried = []
+            for part in parts:
+                joined = pa.concat_batches([*carried, part])
+                yield _best_around(joined, reach, matches)
+                carried = [joined.slice(max(0, len(joined) - reach))]
 
     rows, cores = sites * len(orderings), profiles.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK), 1)
-    signed = profiles.mapInArrow(sign, f"{profiles.schema.toDDL()}, ordering bigint, signature binary")
+    signed = profiles.select(*SITE, "profile", "is_open", F.inline(F.array(*map(_sort_key, orderings))))
     order = "ordering", "signature", F.xxhash64("ordering", *SITE)
     return signed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(score, _PAIRS)
 
@@ -131,37 +163,52 @@ def _audit(profiles: DataFrame, matches: int) -> DataFrame:
     return scores.groupBy(*SITE).agg(F.min("similarity").alias("true_last"))
 
 
+def _merged(found: DataFrame | None, pairs: DataFrame, matches: int) -> DataFrame:
+    """Each site's best matches so far, and whether they have settled.
+
+    They have if they are complete, and either none of them is new or none could be better by the tolerance.
+    """
+    pairs, site = pairs.withColumn("is_new", F.lit(True)), Window.partitionBy(*SITE)
+    if found is not None:
+        pairs = pairs.union(found.select(*SITE, *_OTHER, "similarity", F.lit(False)))
+    distinct = pairs.repartition(*SITE).groupBy(*SITE, *_OTHER)
+    distinct = distinct.agg(F.max("similarity").alias("similarity"), F.every("is_new").alias("is_new"))
+    is_final = ~F.some("is_new").over(site) | (F.min("similarity").over(site) >= 1 - TOLERANCE)
+    is_settled = is_final & (F.count("*").over(site) == matches)
+    return checkpoint(_best(distinct, matches, "is_new", *_OTHER).withColumn("is_settled", is_settled))
+
+
 def _search(profiles: DataFrame, sites: int, reach: int, matches: int) -> DataFrame:
-    """Double the orderings until every site has its matches and the audited ones are good enough."""
-    audit = F.broadcast(_audit(profiles, matches))
-    is_good = F.col("similarity") >= F.col("true_last") - TOLERANCE
-    found, orderings = None, range(_FIRST_ORDERINGS)
+    """Add orderings until every site has its matches and the audited ones are good enough."""
+    audit = F.broadcast(checkpoint(_audit(profiles.drop("digits"), matches)))
+    is_good = (F.col("similarity") >= F.col("true_last") - TOLERANCE).cast("int")
+    measures = F.count("*"), F.avg(is_good), F.avg(F.when(F.col("is_settled"), is_good))
+    found, orderings, flagged = None, range(_ORDERINGS_AT_ONCE), profiles.withColumn("is_open", F.lit(True))
     while True:
-        pairs = _candidates(profiles, sites, orderings, reach, matches)
-        pairs = pairs if found is None else pairs.unionByName(found)
-        distinct = pairs.repartition(*SITE).groupBy(*SITE, *_OTHER).agg(F.max("similarity").alias("similarity"))
-        found = checkpoint(_best(distinct, matches, *_OTHER).drop("match_rank"))
-        rows, good = found.join(audit, list(SITE), "left").agg(F.count("*"), F.count_if(is_good)).first()
-        quality = good / (min(sites, _AUDITED_SITES) * matches)
+        found = _merged(found, _candidates(flagged, sites, orderings, reach, matches), matches)
+        rows, quality, settled_quality = found.join(audit, list(SITE), "left").agg(*measures).first()
         log.info("%d orderings: %.1f%% of the audited matches are good", orderings.stop, 100 * quality)
         if rows == sites * matches and quality >= TARGET_QUALITY:
             return found
-        orderings = range(orderings.stop, 2 * orderings.stop)
+        # Settled sites rest only while the audit bears out that they are done.
+        may_rest = F.col("is_settled") & F.lit((settled_quality or 0) >= TARGET_QUALITY)
+        resting = found.where(may_rest & (F.col("match_rank") == 1)).select(*SITE, "is_settled")
+        flagged = profiles.join(resting, list(SITE), "left").withColumn("is_open", ~flag(F.col("is_settled")))
+        orderings = range(orderings.stop, orderings.stop + max(_ORDERINGS_AT_ONCE, orderings.stop // 2))
 
 
 def similar_sites(composition: DataFrame, matches: int = 5, reach: int = 128) -> DataFrame:
     """About the ``matches`` most similar other sites of each site in one year, with their exact similarity."""
     shares = checkpoint(composition.select(*SITE, "species", "share"))
-    # Trace species are pooled in a column that is the site's own, so that no profile is empty.
-    column = F.when(F.col("share") >= _TRACE_SHARE, F.xxhash64("species")).otherwise(F.xxhash64(*SITE))
-    profiles = checkpoint(pack(shares.groupBy(*SITE, column.alias("column")).agg(F.sum("share").alias("value")), SITE))
+    packed = shares.groupBy(*SITE).agg(F.collect_list(F.struct(F.xxhash64("species"), "share")).alias("profile"))
+    profiles = checkpoint(packed.mapInArrow(_sign, f"{packed.schema.toDDL()}, digits binary"))
     sites = profiles.count()
     if sites > 1:
         pairs = _search(profiles, sites, max(reach, matches), min(matches, sites - 1))
     else:
         pairs = composition.sparkSession.createDataFrame([], _PAIRS)
 
-    own = lookup(shares, pairs.drop("similarity"), SITE)
+    own = lookup(shares, pairs.select(*SITE, *_OTHER), SITE)
     both = lookup(own, shares.toDF(*_OTHER, "species", "other_share"), [*_OTHER, "species"], "left")
     in_common = F.least("share", F.coalesce("other_share", F.lit(0.0)))
     scored = both.groupBy(*SITE, *_OTHER).agg(F.sum(in_common).alias("similarity"))

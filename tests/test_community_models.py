@@ -6,13 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kelpline.learning import bootstrap, clustering, ordination, similarity
+from kelpline.learning import bootstrap, similarity
 from kelpline.operators.community import composition
 from kelpline.plans import community
 from kelpline.plans.community_sql import COMPOSITION_SQL, TRANSECT_ABUNDANCE_SQL
 from kelpline.plans.models import stage_west_coast
 from kelpline.sources.raw import read_observations
-from tests.support import assert_same_rows, by_key, frame, run_sql, settings, shared_data, weed_row
+from tests.support import assert_same_rows, by_key, frame, run_sql, settings, shared_data, weed_row, write_tables
 
 SITE = ["state", "site_name"]
 
@@ -36,6 +36,17 @@ def communities(*amounts: tuple[int, ...]) -> list[dict]:
     ]
 
 
+@pytest.fixture(scope="module")
+def many_codes(tmp_path_factory) -> str:
+    """Sites that all have 1,100 common codes, and fall into five groups by 1,900 rare ones."""
+    random, rows = np.random.default_rng(0), []
+    for site, group in enumerate(np.repeat(range(5), [16, 12, 9, 7, 6])):
+        rare = 1_100 + 380 * group + random.choice(380, 200, replace=False)
+        amounts = {code: random.integers(20, 23) for code in range(1_100)} | {code: 3 for code in rare}
+        rows += [weed_row(site=f"{site:04d}", classcode=str(code), amount=int(n)) for code, n in amounts.items()]
+    return write_tables(tmp_path_factory.mktemp("many_codes"), algae_ca=rows)
+
+
 def assert_principal_axes(result, data_dir: str) -> None:
     vectors = np.sqrt(share_matrix(data_dir))
     centred = (vectors - vectors.mean()).to_numpy()
@@ -50,8 +61,16 @@ def test_ordination_equals_a_singular_value_decomposition(spark, data_dir):
     assert_principal_axes(community.community_ordination(spark, data_dir), data_dir)
 
 
-def test_ordination_is_the_same_when_most_species_have_no_column_of_their_own(spark, generated):
-    assert_principal_axes(ordination.principal_axes(shares_of(spark, generated), max_common=8), generated)
+def test_ordination_finds_structure_that_lies_in_thousands_of_rare_codes(spark, many_codes):
+    assert_principal_axes(community.community_ordination(spark, many_codes), many_codes)
+
+
+def test_ordination_settles_where_no_axis_stands_out(spark, tables):
+    data_dir = tables(algae_ca=communities(*np.random.default_rng(1).integers(0, 9, (120, 150)).tolist()))
+    assert_principal_axes(community.community_ordination(spark, data_dir), data_dir)
+    tied = community.community_ordination(spark, tables(algae_ca=communities(*np.eye(40, dtype=int).tolist())))
+    scores = frame(tied, *SITE).to_numpy()
+    np.testing.assert_allclose(scores.T @ scores, np.eye(2), atol=1e-6)
 
 
 def test_an_axis_without_variance_scores_zero(spark, tables):
@@ -88,9 +107,15 @@ def test_types_are_as_tight_as_the_best_of_ten_runs(spark, data_dir):
     assert_tight_types(community.community_types(spark, data_dir), data_dir)
 
 
-def test_types_are_tight_with_more_sites_than_seeds_and_more_species_than_columns(spark):
-    data_dir = shared_data("sf0.1")
-    assert_tight_types(clustering.community_types(shares_of(spark, data_dir), max_common=8), data_dir)
+def test_types_are_tight_with_thousands_of_sites(spark):
+    assert_tight_types(community.community_types(spark, shared_data("sf0.1")), shared_data("sf0.1"))
+
+
+def test_types_and_their_profiles_follow_thousands_of_rare_codes(spark, many_codes):
+    assert_tight_types(community.community_types(spark, many_codes), many_codes)
+    profiles = community.community_type_profiles(spark, many_codes).where("int(species) >= 1100")
+    groups = profiles.selectExpr("community_type", "(int(species) - 1100) DIV 380").distinct().collect()
+    assert len(groups) == len(dict(groups)) == 5
 
 
 def test_equal_communities_share_a_type(spark, tables):
@@ -139,6 +164,18 @@ def test_similar_sites_among_very_few_and_among_many_equal_ones(spark, tables, a
     assert_good_matches(community.similar_sites(spark, data_dir), data_dir)
 
 
+def test_similar_sites_sees_species_with_tiny_shares(spark):
+    site, code = "int(id DIV 10500)", "concat(int(id DIV 10500) % 4, '-', id % 10500)"
+    columns = "'CA' AS state", f"string({site}) AS site_name", f"{code} AS species", "1D / 10500 AS share"
+    found = similarity.similar_sites(spark.range(40 * 10_500).selectExpr(*columns)).collect()
+    assert [row.similarity for row in found] == pytest.approx([1] * 200)
+
+
+def test_neighbours_are_scored_across_the_edges_of_batches(spark, messy):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_good_matches(community.similar_sites(spark, messy), messy)
+
+
 def test_a_single_site_has_no_matches(spark, tables):
     assert community.similar_sites(spark, tables(algae_ca=communities((1, 2)))).collect() == []
 
