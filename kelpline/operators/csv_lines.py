@@ -1,14 +1,15 @@
 """Turning uploaded CSV texts into typed rows and rejected lines.
 
 Spark's CSV parser repairs stray quotes and odd numbers silently, which would load a damaged sheet as if it
-were sound. So each line is first held against the export format, and only then handed to ``from_csv``.
+were sound, and it drops some characters from text. So each line is held against the export format, and the fields
+of a sound one are cut out by the same pattern.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType
 
-from kelpline.sources.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from kelpline.sources.schemas import OBSERVATIONS
 
 LINES_PER_BLOCK = 2000
 
@@ -17,7 +18,6 @@ _UPLOAD = ("upload_id", "state", "file_name")
 # Possessive quantifiers keep matching linear in time and off the stack, however long a remark is.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBERS = {LongType(): r"-?[0-9]{1,18}+", DoubleType(): r"-?[0-9]{1,18}+(?:\.[0-9]++)?+"}
-_CSV_OPTIONS = {"nullValue": "NA", "emptyValue": "NA", "escape": '"', "lineSep": "\n", "mode": "FAILFAST"}
 
 
 def _field_pattern(data_type: DataType) -> str:
@@ -42,16 +42,22 @@ def rejection_reason(line: Column) -> Column:
     )
 
 
-def _typed_fields(line: Column) -> Column:
-    # An empty field goes first, or the parser would take a site's leading U+FEFF for a byte order mark.
-    schema = StructType([StructField("lead", StringType()), *OBSERVATIONS])
-    return F.from_csv(F.concat(F.lit(","), line), schema.simpleString(), _CSV_OPTIONS)
+def _fields(line: Column) -> Column:
+    """The fields of a sound line, still in their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+
+
+def _text(place: int) -> str:
+    """SQL for one of the ``fields`` without its quotes."""
+    field = f"fields[{place}]"
+    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
 def _distinct_blocks(uploads: DataFrame) -> DataFrame:
     """Cut uploads into blocks of ``lines``, each block once.
 
-    The one shuffle both drops repeated announcements and shares out the parsing of a long file.
+    The one shuffle both drops repeated announcements and shares out the parsing of a long file. Those are exact
+    copies, so whole blocks can be compared by hash and nothing is sorted.
     """
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
@@ -59,7 +65,7 @@ def _distinct_blocks(uploads: DataFrame) -> DataFrame:
         uploads.select(*_UPLOAD, lines.alias("lines"))
         .withColumn("first_line", F.explode(starts))
         .withColumn("lines", F.slice("lines", F.col("first_line"), LINES_PER_BLOCK))
-        .dropDuplicates(["upload_id", "first_line"])
+        .distinct()
     )
 
 
@@ -83,6 +89,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace the text of each accepted line by its eleven typed columns, which are null on other lines."""
     is_accepted = (F.col("line_number") > 1) & F.col("reason").isNull()
     parsed = lines.withColumns(
-        {"fields": F.when(is_accepted, _typed_fields(F.col("line"))), "line": F.when(~is_accepted, F.col("line"))}
+        {"fields": F.when(is_accepted, _fields(F.col("line"))), "line": F.when(~is_accepted, F.col("line"))}
+    )
+    texts = (f"{_text(place)} AS {field.name}" for place, field in enumerate(OBSERVATIONS))
+    values = (
+        f"CAST(if({field.name} IN ('', 'NA'), NULL, {field.name}) AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in OBSERVATIONS
     )
-    return parsed.select(*lines.columns, *(f"fields.{name}" for name in OBSERVATION_COLUMNS))
+    return parsed.selectExpr(*lines.columns, *texts).selectExpr(*lines.columns, *values)

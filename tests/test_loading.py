@@ -1,5 +1,7 @@
 """Loading uploaded CSV files. The damaged lines are made up for the tests."""
 
+from random import Random
+
 import pytest
 
 from kelpline.operators import csv_lines
@@ -41,6 +43,14 @@ def test_text_is_loaded_verbatim(spark, tables):
     assert [loaded[number].site for number in range(len(sites))] == list(sites.values())
 
 
+def test_any_quoted_text_comes_back_exactly(spark, tables):
+    random = Random(0)
+    texts = ["".join(random.choices('""",,\0\\ \t\r\ufeff\u2028#\'aNé🌊', k=random.randint(1, 9))) for _ in range(3_000)]
+    rows = [sheet_row(site=text, survey_date=text[::-1], classcode=text, transect=at) for at, text in enumerate(texts)]
+    loaded = loading.load_raw_csv(spark, tables(algae_uploads=[upload(1, *rows)])).drop("upload_id", "state")
+    assert [row.asDict() for row in loaded.orderBy("transect").collect()] == rows
+
+
 def test_lines_are_rejected_for_the_first_reason_that_applies(spark, tables):
     reasons = {
         line(): None,
