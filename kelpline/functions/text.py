@@ -8,7 +8,7 @@ _ASCII_SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 _OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
 
-_DAY = r"\A(?!0000)\d\d\d\d-\d\d?-\d\d?\z"
+DAY_FORM = r"\A(?!0000)\d\d\d\d-\d\d?-\d\d?\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -21,9 +21,14 @@ def trim_space(text: Column) -> Column:
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def single_spaced(name: Column) -> Column:
+    """Trim a name and turn each run of white space into one space."""
+    return F.trim(F.regexp_replace(name, f"[{WHITE_SPACE}]+", " "))
+
+
 def normal_form(name: Column) -> Column:
-    """Lower-case a name, trim it and turn each run of white space into one space."""
-    return F.lower(F.trim(F.regexp_replace(name, f"[{WHITE_SPACE}]+", " ")))
+    """The name single-spaced and in lower case."""
+    return F.lower(single_spaced(name))
 
 
 def parse_day(text: Column) -> Column:
@@ -31,7 +36,7 @@ def parse_day(text: Column) -> Column:
 
     A bare cast would also take '2019' and '2019-06-04T10:00'.
     """
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    return F.when(text.rlike(DAY_FORM), text.try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:

@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from kelpline.functions.geo import great_circle_m, whole_metres
 from kelpline.functions.logic import all_present
 from kelpline.functions.means import mean_position, position_partials
-from kelpline.functions.species import is_holdfast
+from kelpline.functions.species import is_canopy, is_holdfast
 from kelpline.functions.text import normal_form, trim_space
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE, SITE_YEAR, at_sites, in_site_years
 from kelpline.operators.transects import TRANSECT, on_transects
 
+# About how often a canopy plant has a twin with the same number of stipes on a transect that was typed once.
+CHANCE_OF_TWINS = 0.2
+
 
 def unknown_codes(observations: DataFrame, species_list: DataFrame, max_edits: int = 2) -> DataFrame:
     """Codes that are not listed, each with the nearest listed code within ``max_edits``, if there is one.
 
+    ``is_tied`` says that another listed code is just as near.
+
     Codes are compared trimmed and lower-cased. Only distinct codes take part, and they meet by an equi-join
     on length, which an edit changes by at most one; so long remarks are never compared with anything.
     """
@@ -34,11 +39,13 @@ def unknown_codes(observations: DataFrame, species_list: DataFrame, max_edits: i
         F.explode(F.sequence(length - max_edits, length + max_edits)).alias("reachable_length"),
     )
     edits = F.levenshtein("typed", "meant").cast("long")
+    nearest = F.min(F.struct(edits.alias("edit_distance"), "suggestion"))
+    last_of_nearest = F.max(F.struct(-edits, "suggestion"))["suggestion"]
     return (
         unknown.join(listed, (F.col("typed_length") == F.col("reachable_length")) & (edits <= max_edits), "left")
         .groupBy("classcode", "row_count")
-        .agg(F.min(F.struct(edits.alias("edit_distance"), "suggestion")).alias("nearest"))
-        .select("classcode", "row_count", "nearest.suggestion", "nearest.edit_distance")
+        .agg(nearest.alias("nearest"), (nearest["suggestion"] != last_of_nearest).alias("is_tied"))
+        .select("classcode", "row_count", "nearest.suggestion", "nearest.edit_distance", "is_tied")
     )
 
 
@@ -106,15 +113,17 @@ def split_transects(observations: DataFrame) -> DataFrame:
     )
 
 
-def doubled_transects(observations: DataFrame, min_entries: int = 3, min_share: float = 0.8) -> DataFrame:
-    """Transects on which more than ``min_share`` of the distinct entries occur an even number of times.
+def doubled_transects(observations: DataFrame, min_share: float = 0.8, max_chance: float = 0.01) -> DataFrame:
+    """Transects on which over ``min_share`` of the distinct entries occur an even number of times, and not by chance.
 
-    An entry is a species with its amount, stipes and distance. Two equal kelp plants are common, but on a
-    transect typed once it is chance whether an entry's count is even. The share leaves room for typos in the
-    second copy. ``excess_rows`` and ``excess_stipes`` are what that copy adds.
+    An entry is a species with its amount, stipes and distance. The share leaves room for typos in the second
+    copy. An understory species has one row per transect, so a single doubled one is proof. Canopy plants often
+    look alike, so doubled ones count only once ``max_chance`` rules out that all of them are twins.
+    ``excess_rows`` and ``excess_stipes`` are what the second copy adds.
     """
-    copies = F.col("count")
+    copies, code = F.col("count"), trim_space(F.col("classcode"))
     is_doubled = copies % 2 == 0
+    chance = F.when(is_doubled, F.when(is_canopy(code) | code.isNull(), CHANCE_OF_TWINS).otherwise(0.0))
     excess = F.when(is_doubled, F.shiftright(copies, 1))
     return (
         on_transects(observations)
@@ -127,8 +136,10 @@ def doubled_transects(observations: DataFrame, min_entries: int = 3, min_share:
             F.count_if(is_doubled).alias("doubled_entries"),
             F.sum(excess).alias("excess_rows"),
             F.coalesce(F.sum(excess * F.col("stipes")), F.lit(0)).alias("excess_stipes"),
+            F.product(chance).alias("chance"),
         )
-        .where((F.col("entries") >= min_entries) & (F.col("doubled_entries") / F.col("entries") > min_share))
+        .where((F.col("chance") <= max_chance) & (F.col("doubled_entries") / F.col("entries") > min_share))
+        .drop("chance")
     )
 
 

@@ -4,30 +4,42 @@ Rows are repaired one for one. Counts are never changed and no row is removed: w
 huge stipe count is wrong can only be told from the datasheet.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelpline.functions.geo import great_circle_m, whole_metres
 from kelpline.functions.logic import all_present
-from kelpline.functions.text import parse_day
-from kelpline.operators.consistency import name_variants, unknown_codes
+from kelpline.functions.text import parse_day, single_spaced
+from kelpline.operators.consistency import unknown_codes
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE
-from kelpline.sources.schemas import OBSERVATION_COLUMNS
 
 _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _COMPARED = ("shannon_index", "species_richness", "ca_region")
 
 
 def site_corrections(observations: DataFrame) -> DataFrame:
-    """Each state's minor spellings of a ``site``, with the most used one as ``right_site``."""
-    variants = name_variants(observations).where(F.col("site_name") != F.col("canonical_name"))
-    return variants.select("state", F.col("site_name").alias("site"), F.col("canonical_name").alias("right_site"))
+    """Each state's faulty spellings of a ``site``, with the ``right_site``.
+
+    That is single-spaced. Of its forms that differ in case it is the most used, one in mixed case before any other.
+    """
+    tidy = F.col("tidy")
+    name = Window.partitionBy("state", F.lower(tidy))
+    has_mixed_case = (tidy != F.upper(tidy)) & (tidy != F.lower(tidy))
+    return (
+        observations.groupBy("state", "site")
+        .count()
+        .withColumn("tidy", single_spaced(F.col("site")))
+        .withColumn("uses", F.sum("count").over(Window.partitionBy("state", F.lower(tidy), tidy)))
+        .withColumn("right_site", F.first(tidy).over(name.orderBy(has_mixed_case.desc(), F.desc("uses"), tidy)))
+        .where((F.col("right_site") != F.col("site")) & (F.col("right_site") != ""))
+        .select("state", "site", "right_site")
+    )
 
 
 def code_corrections(observations: DataFrame, species_list: DataFrame) -> DataFrame:
-    """Each unlisted ``classcode`` that is close to a listed one, with that one as ``right_code``."""
-    codes = unknown_codes(observations, species_list).where(all_present("suggestion"))
+    """Each unlisted ``classcode`` that is closer to one listed code than to any other, with it as ``right_code``."""
+    codes = unknown_codes(observations, species_list).where(all_present("suggestion") & ~F.col("is_tied"))
     return codes.select("classcode", F.col("suggestion").alias("right_code"))
 
 
@@ -56,8 +68,7 @@ def repair(observations: DataFrame, sites: DataFrame, codes: DataFrame) -> DataF
         corrected.withColumn("day", parse_day(year_first))
         .withColumns({f"new_{name}": value for name, value in values.items()})
         .select(
-            "state",
-            *(F.col(f"new_{name}").alias(name) if name in values else name for name in OBSERVATION_COLUMNS),
+            *(F.col(f"new_{name}").alias(name) if name in values else name for name in observations.columns),
             F.nullif(changed, F.lit("")).alias("repaired_columns"),
         )
     )

@@ -60,7 +60,8 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_species_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find species codes that are not on the protocol's list, and suggest the code each was meant to be."""
-    return consistency.unknown_codes(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
+    codes = consistency.unknown_codes(read_observations(spark, data_dir), SPECIES_LIST.read(spark, data_dir))
+    return codes.drop("is_tied")
 
 
 def site_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,8 @@ SELECT state, site AS site_name, survey_year, survey_date, transect AS transect_
        (sum(n // 2) FILTER (n % 2 = 0))::BIGINT AS excess_rows,
        coalesce(sum(n // 2 * stipes) FILTER (n % 2 = 0), 0)::BIGINT AS excess_stipes
 FROM (SELECT * EXCLUDE (latitude, longitude, depth_ft), count(*) AS n FROM ({WEST_COAST}) GROUP BY ALL)
-WHERE {HAS_TRANSECT} GROUP BY ALL HAVING entries >= 3 AND 5 * doubled_entries > 4 * entries
+WHERE {HAS_TRANSECT} GROUP BY ALL
+HAVING 5 * doubled_entries > 4 * entries AND (doubled_entries >= 3 OR bool_or(n % 2 = 0 AND {CODE} NOT IN {CANOPY}))
 """
 
 UNMATCHED_INVERTEBRATE_SITES_SQL = f"""

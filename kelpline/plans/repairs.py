@@ -8,16 +8,21 @@ from kelpline.protocol import REPORT_YEAR
 from kelpline.sources.raw import SPECIES_LIST, claim_state_tables, read_observations, replace_state_tables
 from kelpline.sources.warehouse import Warehouse
 
+CORRECTIONS = ("site_corrections", "code_corrections")
+
 
 def _repaired(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The repaired observations. The corrections are stored for review, which also tells Spark their size."""
     observations = read_observations(warehouse.spark, data_dir)
-    corrections = {
-        "site_corrections": repairs.site_corrections(observations),
-        "code_corrections": repairs.code_corrections(observations, SPECIES_LIST.read(warehouse.spark, data_dir)),
-    }
-    warehouse.replace(corrections)
-    return repairs.repair(observations, warehouse.read("site_corrections"), warehouse.read("code_corrections"))
+    codes = repairs.code_corrections(observations, SPECIES_LIST.read(warehouse.spark, data_dir))
+    warehouse.replace(dict(zip(CORRECTIONS, (repairs.site_corrections(observations), codes))))
+    return repairs.repair(observations, *map(warehouse.read, CORRECTIONS))
+
+
+def stored_corrections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The corrections by name that a data folder's state tables have been through; none if they are as typed."""
+    source = Warehouse(spark, data_dir)
+    return {name: source.read(name) for name in CORRECTIONS} if source.notes.get("is_repaired") else {}
 
 
 def repair_typing_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,6 +32,7 @@ def repair_typing_errors(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     warehouse = Warehouse(spark, output_dir)
     claim_state_tables(warehouse, "repaired")
+    warehouse.notes["is_repaired"] = True
     stored = replace_state_tables(warehouse, _repaired(warehouse, data_dir))
     warehouse.publish()
     return stored

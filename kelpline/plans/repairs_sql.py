@@ -2,10 +2,30 @@
 
 from kelpline.plans import marts_sql as marts
 from kelpline.plans import shared_sql as shared
-from kelpline.plans.quality_sql import SITE_NAME_VARIANTS_SQL, UNKNOWN_SPECIES_CODES_SQL
+from kelpline.plans.quality_sql import UNKNOWN_SPECIES_CODES_SQL
 
 _YEAR_FIRST = r"regexp_replace(survey_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', '\3-\1-\2')"
 
+_RIGHT_SITES = f"""
+WITH spelled AS (
+    SELECT state, site, regexp_replace({shared.trimmed("site")}, '{shared.SPACE}+', ' ', 'g') AS tidy
+    FROM ({shared.WEST_COAST})
+), best AS (
+    SELECT DISTINCT ON (state, lower(tidy)) state, tidy FROM spelled WHERE tidy <> '' GROUP BY state, tidy
+    ORDER BY tidy IN (upper(tidy), lower(tidy)), count(*) DESC, tidy
+)
+SELECT DISTINCT s.state, site AS site_name, b.tidy AS canonical_name
+FROM spelled s JOIN best b ON s.state = b.state AND lower(s.tidy) = lower(b.tidy)
+"""
+
+_RIGHT_CODES = f"""
+FROM ({UNKNOWN_SPECIES_CODES_SQL}) t WHERE 1 = (
+    SELECT count(*) FROM indicator_species s WHERE edit_distance = levenshtein(
+        regexp_replace(lower({shared.trimmed("t.classcode")}), '[^[:ascii:]]', '?', 'g'), lower(s.classcode)
+    )
+)
+"""
+
 REPAIR_TYPING_ERRORS_SQL = f"""
 SELECT r.state, coalesce(canonical_name, r.site) AS site, latitude, 0 - abs(r.longitude) AS longitude,
        coalesce(r.survey_year, year(parsed)) AS survey_year, coalesce(parsed::VARCHAR, r.survey_date) AS survey_date,
@@ -16,8 +36,8 @@ SELECT r.state, coalesce(canonical_name, r.site) AS site, latitude, 0 - abs(r.lo
            if(parsed::VARCHAR <> r.survey_date, 'survey_date', NULL), if(suggestion IS NOT NULL, 'classcode', NULL)
        ), '') AS repaired_columns
 FROM (SELECT *, {shared.day(_YEAR_FIRST)} AS parsed FROM ({shared.WEST_COAST})) r
-LEFT JOIN ({SITE_NAME_VARIANTS_SQL}) n ON n.state = r.state AND n.site_name = r.site
-LEFT JOIN ({UNKNOWN_SPECIES_CODES_SQL}) c ON c.classcode = r.classcode
+LEFT JOIN ({_RIGHT_SITES}) n ON n.state = r.state AND n.site_name = r.site
+LEFT JOIN ({_RIGHT_CODES}) c ON c.classcode = r.classcode
 """
 
 REPAIR_EFFECT_SQL = f"""
