@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import flag
-from kelpline.functions.text import WHITE_SPACE
+from kelpline.functions.text import WHITE_SPACE, trim_space
 from kelpline.protocol import CANOPY_KELPS, FULL_TRANSECT_M, GIANT_KELP, SIZE_BINS
 
 
@@ -27,6 +27,11 @@ def is_holdfast(species: str = GIANT_KELP) -> Column:
     return (F.col("amount") == 1) & code.contains(species) & is_named
 
 
+def counted_species() -> Column:
+    """The trimmed code of a raw row with a positive amount and distance, else null."""
+    return F.when((F.col("amount") > 0) & (F.col("distance") > 0), trim_space(F.col("classcode")))
+
+
 def extrapolate(count: Column, distance: Column, full_m: float = FULL_TRANSECT_M) -> Column:
     """Scale a count made over ``distance`` metres to a full transect; null for a distance of 0."""
     return F.try_divide(count, distance) * full_m

@@ -12,42 +12,24 @@ from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE, SITE_YEAR, in_site_years
 from kelpline.operators.transects import TRANSECT, on_transects
 
-# A species list up to this length is built into the plan; a longer one is joined.
-MAX_INLINE_CODES = 1000
-
-
-class _Checklist:
-    """The species list, as constants of the plan if it is short enough."""
-
-    def __init__(self, species_list: DataFrame):
-        self._table = species_list
-        listed = species_list.limit(MAX_INLINE_CODES + 1).collect()
-        self._is_inline = len(listed) <= MAX_INLINE_CODES
-        self._codes = [row.classcode for row in listed]
-        self._first_years = [row.first_year for row in listed]
-
-    def identify(self, rows: DataFrame) -> DataFrame:
-        """Add ``species``: the row's trimmed code if it is listed, else null."""
-        trimmed, code = rows.withColumn("code", trim_space(F.col("classcode"))), F.col("code")
-        if self._is_inline:
-            return trimmed.withColumn("species", F.when(code.isin(self._codes), code))
-        return lookup(trimmed, self._table.select("classcode", "classcode").toDF("code", "species"), ["code"], "left")
-
-    def per_code(self, rows: DataFrame, year: str = "survey_year") -> DataFrame:
-        """Repeat each row for every ``classcode`` that divers looked for in its ``year``."""
-        if self._is_inline:
-            codes = F.lit(self._codes).cast("array<string>").alias("classcode")
-            years = F.lit(self._first_years).cast("array<bigint>").alias("first_year")
-            return rows.select("*", F.inline(F.arrays_zip(codes, years))).where(F.col("first_year") <= F.col(year))
-        last_change = F.lit(self._table.agg(F.max("first_year")).first()[0])
-        by_year = self._table.select("classcode", F.explode(F.sequence("first_year", last_change)).alias("list_year"))
-        return lookup(rows.withColumn("list_year", F.least(year, last_change)), by_year, ["list_year"])
-
-
-def _site_year_finds(observations: DataFrame, checklist: _Checklist) -> DataFrame:
+
+def _identified(rows: DataFrame, species_list: DataFrame) -> DataFrame:
+    """Add ``species``: the row's trimmed code if it is listed, else null."""
+    listed = species_list.select("classcode", "classcode").toDF("code", "species")
+    return lookup(rows.withColumn("code", trim_space(F.col("classcode"))), listed, ["code"], "left")
+
+
+def _per_code(rows: DataFrame, species_list: DataFrame, year: str = "survey_year") -> DataFrame:
+    """Repeat each row for every ``classcode`` that divers looked for in its ``year``."""
+    last_change = F.lit(species_list.agg(F.max("first_year")).first()[0]).cast("long")
+    by_year = species_list.select("classcode", F.explode(F.sequence("first_year", last_change)).alias("list_year"))
+    return lookup(rows.withColumn("list_year", F.least(year, last_change)), by_year, ["list_year"])
+
+
+def _site_year_finds(observations: DataFrame, species_list: DataFrame) -> DataFrame:
     """Each surveyed site-year with the listed codes that were ``found`` there, that is had a positive amount."""
     return (
-        checklist.identify(in_site_years(observations))
+        _identified(in_site_years(observations), species_list)
         .select(*SITE_YEAR, F.when(F.col("amount") > 0, F.col("species")).alias("species"))
         .distinct()
         .groupBy(*SITE_YEAR)
@@ -60,27 +42,26 @@ def zero_filled_counts(observations: DataFrame, species_list: DataFrame) -> Data
 
     A transect's counts are packed into a map, and the zeros are only added after the last shuffle.
     """
-    checklist, code, counts = _Checklist(species_list), F.col("classcode"), F.col("counts")
+    code, counts = F.col("classcode"), F.col("counts")
     entry = F.when(all_present("species"), F.struct("species", "amount"))
     transects = (
-        checklist.identify(on_transects(observations))
+        _identified(on_transects(observations), species_list)
         .groupBy(*TRANSECT, "species")
         .agg(F.sum("amount").alias("amount"))
         .groupBy(*TRANSECT)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
     )
     is_filled = ~F.map_contains_key(counts, code)
-    return checklist.per_code(transects).select(
+    return _per_code(transects, species_list).select(
         *TRANSECT, code, F.when(is_filled, 0).otherwise(counts[code]).alias("amount"), is_filled.alias("is_filled")
     )
 
 
 def species_occupancy(observations: DataFrame, species_list: DataFrame) -> DataFrame:
     """The share of each state's and year's surveyed sites at which each listed code was found."""
-    checklist = _Checklist(species_list)
     surveyed, present = F.count("*"), F.count_if(F.array_contains("found", F.col("classcode")))
     return (
-        checklist.per_code(_site_year_finds(observations, checklist))
+        _per_code(_site_year_finds(observations, species_list), species_list)
         .groupBy("state", "survey_year", "classcode")
         .agg(surveyed.alias("sites_surveyed"), present.alias("sites_present"), (present / surveyed).alias("occupancy"))
     )
@@ -92,16 +73,16 @@ def gains_and_losses(observations: DataFrame, species_list: DataFrame) -> DataFr
     A site counts for a code only if divers already looked for it in the site's previous survey year. The
     rates are gains per site that lacked the code, and losses per site that had it; null without such sites.
     """
-    checklist, by_year = _Checklist(species_list), Window.partitionBy(*SITE).orderBy("survey_year")
+    by_year = Window.partitionBy(*SITE).orderBy("survey_year")
     revisits = (
-        _site_year_finds(observations, checklist)
+        _site_year_finds(observations, species_list)
         .withColumns({"before": F.lag("found").over(by_year), "previous_year": F.lag("survey_year").over(by_year)})
         .where(all_present("previous_year"))
     )
     has, had = (F.array_contains(codes, F.col("classcode")) for codes in ("found", "before"))
     gained, lost = F.count_if(has & ~had), F.count_if(had & ~has)
     return (
-        checklist.per_code(revisits, year="previous_year")
+        _per_code(revisits, species_list, year="previous_year")
         .groupBy("state", "survey_year", "classcode")
         .agg(
             F.count("*").alias("sites_revisited"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
 from kelpline.functions.masks import mask_bit, mask_block
-from kelpline.functions.species import extrapolate, recode_species
+from kelpline.functions.species import counted_species, extrapolate, recode_species
 from kelpline.functions.text import trim_space
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE_YEAR
-from kelpline.operators.transects import TRANSECT, on_transects
+from kelpline.operators.transects import TRANSECT, count_transects, on_transects
 from kelpline.protocol import UNIDENTIFIED_KELP
 from kelpline.sources.scratch import checkpoint
 
@@ -17,46 +17,33 @@ from kelpline.sources.scratch import checkpoint
 FIRST_SPECIES_PER_TASK = 64
 
 
-def _counted_species() -> Column:
-    """The trimmed code of a row with a positive amount and distance, else null."""
-    return F.when((F.col("amount") > 0) & (F.col("distance") > 0), trim_space(F.col("classcode")))
-
-
 def _present_species(code: Column) -> Column:
     """The species of a row with a positive amount, size bins merged; null if it was not identified."""
     return F.when((F.col("amount") > 0) & (code != UNIDENTIFIED_KELP), recode_species(code))
 
 
-def _is_first_of_transect() -> Column:
-    """True on one of a transect's per-species rows, so that transects are counted without a second scan."""
-    return F.row_number().over(Window.partitionBy(*TRANSECT).orderBy("species")) == 1
-
-
 def species_density(observations: DataFrame) -> DataFrame:
     """Individuals per metre of each species by site and year: where it was found, and over all transects."""
-    surveyed = F.sum("firsts").over(Window.partitionBy(*SITE_YEAR))
-    return (
-        on_transects(observations)
-        .groupBy(*TRANSECT, _counted_species().alias("species"))
+    rows, densities = on_transects(observations), F.col("densities")
+    found = (
+        rows.groupBy(*TRANSECT, counted_species().alias("species"))
         .agg(F.sum("amount").alias("amount"), F.max("distance").alias("distance"))
-        .withColumn("is_first", _is_first_of_transect())
         .groupBy(*SITE_YEAR, "species")
         .agg(
             F.sum("amount").alias("individuals"),
-            F.count("*").alias("transects_present"),
-            F.count_if("is_first").alias("firsts"),
+            F.count("species").alias("transects_present"),
             F.sum(F.try_divide("amount", "distance")).alias("densities"),
         )
-        .select(
-            *SITE_YEAR,
-            "species",
-            "individuals",
-            "transects_present",
-            surveyed.alias("transects_surveyed"),
-            (F.col("densities") / F.col("transects_present")).alias("per_meter_present"),
-            (F.col("densities") / surveyed).alias("per_meter_overall"),
-        )
-        .where(all_present("species"))
+        .where(F.col("transects_present") > 0)
+    )
+    return lookup(found, count_transects(rows, SITE_YEAR), SITE_YEAR).select(
+        *SITE_YEAR,
+        "species",
+        "individuals",
+        "transects_present",
+        F.col("transects").alias("transects_surveyed"),
+        (densities / F.col("transects_present")).alias("per_meter_present"),
+        (densities / F.col("transects")).alias("per_meter_overall"),
     )
 
 
@@ -96,18 +83,16 @@ def rarefied_richness(observations: DataFrame, draws: int = 3) -> DataFrame:
 
 def depth_profile(observations: DataFrame, band_ft: int = 10) -> DataFrame:
     """How often and how densely each species grows per state and depth band, by a transect's greatest depth."""
-    band = ("state", "depth_band_ft")
-    depth = F.max("depth_ft").over(Window.partitionBy(*TRANSECT))
-    transects = F.sum("firsts").over(Window.partitionBy(*band))
-    return (
+    band, transect, transects = ("state", "depth_band_ft"), Window.partitionBy(*TRANSECT), F.col("transects")
+    found = checkpoint(
         on_transects(observations)
-        .groupBy(*TRANSECT, _counted_species().alias("species"))
+        .groupBy(*TRANSECT, counted_species().alias("species"))
         .agg(
             F.max("depth_ft").alias("depth_ft"),
             F.sum(extrapolate(F.col("amount"), F.col("distance"))).alias("per_30m"),
         )
-        .withColumn("is_first", _is_first_of_transect())
-        .withColumn("depth_band_ft", F.floor(depth / band_ft) * band_ft)
+        .withColumn("is_first", F.row_number().over(transect.orderBy("species")) == 1)
+        .withColumn("depth_band_ft", F.floor(F.max("depth_ft").over(transect) / band_ft) * band_ft)
         .where(all_present("depth_band_ft"))
         .groupBy(*band, "species")
         .agg(
@@ -115,15 +100,15 @@ def depth_profile(observations: DataFrame, band_ft: int = 10) -> DataFrame:
             F.count_if("is_first").alias("firsts"),
             F.sum("per_30m").alias("per_30m"),
         )
-        .select(
-            *band,
-            "species",
-            transects.alias("transects"),
-            "transects_present",
-            (F.col("transects_present") / transects).alias("frequency"),
-            (F.col("per_30m") / transects).alias("mean_per_30m"),
-        )
-        .where(all_present("species"))
+    )
+    totals = found.groupBy(*band).agg(F.sum("firsts").alias("transects"))
+    return lookup(found.where(all_present("species")), totals, band).select(
+        *band,
+        "species",
+        transects,
+        "transects_present",
+        (F.col("transects_present") / transects).alias("frequency"),
+        (F.col("per_30m") / transects).alias("mean_per_30m"),
     )
 
 

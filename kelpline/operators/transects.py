@@ -1,9 +1,12 @@
 """Transects as the sheets name them: one state, site, year, date text and number, compared verbatim."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
+from kelpline.functions.masks import mask_bit, mask_block
 from kelpline.functions.means import position_partials
 from kelpline.functions.species import extrapolate, is_holdfast
 from kelpline.operators.sites import SITE_YEAR, in_site_years
@@ -17,6 +20,13 @@ def on_transects(observations: DataFrame) -> DataFrame:
     return identified.withColumnRenamed("transect", "transect_number")
 
 
+def count_transects(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of distinct ``transects`` per group of rows that are ``on_transects``; a survey shuffles one row."""
+    number, survey = F.col("transect_number"), dict.fromkeys([*by, *SITE_YEAR, "survey_date"])
+    masks = rows.groupBy(*survey, mask_block(number)).agg(F.bit_or(mask_bit(number)).alias("mask"))
+    return masks.groupBy(*by).agg(F.sum(F.bit_count("mask")).alias("transects"))
+
+
 def kelp_transects(observations: DataFrame) -> DataFrame:
     """One row per transect with its Giant Kelp, position and depth; Spark drops the measures nobody reads.
 
