@@ -1,6 +1,7 @@
 """Scoring surveys by how far they are from what their place, depth and season lead one to expect."""
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ MEASURES = (
     "holdfasts_per_transect",
     "understory_per_transect",
     "understory_rows_per_transect",
-    "longest_distance_m",
+    "largest_plant_ratio",
 )
 
 _SURVEY = (*SITE, "survey_date")
@@ -35,10 +36,15 @@ _LEAST_SPREAD = 0.1
 
 
 def _survey_measures(observations: DataFrame) -> DataFrame:
-    """One row per survey with its ``MEASURES``, and the year, latitude and depth that they may depend on."""
+    """One row per survey with its ``MEASURES``, and the year, latitude and depth that they may depend on.
+
+    ``largest_plant_ratio`` is the stipes of the largest plant over the mean of the others. It shows a single
+    mistyped count, which hardly moves the mean of a hundred plants.
+    """
     amount, distance, kelp = F.col("amount"), F.col("distance"), F.col("is_holdfast")
     understory, per_30m = F.col("is_understory"), F.when(distance > 0, extrapolate(amount, distance))
-    transects = F.sum(F.bit_count("mask"))
+    transects, largest = F.sum(F.bit_count("mask")), F.max("largest_plant")
+    other_plants = F.try_divide(F.sum("stipes") - largest, F.sum("sized_plants") - 1)
     return (
         at_sites(observations)
         .where(all_present("survey_date"))
@@ -51,10 +57,11 @@ def _survey_measures(observations: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.sum(F.when(kelp, F.col("stipes").cast("double"))).alias("stipes"),
             F.count(F.when(kelp, F.col("stipes"))).alias("sized_plants"),
+            F.max(F.when(kelp, F.col("stipes"))).alias("largest_plant"),
             F.sum(F.when(kelp, per_30m)).alias("holdfasts"),
             F.sum(F.when(understory, per_30m)).alias("understory"),
             F.count_if(understory).alias("understory_rows"),
-            *(F.max(name).alias(name) for name in ("distance", "survey_year", "latitude", "depth_ft")),
+            *(F.max(name).alias(name) for name in ("survey_year", "latitude", "depth_ft")),
         )
         .groupBy(*_SURVEY)
         .agg(
@@ -65,7 +72,7 @@ def _survey_measures(observations: DataFrame) -> DataFrame:
                 (F.coalesce(F.sum(name), F.lit(0.0)) / F.greatest(transects, F.lit(1))).alias(f"{name}_per_transect")
                 for name in ("holdfasts", "understory", "understory_rows")
             ),
-            F.max("distance").alias("longest_distance_m"),
+            F.when(other_plants > 0, largest / other_plants).alias("largest_plant_ratio"),
             F.max("survey_year").alias("survey_year"),
             F.max("latitude").alias("latitude"),
             F.avg("depth_ft").alias("depth_ft"),
@@ -85,19 +92,35 @@ def _features() -> dict[str, Column]:
 
 
 def _with_misses(surveys: DataFrame) -> DataFrame:
-    """Add ``miss_<measure>``: how far a survey is off the coast-wide model, less how far its site's others are."""
+    """Add ``miss_<measure>``: how far a survey is off the coast-wide model, less how far its site's others are.
+
+    From four surveys on, a site's highest and lowest are left out of that, so that one error casts no doubt on
+    its neighbours.
+    """
+    summaries = {"total": F.sum, "surveys": F.count, "lowest": F.min, "highest": F.max}
     sites = surveys.groupBy(*SITE).agg(
-        *(F.sum(f"off_{name}").alias(f"site_off_{name}") for name in MEASURES),
-        *(F.count(f"off_{name}").alias(f"site_surveys_{name}") for name in MEASURES),
+        *(of(f"off_{name}").alias(f"{summary}_{name}") for name in MEASURES for summary, of in summaries.items())
     )
 
     def miss(name: str) -> Column:
-        own, other_surveys = F.col(f"off_{name}"), F.col(f"site_surveys_{name}") - 1
-        return own - F.try_divide(F.col(f"site_off_{name}") - own, other_surveys + _PRIOR_SURVEYS)
+        own, total, count, lowest, highest = (F.col(f"{part}_{name}") for part in ("off", *summaries))
+        trims = (count >= 4).cast("int")
+        has_own = ((count < 4) | ~own.isin(lowest, highest)).cast("int")
+        others = total - trims * (lowest + highest) - has_own * own
+        return own - F.try_divide(others, count - 2 * trims - has_own + _PRIOR_SURVEYS)
 
     return lookup(surveys, sites, SITE).withColumns({f"miss_{name}": miss(name) for name in MEASURES})
 
 
+def _spread(miss: Column) -> Column:
+    """Aggregate: a standard deviation, estimated from the size that 95% of the misses stay below.
+
+    That takes in the natural patchiness of kelp, but not the few errors being looked for. Rounding leaves the
+    exact percentile few values to count.
+    """
+    return F.percentile(F.round(F.abs(miss), 2), 0.95) / NormalDist().inv_cdf(0.975)
+
+
 def score_surveys(observations: DataFrame) -> DataFrame:
     """One row per state, site and date with its ``score``, and the measure that is most out of line.
 
@@ -111,7 +134,7 @@ def score_surveys(observations: DataFrame) -> DataFrame:
     departures = {f"off_{name}": F.col(f"log_{name}") - model for name, model in zip(MEASURES, coast_wide)}
     surveys = _with_misses(measured.withColumns(departures))
 
-    spreads = surveys.agg(*(F.round(F.sqrt(F.avg(F.pow(f"miss_{name}", 2))), 6) for name in MEASURES)).first()
+    spreads = surveys.agg(*(_spread(F.col(f"miss_{name}")) for name in MEASURES)).first()
     findings = (
         F.struct(
             F.round(F.abs(f"miss_{name}") / max(spread or 0.0, _LEAST_SPREAD), 3).alias("score"),

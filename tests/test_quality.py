@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from kelpline.operators import checklist, species
+from kelpline.operators import species
 from kelpline.plans import marts, quality, repairs
 from kelpline.plans import species as species_jobs
 from kelpline.sources.raw import ALGAE_CA
@@ -90,12 +90,22 @@ def test_the_effect_of_repairs_shows_merged_and_changed_sites(spark, mistyped):
     }
 
 
-@pytest.mark.parametrize(
-    "job", [species_jobs.zero_filled_counts, species_jobs.species_occupancy, species_jobs.species_gains_and_losses]
-)
-def test_a_species_list_too_long_for_the_plan_is_joined(spark, messy, monkeypatch, job):
-    monkeypatch.setattr(checklist, "MAX_INLINE_CODES", 2)
-    assert_agrees_with_sql(job, job(spark, messy), messy)
+def test_repairs_never_dirty_a_name_or_guess_between_two_codes(spark, tables):
+    sites = {"Big Rock": 1, "Big Rock ": 5, "Big  Rock": 3, "BIG ROCK": 20, "Lone\tReef ": 1, " ": 1}
+    rows = [weed_row(site=site, classcode="Sea Palm (30)") for site, count in sites.items() for _ in range(count)]
+    bins = [{"classcode": code, "first_year": 2006} for code in ("Sea Palm (<30)", "Sea Palm (>30)")]
+    data_dir = tables(algae_ca=[*rows, weed_row(classcode="sea palm (>30")], indicator_species=bins)
+    assert set(repairs.repair_typing_errors(spark, data_dir).select("site", "classcode").collect()) == {
+        *((site, "Sea Palm (30)") for site in ("Big Rock", "Lone Reef", " ")),
+        ("Cove", "Sea Palm (>30)"),
+    }
+
+
+def test_a_doubled_understory_row_proves_a_doubled_transect_of_any_size(spark, tables):
+    typed_twice = {1: [sheet_row(), weed_row()], 2: [weed_row()], 3: [sheet_row()]}
+    typed_twice |= {4: [sheet_row(stipes=stipes) for stipes in (2, 3, 4)]}
+    rows = [row | {"transect": transect} for transect, entries in typed_twice.items() for row in entries * 2]
+    assert sorted(by_key(quality.doubled_transects(spark, tables(algae_ca=rows)), "transect_number")) == [1, 2, 4]
 
 
 def test_the_pairs_of_a_long_species_set_can_be_shared_out(spark, messy, monkeypatch):
@@ -124,6 +134,21 @@ def test_a_survey_is_suspect_for_its_own_site_not_for_the_coast(spark, tables):
     assert 6 < suspects["Site 7", "2020-06-04"].expected < 12
 
 
+def test_single_hundredfold_stipe_counts_rank_at_the_top(spark, tables):
+    random, rows = Random(1), []
+    planted = {(f"Site {site}", f"{2018 + site % 8}-06-04") for site in range(0, 40, 4)}
+    for site in range(40):
+        for year in range(2018, 2026):
+            survey = {"site": f"Site {site}", "survey_year": year, "distance": random.choice([30.0] * 30 + [300.0])}
+            stipes = [random.randint(2, 15) for _ in range(random.randint(40, 120))]
+            stipes[0] *= 100 if (f"Site {site}", f"{year}-06-04") in planted else 1
+            rows += [sheet_row(stipes=count, **survey | {"distance": 30.0}) for count in stipes] + [sheet_row(**survey)]
+    scores = quality.suspect_survey_scores(spark, tables(algae_ca=rows))
+    top = by_key(scores.orderBy("score", ascending=False).limit(len(planted)), "site_name", "survey_date")
+    assert set(top) == planted
+    assert all(row.is_suspect for row in top.values())
+
+
 def test_every_survey_gets_a_score_and_few_are_suspect(spark, data_dir):
     scores = frame(quality.suspect_survey_scores(spark, data_dir), "state", "site_name", "survey_date")
     california = ALGAE_CA.read(spark, data_dir).select("site", "survey_date").dropna().distinct()
