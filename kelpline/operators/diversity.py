@@ -19,7 +19,7 @@ from kelpline.operators.sites import SITE
 COMMUNITY = ("site_name", "year", "state")
 
 # Negative counts can cancel positive ones; a sum this small beside its terms is floating-point residue.
-_RESIDUE = 1e-12
+RESIDUE = 1e-12
 
 
 def abundance_term() -> Column:
@@ -36,14 +36,14 @@ def abundance_sums(term: Column) -> list[Column]:
 
 def positive_abundance() -> Column:
     """The abundance in a row of ``abundance_sums``; null unless it is positive."""
-    return F.when(F.col("net_amount") > F.col("gross_amount") * _RESIDUE, F.col("net_amount"))
+    return F.when(F.col("net_amount") > F.col("gross_amount") * RESIDUE, F.col("net_amount"))
 
 
-def species_tallies(staged: DataFrame) -> DataFrame:
-    """One row per community and recorded species, with its abundance, if any, and position partials."""
+def species_tallies(staged: DataFrame, *further: Column) -> DataFrame:
+    """One row per community and recorded species: its abundance, if any, position partials and further aggregates."""
     return (
         staged.groupBy(*COMMUNITY, "species")
-        .agg(*abundance_sums(abundance_term()), *position_partials())
+        .agg(*abundance_sums(abundance_term()), *position_partials(), *further)
         .withColumn("normalized_amount", positive_abundance())
     )
 

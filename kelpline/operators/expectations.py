@@ -56,18 +56,24 @@ def _failures_in_group(test: Expectation) -> Column:
     return F.when(repeats, F.count("*")) if test.counts_rows else (repeats & all_present(*test.key)).cast("long")
 
 
-def _check_together(rows: DataFrame, key: tuple[str, ...], tests: Sequence[Expectation]) -> DataFrame:
-    groups = rows.groupBy(*key).agg(*(_failures_in_group(t).alias(f"_test_{i}") for i, t in enumerate(tests)))
+def failure_counts(tests: Sequence[Expectation]) -> list[Column]:
+    """Aggregates that count each test's failures in a group. Row tests can ride along in any aggregation."""
+    return [_failures_in_group(test).alias(f"_test_{number}") for number, test in enumerate(tests)]
+
+
+def report_of(groups: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
+    """The report that ``check`` gives, from groups that hold the tests' ``failure_counts``."""
     results = (
         F.struct(
             F.lit(test.column_name).cast("string").alias("column_name"),
             F.lit(test.test_name).alias("test_name"),
             F.lit(test.severity).alias("severity"),
-            F.coalesce(F.sum(f"_test_{i}"), F.lit(0)).alias("failures"),
+            F.coalesce(F.sum(f"_test_{number}"), F.lit(0)).alias("failures"),
         )
-        for i, test in enumerate(tests)
+        for number, test in enumerate(tests)
     )
-    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == WARN, "warn").otherwise("fail")
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results")).withColumn("status", status)
 
 
 def check(rows: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
@@ -76,11 +82,9 @@ def check(rows: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
     The row tests and those of one key share a single pass; each further key takes one more.
     """
     keys = list(dict.fromkeys(test.key for test in tests if test.key)) or [()]
-    passes = (
-        _check_together(rows, key, [test for test in tests if (test.key or keys[0]) == key]) for key in keys
-    )
-    status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == WARN, "warn").otherwise("fail")
-    return reduce(DataFrame.unionByName, passes).withColumn("status", status)
+    passes = {key: [test for test in tests if (test.key or keys[0]) == key] for key in keys}
+    reports = (report_of(rows.groupBy(*key).agg(*failure_counts(some)), some) for key, some in passes.items())
+    return reduce(DataFrame.unionByName, reports)
 
 
 def has_failed(report: DataFrame) -> bool:

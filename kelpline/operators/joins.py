@@ -6,14 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelpline.functions.logic import flag
-from kelpline.functions.masks import mask_bit, mask_block
-
-# A table of more keys than this is usually too large for Spark to broadcast.
-SCREEN_BEYOND_KEYS = 300_000
-
-# The screen is broadcast, as at most 2**22 rows of two numbers. With ten million keys it lets 4% of strangers by.
-SCREEN_BITS = 2**28
+# Up to this many values of a key are given to the scan as a filter.
+MAX_FILTER_VALUES = 20_000
 
 
 def _splits_hot_keys(spark: SparkSession) -> bool:
@@ -42,24 +36,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(dict(zip(keys, matched))), condition, how).drop(*matched)
 
 
-def _screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the rows, by a Bloom filter and so without a shuffle, into those that may have a key and the rest."""
-    slot = F.pmod(F.xxhash64(*keys.columns), SCREEN_BITS)
-    masks = keys.groupBy(mask_block(slot).alias("_block")).agg(F.bit_or(mask_bit(slot)).alias("_mask"))
-    screened = rows.join(F.broadcast(masks), mask_block(slot) == F.col("_block"), "left")
-    may_match = flag(F.col("_mask").bitwiseAND(mask_bit(slot)) != 0)
-    return screened.where(may_match).select(*rows.columns), screened.where(~may_match).select(*rows.columns)
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of the stored table ``keys`` in all its columns; few others are shuffled."""
-    candidates = _screen(rows, keys)[0] if keys.count() > SCREEN_BEYOND_KEYS else rows
-    return lookup(candidates, keys, keys.columns, "left_semi")
+    """The rows that agree with a row of the stored table ``keys`` in all its columns.
+
+    The values of its first column also go to the scan, unless they are very many. Parquet's statistics and
+    dictionaries then skip the row groups without them, and no other rows reach the join.
+    """
+    name, data_type = keys.dtypes[0]
+    values = keys.select(F.hex(F.col(name).cast("string"))).distinct().limit(MAX_FILTER_VALUES + 1).collect()
+    if len(values) <= MAX_FILTER_VALUES:
+        listed = ", ".join(f"{data_type}(string(X'{value}'))" for [value] in values if value is not None)
+        is_listed = F.expr(f"`{name}` IN ({listed})" if listed else "false")
+        rows = rows.where(is_listed | F.col(name).isNull() if (None,) in values else is_listed)
+    return lookup(rows, keys, keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``with_keys`` leaves out, most of which are never shuffled."""
-    if keys.count() <= SCREEN_BEYOND_KEYS:
-        return lookup(rows, keys, keys.columns, "left_anti")
-    candidates, strangers = _screen(rows, keys)
-    return strangers.unionByName(lookup(candidates, keys, keys.columns, "left_anti"))
+    """The rows that ``with_keys`` leaves out."""
+    return lookup(rows, keys, keys.columns, "left_anti")

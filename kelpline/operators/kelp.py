@@ -5,6 +5,8 @@ one fragment, but a drifting GPS reading or a second depth splits them. Making t
 that shuffles observations, so a job that needs several of the models can make them once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from kelpline.functions.masks import mask_bit, mask_block
 from kelpline.functions.means import DecimalMean, mean_position, position_merged, position_partials
 from kelpline.functions.species import extrapolate
 from kelpline.operators.joins import lookup
+from kelpline.operators.staging import stage_history
 from kelpline.protocol import ABSENCE_FROM_YEAR, GIANT_KELP
 
 _TRANSECT = ("site_name", "survey_year", "survey_date", "transect_number")
@@ -37,32 +40,67 @@ def plants(history: DataFrame, species: str = GIANT_KELP) -> DataFrame:
     return history.where(_is_plant(species))
 
 
-def transect_fragments(history: DataFrame, species: str = GIANT_KELP) -> DataFrame:
-    """Summarise staged rows of any species per fragment, measuring the plants of one.
-
-    ``confirms_kelp`` says that the fragment has plants and that its transect is fully identified.
-    """
-    plant, stipes, distance = F.col("is_plant"), F.col("total_stipes"), F.col("distance_surveyed_m")
+def _summed(history: DataFrame, species: str, keys: Sequence[str], *further: Column) -> DataFrame:
+    plant = F.col("is_plant")
     return (
         history.withColumn("is_plant", flag(_is_plant(species)))
-        .groupBy(*_FRAGMENT)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(plant).alias("plant_count"),
             F.sum(F.when(plant, F.col("stipe_count"))).alias("total_stipes"),
-            F.max(F.when(plant, distance)).alias("distance_surveyed_m"),
+            F.max(F.when(plant, F.col("distance_surveyed_m"))).alias("distance_surveyed_m"),
             F.bool_or(plant & F.col("is_subsampled")).alias("is_subsampled"),
             F.bool_or(plant & all_present(*_TRANSECT)).alias("confirms_kelp"),
-        )
-        .withColumns(
-            {
-                "stipes_per_meter": F.round(F.try_divide(stipes, distance), 4),
-                "stipes_per_30m_extrapolated": F.round(extrapolate(stipes, distance), 1),
-            }
+            *further,
         )
     )
 
 
+def _with_densities(sums: DataFrame) -> DataFrame:
+    stipes, distance = F.col("total_stipes"), F.col("distance_surveyed_m")
+    return sums.withColumns(
+        {
+            "stipes_per_meter": F.round(F.try_divide(stipes, distance), 4),
+            "stipes_per_30m_extrapolated": F.round(extrapolate(stipes, distance), 1),
+        }
+    )
+
+
+def transect_fragments(history: DataFrame, species: str = GIANT_KELP) -> DataFrame:
+    """Summarise staged rows of any species per fragment, measuring the plants of one.
+
+    ``confirms_kelp`` says that the fragment has plants and that its transect is fully identified.
+    """
+    return _with_densities(_summed(history, species, _FRAGMENT))
+
+
+def sheet_summary(raw: DataFrame, *further: Column) -> DataFrame:
+    """All that the models and reports need of a region's raw rows, so that one scan serves them.
+
+    These are the sums per fragment, kept apart by the ``bad_date`` text of rows without a real day, with any
+    ``further`` aggregates over the staged columns.
+    """
+    history = stage_history(raw, F.col("survey_date").alias("bad_date"))
+    history = history.withColumn("bad_date", F.when(F.col("survey_date").isNull(), F.col("bad_date")))
+    return _summed(history, GIANT_KELP, [*_FRAGMENT, "bad_date"], *further)
+
+
+def fragments_of(summary: DataFrame) -> DataFrame:
+    """The ``transect_fragments`` in a stored ``sheet_summary``. Only its undated rows are shuffled again."""
+    merges = dict.fromkeys(("row_count", "plant_count", "total_stipes"), F.sum)
+    merges |= dict.fromkeys(("distance_surveyed_m", "is_subsampled", "confirms_kelp"), F.max)
+    undated = summary.where(F.col("survey_date").isNull()).groupBy(*_FRAGMENT)
+    undated = undated.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    return _with_densities(summary.where(all_present("survey_date")).select(*_FRAGMENT, *merges).union(undated))
+
+
+def invalid_dates_of(summary: DataFrame) -> DataFrame:
+    """The ``invalid_dates`` in a stored ``sheet_summary``."""
+    keys = "site_name", "survey_year", F.col("bad_date").alias("survey_date")
+    return summary.where(all_present("bad_date")).groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
+
+
 def transect_density(fragments: DataFrame) -> DataFrame:
     """Plants, stipes and stipe densities of the fragments that have plants; those of ``plants`` are enough."""
     return fragments.where(F.col("plant_count") > 0).select(*_FRAGMENT, *_DENSITY_MEASURES)
@@ -125,7 +163,8 @@ def _site_years(transects: DataFrame) -> DataFrame:
         *(F.min(F.when(kinds[kind], day)).alias(f"first_{kind}") for kind in dated),
         *(F.max(F.when(kinds[kind], day)).alias(f"last_{kind}") for kind in dated),
     )
-    return blocks.groupBy("site_name", "survey_year").agg(
+    # A site has about one block per year, and this one shuffle also serves the window over its years.
+    return blocks.repartition("site_name").groupBy("site_name", "survey_year").agg(
         *totals,
         *(F.sum(F.bit_count(f"mask_{kind}")).alias(f"numbers_{kind}") for kind in kinds),
         *(F.min(f"first_{kind}").alias(f"first_{kind}") for kind in dated),

@@ -1,6 +1,6 @@
 """Staging: raw rows renamed, typed and flagged, one for one and without a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present, flag
@@ -9,10 +9,11 @@ from kelpline.functions.text import parse_day, trim_space
 from kelpline.protocol import FULL_TRANSECT_M, REPORT_YEAR, UNIDENTIFIED_KELP
 
 
-def stage_history(raw: DataFrame) -> DataFrame:
+def stage_history(raw: DataFrame, *carried: Column) -> DataFrame:
     """Stage one region's rows of all years for the kelp models.
 
     Species names are trimmed, and a date that is not a real day becomes null (see ``invalid_dates``).
+    ``carried`` are further columns to keep.
     """
     return raw.select(
         F.col("site").alias("site_name"),
@@ -28,6 +29,7 @@ def stage_history(raw: DataFrame) -> DataFrame:
         F.col("distance").alias("distance_surveyed_m"),
         (all_present("amount") & (F.col("amount") == 1)).alias("is_presence_record"),
         flag(F.col("distance") < FULL_TRANSECT_M).alias("is_subsampled"),
+        *carried,
     )
 
 

@@ -5,14 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpline.operators.joins import lookup, with_keys, without_keys
+from kelpline.operators.joins import lookup, without_keys
 from kelpline.sources.schemas import OBSERVATION_COLUMNS
 
 SURVEY = ("state", "site", "survey_date")
 
-# Up to this many site names are given to the scan as a filter.
-MAX_FILTER_SITES = 200
-
 
 def rejection_reason(states: Collection[str]) -> Column:
     """Why an update row belongs to no survey of these states; null if it does."""
@@ -40,25 +37,13 @@ def newest_batches(updates: DataFrame) -> DataFrame:
 
 
 def surveys_of(rows: DataFrame) -> DataFrame:
-    """The distinct surveys of raw or update rows."""
-    return rows.select(*SURVEY).distinct()
+    """The distinct surveys of raw or update rows. The site comes first, as the key that best narrows a scan."""
+    return rows.select("site", "state", "survey_date").distinct()
 
 
 def sites_of(rows: DataFrame) -> DataFrame:
-    """The distinct state and site of raw or update rows."""
-    return rows.select("state", "site").distinct()
-
-
-def only_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """The raw or update rows that belong to one of the ``sites_of`` other rows.
-
-    For a few sites, Parquet's statistics and dictionaries let the scan skip the row groups without them.
-    """
-    names = [row.site for row in sites.limit(MAX_FILTER_SITES + 1).collect()]
-    if len(names) <= MAX_FILTER_SITES:
-        is_named = F.col("site").isin([name for name in names if name is not None])
-        rows = rows.where(is_named | F.col("site").isNull() if None in names else is_named)
-    return with_keys(rows, sites)
+    """The distinct site and state of raw or update rows."""
+    return rows.select("site", "state").distinct()
 
 
 def replace_surveys(observations: DataFrame, surveys: DataFrame, current: DataFrame) -> DataFrame:

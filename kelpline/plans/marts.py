@@ -1,5 +1,6 @@
 """The marts: the stored tables that dashboards read. Each job returns its table as read back."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -10,17 +11,20 @@ from pyspark.sql import functions as F
 from kelpline.functions.logic import all_present
 from kelpline.operators import kelp, staging
 from kelpline.operators.diversity import biodiversity, fauna_diversity, species_tallies
-from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE, at_sites, site_positions
 from kelpline.plans.models import INVALID_DATES, warn_of_invalid_dates
 from kelpline.protocol import CALIFORNIA, GIANT_KELP, REPORT_YEAR
-from kelpline.sources.raw import ALGAE_CA, BAJA, INVERTEBRATES, WEST_COAST, RawTable, read_observations
+from kelpline.sources.raw import ALGAE_CA, BAJA, FISH, INVERTEBRATES, WEST_COAST, RawTable, read_observations
+from kelpline.sources.scratch import checkpoint, materialize
 from kelpline.sources.warehouse import Warehouse, publish_table, publish_tables
 
 BIODIVERSITY_MART = "biodiversity_mart"
 KELP_MART = "giant_kelp_mart"
 ALL_YEARS_MART = "biodiversity_all_years"
 
+# Mistyped years make the steps of a backfill longer rather than more than this many.
+_MOST_STEPS = 16
+
 
 def build_biodiversity_mart(observations: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The rows of the biodiversity mart for these observations."""
@@ -40,10 +44,10 @@ class SiteMart:
     regions: Mapping[str, RawTable]
     build: Callable[[DataFrame], DataFrame]
 
-    def patch(self, stored: DataFrame, sites: DataFrame, observations: DataFrame) -> DataFrame:
-        """The stored mart with the rows of ``sites`` replaced by those built from all their ``observations``."""
-        keys = [key for key in SITE if key in stored.columns]
-        return lookup(stored, sites.toDF(*SITE), keys, "left_anti").unionByName(self.build(observations))
+    def patch(self, warehouse: Warehouse, sites: DataFrame, observations: DataFrame) -> None:
+        """Replace the stored rows of the ``sites_of`` some rows by those built from all their ``observations``."""
+        rows, sites = self.build(observations), sites.withColumnRenamed("site", "site_name")
+        warehouse.patch(self.name, sites.select(*(key for key in sites.columns if key in rows.columns)), rows)
 
 
 GIANT_KELP_BY_SITE = SiteMart(KELP_MART, {CALIFORNIA: ALGAE_CA}, build_kelp_mart)
@@ -75,8 +79,8 @@ def new_region_mart(
 
 def giant_kelp_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store California's Giant Kelp density per site and year, with explicit rows for absences."""
-    raw = ALGAE_CA.read(spark, data_dir)
-    tables = {KELP_MART: build_kelp_mart(raw), INVALID_DATES: staging.invalid_dates(raw)}
+    summary = checkpoint(kelp.sheet_summary(ALGAE_CA.read(spark, data_dir)))
+    tables = {KELP_MART: kelp.kelp_mart(kelp.fragments_of(summary)), INVALID_DATES: kelp.invalid_dates_of(summary)}
     warehouse = publish_tables(spark, output_dir, tables)
     warn_of_invalid_dates(warehouse)
     return warehouse.read(KELP_MART)
@@ -103,33 +107,41 @@ def invertebrate_mart(
     return publish_table("invertebrate_mart", mart, output_dir)
 
 
+def fish_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR) -> DataFrame:
+    """Store the diversity of fish for every row of the biodiversity mart, that of unnamed sites included."""
+    sites = site_positions(staging.stage_snapshot(read_observations(spark, data_dir), year))
+    mart = fauna_diversity(sites, FISH.read(spark, data_dir).where(F.col("survey_year") == year))
+    return publish_table("fish_mart", mart, output_dir)
+
+
 def biodiversity_all_years(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     redo_years: Sequence[int] = (),
-    years_per_step: int = 32,
+    years_per_step: int = 4,
 ) -> DataFrame:
     """Backfill the biodiversity mart for all survey years, so that sites can be compared over time.
 
-    The table has one part per year. Years that are already stored are kept unless they are in
-    ``redo_years``, and each step of years is published on its own, so a stopped backfill resumes.
+    The table has one part per year, stored with a fingerprint of that year's observations. Years that are missing
+    or have changed are built from one shared tally and published a few at a time, so a stopped backfill resumes.
+    If ``redo_years`` are given, just those are read and replaced.
     """
-    warehouse = Warehouse(spark, output_dir)
-    observations = read_observations(spark, data_dir).where(all_present("site", "survey_year"))
-    survey_year = F.col("survey_year")
-
-    def build(years: Sequence[int]) -> None:
-        mart = biodiversity(species_tallies(staging.stage_counts(observations.where(survey_year.isin(*years)))))
-        warehouse.replace_parts(ALL_YEARS_MART, mart, F.col("year"), emptied=years)
+    warehouse, year = Warehouse(spark, output_dir), F.col("year")
+    staged = staging.stage_counts(read_observations(spark, data_dir).where(all_present("site", "survey_year")))
+    staged = staged.where(year.isin(*redo_years)) if redo_years else staged
+    row_hash = F.hash(*(part for name in staged.columns for part in (name, F.isnull(name))))
+    tallies = materialize(species_tallies(staged, F.sum(row_hash).alias("row_hashes")))
+
+    stored = warehouse.notes.setdefault(ALL_YEARS_MART, {})
+    found = dict(tallies.groupBy(year.cast("string")).agg(F.bit_xor(F.xxhash64("row_hashes"))).collect())
+    known = {*found, *warehouse.parts(ALL_YEARS_MART)}
+    pending = sorted(redo_years or (int(each) for each in known if found.get(each, 0) != stored.get(each)))
+    if ALL_YEARS_MART not in warehouse:
+        warehouse.declare(ALL_YEARS_MART, biodiversity(tallies).schema)
+    step = max(years_per_step, math.ceil(len(pending) / _MOST_STEPS))
+    for years in [pending[first : first + step] for first in range(0, len(pending), step)] or [[]]:
+        warehouse.replace_parts(ALL_YEARS_MART, biodiversity(tallies.where(year.isin(years))), year, emptied=years)
+        stored |= {str(each): found.get(str(each)) for each in years}
         warehouse.publish()
-
-    if redo_years:
-        build(redo_years)
-    while True:
-        pending = observations.where(~survey_year.isin(*map(int, warehouse.parts(ALL_YEARS_MART))))
-        step = pending.select(survey_year).distinct().orderBy(survey_year).limit(years_per_step).collect()
-        if step or ALL_YEARS_MART not in warehouse:
-            build([row.survey_year for row in step])
-        if len(step) < years_per_step:
-            return warehouse.read(ALL_YEARS_MART)
+    return warehouse.read(ALL_YEARS_MART)

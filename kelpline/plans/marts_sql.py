@@ -49,20 +49,28 @@ WEST_COAST_KELP_MART_SQL = " UNION ALL ".join(
     f"SELECT '{state}' AS state, * FROM ({kelp_mart(f'FROM algae_{state.lower()}')})" for state in ("CA", "OR", "WA")
 )
 
-INVERTEBRATE_MART_SQL = f"""
-WITH counts AS (SELECT *, site AS site_name FROM invert_counts WHERE survey_year = 2025),
-shares AS (
-    SELECT state, site_name, total / sum(total) OVER (PARTITION BY state, site_name) AS p
-    FROM (SELECT state, site_name, classcode, sum(amount / nullif(distance, 0) * 30) AS total FROM counts GROUP BY ALL)
-    WHERE classcode IS NOT NULL AND total > 1e-9
-),
-sites AS (
-    SELECT site_name, state, latitude, longitude, coalesce(seen, false) AS is_surveyed,
-           coalesce(abs(round(sum(p * ln(p)), 4)), 0) AS h, count(p) AS richness
-    FROM ({models.WEST_COAST_SITES_SQL})
-    LEFT JOIN (SELECT DISTINCT state, site_name, true AS seen FROM counts) USING (state, site_name)
-    LEFT JOIN shares USING (state, site_name)
-    WHERE site_name IS NOT NULL GROUP BY ALL
-)
-SELECT site_name, state, latitude, longitude, is_surveyed, {_INDICES} FROM sites
-"""
+
+def _fauna_mart(table: str) -> str:
+    return f"""
+    WITH counts AS (SELECT *, site AS site_name FROM {table} WHERE survey_year = 2025),
+    totals AS (
+        SELECT state, site_name, classcode, sum(amount / nullif(distance, 0) * 30) AS total FROM counts GROUP BY ALL
+    ),
+    shares AS (
+        SELECT state, site_name, total / sum(total) OVER (PARTITION BY state, site_name) AS p
+        FROM totals WHERE classcode IS NOT NULL AND total > 1e-9
+    ),
+    sites AS (
+        SELECT site_name, state, latitude, longitude, coalesce(seen, false) AS is_surveyed,
+               coalesce(abs(round(sum(p * ln(p)), 4)), 0) AS h, count(p) AS richness
+        FROM ({models.WEST_COAST_SITES_SQL})
+        LEFT JOIN (SELECT DISTINCT state, site_name, true AS seen FROM counts) USING (state, site_name)
+        LEFT JOIN shares USING (state, site_name)
+        GROUP BY ALL
+    )
+    SELECT site_name, state, latitude, longitude, is_surveyed, {_INDICES} FROM sites
+    """
+
+
+INVERTEBRATE_MART_SQL = f"FROM ({_fauna_mart('invert_counts')}) WHERE site_name IS NOT NULL"
+FISH_MART_SQL = _fauna_mart("fish_counts")

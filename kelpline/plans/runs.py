@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators import diversity, kelp, sites, staging
-from kelpline.operators.expectations import check, has_failed
+from kelpline.operators.expectations import check, failure_counts, has_failed, report_of
 from kelpline.plans.data_tests import BIODIVERSITY_TESTS, KELP_TESTS
+from kelpline.plans.descriptions import MODELS
 from kelpline.plans.loading import load_uploads
 from kelpline.plans.marts import BIODIVERSITY_MART, KELP_MART, build_biodiversity_mart
 from kelpline.plans.models import INVALID_DATES, warn_of_invalid_dates
+from kelpline.plans.views import publish_views
 from kelpline.protocol import CALIFORNIA, REPORT_YEAR
+from kelpline.sources.catalog import full_name, identifier, quoted
 from kelpline.sources.raw import ALGAE_CA, UPLOADS, WEST_COAST, combine_regions, read_observations
-from kelpline.sources.scratch import checkpoint
+from kelpline.sources.scratch import checkpoint, side_by_side
 from kelpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,75 +27,123 @@ MARTS = (BIODIVERSITY_MART, KELP_MART)
 TEST_REPORT = "data_test_report"
 
 
-def kelp_models(california: DataFrame) -> dict[str, DataFrame]:
-    """The five Giant Kelp models by name. The observations are shuffled once, right away, for all of them."""
-    history = staging.stage_history(california)
-    fragments = checkpoint(kelp.transect_fragments(history))
+def _tested_summary(california: DataFrame) -> DataFrame:
+    """The stored ``sheet_summary``, with the failures of the staging tests counted in the same scan."""
+    return checkpoint(kelp.sheet_summary(california, *failure_counts(KELP_TESTS["stage_history"])))
+
+
+def _kelp_models(summary: DataFrame) -> dict[str, DataFrame]:
+    """The Giant Kelp models after staging by name, from a stored ``sheet_summary``."""
+    fragments = kelp.fragments_of(summary)
     return {
-        "stage_history": history,
-        "site_history": sites.site_history(fragments, weight=F.col("row_count")),
+        "site_history": sites.site_history(summary, weight=F.col("row_count")),
         "kelp_transect_density": kelp.transect_density(fragments),
         "kelp_absences": kelp.infer_absences(fragments),
         KELP_MART: kelp.kelp_mart(fragments),
     }
 
 
-def biodiversity_models(observations: DataFrame, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
-    """The five biodiversity models by name. The observations are shuffled once, right away, for all of them."""
+def _build_kelp(warehouse: Warehouse, summary: DataFrame) -> dict[str, DataFrame]:
+    """Write the kelp mart and the report of bad dates, unpublished. Returns the models, the mart as stored."""
+    models = _kelp_models(summary)
+    warehouse.replace({KELP_MART: models[KELP_MART], INVALID_DATES: kelp.invalid_dates_of(summary)})
+    warn_of_invalid_dates(warehouse)
+    return models | {KELP_MART: warehouse.read(KELP_MART)}
+
+
+def _count(rows: DataFrame, each: str = "1L") -> DataFrame:
+    return rows.selectExpr(f"coalesce(sum({each}), 0) AS row_count")
+
+
+def _run_kelp(warehouse: Warehouse, california: DataFrame) -> dict[str, DataFrame]:
+    """Build the five Giant Kelp models from one scan, and return their row counts by name."""
+    summary = checkpoint(kelp.sheet_summary(california))
+    counts = {name: _count(rows) for name, rows in _build_kelp(warehouse, summary).items()}
+    return {"stage_history": _count(summary, "row_count")} | counts
+
+
+def _run_biodiversity(warehouse: Warehouse, observations: DataFrame, year: int) -> dict[str, DataFrame]:
+    """Build the five biodiversity models from one scan, and return their row counts by name."""
     snapshot = staging.stage_snapshot(observations, year)
-    tallies = checkpoint(diversity.species_tallies(snapshot))
+    tallies = checkpoint(diversity.species_tallies(snapshot, F.count("*").alias("row_count")))
     abundance = diversity.normalized_abundance(tallies)
     return {
-        "stage_west_coast": snapshot,
-        "normalized_abundance": abundance,
-        "shannon_diversity": diversity.diversity(abundance),
-        "west_coast_sites": diversity.communities(tallies).select("site_name", "state", "latitude", "longitude"),
-        BIODIVERSITY_MART: diversity.biodiversity(tallies),
+        "stage_west_coast": _count(tallies, "row_count"),
+        "normalized_abundance": _count(abundance),
+        "shannon_diversity": _count(diversity.diversity(abundance)),
+        "west_coast_sites": _count(diversity.communities(tallies)),
+        BIODIVERSITY_MART: _count(warehouse.store(BIODIVERSITY_MART, diversity.biodiversity(tallies))),
     }
 
 
-def build_models(warehouse: Warehouse, raw: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
-    """Write both marts from the raw tables by state, unpublished. Returns all models, the marts as stored."""
-    models = kelp_models(raw[CALIFORNIA]) | biodiversity_models(combine_regions(raw), year)
-    warehouse.replace({name: models[name] for name in MARTS} | {INVALID_DATES: staging.invalid_dates(raw[CALIFORNIA])})
-    warn_of_invalid_dates(warehouse)
-    return models | {name: warehouse.read(name) for name in MARTS}
+def _by_model(results: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = (rows.select(F.lit(name).alias("model"), "*") for name, rows in results.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
-def _store_test_report(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
-    reports = (check(models[name], tests).select(F.lit(name).alias("model"), "*") for name, tests in KELP_TESTS.items())
-    report = warehouse.store(TEST_REPORT, reduce(DataFrame.unionByName, reports))
+def _store_test_report(warehouse: Warehouse, summary: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    reports = {"stage_history": report_of(summary, KELP_TESTS["stage_history"])}
+    reports |= {name: check(rows, KELP_TESTS[name]) for name, rows in models.items()}
+    report = warehouse.store(TEST_REPORT, _by_model(reports))
     warehouse.notes["tests_failed"] = has_failed(report)
     if warehouse.notes["tests_failed"]:
         log.error("the data tests have failed; see %s", warehouse.location(TEST_REPORT))
     return report
 
 
-def _summary(spark: SparkSession, name: str) -> DataFrame:
-    layer = "marts" if name in MARTS else "staging" if name.startswith("stage_") else "intermediate"
-    return spark.table(name).agg(
-        F.lit(name).alias("model"),
-        F.lit(layer).alias("layer"),
-        F.lit("table" if name in MARTS else "view").alias("materialized"),
-        F.count("*").alias("row_count"),
-    )
-
-
 def run_all_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Build all ten models, eight as session views and both marts as catalog tables, and count their rows.
+    """Build all ten models, eight as catalog views and both marts as catalog tables, and count their rows.
 
-    The marts are published together, so a stopped run leaves the previous pair in place.
+    The marts are published together, so a stopped run leaves the previous pair in place. The rows of the views are
+    counted in the summaries behind the marts, which saves a scan for each.
     """
     warehouse = Warehouse(spark, output_dir)
-    models = build_models(warehouse, {state: table.read(spark, data_dir) for state, table in WEST_COAST.items()}, year)
-    warehouse.register(*MARTS)
+    kelp_counts, biodiversity_counts, _ = side_by_side(
+        spark,
+        lambda: _run_kelp(warehouse, ALGAE_CA.read(spark, data_dir)),
+        lambda: _run_biodiversity(warehouse, read_observations(spark, data_dir), year),
+        lambda: publish_views(spark, data_dir, year),
+    )
+    for name in MARTS:
+        warehouse.register(name, MODELS[name])
     warehouse.publish()
-    for name, rows in models.items():
-        if name not in MARTS:
-            rows.createOrReplaceTempView(name)
-    return reduce(DataFrame.unionByName, (_summary(spark, name) for name in models))
+
+    is_mart, is_staging = F.col("model").isin(*MARTS), F.col("model").startswith("stage_")
+    return _by_model(kelp_counts | biodiversity_counts).select(
+        "model",
+        F.when(is_mart, "marts").when(is_staging, "staging").otherwise("intermediate").alias("layer"),
+        F.when(is_mart, "table").otherwise("view").alias("materialized"),
+        "row_count",
+    )
+
+
+def _dictionary(spark: SparkSession, name: str) -> DataFrame:
+    """One row per column of a model, as the catalog describes it, with its rows and nulls counted in one pass."""
+    entry, rows = spark.catalog.getTable(name), spark.table(name)
+    columns = (
+        f"""struct(
+            {quoted(field.name)} AS column_name, '{"view" if entry.tableType == "VIEW" else "table"}' AS materialized,
+            {position}L AS column_position, {quoted(field.dataType.simpleString())} AS data_type,
+            count(*) AS row_count, count_if({identifier(field.name)} IS NULL) AS null_count,
+            {quoted(entry.description)} AS model_description, {quoted(field.metadata["comment"])} AS column_description
+        )"""
+        for position, field in enumerate(rows.schema, 1)
+    )
+    return rows.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))
+
+
+def publish_model_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Hand the ten models to dashboards as described views and tables, and return their data dictionary.
+
+    They go to the session's current database, with the state tables as their sources. Each has a ``lineage``
+    property that names what it reads. The views follow the raw files; the marts change with the next run.
+    """
+    run_all_models(spark, data_dir, output_dir, year)
+    return _by_model({name: _dictionary(spark, full_name(spark, name)) for name in MODELS})
 
 
 def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,8 +151,8 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Failures of error severity are logged and make the command line exit with status 1; warnings do not.
     """
-    warehouse = Warehouse(spark, output_dir)
-    report = _store_test_report(warehouse, kelp_models(ALGAE_CA.read(spark, data_dir)))
+    warehouse, summary = Warehouse(spark, output_dir), _tested_summary(ALGAE_CA.read(spark, data_dir))
+    report = _store_test_report(warehouse, summary, _kelp_models(summary))
     warehouse.publish()
     return report
 
@@ -122,7 +173,11 @@ def rebuild_from_uploads(
     warehouse = Warehouse(spark, output_dir)
     load_uploads(warehouse, UPLOADS.read(spark, data_dir))
     raw = {state: warehouse.read(table.name).drop("state") for state, table in WEST_COAST.items()}
-    models = build_models(warehouse, raw, year)
-    _store_test_report(warehouse, models)
+    summary = _tested_summary(raw[CALIFORNIA])
+    mart, _ = side_by_side(
+        spark,
+        lambda: warehouse.store(BIODIVERSITY_MART, build_biodiversity_mart(combine_regions(raw), year)),
+        lambda: _store_test_report(warehouse, summary, _build_kelp(warehouse, summary)),
+    )
     warehouse.publish()
-    return models[BIODIVERSITY_MART].orderBy(*sites.SITE)
+    return mart.orderBy(*sites.SITE)

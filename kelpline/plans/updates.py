@@ -1,32 +1,65 @@
 """Applying later deliveries to the raw tables and to the stored marts.
 
 Each job keeps the update rows in force in its output folder. So it can be given all deliveries every time,
-or only new ones, in any order, and ends with the same tables.
+or only new ones, in any order, and ends with the same tables. Files that it has read before are skipped, and
+of the stored rows it reads and replaces only those of the surveys that the new files name.
 
 The lists of replaced surveys and touched sites are stored as well. Spark then knows their true size, and
-broadcasts a short one. A long one is joined by a shuffle, but only to the rows that pass a screen.
+broadcasts a short one.
 """
 
 from collections.abc import Collection
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators import updates
+from kelpline.operators.joins import with_keys
+from kelpline.operators.repairs import repair
 from kelpline.plans.marts import BIODIVERSITY_MART, GIANT_KELP_BY_SITE, SiteMart, biodiversity_by_site
+from kelpline.plans.repairs import stored_corrections
 from kelpline.protocol import REPORT_YEAR
 from kelpline.sources.raw import UPDATES, WEST_COAST, claim_state_tables, read_observations, replace_state_tables
+from kelpline.sources.scratch import materialize, side_by_side
 from kelpline.sources.warehouse import Warehouse
 
 MERGED_UPDATES = "merged_updates"
 REJECTED_UPDATES = "rejected_updates"
 
+_FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
-def _updates_in_force(warehouse: Warehouse, table: str, delivered: DataFrame, states: Collection[str]) -> DataFrame:
-    """Each survey's newest rows among the delivered ones and those that earlier runs stored in ``table``."""
-    if table in warehouse:
-        delivered = delivered.unionByName(warehouse.read(table))
-    return updates.newest_batches(updates.accepted_updates(delivered, states))
+
+def _like_the_state_tables(delivered: DataFrame, data_dir: str) -> DataFrame:
+    """Give update rows the repairs that the folder's state tables have had, or they would miss their surveys."""
+    corrections = stored_corrections(delivered.sparkSession, data_dir)
+    return repair(delivered, *corrections.values()).select(*delivered.columns) if corrections else delivered
+
+
+def _unread_deliveries(warehouse: Warehouse, table: str, data_dir: str) -> DataFrame:
+    """The rows of the update files that are new or changed since ``table`` was last brought up to date."""
+    delivered, note = UPDATES.read(warehouse.spark, data_dir), f"{table}_files"
+    read_before = ", ".join(f"{version}L" for version in warehouse.notes.get(note, []))
+    if files := list(map(unquote, delivered.inputFiles())):
+        listing = warehouse.spark.read.load(files, "binaryFile").selectExpr(_FILE_VERSION)
+        warehouse.notes[note] = sorted(version for [version] in listing.collect())
+    unread = delivered.where(f"{_FILE_VERSION} NOT IN ({read_before})") if read_before else delivered
+    return _like_the_state_tables(unread, data_dir)
+
+
+def _put_in_force(warehouse: Warehouse, table: str, delivered: DataFrame, states: Collection[str]) -> DataFrame:
+    """Keep in ``table`` each survey's newest rows among the stored and the delivered ones; return the added rows."""
+    arrived = updates.accepted_updates(delivered, states)
+    if table not in warehouse:
+        return warehouse.store(table, updates.newest_batches(arrived))
+    arrived = materialize(arrived)
+    if arrived.isEmpty():
+        return arrived
+    surveys = materialize(updates.surveys_of(arrived))
+    held = with_keys(warehouse.read(table), surveys)
+    in_force = warehouse.patch(table, surveys, updates.newest_batches(held.unionByName(arrived).distinct()))
+    return in_force.join(held, "row_id", "left_anti")
 
 
 def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,60 +67,52 @@ def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The output folder can be given to other jobs as their data folder.
     """
-    warehouse, delivered = Warehouse(spark, output_dir), UPDATES.read(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
     claim_state_tables(warehouse, "merged")
+    delivered = _unread_deliveries(warehouse, MERGED_UPDATES, data_dir)
     rejected = updates.rejected_updates(delivered, WEST_COAST)
     if REJECTED_UPDATES in warehouse:
         rejected = rejected.unionByName(warehouse.read(REJECTED_UPDATES)).distinct()
-    in_force = _updates_in_force(warehouse, MERGED_UPDATES, delivered, WEST_COAST)
-    warehouse.replace({MERGED_UPDATES: in_force, REJECTED_UPDATES: rejected})
+    _put_in_force(warehouse, MERGED_UPDATES, delivered, WEST_COAST)
 
-    in_force = warehouse.read(MERGED_UPDATES)
-    surveys = warehouse.store("merged_surveys", updates.surveys_of(in_force))
-    merged = updates.replace_surveys(read_observations(spark, data_dir), surveys, in_force)
+    in_force, corrections = warehouse.read(MERGED_UPDATES), stored_corrections(spark, data_dir)
+    warehouse.replace({REJECTED_UPDATES: rejected, "merged_surveys": updates.surveys_of(in_force)} | corrections)
+    warehouse.notes["is_repaired"] = bool(corrections)
+    merged = updates.replace_surveys(read_observations(spark, data_dir), warehouse.read("merged_surveys"), in_force)
     stored = replace_state_tables(warehouse, merged)
     warehouse.publish()
     return stored
 
 
-def refresh_mart(warehouse: Warehouse, mart: SiteMart, observations: DataFrame, delivered: DataFrame) -> DataFrame:
+def _refresh(warehouse: Warehouse, mart: SiteMart, data_dir: str) -> DataFrame:
     """Recompute the rows of a stored mart for the sites whose surveys have changed since its last refresh.
 
     A mart that is not stored yet is first built from the observations alone and published.
     """
-    applied = f"{mart.name}_updates"
-    # If another job has rebuilt the mart since the last refresh, none of the stored updates are in it.
-    is_as_left = mart.name in warehouse and warehouse.notes.get(applied) == warehouse.location(mart.name)
-    already_in = warehouse.read(applied) if is_as_left else None
-    tables = {applied: _updates_in_force(warehouse, applied, delivered, mart.regions)}
+    observations, applied = read_observations(warehouse.spark, data_dir, mart.regions), f"{mart.name}_updates"
+
+    def take_deliveries() -> DataFrame:
+        return _put_in_force(warehouse, applied, _unread_deliveries(warehouse, applied, data_dir), mart.regions)
+
     if mart.name in warehouse:
-        warehouse.replace(tables)
+        added = take_deliveries()
     else:
-        warehouse.replace(tables | {mart.name: mart.build(observations)})
+        build = partial(warehouse.store, mart.name, mart.build(observations))
+        added, _ = side_by_side(warehouse.spark, take_deliveries, build)
         warehouse.publish()
 
-    in_force = warehouse.read(applied)
-    changed = in_force if already_in is None else in_force.join(already_in, "row_id", "left_anti")
-    lists = {
-        f"{mart.name}_touched_sites": updates.sites_of(changed),
-        f"{mart.name}_replaced_surveys": updates.surveys_of(in_force),
-    }
-    warehouse.replace(lists)
-    touched, replaced = map(warehouse.read, lists)
+    # If the mart has been built anew since the last refresh, none of the stored updates are in it.
+    is_as_left, current = warehouse.notes.get(applied) == warehouse.folders(mart.name), warehouse.read(applied)
+    touched = warehouse.store(f"{mart.name}_touched_sites", updates.sites_of(added if is_as_left else current))
     if not touched.isEmpty():
-        current = in_force if already_in is None else updates.only_sites(in_force, touched)
-        merged = updates.replace_surveys(updates.only_sites(observations, touched), replaced, current)
-        warehouse.replace({mart.name: mart.patch(warehouse.read(mart.name), touched, merged)})
-    warehouse.notes[applied] = warehouse.location(mart.name)
+        current = with_keys(current, touched) if is_as_left else current
+        merged = updates.replace_surveys(with_keys(observations, touched), updates.surveys_of(current), current)
+        mart.patch(warehouse, touched, merged)
+    warehouse.notes[applied] = warehouse.folders(mart.name)
     warehouse.publish()
     return warehouse.read(mart.name)
 
 
-def _refresh(warehouse: Warehouse, mart: SiteMart, data_dir: str) -> DataFrame:
-    observations = read_observations(warehouse.spark, data_dir, mart.regions)
-    return refresh_mart(warehouse, mart, observations, UPDATES.read(warehouse.spark, data_dir))
-
-
 def refresh_kelp_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored Giant Kelp mart up to date, redoing only the sites with new or corrected surveys."""
     return _refresh(Warehouse(spark, output_dir), GIANT_KELP_BY_SITE, data_dir)
@@ -106,8 +131,8 @@ def refresh_biodiversity_mart(
 def update_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the audit history of delivered surveys: what each batch added or replaced, and which is current."""
     warehouse = Warehouse(spark, output_dir)
-    needed = UPDATES.read(spark, data_dir).select("row_id", "batch_id", *updates.SURVEY, "stipes")
-    accepted = updates.accepted_updates(needed, WEST_COAST)
+    rows = _like_the_state_tables(UPDATES.read(spark, data_dir), data_dir)
+    accepted = updates.accepted_updates(rows.select("row_id", "batch_id", *updates.SURVEY, "stipes"), WEST_COAST)
     delivered = warehouse.store("delivered_versions", updates.version_sizes(accepted))
     log = warehouse.store("update_change_log", updates.change_log(read_observations(spark, data_dir), delivered))
     warehouse.publish()

@@ -16,9 +16,12 @@ from pyspark.sql.types import StringType, StructType
 from kelpline.functions.text import parse_number
 from kelpline.protocol import CALIFORNIA
 from kelpline.sources import schemas
+from kelpline.sources.catalog import identifier, quoted
 from kelpline.sources.files import Folder
 from kelpline.sources.warehouse import Warehouse
 
+_CSV_EXPORT = {"header": "true", "nullValue": "NA", "emptyValue": "NA", "escape": '"', "mode": "FAILFAST"}
+
 
 @dataclass(frozen=True)
 class RawTable:
@@ -40,6 +43,20 @@ class RawTable:
                 return published.read(self.name)
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def query(self, spark: SparkSession, data_dir: str) -> str:
+        """SQL that reads the table. It names the files themselves, so it sees them change without being refreshed."""
+        folder = Folder(spark, data_dir)
+        source = f"parquet.{identifier(f'{folder.root}/{self.name}.parquet')}"
+        if not folder.has(f"{self.name}.parquet"):
+            if folder.has(f"{self.name}.csv"):
+                options = ", ".join(f"{quoted(option)} = {quoted(value)}" for option, value in _CSV_EXPORT.items())
+                export = f"csv.{identifier(f'{folder.root}/{self.name}.csv')} WITH ({options})"
+                source = f"{export} AS export ({', '.join(self.schema.names)})"
+            elif self.name in (published := Warehouse(spark, data_dir)):
+                source = f"({published.query(self.name)})"
+        columns = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        return f"SELECT {', '.join(columns)} FROM {source}"
+
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table's files as they appear."""
         if not Folder(spark, data_dir).has(f"{self.name}.parquet"):
@@ -81,6 +98,7 @@ ALGAE_OR = RawTable("algae_or", schemas.OBSERVATIONS)
 ALGAE_WA = RawTable("algae_wa", schemas.OBSERVATIONS)
 ALGAE_BAJA = RawTable("algae_baja", schemas.TEXT_OBSERVATIONS)
 INVERTEBRATES = RawTable("invert_counts", schemas.INVERTEBRATES)
+FISH = RawTable("fish_counts", schemas.FISH)
 UPDATES = RawTable("algae_updates", schemas.UPDATES)
 UPLOADS = LandingZone("algae_uploads", schemas.UPLOADS)
 SPECIES_LIST = RawTable("indicator_species", schemas.SPECIES_LIST)
@@ -136,6 +154,4 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType = schemas
 
     Files that may be malformed belong in the landing zone, whose loader quarantines lines instead.
     """
-    return spark.read.csv(
-        path, schema=schema, header=True, nullValue="NA", emptyValue="NA", escape='"', mode="FAILFAST"
-    )
+    return spark.read.options(**_CSV_EXPORT).csv(path, schema)

@@ -35,6 +35,7 @@ MEASURE_COLUMNS = ("amount", "stipes", "distance")
 OBSERVATIONS = _schema(**_SHEET)
 TEXT_OBSERVATIONS = _schema(**(_SHEET | dict.fromkeys(MEASURE_COLUMNS, StringType())))
 INVERTEBRATES = _schema(**{name: _SHEET[name] for name in _SHEET if name != "stipes"}, state=StringType())
+FISH = StructType([*INVERTEBRATES[:8], StructField("size_cm", LongType()), *INVERTEBRATES[8:]])
 UPDATES = _schema(
     row_id=LongType(), batch_id=LongType(), received_at=TimestampNTZType(), state=StringType(), **_SHEET
 )

@@ -4,8 +4,10 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
@@ -63,3 +65,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, so that their jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -9,14 +9,15 @@ Nothing is ever deleted or overwritten; ``unused_folders`` tells a retention job
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kelpline.operators.joins import without_keys
+from kelpline.sources.catalog import Description, identifier, publish_folder, publish_view
 from kelpline.sources.files import Folder
-from kelpline.sources.scratch import new_scratch_folder
+from kelpline.sources.scratch import new_scratch_folder, side_by_side
 
 _DATA = "data"
 _EDITIONS = "editions"
@@ -30,6 +31,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).selectExpr(*nulls)
 
 
+def _edition_file(number: int) -> str:
+    return f"{_EDITIONS}/{number:010d}.json"
+
+
+def _latest_edition(folder: Folder) -> dict:
+    """Editions are numbered without gaps, so the last is found by doubling and halving rather than listing them."""
+    number, step = 0, 1
+    while folder.has(_edition_file(number + step)):
+        number, step = number + step, step * 2
+    while step := step // 2:
+        if folder.has(_edition_file(number + step)):
+            number += step
+    return json.loads(folder.read_text(_edition_file(number))) if number else {}
+
+
 class Warehouse:
     """The tables under ``root`` as last published, plus what was written through this object since.
 
@@ -41,11 +57,10 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root or new_scratch_folder(spark))
         self.root = self._folder.root
-        editions = [name for name in self._folder.names(_EDITIONS) if name.endswith(".json")]
-        latest = json.loads(self._folder.read_text(f"{_EDITIONS}/{editions[-1]}")) if editions else {}
+        latest = _latest_edition(self._folder)
         self._edition: int = latest.get("edition", 0)
         self._tables: dict[str, dict] = latest.get("tables", {})
-        self._registered: list[str] = latest.get("registered", [])
+        self._catalog: dict[str, Sequence] = latest.get("catalog", {})
         self.notes: dict = latest.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
@@ -59,11 +74,32 @@ class Warehouse:
         """The one folder of a table that was written by ``replace``."""
         return self.parts(name)[_WHOLE]
 
+    def folders(self, name: str) -> list[str]:
+        """All folders that a table rests on, patches included. Any write to the table changes this list."""
+        patched = (patch[side] for patch in self._patches(name) for side in ("keys", "rows"))
+        return [*self.parts(name).values(), *(f"{self.root}/{folder}" for folder in patched)]
+
     def read(self, name: str, parts: Iterable | None = None) -> DataFrame:
         """A table, or only the named parts of it."""
         folders = self.parts(name)
         wanted = folders if parts is None else [part for part in map(str, parts) if part in folders]
-        return self._scan(name, [folders[part] for part in wanted])
+        return self._patched(name, self._scan(name, [folders[part] for part in wanted]), self._patches(name))
+
+    def query(self, name: str) -> str:
+        """SQL that reads the table as it is now."""
+
+        def files(folder: str) -> str:
+            return f"parquet.{identifier(f'{self.root}/{folder}')}"
+
+        schema = self._schema(name)
+        columns = ", ".join(map(identifier, schema.names))
+        scans = [f"SELECT {columns} FROM {files(folder)}" for folder in self._stored_parts(name).values()]
+        text = " UNION ALL ".join(scans) or f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
+        for patch in self._patches(name):
+            same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(identifier, patch["key"]))
+            kept = f"SELECT * FROM ({text}) old ANTI JOIN {files(patch['keys'])} new ON {same_key}"
+            text = f"{kept} UNION ALL SELECT {columns} FROM {files(patch['rows'])}"
+        return text
 
     def read_all(self, *names: str) -> DataFrame:
         """The rows of several tables with the same columns."""
@@ -79,10 +115,7 @@ class Warehouse:
         def write(name: str) -> None:
             self._record(name, tables[name].schema, {_WHOLE: self._write(name, tables[name])})
 
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in tables]
-        for finished in writes:
-            finished.result()
+        side_by_side(self.spark, *(partial(write, name) for name in tables))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one whole table and return it as read back."""
@@ -100,6 +133,22 @@ class Warehouse:
         kept = {key: folder for key, folder in self._stored_parts(name).items() if key not in gone}
         self._record(name, rows.schema, kept | written)
 
+    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of all rows of a table that have one of the stored ``keys``; return them as read back.
+
+        Only the keys and the new rows are written, and readers leave out what they replace. A patch is merged with
+        those before it once they are no more than twice its size, and at last with the table itself. So there are
+        logarithmically few, and that is also how often a row is written again.
+        """
+        written = self._write(name, rows.sortWithinPartitions(*keys.columns))
+        if not self.folders(name):
+            self._record(name, self._schema(name), {_WHOLE: written})
+        else:
+            patch = {"key": keys.columns, "keys": self._write(name, keys), "rows": written, "size": keys.count()}
+            self._tables[name]["patches"] = [*self._patches(name), patch]
+            self._merge_patches(name)
+        return self._scan(name, [f"{self.root}/{written}"])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         self._add_part(name, rows.schema, self._write(name, rows))
@@ -116,42 +165,68 @@ class Warehouse:
             self._add_part(name, StructType([rows.schema[column] for column in names]), written.get(name))
         return {name: self.read(name, [written.get(name)]) for name in columns}
 
-    def register(self, *names: str) -> None:
-        """Have this and every later publication point catalog tables at these whole tables, for SQL and BI tools."""
-        self._registered = sorted({*self._registered, *names})
+    def register(self, name: str, description: Description) -> None:
+        """Have this and every later publication show the table in the catalog, for SQL and BI tools.
+
+        While the table has patches, the name stands for a view that applies them.
+        """
+        self._catalog[name] = description
 
     def publish(self) -> None:
         """Make everything written so far visible to other readers, all at once."""
         number = self._edition + 1
-        edition = {"edition": number, "tables": self._tables, "registered": self._registered, "notes": self.notes}
-        self._folder.create_text(f"{_EDITIONS}/{number:010d}.json", json.dumps(edition))
+        edition = {"edition": number, "tables": self._tables, "catalog": self._catalog, "notes": self.notes}
+        self._folder.create_text(_edition_file(number), json.dumps(edition))
         self._edition = number
-        for name in self._registered:
-            self._update_catalog(name)
+        for name, described in self._catalog.items():
+            if self._patches(name):
+                publish_view(self.spark, name, self.query(name), Description(*described))
+            else:
+                publish_folder(self.spark, name, self.location(name), self._schema(name), Description(*described))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and stopped jobs. They may be deleted once no job is using them."""
-        parts = (folder for name in self._tables for folder in self._stored_parts(name).values())
-        used = {folder.partition(f"/{_PART}=")[0] for folder in parts}
+        used = {folder.partition(f"/{_PART}=")[0] for name in self._tables for folder in self.folders(name)}
         written = (
-            f"{_DATA}/{name}/{write}"
+            f"{self.root}/{_DATA}/{name}/{write}"
             for name in self._folder.names(_DATA)
             for write in self._folder.names(f"{_DATA}/{name}")
         )
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
-
-    def _update_catalog(self, name: str) -> None:
-        location = self.location(name)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, location, "parquet", self.read(name).schema)
-
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return [folder for folder in written if folder not in used]
+
+    def _patches(self, name: str) -> list[dict]:
+        return self._tables.get(name, {}).get("patches", [])
+
+    def _patched_keys(self, name: str, patches: Sequence[dict]) -> DataFrame:
+        return self._scan(name, [f"{self.root}/{patch['keys']}" for patch in patches]).select(*patches[0]["key"])
+
+    def _patched(self, name: str, rows: DataFrame, patches: Sequence[dict]) -> DataFrame:
+        for patch in patches:
+            newer = self._scan(name, [f"{self.root}/{patch['rows']}"])
+            rows = without_keys(rows, self._patched_keys(name, [patch])).unionByName(newer)
+        return rows
+
+    def _merge_patches(self, name: str) -> None:
+        *kept, newest = self._patches(name)
+        merged, size, key = [newest], newest["size"], newest["key"]
+        while kept and kept[-1]["size"] <= 2 * size:
+            merged.insert(0, kept.pop())
+            size += merged[0]["size"]
+        if not kept and self._scan(name, list(self.parts(name).values())).count() <= 2 * size:
+            self.replace({name: self.read(name).orderBy(*key)})
+        elif len(merged) > 1:
+            rows = self._patched(name, self._scan(name, []), merged).orderBy(*key)
+            keys = self._patched_keys(name, merged).distinct()
+            patch = {"key": key, "keys": self._write(name, keys), "rows": self._write(name, rows), "size": size}
+            self._tables[name]["patches"] = [*kept, patch]
+
+    def _schema(self, name: str) -> StructType:
         if name not in self:
             raise LookupError(f"{self.root} has no table {name!r}, only {sorted(self._tables)}")
-        schema = StructType.fromJson(self._tables[name]["schema"])
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(name)
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kelpline.operators.joins import with_keys
 from kelpline.operators.sites import SITE
-from kelpline.operators.updates import only_sites, sites_of
+from kelpline.operators.updates import sites_of
 from kelpline.plans.loading import RECEIPTS, load_uploads, loaded_observations
 from kelpline.plans.marts import BIODIVERSITY_MART, GIANT_KELP_BY_SITE, SiteMart, biodiversity_by_site
 from kelpline.protocol import REPORT_YEAR
@@ -33,8 +34,7 @@ def _patch_mart(warehouse: Warehouse, mart: SiteMart, covered: set[str]) -> None
     added = loaded_observations(warehouse, mart.regions, skipped_parts=covered)
     touched = warehouse.store(f"{mart.name}_touched_sites", sites_of(added))
     if not touched.isEmpty():
-        observations = only_sites(loaded_observations(warehouse, mart.regions), touched)
-        warehouse.replace({mart.name: mart.patch(warehouse.read(mart.name), touched, observations)})
+        mart.patch(warehouse, touched, with_keys(loaded_observations(warehouse, mart.regions), touched))
 
 
 def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
@@ -46,7 +46,7 @@ def _catch_up_marts(warehouse: Warehouse, year: int) -> None:
 
     def coverage() -> dict:
         return {
-            "marts": [year, *(warehouse.parts(mart.name) for mart in marts)],
+            "marts": [year, *(warehouse.folders(mart.name) for mart in marts)],
             "loads": [folder for table in WEST_COAST.values() for folder in warehouse.parts(table.name).values()],
         }
 

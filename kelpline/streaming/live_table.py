@@ -2,8 +2,8 @@
 
 A row counts once however late it comes, so no watermark may drop anything. Delivered row ids are remembered
 in Spark's state store, on disk (RocksDB). Each micro-batch is reduced to *tallies*, which are added to the
-stored ones, and the result is derived from those. Both tables are split into hash buckets, and a micro-batch
-reads and rewrites only the buckets it touches.
+stored ones, and the result is derived from those. A micro-batch looks up only the keys it touches, and writes
+only their rows, as a patch of each table.
 
 The tables are published together with the number of the micro-batch. If the stream stops before that, the
 batch is done again from the old tables; if it stops after, the replayed batch is recognised and skipped.
@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpline.operators.joins import lookup, with_keys, without_keys
 from kelpline.sources.files import Folder
 from kelpline.sources.raw import UPDATES
 from kelpline.sources.scratch import checkpoint
@@ -92,12 +93,13 @@ class LiveTable:
     tally's measures; its other columns are its key. ``retain`` drops the tallies that no longer matter, and
     ``report`` turns the others into result rows.
 
-    ``bucket_by`` holds SQL expressions over columns that tallies and result both have. Tallies that affect
-    each other or share a result row must agree in them, and rows that arrive together should.
+    Tallies that affect each other agree in ``tally_key``, and those behind one result row agree in ``result_key``,
+    which is the same or a part of it. The column that best narrows a scan comes first.
     """
 
     name: str
-    bucket_by: tuple[str, ...]
+    tally_key: tuple[str, ...]
+    result_key: tuple[str, ...]
     tally: Step
     merges: Mapping[str, Callable[[str], Column]]
     report: Step
@@ -124,10 +126,9 @@ class LiveTable:
         return tallies.groupBy(*key).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
 
     def _set_up(self, warehouse: Warehouse, no_tallies: DataFrame) -> None:
-        """Declare the empty tables, with one bucket per core of the cluster that first runs the stream."""
         warehouse.declare(self._tallies, no_tallies.schema)
         warehouse.declare(self.name, self.report(no_tallies).schema)
-        warehouse.notes[self.name] = {"buckets": warehouse.spark.sparkContext.defaultParallelism, "last_batch": -1}
+        warehouse.notes[self.name] = {"last_batch": -1}
 
     def _absorb(self, warehouse: Warehouse, tallies: DataFrame, number: int) -> None:
         progress = warehouse.notes[self.name]
@@ -135,10 +136,12 @@ class LiveTable:
         arrived = checkpoint(self._merged(tallies))
         if number <= progress["last_batch"]:
             return
-        bucket = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), progress["buckets"])
-        touched = [row[0] for row in arrived.select(bucket).distinct().collect()]
-        current = self._merged(self.retain(warehouse.read(self._tallies, touched).unionByName(arrived)))
-        warehouse.replace_parts(self._tallies, current, bucket, emptied=touched)
-        warehouse.replace_parts(self.name, self.report(warehouse.read(self._tallies, touched)), bucket, emptied=touched)
+        touched, reported = (arrived.select(*key).distinct() for key in (self.tally_key, self.result_key))
+        held = with_keys(warehouse.read(self._tallies), reported)
+        updated = self._merged(self.retain(lookup(held, touched, self.tally_key, "left_semi").unionByName(arrived)))
+        current = warehouse.patch(self._tallies, touched, updated)
+        if self.result_key != self.tally_key:
+            current = current.unionByName(without_keys(held, touched))
+        warehouse.patch(self.name, reported, self.report(current))
         progress["last_batch"] = number
         warehouse.publish()

@@ -37,7 +37,8 @@ def _report_quality(tallies: DataFrame) -> DataFrame:
 
 DAILY_QUALITY = LiveTable(
     "daily_quality",
-    bucket_by=_DAY,
+    tally_key=(*_DAY, "batch_id"),
+    result_key=_DAY,
     tally=_tally_quality,
     merges=dict.fromkeys(_DAY_COUNTS, F.sum),
     report=_report_quality,
@@ -66,7 +67,8 @@ def site_checks(known_sites: DataFrame) -> LiveTable:
     """The live table that holds delivered sites against these known sites and their positions."""
     return LiveTable(
         "site_checks",
-        bucket_by=("batch_id DIV 256",),
+        tally_key=_DELIVERED_SITE,
+        result_key=_DELIVERED_SITE,
         tally=_tally_positions,
         merges={"row_count": F.sum},
         report=lambda tallies: _report_site_checks(tallies, known_sites),

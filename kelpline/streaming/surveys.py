@@ -13,6 +13,7 @@ from kelpline.protocol import ABSENCE_FROM_YEAR
 from kelpline.streaming.live_table import CATCH_UP, LiveTable, Pace
 
 _SURVEY = (*SITE, "survey_date")
+_SURVEY_KEY = ("site_name", "state", "survey_date")
 _DELIVERED_ROW = ("row_id", *_SURVEY, "batch_id")
 
 
@@ -87,7 +88,8 @@ def _report_absences(tallies: DataFrame) -> DataFrame:
 
 BIODIVERSITY = LiveTable(
     "live_biodiversity",
-    bucket_by=SITE,
+    tally_key=_SURVEY_KEY,
+    result_key=("site_name", "state"),
     tally=_tally_species,
     merges={"net_amount": F.sum, "gross_amount": F.sum},
     retain=_newest_versions,
@@ -95,7 +97,8 @@ BIODIVERSITY = LiveTable(
 )
 TRANSECT_DENSITY = LiveTable(
     "live_transect_density",
-    bucket_by=("survey_date",),
+    tally_key=_SURVEY_KEY,
+    result_key=_SURVEY_KEY,
     tally=_tally_kelp,
     merges={"plant_count": F.sum, "total_stipes": F.sum, "distance_surveyed_m": F.max},
     retain=_newest_versions,
@@ -103,7 +106,8 @@ TRANSECT_DENSITY = LiveTable(
 )
 ABSENCES = LiveTable(
     "live_absences",
-    bucket_by=("survey_date",),
+    tally_key=_SURVEY_KEY,
+    result_key=_SURVEY_KEY,
     tally=_tally_sightings,
     merges={"plant_count": F.sum, "row_count": F.sum},
     retain=_newest_versions,

@@ -118,6 +118,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     random = Random(seed)
     states = ["CA", "CA", "CA", "OR", "WA", None]
     animals = ["Violet Urchin", "Ember Urchin ", "violet urchin", "Web Star", "No Blade Kelp", None]
+    fish, sizes = ["Reef Perch", " Reef Perch\t", "reef perch", "Dusk Bass", None], [5, 10, 10, 12, 450, 0, -5, None]
     return {
         "algae_ca": _sheets(random, 150),
         "algae_or": _sheets(random, 50),
@@ -129,4 +130,8 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
         "algae_updates": _updates(random),
         "algae_uploads": _uploads(random),
         "indicator_species": [{"classcode": code, "first_year": year} for code, year in SPECIES_LIST.items()],
+        "fish_counts": [
+            row | {"state": random.choice(states), "classcode": random.choice(fish), "size_cm": random.choice(sizes)}
+            for row in _sheets(random, 150)
+        ],
     }

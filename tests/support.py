@@ -26,6 +26,8 @@ CSV_HEADER = "Site,Latitude,Longitude,Year,Date,Depth_ft,Transect,Classcode,Amou
 
 def shared_data(scale: str) -> str:
     """A folder of generated tables, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -147,6 +149,11 @@ def frame(result: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
     return table.to_pandas().set_index(list(key)).sort_index()
 
 
+def stored_rows(output: str) -> int:
+    """How many rows have ever been written to an output folder, replaced ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(output, "data").rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -147,3 +147,16 @@ def test_one_year_of_the_backfill_can_be_replaced_alone(spark, tables, output):
     renamed = tables(algae_ca=[weed_row(site="Reef", survey_year=year) for year in (2024, 2025)])
     redone = marts.biodiversity_all_years(spark, renamed, output, redo_years=[2023, 2024])
     assert set(by_key(redone, "year", "site_name")) == {(2024, "Reef"), (2025, "Cove")}
+
+
+def test_a_default_backfill_keeps_its_finished_years_and_redoes_changed_ones_unasked(spark, tables, output):
+    rows = [weed_row(survey_year=year) for year in range(2006, 2026)]
+    with stopped_at_publication(3):
+        marts.biodiversity_all_years(spark, tables(algae_ca=rows), output)
+    finished = Warehouse(spark, output).parts(marts.ALL_YEARS_MART)
+    assert sorted(map(int, finished)) == list(range(2006, 2014))
+
+    changed = tables(algae_ca=[*rows[1:], weed_row(site="Reef", survey_year=2008)])
+    assert_agrees_with_sql(marts.biodiversity_all_years, marts.biodiversity_all_years(spark, changed, output), changed)
+    stored = Warehouse(spark, output).parts(marts.ALL_YEARS_MART)
+    assert [year for year in sorted(finished) if stored.get(year) != finished[year]] == ["2006", "2008"]

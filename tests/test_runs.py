@@ -6,7 +6,8 @@ import pytest
 
 from kelpline import cli
 from kelpline.operators.expectations import WARN, check, has_failed, never, not_null, one_row_per, unique
-from kelpline.plans import marts, marts_sql, models, runs
+from kelpline.plans import loading, marts, marts_sql, models, runs
+from kelpline.plans.descriptions import MODELS
 from kelpline.plans.loading_sql import LOAD_RAW_CSV_SQL
 from kelpline.sources.warehouse import Warehouse
 from tests.support import (
@@ -17,15 +18,42 @@ from tests.support import (
     sheet_row,
     stopped_at_publication,
     update_row,
+    upload,
+    weed_row,
+    write_file,
 )
 
 
-def test_a_run_publishes_every_model_under_its_name(spark, messy, output):
-    names = by_key(runs.run_all_models(spark, messy, output), "model")
-    assert len(names) == 10
-    for name in names:
-        assert_agrees_with_sql(getattr(marts if name in runs.MARTS else models, name), spark.table(name), messy)
-        assert spark.catalog.getTable(name).isTemporary == (name not in runs.MARTS)
+def test_a_new_session_finds_every_model_described_under_its_name(spark, data_dir, output):
+    dictionary = by_key(runs.publish_model_catalog(spark, data_dir, output), "model", "column_name")
+    assert len(dictionary) == 99
+    reader = spark.newSession()
+    for name in MODELS:
+        rows = reader.table(name).toArrow()
+        assert_agrees_with_sql(getattr(marts if name in runs.MARTS else models, name), rows, data_dir)
+        kind = "table" if name in runs.MARTS else "view"
+        for position, (column, data_type) in enumerate(reader.table(name).dtypes, 1):
+            entry = dictionary[name, column]
+            assert entry[2:7] == (kind, position, data_type, len(rows), rows[column].null_count)
+            assert entry[7:] == (MODELS[name].rows, MODELS[name].columns[column])
+    lineage = reader.sql("SHOW TBLPROPERTIES biodiversity_mart ('lineage')").first().value
+    assert lineage == "west_coast_sites,shannon_diversity"
+    assert "OR" in reader.catalog.getTable("algae_or").description
+
+
+def test_views_follow_the_raw_files_and_marts_wait_for_a_run(spark, tables, output):
+    data_dir = tables()
+    assert {row.row_count for row in runs.publish_model_catalog(spark, data_dir, output).collect()} == {0}
+    write_file(Path(data_dir, "algae_ca.parquet"), "algae_ca", [sheet_row(), weed_row(transect=2)])
+    assert {name for name in MODELS if spark.table(name).isEmpty()} == set(runs.MARTS)
+
+
+def test_views_can_rest_on_an_export_or_on_loaded_tables(spark, tables, output):
+    loading.load_raw_csv(spark, tables(algae_uploads=[upload(1, sheet_row(site="Loaded"))]), output)
+    Path(output, "algae_or.csv").write_text(upload(2, weed_row(site='An "export"'))["content"])
+    runs.run_all_models(spark, output)
+    staged = spark.table("stage_west_coast").select("state", "site_name", "stipes_raw")
+    assert sorted(staged.collect()) == [("CA", "Loaded", 5), ("OR", 'An "export"', None)]
 
 
 def test_a_stopped_run_leaves_the_previous_marts_and_the_next_replaces_them(spark, tables, output):

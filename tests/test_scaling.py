@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from kelpline.cli import JOBS
 from kelpline.operators import joins, updates
 from kelpline.operators.joins import lookup
-from kelpline.plans import community, marts, models
-from kelpline.sources.raw import ALGAE_CA, UPDATES, read_california, read_observations
+from kelpline.plans import community, marts, models, runs
+from kelpline.sources.raw import ALGAE_CA, UPDATES, RawTable, read_california, read_observations
 from tests.support import assert_same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,25 +68,27 @@ def test_both_sides_of_the_absence_join_share_one_scan(spark, generated, plan):
     assert text.count("FileScan") == 1
 
 
-def test_a_few_touched_sites_become_a_filter_of_the_scan_and_many_are_joined(spark, messy, plan, monkeypatch):
+@pytest.mark.parametrize("others, is_pushed", [(1_000, True), (joins.MAX_FILTER_VALUES, False)])
+def test_touched_sites_become_a_filter_of_the_scan_unless_they_are_very_many(spark, messy, plan, others, is_pushed):
     observations = read_observations(spark, messy)
-    touched = spark.createDataFrame([("CA", "Cove"), ("OR", None)], "state string, site string")
-    expected = observations.where("state = 'CA' AND site = 'Cove' OR state = 'OR' AND site IS NULL")
-    for limit, is_pushed in ((2, True), (1, False)):
-        monkeypatch.setattr(updates, "MAX_FILTER_SITES", limit)
-        chosen = updates.only_sites(observations, touched)
-        assert ("EqualTo(site,Cove)" in plan(chosen)) == is_pushed
-        assert_same_rows(chosen, expected)
-
-
-@pytest.mark.parametrize("bits", [128, joins.SCREEN_BITS])
-def test_the_screen_changes_no_result_however_many_strangers_it_lets_by(spark, messy, monkeypatch, bits):
-    observations, surveys = read_observations(spark, messy), updates.surveys_of(UPDATES.read(spark, messy))
-    unscreened = {select: select(observations, surveys) for select in (joins.with_keys, joins.without_keys)}
-    monkeypatch.setattr(joins, "SCREEN_BEYOND_KEYS", 0)
-    monkeypatch.setattr(joins, "SCREEN_BITS", bits)
-    for select, expected in unscreened.items():
-        assert_same_rows(select(observations, surveys), expected)
+    touched = spark.createDataFrame([("Cove", "CA"), (None, "OR"), ("it's ${a}\\", "CA")], "site string, state string")
+    chosen = joins.with_keys(observations, touched.union(spark.range(others).selectExpr("string(id)", "'CA'")))
+    assert ("In(site" in plan(chosen)) == is_pushed
+    assert_same_rows(chosen, observations.where("state = 'CA' AND site = 'Cove' OR state = 'OR' AND site IS NULL"))
+
+
+@pytest.mark.parametrize("job", [marts.giant_kelp_mart, runs.run_data_tests])
+def test_the_kelp_jobs_read_california_once(spark, messy, monkeypatch, job):
+    rows, seen = ALGAE_CA.read(spark, messy), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(RawTable, "read", lambda *_: rows.mapInArrow(counted, rows.schema))
+    job(spark, messy).collect()
+    assert seen.value == rows.count()
 
 
 def test_tasks_pass_on_only_their_own_top_sites(spark, generated, plan):

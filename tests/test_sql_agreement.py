@@ -9,7 +9,7 @@ from kelpline.cli import JOBS
 from tests.support import assert_agrees_with_sql, sql_of
 
 STATED = [name for name, job in JOBS.items() if sql_of(job)]
-ESTIMATED = [name for name in JOBS if name not in STATED]
+ESTIMATED = [name for name in JOBS if name not in (*STATED, "publish_model_catalog")]
 
 
 @pytest.fixture(scope="module")

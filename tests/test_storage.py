@@ -1,12 +1,15 @@
 """Output folders and the shared scratch folder."""
 
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kelpline.sources.scratch import new_scratch_folder, shared_folder
+from kelpline.sources.catalog import Description
+from kelpline.sources.files import Folder
+from kelpline.sources.scratch import materialize, new_scratch_folder, shared_folder, temporary_tables
 from kelpline.sources.warehouse import Warehouse, publish_table, publish_tables
 
 
@@ -47,7 +50,7 @@ def test_a_catalog_table_follows_later_publications_by_other_jobs(spark, tmp_pat
     output = str(tmp_path / "diver's tables")
     warehouse = Warehouse(spark, output)
     warehouse.store("catalogued", spark.range(1))
-    warehouse.register("catalogued")
+    warehouse.register("catalogued", Description("One number.", {"id": "The number."}))
     warehouse.publish()
     assert spark.table("catalogued").count() == 1
     publish_table("catalogued", spark.range(5), output)
@@ -62,6 +65,40 @@ def test_parts_are_replaced_emptied_or_kept(spark, output):
     assert ids(spark, output, "numbers") == [0, 5, 11]
 
 
+def test_patches_replace_and_delete_rows_and_stay_few(spark, output):
+    random, expected = Random(0), dict.fromkeys([None, *range(40)], 0)
+    publish_table("values", spark.createDataFrame(expected.items(), "key long, value long"), output)
+    for step in range(1, 13):
+        deleted, *changed = random.sample([None, *range(5), *range(38, 44)], 3)
+        expected = {key: value for key, value in expected.items() if key != deleted} | dict.fromkeys(changed, step)
+        keys, warehouse = spark.range(1).select(F.explode(F.lit([deleted, *changed]))), Warehouse(spark, output)
+        keys = keys.selectExpr("bigint(col) AS key")
+        warehouse.patch("values", keys, keys.where(~F.col("key").eqNullSafe(deleted)).selectExpr("*", f"{step}L value"))
+        warehouse.publish()
+        assert sorted(Warehouse(spark, output).read("values").collect(), key=hash) == sorted(expected.items(), key=hash)
+        assert dict(spark.sql(warehouse.query("values")).collect()) == expected
+        assert len(warehouse.folders("values")) <= 5
+
+
+def test_a_table_that_owns_its_files_is_not_replaced_in_the_catalog(spark, output):
+    spark.range(3).write.saveAsTable("owned")
+    warehouse = Warehouse(spark, output)
+    warehouse.store("owned", spark.range(1))
+    warehouse.register("owned", Description("One number.", {"id": "The number."}))
+    with pytest.raises(ValueError, match="its own data"):
+        warehouse.publish()
+    assert spark.table("owned").count() == 3
+
+
+def test_temporary_tables_go_and_other_working_data_stays(spark):
+    lasting, shared = materialize(spark.range(3)), Folder(spark, shared_folder(spark))
+    before = set(shared.names(""))
+    with temporary_tables(spark) as store:
+        assert store(lasting).count() == 3
+    assert set(shared.names("")) <= before
+    assert lasting.count() == 3
+
+
 def test_only_replaced_folders_are_listed_as_unused(spark, output):
     replaced = publish_tables(spark, output, {"numbers": spark.range(1)}).location("numbers")
     warehouse = publish_tables(spark, output, {"numbers": spark.range(2)})

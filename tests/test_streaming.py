@@ -20,6 +20,7 @@ from tests.support import (
     run_sql,
     sheet_row,
     stopped_at_publication,
+    stored_rows,
     update_row,
     upload,
     weed_row,
@@ -125,16 +126,24 @@ def test_a_mistyped_data_folder_is_not_taken_for_an_empty_one(spark, zone):
         surveys.stream_absences(spark, zone.path)
 
 
-def test_a_small_batch_rewrites_only_the_part_it_touches(spark, zone, output):
-    def parts_after(*rows: dict) -> set[str]:
-        zone.deliver("algae_updates", *rows)
-        surveys.stream_biodiversity(spark, zone.path, output)
-        return set(Warehouse(spark, output).parts(surveys.BIODIVERSITY.name).values())
+@pytest.mark.parametrize("job", UPDATE_STREAMS[:3])
+def test_a_batch_writes_as_much_to_a_large_table_as_to_a_small_one(spark, tmp_path, job):
+    def written_by_a_few_surveys(sites: int) -> int:
+        zone, output = LandingZone(tmp_path / f"data-{sites}"), str(tmp_path / f"output-{sites}")
+        rows = [
+            kind(site=f"Site {site}", survey_date=f"2025-06-{day}", transect=transect)
+            for site in range(sites)
+            for day in (site % 9 + 1, site % 17 + 10)
+            for transect, kind in enumerate((sheet_row, weed_row), 1)
+        ]
+        zone.deliver("algae_updates", *(update_row(number, 1, row) for number, row in enumerate(rows)))
+        job(spark, zone.path, output)
+        before = stored_rows(output)
+        zone.deliver("algae_updates", *(update_row(-number, 2, row) for number, row in enumerate(rows[:40:3], 1)))
+        assert_agrees_with_sql(job, job(spark, zone.path, output), zone.path)
+        return stored_rows(output) - before
 
-    before = parts_after(*(update_row(number, 1, weed_row(site=f"Site {number}")) for number in range(40)))
-    after = parts_after(update_row(99, 2, weed_row()))
-    assert len(before) == len(after) > 1
-    assert len(after - before) == 1
+    assert written_by_a_few_surveys(100) == written_by_a_few_surveys(1_000) < 60
 
 
 def test_each_upload_is_loaded_once_across_stops_and_repeated_announcements(spark, zone, output):
@@ -195,3 +204,12 @@ def test_an_upload_redoes_only_its_own_sites_and_another_year_redoes_all(spark,
     assert list(by_key(ingest.stream_upload_marts(spark, zone.path, output), "site_name")) == ["Cove", "Reef"]
     assert list(by_key(Warehouse(spark, output).read("biodiversity_mart_touched_sites"), "site")) == ["Reef"]
     assert list(by_key(ingest.stream_upload_marts(spark, zone.path, output, year=2020), "site_name")) == ["Old"]
+
+
+def test_an_upload_writes_only_its_own_sites_to_the_marts(spark, zone, output):
+    zone.deliver("algae_uploads", upload(1, *(sheet_row(site=f"Site {number}") for number in range(300))))
+    ingest.stream_upload_marts(spark, zone.path, output)
+    before = stored_rows(output)
+    zone.deliver("algae_uploads", upload(2, weed_row(site="Site 7")))
+    assert_agrees_with_sql(ingest.stream_upload_marts, ingest.stream_upload_marts(spark, zone.path, output), zone.path)
+    assert stored_rows(output) - before < 15

@@ -1,8 +1,11 @@
 """Later deliveries: merging them, refreshing the marts and keeping their history."""
 
+import os
+from pathlib import Path
+
 import pytest
 
-from kelpline.plans import marts, updates
+from kelpline.plans import marts, repairs, runs, updates
 from kelpline.sources.warehouse import Warehouse
 from tests.messy_tables import messy_tables
 from tests.support import (
@@ -10,8 +13,10 @@ from tests.support import (
     by_key,
     sheet_row,
     stopped_at_publication,
+    stored_rows,
     update_row,
     weed_row,
+    write_file,
 )
 
 APPLYING_JOBS = [updates.merge_survey_updates, updates.refresh_kelp_mart, updates.refresh_biodiversity_mart]
@@ -100,3 +105,46 @@ def test_a_refresh_after_a_full_rebuild_applies_all_updates_again(spark, tables,
     assert_agrees_with_sql(job, job(spark, data_dir, output), data_dir)
     with pytest.raises(ValueError, match="not that of 2024"):
         job(spark, data_dir, output, year=2024)
+
+
+@pytest.mark.parametrize("job", APPLYING_JOBS[1:])
+def test_a_second_refresh_reads_only_new_deliveries_and_writes_only_their_sites(spark, tables, tmp_path, output, job):
+    sites = [sheet_row(site=f"Site {number}") for number in range(400)]
+    first = [update_row(number, 1, row | {"stipes": 9}) for number, row in enumerate(sites[:300])]
+    second = [update_row(900, 2, weed_row(site="Site 7")), update_row(901, 2, sheet_row(site="New"))]
+    for name, rows in (("algae_ca", sites), ("algae_or", []), ("algae_wa", [])):
+        write_file(tmp_path / f"{name}.parquet", name, rows)
+    old_file = Path(tmp_path, "algae_updates.parquet", "1.parquet")
+    write_file(old_file, "algae_updates", first)
+    files, before = job(spark, str(tmp_path), output).inputFiles(), stored_rows(output)
+
+    # The old delivery is deliberately corrupted, keeping its size and time, so that reading it again would fail.
+    status = old_file.stat()
+    old_file.write_bytes(bytes(status.st_size))
+    os.utime(old_file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_file(old_file.with_name("2.parquet"), "algae_updates", second)
+    refreshed = job(spark, str(tmp_path), output)
+    assert_agrees_with_sql(job, refreshed, tables(algae_ca=sites, algae_updates=first + second))
+    assert set(files) < set(refreshed.inputFiles())
+    assert stored_rows(output) - before <= 10
+
+
+def test_the_catalog_follows_a_patched_mart_and_a_rebuild(spark, tables, output):
+    sites = [sheet_row(site=f"Site {number}") for number in range(20)]
+    data_dir = tables(algae_ca=ORIGINALS + sites, algae_updates=DELIVERED)
+    runs.run_all_models(spark, data_dir, output)
+    for job in (updates.refresh_kelp_mart, marts.giant_kelp_mart):
+        job(spark, data_dir, output)
+        assert_agrees_with_sql(job, spark.newSession().table(marts.KELP_MART), data_dir)
+
+
+def test_a_delivery_replaces_its_survey_in_repaired_and_merged_tables(spark, tables, tmp_path):
+    survey = sheet_row(site="Cove ", survey_date="2025-6-4")
+    folders = [tmp_path / name for name in ("repaired", "merged", "merged-again")]
+    repairs.repair_typing_errors(spark, tables(algae_ca=[survey | {"stipes": 500}]), str(folders[0]))
+    for batch_id, (source, target) in enumerate(zip(folders, folders[1:])):
+        write_file(source / "algae_updates.parquet", "algae_updates", [update_row(batch_id, batch_id, survey)])
+        merged = updates.merge_survey_updates(spark, str(source), str(target))
+        assert merged.select("batch_id", "site", "survey_date", "stipes").collect() == [
+            (batch_id, "Cove", "2025-06-04", 5)
+        ]
