@@ -8,12 +8,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from kelpline.operators.expectations import has_failed
-from kelpline.plans import community, kelp, loading, marts, models, quality, repairs, runs, sites, species, updates
+from kelpline.plans import (
+    community,
+    fauna,
+    kelp,
+    loading,
+    marts,
+    models,
+    quality,
+    repairs,
+    runs,
+    sites,
+    species,
+    updates,
+)
 from kelpline.session import get_session
 from kelpline.streaming import ingest, monitors, surveys
 from kelpline.streaming.live_table import CATCH_UP, Pace
 
-_BATCH_MODULES = (runs, marts, models, loading, updates, quality, repairs, community, species, kelp, sites)
+_BATCH_MODULES = (runs, marts, models, loading, updates, quality, repairs, community, species, kelp, fauna, sites)
 _STREAM_MODULES = (ingest, surveys, monitors)
 
 # Every public function of (spark, data_dir) in those modules is a job.

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kelpline.learning import bootstrap, clustering, ordination, similarity
 from kelpline.operators import community
+from kelpline.operators.hotspots import hotspots
 from kelpline.operators.staging import stage_counts
+from kelpline.plans.marts import build_biodiversity_mart
 from kelpline.plans.models import stage_west_coast
 from kelpline.protocol import REPORT_YEAR
 from kelpline.sources.raw import INVERTEBRATES, read_observations
@@ -34,6 +36,11 @@ def diversity_classes(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
     return community.diversity_classes(stage_west_coast(spark, data_dir, year))
 
 
+def diversity_hotspots(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Find stretches of coast with unusually high or low diversity, to tell a wide barren from one poor site."""
+    return hotspots(build_biodiversity_mart(read_observations(spark, data_dir), year), "hill_1d")
+
+
 def regional_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each region's yearly diversity into the part within sites and the part between them."""
     return community.regional_diversity(_all_years(spark, data_dir))

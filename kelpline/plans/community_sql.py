@@ -1,6 +1,7 @@
 """The community analyses that have one exact answer, and the inputs of the others, in DuckDB SQL."""
 
 from kelpline.plans import shared_sql as shared
+from kelpline.plans.marts_sql import BIODIVERSITY_MART_SQL
 from kelpline.plans.shared_sql import abundances, communities
 
 _NAMED_SNAPSHOT = f"{shared.SNAPSHOT} AND site IS NOT NULL"
@@ -99,3 +100,18 @@ FROM ({communities(_SITE_YEARS)}) JOIN (
     FROM (SELECT * REPLACE (nullif(distance, 0) AS distance) FROM invert_counts) GROUP BY ALL
 ) USING (state, site, survey_year)
 """
+
+DIVERSITY_HOTSPOTS_SQL = f"""
+WITH sites AS (
+    SELECT *, count(*) OVER () AS n, avg(hill_1d) OVER () AS m,
+           if(min(hill_1d) OVER () < max(hill_1d) OVER (), stddev_pop(hill_1d) OVER (), NULL) AS s
+    FROM ({BIODIVERSITY_MART_SQL}) WHERE site_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+), around AS (
+    SELECT a.state, a.site_name, a.hill_1d, a.n, a.m, a.s, count(*) AS k, avg(b.hill_1d) AS local_mean
+    FROM sites a, sites b WHERE {shared.metres("a", "b")} <= 10000 GROUP BY ALL
+)
+SELECT state, site_name, hill_1d, k AS sites_nearby, local_mean,
+       CASE WHEN k < n THEN (local_mean - m) / (s * sqrt((n - k) / (k * (n - 1)))) END AS z_score,
+       CASE WHEN z_score >= 1.96 THEN 'high' WHEN z_score <= -1.96 THEN 'low' ELSE 'neither' END AS spot
+FROM around
+"""

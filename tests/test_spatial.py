@@ -1,4 +1,4 @@
-"""Nearest neighbours and complexes against a comparison of every site with every other."""
+"""Nearest neighbours, complexes and hot spots against a comparison of every site with every other."""
 
 import numpy as np
 import pytest
@@ -6,6 +6,7 @@ import pytest
 from kelpline.functions.geo import EARTH_RADIUS_M
 from kelpline.operators import complexes
 from kelpline.operators.components import connected_components
+from kelpline.operators.hotspots import hotspots
 from kelpline.operators.neighbours import nearest_sites
 from tests.support import by_key
 
@@ -85,3 +86,12 @@ def test_components_of_a_star_and_a_ring(spark):
     for node, row in labels.items():
         members.setdefault(row.component, set()).add(node)
     assert sorted(members.values(), key=len) == [set(range(1000, 1040)), set(range(300))]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_neighbourhoods_are_summed_exactly(spark, layout):
+    sites = site_table(spark, LAYOUTS[layout]).selectExpr("*", "try_cast(site_name AS DOUBLE) % 7 AS level")
+    found = hotspots(sites, "level", radius_m=1_000).orderBy("site_name").collect()
+    within = distances(LAYOUTS[layout]) <= 1_000
+    assert [row.sites_nearby for row in found] == within.sum(axis=1).tolist()
+    assert [row.local_mean for row in found] == pytest.approx(within @ (np.arange(len(within)) % 7) / within.sum(1))
