@@ -76,17 +76,19 @@ def fit_url_model(
         return UrlModel(0.0, [0.0] * buckets)
     sizes, blocked = np.array([(len(features), label) for features, label in rows]).T
     example = np.repeat(np.arange(len(rows)), sizes)
-    bucket, value = np.array([each for features, _ in rows for each in features], int), sizes[example] ** -0.5
+    used, bucket = np.unique(np.array([each for features, _ in rows for each in features], int), return_inverse=True)
+    value = sizes[example] ** -0.5
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         odds = np.bincount(example, weights[bucket] * value, len(rows)) + weights[-1]
         error = ((1 + np.tanh(odds / 2)) / 2 - blocked) / len(rows)
-        gradient = np.append(np.bincount(bucket, error[example] * value, buckets), error.sum())
+        gradient = np.append(np.bincount(bucket, error[example] * value), error.sum())
         mean = np.mean(np.logaddexp(0, odds) - blocked * odds)
         return mean + penalty / 2 * weights @ weights, gradient + penalty * weights
 
-    *weights, bias = minimize(loss, buckets + 1).round(6).tolist()
-    return UrlModel(bias, weights)
+    fitted, weights = minimize(loss, len(used) + 1).round(6), np.zeros(buckets)
+    weights[used] = fitted[:-1]
+    return UrlModel(float(fitted[-1]), weights.tolist())
 
 
 def block_probability(url: Column | str, model: UrlModel) -> Column:
