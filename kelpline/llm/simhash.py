@@ -139,10 +139,11 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4, cell_variants: i
             links.extend(_spanning_links(_colliding_pairs(*share, max_distance), forest))
         return pa.Table.from_pylist(links, schema)
 
-    moved = prints.select("fingerprint").distinct().withColumn("move", F.explode(constant(list(ball), "array<long>")))
-    cells = moved.withColumn("cell", _cell(F.col("fingerprint"), cell_bits).bitwiseXOR(F.col("move")))
-    # A fixed number of partitions, because each of these small rows stands for much work.
+    # Both shuffles have a fixed number of partitions, because each of their small rows stands for much work.
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(partitions, F.hash("fingerprint"))
+    moved = distinct.withColumn("move", F.explode(constant(list(ball), "array<long>")))
+    cells = moved.withColumn("cell", _cell(F.col("fingerprint"), cell_bits).bitwiseXOR(F.col("move")))
     return cells.repartition(partitions, "cell").groupBy("cell").applyInArrow(link, "a long, b long").distinct()
 
 
