@@ -94,6 +94,11 @@ def _per_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Spans grow with the corpus, so they are never broadcast. A hash join spares the sorting of the texts."""
+    return lookup(docs, spans.hint("shuffle_hash"), ROW_KEY, how)
+
+
 def _blocks(docs: DataFrame, anchors: DataFrame, min_words: int, block_windows: int) -> DataFrame:
     """The blocks of words (start, end, text, digest) that hold every window whose anchor two documents share."""
     owners = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
@@ -108,7 +113,7 @@ def _blocks(docs: DataFrame, anchors: DataFrame, min_words: int, block_windows:
 
         return F.transform("spans", block)
 
-    placed = lookup(docs, _per_document(cut), ROW_KEY)
+    placed = _with_spans(docs, _per_document(cut), "inner")
     blocks = placed.select(*ROW_KEY, F.inline(let(words_of("text"), with_text)))
     return blocks.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
@@ -198,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, block_windows
     row, spans = F.col("row"), F.coalesce("spans", F.array().cast(_SPANS))
     text = F.when(F.isnull("spans"), row["text"]).otherwise(_without(row["text"], F.col("spans")))
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    cut = lookup(keyed_rows(docs), found, ROW_KEY, "left")
+    cut = _with_spans(keyed_rows(docs), found, "left")
     cut = cut.select("row", text.alias("text"), spans.alias("removed_spans"), removed.alias("n_removed"))
     kept = [name for name in docs.columns if name.lower() not in ("removed_spans", "n_removed")]
     columns = [F.col(name) if name.lower() == "text" else row[name].alias(name) for name in kept]
