@@ -10,11 +10,14 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelpline.llm.expressions import indexes, or_empty
+from kelpline.llm.expressions import or_empty
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+# Examples grow with the square of a conversation's length, so a task expands at most this many turns of one.
+TURNS_PER_TASK = 128
+
 
 def escape(text: Column) -> Column:
     r"""Break every '<|' with a backslash, so that a text cannot pose as a control string.
@@ -33,6 +36,17 @@ def _rendered(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"), escape(turn["text"]), F.lit(TURN_END))
 
 
+def _shared_out(conversations: DataFrame) -> DataFrame:
+    """Rows that each answer for a conversation's ``turns`` from ``first`` on. Only long ones are shuffled again."""
+    first, length = F.col("first"), F.size("turns")
+    starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(TURNS_PER_TASK)))
+    short = conversations.where(length <= TURNS_PER_TASK).select("*", length.alias("length"), F.lit(0).alias("first"))
+    long = conversations.where(length > TURNS_PER_TASK).select("*", length.alias("length"), starts.alias("first"))
+    partitions = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long = long.withColumn("turns", F.slice("turns", 1, first + TURNS_PER_TASK))
+    return short.unionByName(long.repartition(partitions, "conv_id", first))
+
+
 def expand_examples(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
     """Turn rows (conv_id, turn, role, text) into one example per turn of the target role.
 
@@ -41,8 +55,8 @@ def expand_examples(turns: DataFrame, target_role: str = "assistant", keep_unans
     the entire conversation. With ``keep_unanswered``, a conversation that ends on another role gets such an
     example too, with an empty mask, so that no turn is lost.
 
-    Only the turns are shuffled, and examples are spelled out one at a time afterwards. Since an example holds
-    all its context, a conversation has to fit in one row; texts are never cut.
+    Only turns are shuffled. Examples are spelled out one at a time afterwards, those of a long conversation by
+    many tasks. Since an example holds all its context, a conversation has to fit in one row; texts are never cut.
 
     Null texts and roles are empty. Turns without a number come last, and ties are ordered by role and text.
     A repeated row is a further turn. Rows without a conv_id form one conversation. Other columns are ignored,
@@ -50,17 +64,17 @@ def expand_examples(turns: DataFrame, target_role: str = "assistant", keep_unans
     """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    conversations = _shared_out(turns.groupBy("conv_id").agg(in_order.alias("turns")))
 
     def ending(place: Column) -> Column:
         turn = F.col("turns")[place]
-        is_target, is_last = turn["role"] == target_role, place == F.size("turns") - 1
+        is_target, is_last = turn["role"] == target_role, place == F.col("length") - 1
         masked = F.when(is_target, F.length(escape(turn["text"]))).otherwise(0)
         example = F.struct((place + 1).alias("n_turns"), masked.alias("loss_length"), is_last.alias("is_whole"))
         return F.when(is_target | is_last & F.lit(keep_unanswered), example)
 
-    endings = F.array_compact(F.transform(indexes(F.size("turns")), ending))
-    rendered = conversations.select("conv_id", "turns", F.transform("turns", _rendered).alias("rendered"))
+    endings = F.array_compact(F.transform(F.sequence("first", F.size("turns") - 1), ending))
+    rendered = conversations.withColumn("rendered", F.transform("turns", _rendered))
     examples = rendered.select("conv_id", "rendered", F.inline(endings))
     examples = examples.withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
     loss_start = F.length("text") - len(TURN_END) - F.col("loss_length")

@@ -1,6 +1,6 @@
 """The operators applied to the whole tables of a data folder, each as a function of a session and that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import flag
@@ -8,7 +8,7 @@ from kelpline.llm import chat, pieces
 from kelpline.llm.capture_index import url_ranges
 from kelpline.llm.corpus import read_table
 from kelpline.llm.decontamination import find_contamination
-from kelpline.llm.expressions import words_of
+from kelpline.llm.expressions import let, words_of
 from kelpline.llm.language_model import score_chunks, train_language_model
 from kelpline.llm.licenses import scan_licenses
 from kelpline.llm.piece_lattice import PieceModel
@@ -91,23 +91,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read back from these what each conversation holds and trains on."""
+
+    def digest(parsed: Column) -> Column:
+        lines = F.transform(parsed, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        spelled = F.sha2(F.array_join(lines, ""), 256)
+        return F.struct(F.size(parsed).cast("long").alias("n_turns"), spelled.alias("turns_sha256"))
+
     examples = chat.expand_examples(turns, keep_unanswered=True).select(
         "conv_id",
         F.length("text").alias("chars"),
         F.struct("n_turns", chat.trained_text().alias("text")).alias("trained"),
-        F.when(F.col("is_whole"), chat.parse_turns("text")).alias("turns"),
+        F.when(F.col("is_whole"), let(chat.parse_turns("text"), digest)).alias("whole"),
     )
     conversations = examples.groupBy("conv_id").agg(
-        F.flatten(F.collect_list("turns")).alias("turns"),
+        F.max("whole").alias("whole"),
         F.array_join(F.sort_array(F.collect_list("trained"))["text"], "").alias("trained"),
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "whole.*",
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -56,10 +56,16 @@ def test_odd_conversations_read_back_exactly(spark):
     assert not uses_python(result)
 
 
-def test_examples_are_never_shuffled(spark, generated):
+def test_a_long_conversation_is_expanded_by_several_tasks(spark):
+    turns = table(spark, [(1, turn, "assistant", "ok") for turn in range(1_000)], TURNS)
+    made = expand_examples(turns).select("n_turns", F.spark_partition_id()).collect()
+    assert sorted(n_turns for n_turns, _ in made) == list(range(1, 1_001))
+    assert len({task for _, task in made}) > 2
+
+
+def test_all_conversations_of_a_data_folder_read_back(spark, generated):
     turns = spark.read.parquet(f"{generated}/conversations.parquet")
     result = chat_digests(turns)
-    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert unordered(result.drop("formatted_chars", "n_examples").collect()) == plain_digests(turns.collect())
 
 
