@@ -23,7 +23,7 @@ def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataF
 
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY`` for a table of documents."""
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     hashes = shingles(words_of(lower_ascii("text")), shingle_words, lambda words: F.xxhash64(F.array_join(words, " ")))
     hashed = docs.select(*row_key(), hashes.alias("hashes"))
-    return hashed.mapInArrow(vote, hashed.drop("hashes").schema.add("fingerprint", "long"))
+    return hashed.mapInArrow(vote, "doc_id long, text_hash long, fingerprint long")
 
 
 def _ball(radius: int, cell_bits: int) -> dict[int, np.ndarray]:

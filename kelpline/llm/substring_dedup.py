@@ -197,7 +197,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, block_windows
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(*row_key(), "text")
     with temporary_tables(docs.sparkSession) as store:
-        texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
         found = materialize(_spans(texts, min_words, block_windows, store))
 
     row, spans = F.col("row"), F.coalesce("spans", F.array().cast(_SPANS))

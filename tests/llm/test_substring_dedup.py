@@ -61,7 +61,7 @@ def test_odd_rows_agree_with_comparing_all_windows(spark):
 
 def test_the_rest_keeps_its_spacing_and_the_row_its_columns(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\ny a\tb  c z\n"), (3, None)])
-    result = remove_repeated_passages(docs, min_words=3)
+    result = remove_repeated_passages(docs.withColumn("doc_id", docs.doc_id.cast("int")), min_words=3)
     rows = {row.doc_id: row for row in result.collect()}
     assert [rows[doc_id].text for doc_id in (1, 2, 3)] == ["a b c", " x\n\ny z\n", None]
     assert [tuple(span) for span in rows[2].removed_spans] == [(2, 5)]
