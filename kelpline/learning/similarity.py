@@ -31,7 +31,11 @@ log = logging.getLogger(__name__)
 TOLERANCE = 0.01
 TARGET_QUALITY = 0.97
 
+# The audited profiles go to every task, so they are drawn from those of a bounded length. All sites are searched,
+# and compared with the audited ones, on all their shares.
 _AUDITED_SITES = 200
+_AUDITED_LENGTH = 25_000
+
 _ORDERINGS_AT_ONCE = 4
 _DIGITS = 128
 _DIGITS_PER_ORDERING = 32
@@ -143,7 +147,8 @@ def _best(pairs: DataFrame, matches: int, *tie_break: str) -> DataFrame:
 
 def _audit(profiles: DataFrame, matches: int) -> DataFrame:
     """The similarity of the true last match of a few sites, by one exact pass over all profiles."""
-    drawn = profiles.orderBy(F.xxhash64(*SITE)).limit(_AUDITED_SITES).toArrow().combine_chunks().to_batches()[0]
+    chosen = profiles.where(F.size("profile") <= _AUDITED_LENGTH).orderBy(F.xxhash64(*SITE)).limit(_AUDITED_SITES)
+    drawn = pa.RecordBatch.from_struct_array(chosen.select(F.struct("*")).toArrow()[0].combine_chunks())
 
     def closest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         audited = _holders(drawn)
@@ -179,21 +184,21 @@ def _merged(found: DataFrame | None, pairs: DataFrame, matches: int) -> DataFram
 
 
 def _search(profiles: DataFrame, sites: int, reach: int, matches: int) -> DataFrame:
-    """Add orderings until every site has its matches and the audited ones are good enough."""
+    """Add orderings until every site has its matches and the audited ones, if there are any, are good enough."""
     audit = F.broadcast(checkpoint(_audit(profiles.drop("digits"), matches)))
-    is_good = (F.col("similarity") >= F.col("true_last") - TOLERANCE).cast("int")
-    measures = F.count("*"), F.avg(is_good), F.avg(F.when(F.col("is_settled"), is_good))
+    is_good, is_settled = (F.col("similarity") >= F.col("true_last") - TOLERANCE).cast("int"), F.col("is_settled")
+    is_done = (F.count("*") == sites * matches) & F.coalesce(F.avg(is_good) >= TARGET_QUALITY, F.every(is_settled))
+    # Settled sites rest only while the audit does not show that they have settled too early.
+    are_trusted = ~flag(F.avg(F.when(is_settled, is_good)) < TARGET_QUALITY)
     found, orderings, flagged = None, range(_ORDERINGS_AT_ONCE), profiles.withColumn("is_open", F.lit(True))
     while True:
         found = _merged(found, _candidates(flagged, sites, orderings, reach, matches), matches)
-        rows, quality, settled_quality = found.join(audit, list(SITE), "left").agg(*measures).first()
-        log.info("%d orderings: %.1f%% of the audited matches are good", orderings.stop, 100 * quality)
-        if rows == sites * matches and quality >= TARGET_QUALITY:
+        done, trusted, quality = found.join(audit, list(SITE), "left").agg(is_done, are_trusted, F.avg(is_good)).first()
+        log.info("after %d orderings, the share of good audited matches is %s", orderings.stop, quality)
+        if done:
             return found
-        # Settled sites rest only while the audit bears out that they are done.
-        may_rest = F.col("is_settled") & F.lit((settled_quality or 0) >= TARGET_QUALITY)
-        resting = found.where(may_rest & (F.col("match_rank") == 1)).select(*SITE, "is_settled")
-        flagged = profiles.join(resting, list(SITE), "left").withColumn("is_open", ~flag(F.col("is_settled")))
+        resting = found.where(is_settled & F.lit(trusted) & (F.col("match_rank") == 1)).select(*SITE, "is_settled")
+        flagged = profiles.join(resting, list(SITE), "left").withColumn("is_open", ~flag(is_settled))
         orderings = range(orderings.stop, orderings.stop + max(_ORDERINGS_AT_ONCE, orderings.stop // 2))
 
 
