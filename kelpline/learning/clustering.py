@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelpline.learning.vectors import aggregates, array_literal, multiply, vector_of
+from kelpline.learning.vectors import array_literal, multiply, vector_of
 from kelpline.operators.community import hellinger
 from kelpline.operators.sites import SITE
 from kelpline.sources.scratch import checkpoint, materialize

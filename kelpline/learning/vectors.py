@@ -19,11 +19,6 @@ def vector_of(element: str, width: int) -> Column:
     return F.expr(f"transform(sequence(0, {width - 1}), i -> {element})")
 
 
-def aggregates(template: str, width: int) -> Column:
-    """An array whose element ``{i}`` is a SQL aggregate. It takes one call to the JVM, not several per element."""
-    return F.expr(f"array({', '.join(template.format(i=place) for place in range(width))})")
-
-
 def array_literal(numbers: Iterable[float]) -> Column:
     """A constant array of doubles."""
     return F.split(F.lit(",".join(repr(float(number)) for number in numbers)), ",").cast("array<double>")
@@ -43,7 +38,8 @@ def random_vector(key: str, width: int) -> Column:
 def multiply(entries: DataFrame, block: DataFrame, over: Sequence[str], by: Sequence[str], width: int) -> DataFrame:
     """The product of a matrix and a block keyed by ``over``, as a block keyed by ``by``; missing rows are zero."""
     terms = lookup(entries, block.select(*over, "vector"), over, "left")
-    return terms.groupBy(*by).agg(aggregates("coalesce(sum(value * vector[{i}]), 0D)", width).alias("vector"))
+    sums = ", ".join(f"coalesce(sum(value * vector[{place}]), 0D)" for place in range(width))
+    return terms.groupBy(*by).agg(F.expr(f"array({sums})").alias("vector"))
 
 
 def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:

@@ -19,9 +19,8 @@ def _repaired(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return repairs.repair(observations, *map(warehouse.read, CORRECTIONS))
 
 
-def stored_corrections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The corrections by name that a data folder's state tables have been through; none if they are as typed."""
-    source = Warehouse(spark, data_dir)
+def stored_corrections(source: Warehouse) -> dict[str, DataFrame]:
+    """The corrections by name that a folder's state tables have been through; none if they are as typed."""
     return {name: source.read(name) for name in CORRECTIONS} if source.notes.get("is_repaired") else {}
 
 

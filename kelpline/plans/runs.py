@@ -32,7 +32,7 @@ def _tested_summary(california: DataFrame) -> DataFrame:
     return checkpoint(kelp.sheet_summary(california, *failure_counts(KELP_TESTS["stage_history"])))
 
 
-def _kelp_models(summary: DataFrame) -> dict[str, DataFrame]:
+def kelp_models(summary: DataFrame) -> dict[str, DataFrame]:
     """The Giant Kelp models after staging by name, from a stored ``sheet_summary``."""
     fragments = kelp.fragments_of(summary)
     return {
@@ -45,7 +45,7 @@ def _kelp_models(summary: DataFrame) -> dict[str, DataFrame]:
 
 def _build_kelp(warehouse: Warehouse, summary: DataFrame) -> dict[str, DataFrame]:
     """Write the kelp mart and the report of bad dates, unpublished. Returns the models, the mart as stored."""
-    models = _kelp_models(summary)
+    models = kelp_models(summary)
     warehouse.replace({KELP_MART: models[KELP_MART], INVALID_DATES: kelp.invalid_dates_of(summary)})
     warn_of_invalid_dates(warehouse)
     return models | {KELP_MART: warehouse.read(KELP_MART)}
@@ -152,7 +152,7 @@ def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None =
     Failures of error severity are logged and make the command line exit with status 1; warnings do not.
     """
     warehouse, summary = Warehouse(spark, output_dir), _tested_summary(ALGAE_CA.read(spark, data_dir))
-    report = _store_test_report(warehouse, summary, _kelp_models(summary))
+    report = _store_test_report(warehouse, summary, kelp_models(summary))
     warehouse.publish()
     return report
 

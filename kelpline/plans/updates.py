@@ -33,7 +33,7 @@ _FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.fi
 
 def _like_the_state_tables(delivered: DataFrame, data_dir: str) -> DataFrame:
     """Give update rows the repairs that the folder's state tables have had, or they would miss their surveys."""
-    corrections = stored_corrections(delivered.sparkSession, data_dir)
+    corrections = stored_corrections(Warehouse(delivered.sparkSession, data_dir))
     return repair(delivered, *corrections.values()).select(*delivered.columns) if corrections else delivered
 
 
@@ -75,7 +75,7 @@ def merge_survey_updates(spark: SparkSession, data_dir: str, output_dir: str | N
         rejected = rejected.unionByName(warehouse.read(REJECTED_UPDATES)).distinct()
     _put_in_force(warehouse, MERGED_UPDATES, delivered, WEST_COAST)
 
-    in_force, corrections = warehouse.read(MERGED_UPDATES), stored_corrections(spark, data_dir)
+    in_force, corrections = warehouse.read(MERGED_UPDATES), stored_corrections(Warehouse(spark, data_dir))
     warehouse.replace({REJECTED_UPDATES: rejected, "merged_surveys": updates.surveys_of(in_force)} | corrections)
     warehouse.notes["is_repaired"] = bool(corrections)
     merged = updates.replace_surveys(read_observations(spark, data_dir), warehouse.read("merged_surveys"), in_force)

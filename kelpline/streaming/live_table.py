@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kelpline.operators.joins import lookup, with_keys, without_keys
 from kelpline.sources.files import Folder
@@ -137,7 +136,8 @@ class LiveTable:
         if number <= progress["last_batch"]:
             return
         touched, reported = (arrived.select(*key).distinct() for key in (self.tally_key, self.result_key))
-        held = with_keys(warehouse.read(self._tallies), reported)
+        held = warehouse.read(self._tallies)
+        held = with_keys(held, reported) if warehouse.folders(self._tallies) else held
         updated = self._merged(self.retain(lookup(held, touched, self.tally_key, "left_semi").unionByName(arrived)))
         current = warehouse.patch(self._tallies, touched, updated)
         if self.result_key != self.tally_key:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from kelpline.cli import JOBS
+from kelpline.operators.kelp import sheet_summary
 from kelpline.plans import kelp, marts, models
 from kelpline.plans.runs import kelp_models
 from kelpline.sources.raw import ALGAE_CA
@@ -85,7 +86,7 @@ def test_the_mart_can_follow_another_canopy_kelp(spark, tables):
 
 
 def test_models_from_shared_fragments_equal_those_built_alone(spark, messy):
-    for name, shared in kelp_models(ALGAE_CA.read(spark, messy)).items():
+    for name, shared in kelp_models(sheet_summary(ALGAE_CA.read(spark, messy))).items():
         assert_same_rows(shared, JOBS[name](spark, messy))
 
 
