@@ -11,7 +11,6 @@ from functools import lru_cache
 from itertools import chain
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

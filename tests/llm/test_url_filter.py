@@ -1,6 +1,5 @@
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from kelpline.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
