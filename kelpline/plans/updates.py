@@ -106,8 +106,8 @@ def _refresh(warehouse: Warehouse, mart: SiteMart, data_dir: str) -> DataFrame:
     touched = warehouse.store(f"{mart.name}_touched_sites", updates.sites_of(added if is_as_left else current))
     if not touched.isEmpty():
         current = with_keys(current, touched) if is_as_left else current
-        merged = updates.replace_surveys(with_keys(observations, touched), updates.surveys_of(current), current)
-        mart.patch(warehouse, touched, merged)
+        replaced = materialize(updates.surveys_of(current))
+        mart.patch(warehouse, touched, updates.replace_surveys(with_keys(observations, touched), replaced, current))
     warehouse.notes[applied] = warehouse.folders(mart.name)
     warehouse.publish()
     return warehouse.read(mart.name)

@@ -47,6 +47,11 @@ def test_views_follow_the_raw_files_and_marts_wait_for_a_run(spark, tables, outp
     write_file(Path(data_dir, "algae_ca.parquet"), "algae_ca", [sheet_row(), weed_row(transect=2)])
     assert {name for name in MODELS if spark.table(name).isEmpty()} == set(runs.MARTS)
 
+    # The old source is deliberately corrupted; that must not keep a run on other data from replacing the views.
+    Path(data_dir, "algae_ca.parquet").write_bytes(b"damaged")
+    runs.run_all_models(spark, tables(algae_ca=[sheet_row(site="Reef")]), output)
+    assert spark.table("site_history").first().site_name == "Reef"
+
 
 def test_views_can_rest_on_an_export_or_on_loaded_tables(spark, tables, output):
     loading.load_raw_csv(spark, tables(algae_uploads=[upload(1, sheet_row(site="Loaded"))]), output)
