@@ -1,3 +1,5 @@
+"""The texts built here, junk included, are made up for the tests."""
+
 import random
 from fractions import Fraction
 from itertools import pairwise
