@@ -4,24 +4,9 @@ Of n values below u, each keeps its lowest log2(u / n) bits in ``low``. The rest
 ``high`` has a zero to open each bucket and a one for each value in it, about two bits per value in all.
 """
 
-import numpy as np
-
-from kelpline.llm.batches import offsets_of
-
-# For each byte, the places of its set bits in rising order.
-_SELECT = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), kind="stable")
-
-
-class _Selector:
-    """Finds the kth set bit of a bit string through the number of set bits before each byte."""
+from functools import cached_property
 
-    def __init__(self, bits: np.ndarray):
-        self._bits, self._before = bits, offsets_of(np.bitwise_count(bits))
-        self.total = int(self._before[-1])
-
-    def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, side="right") - 1
-        return byte * 8 + _SELECT[self._bits[byte], ranks - self._before[byte]]
+import numpy as np
 
 
 class EliasFano:
@@ -30,7 +15,6 @@ class EliasFano:
     def __init__(self, low: np.ndarray, high: np.ndarray, width: int):
         self.low, self.high, self.width = low, high, width
         self._eight_bytes = np.ndarray(len(low) - 7, "<i8", low, strides=(1,))
-        self._value_bit, self._bucket_bit = _Selector(high), _Selector(~high)
 
     @classmethod
     def of(cls, values: np.ndarray) -> "EliasFano":
@@ -42,24 +26,34 @@ class EliasFano:
         high[(values >> width) + np.arange(1, len(values) + 1)] = True
         return cls(np.pad(np.packbits(low, bitorder="little"), (0, 8)), np.packbits(high, bitorder="little"), width)
 
+    @cached_property
+    def _select_one(self) -> np.ndarray:
+        """Where each value's bit stands in ``high``. A reader makes this directory once; it is not stored."""
+        return np.flatnonzero(np.unpackbits(self.high, bitorder="little").view(bool)).astype(np.uint32)
+
+    @cached_property
+    def _select_zero(self) -> np.ndarray:
+        """Where each bucket opens in ``high``."""
+        return np.flatnonzero(np.unpackbits(~self.high, bitorder="little").view(bool)).astype(np.uint32)
+
     def __len__(self) -> int:
-        return self._value_bit.total
+        return len(self._select_one)
 
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
         bit = places * self.width
         return self._eight_bytes[bit >> 3] >> (bit & 7) & ((1 << self.width) - 1)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._value_bit(places) - places - 1) << self.width | self._low_bits(places)
+        return (self._select_one[places] - places - 1) << self.width | self._low_bits(places)
 
     def successor(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first place from each start that holds at least the value (else the end), and whether it is equal.
 
         The high bits lead straight to the value's bucket, within which the low bits are bisected.
         """
-        bucket = np.minimum(values >> self.width, self._bucket_bit.total - 2)
-        left = np.clip(self._bucket_bit(bucket) - bucket, starts, ends)
-        limit = np.clip(self._bucket_bit(bucket + 1) - bucket - 1, starts, ends)
+        bucket = np.minimum(values >> self.width, len(self._select_zero) - 2)
+        left = np.clip(self._select_zero[bucket] - bucket, starts, ends)
+        limit = np.clip(self._select_zero[bucket + 1] - bucket - 1, starts, ends)
         right, wanted = limit.copy(), values - (bucket << self.width)
         unsettled = np.flatnonzero(left < right)
         while len(unsettled):

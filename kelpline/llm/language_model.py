@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.llm import ngram_trie
-from kelpline.llm.batches import binary_array, flat_bytes, list_array, offsets_of, run_starts, slices
+from kelpline.llm.batches import binary_array, flat_bytes, list_array, offsets_of, run_starts
 from kelpline.llm.ngram_trie import CODEBOOK, NO_WORD
 from kelpline.llm.task_files import create_file, map_file, new_name
 from kelpline.llm.word_ids import END, Totals, Vocabulary, count_words, encode_documents, pack, unpack
@@ -37,7 +37,7 @@ _PARTS_PER_SHARD = 8
 # A task answers for about this many tokens at most.
 _LANE_TOKENS = 2_000_000
 
-# How many n-grams are looked up at a time; their arrays then stay in the processor's cache.
+# How many sorted n-grams are looked up at a time; their arrays then stay in the processor's cache.
 _WALK_SIZE = 1 << 15
 
 
@@ -89,18 +89,33 @@ def _scrambled(words: np.ndarray) -> np.ndarray:
     return (words.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).view(np.int64)
 
 
+def _sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """What ``np.lexsort`` gives for the reversed columns, several times faster.
+
+    A pass packs as many of the last columns as fit in front of each row's place, and sorts those plain numbers.
+    """
+    places = np.arange(len(columns[0]))
+    remaining = [(column, int(column.max(initial=0)).bit_length()) for column in columns]
+    order, place_bits = None, len(places).bit_length()
+    if place_bits + max(bits for _, bits in remaining) > 63:
+        return np.lexsort(columns[::-1])
+    while remaining:
+        key, used = 0, place_bits
+        while remaining and used + remaining[-1][1] <= 63:
+            column, bits = remaining.pop()
+            key, used = key | column << used, used + bits
+        moves = np.sort((key if order is None else key.take(order)) | places) & ((1 << place_bits) - 1)
+        order = moves if order is None else order.take(moves)
+    return order
+
+
 def _distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in ascending order, and each row's place among them."""
-    key = columns[0]
-    for column in columns[1:]:
-        span = int(column.max()) + 1
-        if (int(key.max()) + 1) * span >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * span + column
-    distinct, places = np.unique(key, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[places] = np.arange(len(key))
-    return [column[example] for column in columns], places
+    order = _sort_order(columns)
+    ordered = [column.take(order) for column in columns]
+    runs, places = run_starts(*ordered), np.empty(len(order), np.int64)
+    places[order] = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(order)))
+    return [column.take(runs) for column in ordered], places
 
 
 def _chunk_grams(tokens: np.ndarray, layout: Layout) -> tuple[list[np.ndarray], np.ndarray]:
@@ -132,7 +147,7 @@ def _packets(chunks: DataFrame, layout: Layout, counted: bool) -> DataFrame:
             yield pa.record_batch(address | {"size": np.diff(bounds)} | packed)
 
     fields = ", ".join(f"{name} binary" for name in names)
-    return chunks.select("chunk", "tokens").mapInArrow(send, f"chunk binary, shard long, size long, {fields}")
+    return chunks.select("chunk", "tokens").mapInArrow(send, f"chunk long, shard long, size long, {fields}")
 
 
 def _added_up(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
@@ -211,10 +226,10 @@ def _answers(chunks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(packets: pa.Table, shard: pa.Table) -> pa.Table:
         trie = ngram_trie.read_trie(map_file(folder, shard["file"][0].as_py())) if len(shard) and len(packets) else []
-        found = [np.empty(0, np.uint8)]
-        for rows in slices(packets["size"], _WALK_SIZE):
-            found.append(ngram_trie.walk(trie, [unpack(packets[name][rows]) for name in _word_columns(layout)]).ravel())
-        values = binary_array(offsets_of(packets["size"].to_numpy()) * 2 * layout.order, np.concatenate(found))
+        grams, places = _distinct_rows([unpack(packets[name]) for name in _word_columns(layout)])
+        parts = zip(*(np.array_split(words, len(words) // _WALK_SIZE + 1) for words in grams))
+        found = np.concatenate([ngram_trie.walk(trie, part) for part in parts]).take(places, axis=0)
+        values = binary_array(offsets_of(packets["size"].to_numpy()) * 2 * layout.order, found.ravel())
         return pa.table({"owner": packets["chunk"], "shard": packets["shard"], "values": values})
 
     tokens = chunks.select(F.explode("docs.n_tokens").alias("n_tokens")).agg(F.sum("n_tokens")).first()[0] or 1
@@ -222,7 +237,7 @@ def _answers(chunks: DataFrame, model: LanguageModel) -> DataFrame:
     packets = _packets(chunks, layout, counted=False).withColumn("lane", F.pmod(F.hash("chunk"), F.lit(lanes)))
     served = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     paired = packets.groupBy("shard", "lane").cogroup(served.groupBy("shard", "lane"))
-    return paired.applyInArrow(answer, "owner binary, shard long, values binary")
+    return paired.applyInArrow(answer, "owner long, shard long, values binary")
 
 
 def _log_probabilities(tokens: np.ndarray, values: np.ndarray, layout: Layout) -> np.ndarray:
@@ -247,7 +262,8 @@ def score_chunks(model: LanguageModel, *encoded: DataFrame) -> DataFrame:
     chunks, layout = reduce(DataFrame.unionByName, encoded), model.layout
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, docs = np.append(END, unpack(chunk["tokens"])), pa.Table.from_struct_array(chunk["docs"][0].values)
+        [listed] = chunk["docs"]
+        tokens, docs = np.append(END, unpack(chunk["tokens"])), pa.Table.from_struct_array(listed.values)
         values = flat_bytes(answers.sort_by("shard")["values"].combine_chunks())[1].reshape(-1, layout.order, 2)
         logs = _log_probabilities(tokens, values.take(_chunk_grams(tokens, layout)[1], axis=0), layout)
         return docs.append_column("score", [np.add.reduceat(logs, offsets_of(docs["n_tokens"].to_numpy())[:-1])])

@@ -40,12 +40,15 @@ class Level(NamedTuple):
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word among the continuations of its context, and whether it is there."""
+        asked = run_starts(contexts, words)
+        repeats, contexts = np.diff(asked, append=len(words)), contexts[asked]
         runs = run_starts(contexts)
-        lengths = np.diff(runs, append=len(contexts))
         starts, ends = self.pointers[contexts[runs]], self.pointers[contexts[runs] + 1]
         bases = np.zeros(len(runs), np.int64)
         bases[starts > 0] = self.words[starts[starts > 0] - 1]
-        return self.words.successor(bases.repeat(lengths) + words, starts.repeat(lengths), ends.repeat(lengths))
+        bases, starts, ends = (each.repeat(np.diff(runs, append=len(asked))) for each in (bases, starts, ends))
+        places, is_found = self.words.successor(bases + words[asked], starts, ends)
+        return places.repeat(repeats), is_found.repeat(repeats)
 
 
 def _context_relative(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """A corpus as word ids: the vocabulary, and chunks of documents that carry their tokens as packed integers."""
 
 import math
-import uuid
+import secrets
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ END = 1
 # A chunk holds the documents of about this much text.
 CHUNK_BYTES = 8 << 20
 
-_CHUNKS = "chunk binary, docs array<struct<doc_id:long,n_tokens:long,n_known:long,base_score:double>>, tokens binary"
+_CHUNKS = "chunk long, docs array<struct<doc_id:long,n_tokens:long,n_known:long,base_score:double>>, tokens binary"
 
 
 class Totals(NamedTuple):
@@ -107,7 +107,7 @@ def _local_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch, words in _tokenized(batches):
         lists = {"doc_ids": batch["doc_id"], "n_words": words.counts, "words": words.distinct}
         row = {name: list_array([0, len(values)], values) for name, values in lists.items()}
-        yield pa.record_batch({"chunk": [uuid.uuid4().bytes], **row, "codes": pack(words.codes)})
+        yield pa.record_batch({"chunk": [secrets.randbits(63)], **row, "codes": pack(words.codes)})
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -135,10 +135,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         listed = list_array([0, len(n_words)], pa.record_batch(measures).to_struct_array())
         return pa.table({"chunk": chunk["chunk"], "docs": listed, "tokens": pack(ids[codes])})
 
-    schema = "chunk binary, doc_ids array<long>, n_words array<long>, words array<string>, codes binary"
+    schema = "chunk long, doc_ids array<long>, n_words array<long>, words array<string>, codes binary"
     with temporary_tables(docs.sparkSession) as store:
         local = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_local_chunks, schema))
         spelled = local.select(F.col("chunk").alias("owner"), F.posexplode("words").alias("code", "word"))
-        known = lookup(spelled, vocabulary.words, ["word"]).drop("word")
+        known = lookup(spelled, vocabulary.words.hint("shuffle_hash"), ["word"]).drop("word")
         paired = local.drop("words").groupBy("chunk").cogroup(known.groupBy("owner"))
         return materialize(paired.applyInArrow(translate, _CHUNKS))
