@@ -63,12 +63,13 @@ def url_features(url: Column | str, buckets: int) -> Column:
 
 
 def fit_url_model(
-    labelled: DataFrame, buckets: int = 1 << 14, max_examples: int = 20_000, penalty: float = 1e-4
+    labelled: DataFrame, buckets: int = 1 << 14, max_examples: int = 20_000, penalty: float = 1e-6
 ) -> UrlModel:
     """Fit the regression to a table of ``url`` and the boolean ``blocked``.
 
-    At most ``max_examples`` distinct rows, drawn by hash, are used. Each URL's features are scaled to length 1.
-    Rows with a null are ignored, and a table without others gives a model that allows everything.
+    At most ``max_examples`` distinct rows, drawn by hash, are used. Each URL's features are scaled to length 1, so
+    a short telling word needs large weights and the penalty on them has to be small. Rows with a null are ignored,
+    and a table without others gives a model that allows everything.
     """
     sample = labelled.select("url", "blocked").dropna().distinct().orderBy(F.xxhash64("url"), "url", "blocked")
     rows = sample.limit(max_examples).select(url_features("url", buckets), "blocked").collect()
