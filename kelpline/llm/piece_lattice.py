@@ -3,7 +3,7 @@
 import heapq
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -77,6 +77,24 @@ class LatticeBuilder:
         ids = tuple(self._model.byte_ids[byte] for byte in character.encode(errors="surrogateescape"))
         return ids, self._fallback_score * len(ids)
 
+    def _extend(self, lattice: list[list[Edge]], partial: list[list[tuple]], text: str) -> None:
+        """Add a node per character. ``partial`` gets, for each, the trie walks that may still grow into a piece."""
+        trie, growing = self._trie, partial[-1]
+        for character in text:
+            if character not in trie:
+                trie[character] = ({}, *self._fallback(character))
+            edges, walks, growing = [], (*growing, (trie, len(lattice) - 1, lattice[-1][0][0])), []
+            for children, start, reached in walks:
+                if character in children:
+                    children, ids, score = children[character]
+                    if ids:
+                        edges.append((reached + score, start, ids))
+                    if children:
+                        growing.append((children, start, reached))
+            edges.sort(reverse=True)
+            lattice.append(edges)
+            partial.append(growing)
+
     def forward(self, units: Sequence[str]) -> list[list[Edge]]:
         """The edges into each node of the lattice of consecutive units, best first. No piece spans two units.
 
@@ -84,24 +102,20 @@ class LatticeBuilder:
         """
         lattice = [[(0.0, 0, ())]]
         for unit in units:
-            for character in set(unit).difference(self._trie):
-                self._trie[character] = ({}, *self._fallback(character))
-            growing = []
-            for character in unit:
-                growing.append((self._trie, len(lattice) - 1, lattice[-1][0][0]))
-                edges, still_growing = [], []
-                for children, start, reached in growing:
-                    if character in children:
-                        children, ids, score = children[character]
-                        if ids:
-                            edges.append((reached + score, start, ids))
-                        if children:
-                            still_growing.append((children, start, reached))
-                edges.sort(reverse=True)
-                lattice.append(edges)
-                growing = still_growing
+            self._extend(lattice, [[]], unit)
         return lattice
 
+    def forward_each(self, units: Iterable[str]) -> Iterator[list[list[Edge]]]:
+        """The lattice of each unit on its own. It reuses the nodes of the one before as far as the two begin alike."""
+        lattice, partial, shared = self.forward([]), [[]], ""
+        for unit in units:
+            while not unit.startswith(shared):
+                shared = shared[:-1]
+            lattice, partial = lattice[: len(shared) + 1], partial[: len(shared) + 1]
+            self._extend(lattice, partial, unit[len(shared) :])
+            shared = unit
+            yield lattice
+
 
 def best_path(lattice: Sequence[Sequence[Edge]]) -> tuple[list[int], float, float]:
     """The ids and score of the best path, and its margin over the second best (infinite if there is none)."""

@@ -8,9 +8,10 @@ Texts are not normalised, and as in SentencePiece a space is put before each. Wi
 every segmentation decodes to exactly its text.
 """
 
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, chain, islice, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from kelpline.llm.piece_lattice import LatticeBuilder, PieceModel, best_path, ra
 # A task forgets the units it has solved once they hold this many bytes.
 _CACHE_BYTES = 4 << 20
 
+# A solved unit is kept as bytes, which take far less memory than Python's numbers: score, margin, then the ids.
+_SCORE_BYTES = 16
+
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODED = (
@@ -32,6 +36,10 @@ _ENCODED = (
 )
 
 
+def _spelled(unit: bytes) -> str:
+    return unit.decode(errors="surrogateescape")
+
+
 class _Encoder:
     """One task's encoder."""
 
@@ -55,36 +63,39 @@ class _Encoder:
         distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
         return distinct, units.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
-    def _best_paths(self, units: list[bytes]) -> tuple[tuple[list[int], ...], np.ndarray, np.ndarray]:
+    def _best_paths(self, units: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """For each unit the ids of its best path as bytes, that path's score, and its margin over the second best."""
         if self._solved_bytes > _CACHE_BYTES:
             self._solved, self._solved_bytes = {}, 0
-        for unit in set(units).difference(self._solved):
-            ids, score, margin = best_path(self._builder.forward([unit.decode(errors="surrogateescape")]))
-            self._solved[unit] = tuple(ids), score, margin
-            self._solved_bytes += len(unit)
-        solved = [self._solved[unit] for unit in units]
-        paths, scores, margins = ([found[field] for found in solved] for field in range(3))
-        return paths, np.array(scores), np.array(margins)
+        new = sorted(set(units).difference(self._solved))
+        for unit, lattice in zip(new, self._builder.forward_each(map(_spelled, new))):
+            ids, score, margin = best_path(lattice)
+            self._solved[unit] = array("d", (score, margin)).tobytes() + array("i", ids).tobytes()
+        self._solved_bytes += sum(map(len, new))
+        solved = pa.array(map(self._solved.get, units), pa.binary(), size=len(units))
+        scores, margins = flat_bytes(pc.binary_slice(solved, 0, _SCORE_BYTES))[1].view(float).reshape(-1, 2).T
+        return pc.binary_replace_slice(solved, 0, _SCORE_BYTES, ""), scores, margins
 
     def _alternatives(self, units: list[bytes], starts: list[int], score: float) -> list[dict]:
         """The next best paths through the given units, as edits of the ids that begin at ``starts``."""
-        spelled = [unit.decode(errors="surrogateescape") for unit in units]
-        ends, best = list(accumulate(map(len, spelled))), [self._solved[unit][0] for unit in units]
+        spelled = list(map(_spelled, units))
+        best = [array("i", self._solved[unit][_SCORE_BYTES :]).tolist() for unit in units]
+        ends = list(accumulate(map(len, spelled)))
         found = []
         for loss, steps in islice(ranked_paths(self._builder.forward(spelled)), 1, self._n_best):
             paths = [[] for _ in units]
             for node, ids in steps:
                 paths[bisect_right(ends, node)] += ids
-            edits = [(start, len(old), new) for start, old, new in zip(starts, best, paths) if old != tuple(new)]
+            edits = [(start, len(old), new) for start, old, new in zip(starts, best, paths) if old != new]
             found.append({"score": score - loss, "edits": edits})
         return found
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         units, codes, bounds = self._units(texts)
         paths, scores, margins = self._best_paths(units)
-        ids = np.fromiter(chain.from_iterable(paths), np.int32)
-        ids = list_array(offsets_of([len(path) for path in paths]), ids).take(codes)
-        starts, scores, margins = ids.offsets.to_numpy(), scores[codes], margins[codes]
+        offsets, data = flat_bytes(paths.take(codes))
+        ids, scores, margins = data.view(np.int32), scores[codes], margins[codes]
+        starts = offsets // ids.itemsize
 
         totals, alternatives = [], []
         for first, end in pairwise(bounds.tolist()):
@@ -92,7 +103,7 @@ class _Encoder:
             totals.append(float(scores[first:end].sum()))
             chosen = [units[code] for code in codes[closest].tolist()]
             alternatives.append(self._alternatives(chosen, (starts[closest] - starts[first]).tolist(), totals[-1]))
-        columns = [list_array(starts[bounds], ids.values), pa.array(totals), pa.array(alternatives, _ALTERNATIVES)]
+        columns = [list_array(starts[bounds], ids), pa.array(totals), pa.array(alternatives, _ALTERNATIVES)]
         return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives"], mask=texts.is_null())
 
 
