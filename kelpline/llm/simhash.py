@@ -174,6 +174,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), *ROW_KEY)
     firsts = _families(docs, shingle_words, max_distance).groupBy("family").agg(F.min(rank).alias("first"))
-    kept = firsts.select(F.struct("first.doc_id", "first.text_hash").alias("key"))
-    rows = keyed_rows(docs).select(F.struct(*ROW_KEY).alias("key"), "row")
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    # One key that is never null lets both steps share a single shuffle of the texts.
+    key = F.concat_ws(":", *ROW_KEY).alias("key")
+    rows = keyed_rows(docs).select(key, "row").dropDuplicates(["key"])
+    return rows.join(firsts.select("first.*").select(key), "key", "left_semi").select("row.*")
