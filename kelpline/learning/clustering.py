@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelpline.learning.vectors import array_literal, multiply, vector_of
+from kelpline.learning.vectors import array_literal, multiply
 from kelpline.operators.community import hellinger
 from kelpline.operators.sites import SITE
 from kelpline.sources.scratch import checkpoint, materialize
@@ -51,17 +51,16 @@ class _Centres(NamedTuple):
     def nearest(self, entries: DataFrame) -> DataFrame:
         """For each site and start the squared ``distance`` from the nearest centre, and its ``type`` from 1."""
         types, sizes = self.sizes.shape[1], np.maximum(self.sizes, 1)
-        constants = {
-            "offsets": array_literal(np.where(self.sizes > 0, 1 + self.squares / sizes**2, _FAR).flat),
-            "factors": array_literal((2 / sizes).flat),
-        }
-        distances = vector_of(f"rint((offsets[i] - factors[i] * vector[i]) * 1e{_PLACES})", sizes.size)
-        of_start = f"slice(distances, i * {types} + 1, {types})"
+        offsets = array_literal(np.where(self.sizes > 0, 1 + self.squares / sizes**2, _FAR).flat)
+        # Arrays are passed as arguments: one named inside a lambda would be computed again for every element.
+        pulls = F.zip_with("vector", array_literal((2 / sizes).flat), lambda product, factor: factor * product)
+        distances = F.zip_with(offsets, pulls, lambda offset, pull: F.rint((offset - pull) * 10.0**_PLACES))
+        by_start = ", ".join(f"slice(distances, {start * types + 1}, {types})" for start in range(_STARTS))
         products = multiply(entries.where("species IS NOT NULL"), self.sums, ["species"], SITE, sizes.size)
-        return products.withColumns(constants).withColumn("distances", distances).select(
+        return products.withColumn("distances", distances).selectExpr(
             *SITE,
-            vector_of(f"array_min({of_start}) / 1e{_PLACES}", _STARTS).alias("distance"),
-            vector_of(f"array_position({of_start}, array_min({of_start}))", _STARTS).alias("type"),
+            f"transform(array({by_start}), own -> array_min(own) / 1e{_PLACES}) AS distance",
+            f"transform(array({by_start}), own -> array_position(own, array_min(own))) AS type",
         )
 
 
@@ -84,7 +83,7 @@ def _seeded(entries: DataFrame, types: int) -> _Centres:
 def _improved(entries: DataFrame, centres: _Centres) -> tuple[_Centres, int]:
     """Run Lloyd's steps until the best start stops gaining, and name that start. One that loses a type drops out."""
     types, seeded = centres.sizes.shape[1], centres.sizes > 0
-    member = vector_of(f"double(type[int(i DIV {types})] = i % {types} + 1)", seeded.size)
+    member = F.expr(f"flatten(transform(type, own -> transform(sequence(1, {types}), other -> double(own = other))))")
     best, best_cost = (centres, 0), np.inf
     while seeded.any():
         moved = _Centres.of(entries, centres.nearest(entries).withColumn("vector", member), types)

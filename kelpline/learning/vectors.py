@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from kelpline.operators.joins import lookup
 
 
-def vector_of(element: str, width: int) -> Column:
-    """An array whose element ``i`` is given in SQL."""
-    return F.expr(f"transform(sequence(0, {width - 1}), i -> {element})")
-
-
 def array_literal(numbers: Iterable[float]) -> Column:
     """A constant array of doubles."""
     return F.split(F.lit(",".join(repr(float(number)) for number in numbers)), ",").cast("array<double>")
@@ -32,7 +27,7 @@ def dot(weights: Iterable[float]) -> Column:
 
 def random_vector(key: str, width: int) -> Column:
     """Numbers between -1 and 1 that depend on the key alone."""
-    return vector_of(f"xxhash64({key}, i) / pow(2, 63)", width)
+    return F.expr(f"transform(sequence(0, {width - 1}), i -> xxhash64({key}, i) / pow(2, 63))")
 
 
 def multiply(entries: DataFrame, block: DataFrame, over: Sequence[str], by: Sequence[str], width: int) -> DataFrame:
