@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,10 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Row groups stay small even where single rows are large, so that reading them back takes little memory.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 2}
 
+# For each session, the values of _FREE_SHUFFLES that its running writes have replaced, oldest first.
+_replaced: dict[SparkSession, list[str]] = {}
+_replacing = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares. Only a local session may fall back on a temporary one."""
@@ -41,18 +46,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries free their shuffle files. Of writes that overlap, the last to end restores the user's setting."""
+    with _replacing:
+        _replaced.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _replacing:
+            spark.conf.set(_FREE_SHUFFLES, _replaced[spark].pop())
+            if not _replaced[spark]:
+                del _replaced[spark]
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows as a table in a new folder, by default under the shared one, and read them from there.
 
     Unlike a checkpoint, the table is compressed and read by column. Its shuffle files are freed at once.
     """
     spark = rows.sparkSession
-    folder, before = folder or new_scratch_folder(spark), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    folder = folder or new_scratch_folder(spark)
+    with _freeing_shuffles(spark):
         rows.write.options(**_TABLE_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

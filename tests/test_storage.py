@@ -1,5 +1,6 @@
 """Output folders and the shared scratch folder."""
 
+import time
 from random import Random
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kelpline.sources.catalog import Description
 from kelpline.sources.files import Folder
-from kelpline.sources.scratch import materialize, new_scratch_folder, shared_folder, temporary_tables
+from kelpline.sources.scratch import materialize, new_scratch_folder, shared_folder, side_by_side, temporary_tables
 from kelpline.sources.warehouse import Warehouse, publish_table, publish_tables
 
 
@@ -99,6 +100,15 @@ def test_temporary_tables_go_and_other_working_data_stays(spark):
     assert lasting.count() == 3
 
 
+def test_overlapping_writes_leave_the_sessions_settings_as_they_were(spark):
+    def write(delay: float) -> None:
+        time.sleep(delay)
+        materialize(spark.range(1).selectExpr("reflect('java.lang.Thread', 'sleep', 1000L) AS slept"))
+
+    side_by_side(spark, lambda: write(0), lambda: write(0.5))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_only_replaced_folders_are_listed_as_unused(spark, output):
     replaced = publish_tables(spark, output, {"numbers": spark.range(1)}).location("numbers")
     warehouse = publish_tables(spark, output, {"numbers": spark.range(2)})
