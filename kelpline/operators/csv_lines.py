@@ -1,8 +1,8 @@
 """Turning uploaded CSV texts into typed rows and rejected lines.
 
 Spark's CSV parser repairs stray quotes and odd numbers silently, which would load a damaged sheet as if it
-were sound, and it drops some characters from text. So each line is held against the export format, and the fields
-of a sound one are cut out by the same pattern.
+were sound, and it drops some characters from text. So each line is held against the export format, and only a
+sound one is cut into fields.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +42,10 @@ def rejection_reason(line: Column) -> Column:
     )
 
 
-def _fields(line: Column) -> Column:
-    """The fields of a sound line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+def _fields(line: Column, parts: Column) -> Column:
+    """The fields of a sound line, still in their quotes: its ``parts`` between commas, unless a field holds one."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    return F.when(F.size(parts) > len(OBSERVATIONS), matched).otherwise(parts)
 
 
 def _text(place: int) -> str:
@@ -88,8 +89,8 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace the text of each accepted line by its eleven typed columns, which are null on other lines."""
     is_accepted = (F.col("line_number") > 1) & F.col("reason").isNull()
-    parsed = lines.withColumns(
-        {"fields": F.when(is_accepted, _fields(F.col("line"))), "line": F.when(~is_accepted, F.col("line"))}
+    parsed = lines.withColumn("parts", F.when(is_accepted, F.split("line", ","))).withColumns(
+        {"fields": _fields(F.col("line"), F.col("parts")), "line": F.when(~is_accepted, F.col("line"))}
     )
     texts = (f"{_text(place)} AS {field.name}" for place, field in enumerate(OBSERVATIONS))
     values = (
