Stop recomputing the views in publish_model_catalog

Symptom: publish_model_catalog built all ten models and then computed each view again from the raw files, only to count its rows and nulls.
Evidence: On 7.6 million observations it read 71.8 million rows in 72 stages; eight of its ten scans of algae_ca served the data dictionary.
Fix: Count the intermediate models in the summaries that the run has stored, both staging models in one shared scan, and take the column details from the catalog without opening the views.
Effect: at 1 GB of input CPU 1269 -> 941 s, shuffle 2.63 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 2.10 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5090 -> 3032 s, shuffle 16.17 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 34.63 -> 12.56 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1342 -> 962 s, shuffle 3.35 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.08 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -101,6 +101,11 @@ def invalid_dates_of(summary: DataFrame) -> DataFrame:
     return summary.where(all_present("bad_date")).groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
 
 
+def absences_of(summary: DataFrame) -> DataFrame:
+    """``infer_absences`` for a stored ``sheet_summary``, in one join; each half of ``fragments_of`` takes its own."""
+    return infer_absences(summary.select(*_FRAGMENT, "confirms_kelp").distinct())
+
+
 def transect_density(fragments: DataFrame) -> DataFrame:
     """Plants, stipes and stipe densities of the fragments that have plants; those of ``plants`` are enough."""
     return fragments.where(F.col("plant_count") > 0).select(*_FRAGMENT, *_DENSITY_MEASURES)

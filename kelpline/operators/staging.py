@@ -72,3 +72,10 @@ def stage_counts(observations: DataFrame, *carried: str) -> DataFrame:
 def stage_snapshot(observations: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """``stage_counts`` for a single survey year."""
     return stage_counts(observations.where(F.col("survey_year") == year))
+
+
+def stage_both(observations: DataFrame) -> DataFrame:
+    """Observations with the columns of both ``stage_history`` and ``stage_counts``, which share site and position."""
+    in_history, in_counts = stage_history(observations).columns, stage_counts(observations).columns
+    staged = stage_counts(observations, *(name for name in observations.columns if name not in in_counts))
+    return stage_history(staged, *(F.col(name) for name in in_counts if name not in in_history))

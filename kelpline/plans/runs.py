@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpline.operators import diversity, kelp, sites, staging
@@ -23,6 +23,7 @@ from kelpline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGING = ("stage_history", "stage_west_coast")
 MARTS = (BIODIVERSITY_MART, KELP_MART)
 TEST_REPORT = "data_test_report"
 
@@ -56,26 +57,43 @@ def _count(rows: DataFrame, each: str = "1L") -> DataFrame:
 
 
 def _run_kelp(warehouse: Warehouse, california: DataFrame) -> dict[str, DataFrame]:
-    """Build the five Giant Kelp models from one scan, and return their row counts by name."""
+    """Build the five Giant Kelp models from one scan, and return them by name."""
     summary = checkpoint(kelp.sheet_summary(california))
-    counts = {name: _count(rows) for name, rows in _build_kelp(warehouse, summary).items()}
-    return {"stage_history": _count(summary, "row_count")} | counts
+    return {"stage_history": summary} | _build_kelp(warehouse, summary)
 
 
 def _run_biodiversity(warehouse: Warehouse, observations: DataFrame, year: int) -> dict[str, DataFrame]:
-    """Build the five biodiversity models from one scan, and return their row counts by name."""
+    """Build the five biodiversity models from one scan, and return them by name."""
     snapshot = staging.stage_snapshot(observations, year)
     tallies = checkpoint(diversity.species_tallies(snapshot, F.count("*").alias("row_count")))
     abundance = diversity.normalized_abundance(tallies)
     return {
-        "stage_west_coast": _count(tallies, "row_count"),
-        "normalized_abundance": _count(abundance),
-        "shannon_diversity": _count(diversity.diversity(abundance)),
-        "west_coast_sites": _count(diversity.communities(tallies)),
-        BIODIVERSITY_MART: _count(warehouse.store(BIODIVERSITY_MART, diversity.biodiversity(tallies))),
+        "stage_west_coast": tallies,
+        "normalized_abundance": abundance,
+        "shannon_diversity": diversity.diversity(abundance),
+        "west_coast_sites": diversity.communities(tallies),
+        BIODIVERSITY_MART: warehouse.store(BIODIVERSITY_MART, diversity.biodiversity(tallies)),
     }
 
 
+def _run_models(spark: SparkSession, data_dir: str, output_dir: str | None, year: int) -> dict[str, DataFrame]:
+    """Build and publish the ten models, and return them by name in a form that does not read the raw tables again.
+
+    A ``STAGING`` model is returned as its stored summary, whose rows each stand for ``row_count`` observations.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    kelp_chain, biodiversity_chain, _ = side_by_side(
+        spark,
+        lambda: _run_kelp(warehouse, ALGAE_CA.read(spark, data_dir)),
+        lambda: _run_biodiversity(warehouse, read_observations(spark, data_dir), year),
+        lambda: publish_views(spark, data_dir, year),
+    )
+    for name in MARTS:
+        warehouse.register(name, MODELS[name])
+    warehouse.publish()
+    return kelp_chain | biodiversity_chain
+
+
 def _by_model(results: Mapping[str, DataFrame]) -> DataFrame:
     labelled = (rows.select(F.lit(name).alias("model"), "*") for name, rows in results.items())
     return reduce(DataFrame.unionByName, labelled)
@@ -99,19 +117,10 @@ def run_all_models(
     The marts are published together, so a stopped run leaves the previous pair in place. The rows of the views are
     counted in the summaries behind the marts, which saves a scan for each.
     """
-    warehouse = Warehouse(spark, output_dir)
-    kelp_counts, biodiversity_counts, _ = side_by_side(
-        spark,
-        lambda: _run_kelp(warehouse, ALGAE_CA.read(spark, data_dir)),
-        lambda: _run_biodiversity(warehouse, read_observations(spark, data_dir), year),
-        lambda: publish_views(spark, data_dir, year),
-    )
-    for name in MARTS:
-        warehouse.register(name, MODELS[name])
-    warehouse.publish()
-
+    models = _run_models(spark, data_dir, output_dir, year)
+    counts = {name: _count(rows, "row_count") if name in STAGING else _count(rows) for name, rows in models.items()}
     is_mart, is_staging = F.col("model").isin(*MARTS), F.col("model").startswith("stage_")
-    return _by_model(kelp_counts | biodiversity_counts).select(
+    return _by_model(counts).select(
         "model",
         F.when(is_mart, "marts").when(is_staging, "staging").otherwise("intermediate").alias("layer"),
         F.when(is_mart, "table").otherwise("view").alias("materialized"),
@@ -119,19 +128,41 @@ def run_all_models(
     )
 
 
-def _dictionary(spark: SparkSession, name: str) -> DataFrame:
-    """One row per column of a model, as the catalog describes it, with its rows and nulls counted in one pass."""
-    entry, rows = spark.catalog.getTable(name), spark.table(name)
+def _rows_and_nulls(model: str, condition: str = "true") -> Column:
+    """Aggregate, named after the model: the ``row_count`` that meets the condition, and the nulls in each column."""
+    tests = {"row_count": "true"} | {name: f"{name} IS NULL" for name in map(identifier, MODELS[model].columns)}
+    counts = (f"coalesce(sum(bigint({condition} AND {test})), 0) AS {name}" for name, test in tests.items())
+    return F.expr(f"struct({', '.join(counts)})").alias(model)
+
+
+def _staging_counts(observations: DataFrame, year: int) -> DataFrame:
+    """The stored ``_rows_and_nulls`` of both staging models, from one scan.
+
+    The summaries could carry these counts, but every one of their groups would then take more memory.
+    """
+    return checkpoint(
+        staging.stage_both(observations).agg(
+            _rows_and_nulls("stage_history", f"state = {quoted(CALIFORNIA)}"),
+            _rows_and_nulls("stage_west_coast", f"year = {year:d}"),
+        )
+    )
+
+
+def _dictionary(spark: SparkSession, model: str, counts: DataFrame) -> DataFrame:
+    """One row per column of a model, as the catalog describes it, with its ``_rows_and_nulls`` from ``counts``."""
+    name = full_name(spark, model)
+    # Unlike asking a view for its schema, DESCRIBE opens none of the files behind it.
+    entry, described = spark.catalog.getTable(name), spark.sql(f"DESCRIBE TABLE {name}").collect()
     columns = (
         f"""struct(
-            {quoted(field.name)} AS column_name, '{"view" if entry.tableType == "VIEW" else "table"}' AS materialized,
-            {position}L AS column_position, {quoted(field.dataType.simpleString())} AS data_type,
-            count(*) AS row_count, count_if({identifier(field.name)} IS NULL) AS null_count,
-            {quoted(entry.description)} AS model_description, {quoted(field.metadata["comment"])} AS column_description
+            {quoted(column)} AS column_name, '{"view" if entry.tableType == "VIEW" else "table"}' AS materialized,
+            {position}L AS column_position, {quoted(data_type)} AS data_type,
+            {model}.row_count AS row_count, {model}.{identifier(column)} AS null_count,
+            {quoted(entry.description)} AS model_description, {quoted(comment)} AS column_description
         )"""
-        for position, field in enumerate(rows.schema, 1)
+        for position, (column, data_type, comment) in enumerate(described, 1)
     )
-    return rows.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))
+    return counts.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))
 
 
 def publish_model_catalog(
@@ -141,9 +172,14 @@ def publish_model_catalog(
 
     They go to the session's current database, with the state tables as their sources. Each has a ``lineage``
     property that names what it reads. The views follow the raw files; the marts change with the next run.
+
+    Rows and nulls are counted in what the run has stored, since each view would start from the raw tables again.
     """
-    run_all_models(spark, data_dir, output_dir, year)
-    return _by_model({name: _dictionary(spark, full_name(spark, name)) for name in MODELS})
+    models = _run_models(spark, data_dir, output_dir, year)
+    models["kelp_absences"] = kelp.absences_of(summary=models["stage_history"])
+    staged = _staging_counts(read_observations(spark, data_dir), year)
+    counts = {name: staged if name in STAGING else rows.agg(_rows_and_nulls(name)) for name, rows in models.items()}
+    return _by_model({name: _dictionary(spark, name, counts[name]) for name in MODELS})
 
 
 def run_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

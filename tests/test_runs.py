@@ -41,6 +41,22 @@ def test_a_new_session_finds_every_model_described_under_its_name(spark, data_di
     assert "OR" in reader.catalog.getTable("algae_or").description
 
 
+def test_the_dictionary_counts_null_repeated_and_odd_rows_as_the_views_do(spark, tables, output):
+    # These faulty rows are made up for the test.
+    plant = sheet_row(survey_year=2020)
+    faults = [{name: None} for name in plant] + [dict.fromkeys(plant), {"distance": 0.0}, {"survey_year": 2025}]
+    faults += [{"survey_date": "2020"}, {"survey_date": "6/4/2020"}, {"site": "Lost", "latitude": None, "stipes": None}]
+    rows = [plant | fault for fault in faults] + [weed_row(survey_year=2020, transect=2, depth_ft=None)]
+    data_dir = tables(algae_ca=rows * 2, algae_or=rows)
+    dictionary = by_key(runs.publish_model_catalog(spark, data_dir, output, year=2020), "model", "column_name")
+    assert dictionary["stage_history", "survey_date"][5:7] == (36, 8)
+    assert dictionary["stage_west_coast", "amount_extrapolated"][5:7] == (45, 9)
+    for name in MODELS:
+        model = spark.table(name).toArrow()
+        for column in model.column_names:
+            assert dictionary[name, column][5:7] == (len(model), model[column].null_count)
+
+
 def test_views_follow_the_raw_files_and_marts_wait_for_a_run(spark, tables, output):
     data_dir = tables()
     assert {row.row_count for row in runs.publish_model_catalog(spark, data_dir, output).collect()} == {0}

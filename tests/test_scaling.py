@@ -11,6 +11,7 @@ from kelpline.operators import joins, updates
 from kelpline.operators.joins import lookup
 from kelpline.plans import community, marts, models, runs
 from kelpline.sources.raw import ALGAE_CA, UPDATES, RawTable, read_california, read_observations
+from kelpline.sources.scratch import checkpoint
 from tests.support import assert_same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -77,6 +78,17 @@ def test_touched_sites_become_a_filter_of_the_scan_unless_they_are_very_many(spa
     assert_same_rows(chosen, observations.where("state = 'CA' AND site = 'Cove' OR state = 'OR' AND site IS NULL"))
 
 
+def test_the_data_dictionary_computes_no_view_and_counts_both_staging_models_in_one_scan(
+    spark, messy, plan, monkeypatch
+):
+    steps = []
+    monkeypatch.setattr(runs, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    text = plan(runs.publish_model_catalog(spark, messy))
+    assert text.count("FileScan") == len(runs.MARTS)
+    assert text.count("LeftAnti") == 1
+    assert sorted(plan(rows).count("FileScan") for rows in steps) == [1, 3, 3]
+
+
 @pytest.mark.parametrize("job", [marts.giant_kelp_mart, runs.run_data_tests])
 def test_the_kelp_jobs_read_california_once(spark, messy, monkeypatch, job):
     rows, seen = ALGAE_CA.read(spark, messy), spark.sparkContext.accumulator(0)
