Shuffle one row per transect in zero_filled_counts

Symptom: zero_filled_counts shuffled more than three times the size of its input.
Evidence: It grouped by transect and species (3.8 million rows, 159 MB) and then by transect (2.6 million rows, 120 MB), repeating the site and date in every row.
Fix: Group by transect once, with a sum for each code of the species list; a list of more than 24 codes keeps the two steps, so rows never get wide.
Effect: at 1 GB of input CPU 905 -> 659 s, shuffle 2.92 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.59 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 3848 -> 2676 s, shuffle 17.71 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.66 GB, longest task 31 -> 43 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 794 -> 561 s, shuffle 2.70 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.58 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -3,15 +3,21 @@
 The arrays and maps in this module hold listed codes only, so none is longer than the list.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelpline.functions.logic import all_present
+from kelpline.functions.masks import mask_bit
 from kelpline.functions.text import trim_space
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE, SITE_YEAR, in_site_years
 from kelpline.operators.transects import TRANSECT, on_transects
 
+# Up to this many codes get a column each. With more, mostly empty columns would take more memory than they save.
+MAX_CODE_COLUMNS = 24
+
 
 def _identified(rows: DataFrame, species_list: DataFrame) -> DataFrame:
     """Add ``species``: the row's trimmed code if it is listed, else null."""
@@ -37,24 +43,55 @@ def _site_year_finds(observations: DataFrame, species_list: DataFrame) -> DataFr
     )
 
 
-def zero_filled_counts(observations: DataFrame, species_list: DataFrame) -> DataFrame:
-    """The summed amount of every listed code on every transect; ``is_filled`` marks the zeros made here.
+def _counts_from_columns(rows: DataFrame, species_list: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """``amount`` and ``is_recorded`` per transect and listed code. One shuffle of a row per transect does it."""
 
-    A transect's counts are packed into a map, and the zeros are only added after the last shuffle.
-    """
+    def position(name: str) -> Column:
+        return F.coalesce(*(F.when(F.col(name) == code, number) for number, code in enumerate(codes)))
+
+    columns = {f"amount_{number}": F.col("position") == number for number in range(len(codes))}
+    sums = (F.sum(F.when(applies, F.col("amount"))).alias(name) for name, applies in columns.items())
+    transects = (
+        rows.withColumn("position", position("species"))
+        .groupBy(*TRANSECT)
+        .agg(F.bit_or(mask_bit(F.col("position"))).alias("recorded"), *sums)
+    )
+    return (
+        _per_code(transects, species_list)
+        .withColumn("position", position("classcode"))
+        .withColumn("amount", F.coalesce(*(F.when(applies, F.col(name)) for name, applies in columns.items())))
+        .withColumn("is_recorded", F.bit_get("recorded", "position") == 1)
+    )
+
+
+def _counts_from_maps(rows: DataFrame, species_list: DataFrame) -> DataFrame:
+    """The same for a list of any length, at the price of first shuffling a row per transect and recorded code."""
     code, counts = F.col("classcode"), F.col("counts")
     entry = F.when(all_present("species"), F.struct("species", "amount"))
     transects = (
-        _identified(on_transects(observations), species_list)
-        .groupBy(*TRANSECT, "species")
+        rows.groupBy(*TRANSECT, "species")
         .agg(F.sum("amount").alias("amount"))
         .groupBy(*TRANSECT)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
     )
-    is_filled = ~F.map_contains_key(counts, code)
-    return _per_code(transects, species_list).select(
-        *TRANSECT, code, F.when(is_filled, 0).otherwise(counts[code]).alias("amount"), is_filled.alias("is_filled")
-    )
+    found = {"amount": counts[code], "is_recorded": F.map_contains_key(counts, code)}
+    return _per_code(transects, species_list).withColumns(found)
+
+
+def zero_filled_counts(observations: DataFrame, species_list: DataFrame) -> DataFrame:
+    """The summed amount of every listed code on every transect; ``is_filled`` marks the zeros made here.
+
+    A transect's counts are gathered in one row, and the zeros are only added after the last shuffle.
+    """
+    rows = _identified(on_transects(observations), species_list)
+    codes = [code for [code] in species_list.select("classcode").limit(MAX_CODE_COLUMNS + 1).collect()]
+    if 0 < len(codes) <= MAX_CODE_COLUMNS:
+        counts = _counts_from_columns(rows, species_list, codes)
+    else:
+        counts = _counts_from_maps(rows, species_list)
+    is_filled = ~F.col("is_recorded")
+    amount = F.when(is_filled, 0).otherwise(F.col("amount"))
+    return counts.select(*TRANSECT, "classcode", amount.alias("amount"), is_filled.alias("is_filled"))
 
 
 def species_occupancy(observations: DataFrame, species_list: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.cli import JOBS
-from kelpline.operators import joins, updates
+from kelpline.operators import checklist, joins, updates
 from kelpline.operators.joins import lookup
 from kelpline.plans import community, marts, models, runs
-from kelpline.sources.raw import ALGAE_CA, UPDATES, RawTable, read_california, read_observations
+from kelpline.sources.raw import ALGAE_CA, SPECIES_LIST, UPDATES, RawTable, read_california, read_observations
 from kelpline.sources.scratch import checkpoint
 from tests.support import assert_same_rows, settings
 
@@ -103,6 +103,13 @@ def test_the_kelp_jobs_read_california_once(spark, messy, monkeypatch, job):
     assert seen.value == rows.count()
 
 
+def test_zero_filling_takes_one_shuffle_of_a_row_per_transect(spark, generated, plan):
+    text = plan(checklist.zero_filled_counts(read_observations(spark, generated), SPECIES_LIST.read(spark, generated)))
+    [key] = re.findall(r"Exchange hashpartitioning\((.*)", text)
+    assert "transect_number" in key and "species" not in key
+    assert "partial_sum" in text and "collect_list" not in text
+
+
 def test_tasks_pass_on_only_their_own_top_sites(spark, generated, plan):
     assert "10, Partial" in plan(community.top_sites_by_hill(spark, generated))
 
