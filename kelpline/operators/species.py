Shuffle surveys, not transects, in all_species_density

Symptom: all_species_density shuffled more than three times the size of its input.
Evidence: It shuffled a row per transect and species (3.5 million rows, 150 MB); that scattered each site's transects, so the yearly roll-up shuffled another 2.2 million rows (74 MB).
Fix: Group the counted rows by survey and species, with a sum and a greatest distance for each of the survey's transects; unusual transect numbers go into further rows.
Effect: at 1 GB of input CPU 673 -> 608 s, shuffle 2.71 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2904 -> 2192 s, shuffle 16.53 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 647 -> 749 s, shuffle 2.56 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -10,7 +10,7 @@ from kelpline.functions.text import trim_space
 from kelpline.operators.joins import lookup
 from kelpline.operators.sites import SITE_YEAR
 from kelpline.operators.transects import TRANSECT, count_transects, on_transects
-from kelpline.protocol import UNIDENTIFIED_KELP
+from kelpline.protocol import MAX_TRANSECTS, UNIDENTIFIED_KELP
 from kelpline.sources.scratch import checkpoint
 
 # The pairs of a longer species list are made by several tasks, each taking this many first species.
@@ -22,20 +22,35 @@ def _present_species(code: Column) -> Column:
     return F.when((F.col("amount") > 0) & (code != UNIDENTIFIED_KELP), recode_species(code))
 
 
-def species_density(observations: DataFrame) -> DataFrame:
-    """Individuals per metre of each species by site and year: where it was found, and over all transects."""
-    rows, densities = on_transects(observations), F.col("densities")
-    found = (
-        rows.groupBy(*TRANSECT, counted_species().alias("species"))
-        .agg(F.sum("amount").alias("amount"), F.max("distance").alias("distance"))
-        .groupBy(*SITE_YEAR, "species")
+def _survey_totals(rows: DataFrame) -> DataFrame:
+    """Each counted species' ``individuals``, ``transects_present`` and summed ``densities`` in a survey.
+
+    A survey's transects are columns rather than rows, so its site, date and species are shuffled once for them all.
+    Numbers outside the protocol's fall into further blocks of as many, each of which is a row of its own.
+    """
+    number = F.col("transect_number")
+    # The quotient rounded up, in whole numbers so that it is exact for every bigint.
+    block = F.expr(f"transect_number DIV {MAX_TRANSECTS}") + (number % MAX_TRANSECTS > 0).cast("long")
+    transects = [F.col("place") == place for place in range(MAX_TRANSECTS)]
+    amounts = [F.sum(F.when(is_on_it, F.col("amount"))) for is_on_it in transects]
+    distances = [F.max(F.when(is_on_it, F.col("distance"))) for is_on_it in transects]
+    return (
+        rows.withColumns({"species": counted_species(), "block": block, "place": F.pmod(number, MAX_TRANSECTS)})
+        .where(all_present("species"))
+        .groupBy(*SITE_YEAR, "survey_date", "block", "species")
         .agg(
-            F.sum("amount").alias("individuals"),
-            F.count("species").alias("transects_present"),
-            F.sum(F.try_divide("amount", "distance")).alias("densities"),
+            sum(F.zeroifnull(amount) for amount in amounts).alias("individuals"),
+            sum(amount.isNotNull().cast("long") for amount in amounts).alias("transects_present"),
+            sum(F.zeroifnull(amount / distance) for amount, distance in zip(amounts, distances)).alias("densities"),
         )
-        .where(F.col("transects_present") > 0)
     )
+
+
+def species_density(observations: DataFrame) -> DataFrame:
+    """Individuals per metre of each species by site and year: where it was found, and over all transects."""
+    rows, densities = on_transects(observations), F.col("densities")
+    totals = (F.sum(name).alias(name) for name in ("individuals", "transects_present", "densities"))
+    found = _survey_totals(rows).groupBy(*SITE_YEAR, "species").agg(*totals)
     return lookup(found, count_transects(rows, SITE_YEAR), SITE_YEAR).select(
         *SITE_YEAR,
         "species",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelpline.cli import JOBS
-from kelpline.operators import checklist, joins, updates
+from kelpline.operators import checklist, joins, species, updates
 from kelpline.operators.joins import lookup
 from kelpline.plans import community, marts, models, runs
 from kelpline.sources.raw import ALGAE_CA, SPECIES_LIST, UPDATES, RawTable, read_california, read_observations
@@ -110,6 +110,13 @@ def test_zero_filling_takes_one_shuffle_of_a_row_per_transect(spark, generated,
     assert "partial_sum" in text and "collect_list" not in text
 
 
+def test_species_density_shuffles_surveys_and_never_single_transects(spark, generated, plan):
+    text = plan(species.species_density(read_observations(spark, generated)))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", text)
+    assert any("survey_date" in key and "species" in key for key in keys)
+    assert not any("transect_number" in key for key in keys)
+
+
 def test_tasks_pass_on_only_their_own_top_sites(spark, generated, plan):
     assert "10, Partial" in plan(community.top_sites_by_hill(spark, generated))
 

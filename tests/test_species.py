@@ -26,3 +26,20 @@ def test_a_faulty_species_list_gives_the_same_rows_whatever_its_length(spark, ta
     data_dir = tables(algae_ca=[weed_row(), weed_row(classcode=None)], indicator_species=listed)
     counts = species.zero_filled_counts(spark, data_dir).select("classcode", "amount", "is_filled").collect()
     assert Counter(counts) == {("Wire Weed", 8, False): 2, (None, None, None): 1, ("it's `odd`", 0, True): 1}
+
+
+def test_densities_keep_transects_apart_whatever_their_numbers(spark, tables):
+    numbers = [*range(-13, 15), 2**53, 2**53 + 1, 2**53 + 6, 2**63 - 7, 2**63 - 1, 6 - 2**63, -(2**63)]
+    rows = [weed_row(transect=number, amount=3 * n, distance=float(n)) for n, number in enumerate(numbers, 1)]
+    [found] = species.all_species_density(spark, tables(algae_ca=rows)).collect()
+    assert found == ("CA", "Cove", 2025, "Wire Weed", 1890, 35, 35, 3.0, 3.0)
+
+
+def test_densities_count_repeated_rows_and_skip_those_without_a_measure(spark, tables):
+    rows = [weed_row(distance=10.0), weed_row(distance=10.0), weed_row(classcode="Wire Weed ", distance=20.0)]
+    rows += [weed_row(distance=300.0) | {name: None} for name in ("site", "survey_year", "survey_date", "transect")]
+    faults = [{"amount": None}, {"amount": 0}, {"amount": -1}, {"distance": None}, {"distance": 0.0}]
+    rows += [weed_row(transect=number, **fault) for fault in faults for number in (1, 2)]
+    rows += [weed_row(survey_date="2025", classcode=None)]
+    [found] = species.all_species_density(spark, tables(algae_ca=rows)).collect()
+    assert tuple(found) == pytest.approx(("CA", "Cove", 2025, "Wire Weed", 12, 1, 3, 0.6, 0.2))
